@@ -68,7 +68,8 @@ def meet_in_tiles(
             F.pmod(F.xxhash64(*rows.columns), F.col(f"{dealt_into}s")).alias(dealt_into),
             F.explode(F.sequence(F.lit(0), F.col(f"{copied_to}s") - 1)).alias(copied_to),
         )
-        return spread_groups(placed, ["_tile", "_lane", "_part"])
+        # Fresh column identities let a table meet itself.
+        return spread_groups(placed.toDF(*placed.columns), ["_tile", "_lane", "_part"])
 
     nothing = to_arrow_schema(schema).empty_table()
 

@@ -16,7 +16,10 @@ from ambit.operators.spatial.points import grid_dimension_of
 from ambit.operators.spatial.tiles import with_query_number
 from ambit.scratch import cached, checkpointed
 
-_CELLS_PER_SPREAD = 6
+_CELLS_PER_SPREAD = 8
+# The points of two cells are farther apart on average than the cells' centroids. This share of
+# their variance, added to the squared distance, makes up for it within a cell and between neighbors.
+_VARIANCE_SHARE = 0.7
 _DISTANCES_AT_ONCE = 2**17
 
 
@@ -55,15 +58,15 @@ def _cluster_cells(assigned: DataFrame) -> DataFrame:
         side = F.expr(f"spread * pow(2, ceil(log2(greatest(offset / spread, 1D)))) / {_CELLS_PER_SPREAD}")
         sized = lookup_join(offsets, spreads, ["center_rank"], lookup_rows=n_clusters).withColumn("side", side)
         cells = sized.groupBy("center_rank", "side", grid_cell("vec", "side", dimension))
-        merged = cells.agg(centroid.alias("vec"), F.count("*").alias("weight"))
-        return with_query_number(
-            merged.select("center_rank", "vec", "weight").repartition(shuffle_width(assigned), "vec")
-        )
+        variance = sum(F.var_pop(F.col("vec")[axis]) for axis in range(dimension))
+        merged = cells.agg(centroid.alias("vec"), variance.alias("variance"), F.count("*").alias("weight"))
+        summary = merged.select("center_rank", "vec", "variance", "weight")
+        return with_query_number(summary.repartition(shuffle_width(assigned)))
 
 
 def _distance_sums(cells: DataFrame) -> DataFrame:
     """For every cell and cluster, partial sums of the distances to the cluster's points."""
-    schema = schema_with(cells.drop("vec"), "other_rank int, total double, n_others bigint")
+    schema = schema_with(cells.drop("vec", "variance"), "other_rank int, total double, n_others bigint")
     limit = limits_of(cells).broadcast_rows
     few = collect_within(cells, limit)
     if few is not None:
@@ -75,9 +78,12 @@ def _distance_sums(cells: DataFrame) -> DataFrame:
 def _sum_by_cluster(cells: pa.Table, others: pa.Table) -> pa.Table:
     others = others.sort_by("center_rank")
     ranks, starts = np.unique(others["center_rank"], return_index=True)
-    coords, weights = to_matrix(others["vec"]), others["weight"].to_numpy()
-    parts = np.array_split(to_matrix(cells["vec"]), cells.num_rows * others.num_rows // _DISTANCES_AT_ONCE + 1)
-    totals = [np.add.reduceat(distance_matrix(part, coords) * weights, starts, axis=1) for part in parts]
+    weights, totals = others["weight"].to_numpy(), []
+    coords, variances = to_matrix(others["vec"]), others["variance"].to_numpy()
+    for some in cells.to_batches(max(1, _DISTANCES_AT_ONCE // others.num_rows)):
+        scatter = _VARIANCE_SHARE * np.add.outer(some["variance"].to_numpy(), variances)
+        mean_distances = np.sqrt(distance_matrix(to_matrix(some["vec"]), coords) ** 2 + scatter)
+        totals.append(np.add.reduceat(mean_distances * weights, starts, axis=1))
     return with_columns(
         cells.drop_columns("vec").take(np.arange(cells.num_rows).repeat(len(ranks))),
         other_rank=np.tile(ranks, cells.num_rows),

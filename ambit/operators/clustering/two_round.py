@@ -130,5 +130,5 @@ def _search_on_cluster(picks: DataFrame, group: dict, order: list[str], alpha: f
     in_order = numbered.select(F.col("position").alias("point_id"), "vec", "weight")
     centers = weighted_kcenter_outliers(in_order, k, z, alpha, start=0.0 if n_picks <= k + z else None)
     chosen = centers.drop("vec").withColumnRenamed("point_id", "position")
-    found = lookup_join(numbered, chosen, ["position"], lookup_rows=k)
+    found = lookup_join(numbered, chosen, ["position"], lookup_rows=k).drop("position")
     return found.withColumn("n_picks", F.lit(n_picks).cast("bigint"))

@@ -17,7 +17,13 @@ from ambit.kernels.boxes import BoxedPoints
 from ambit.limits import collect_within, limits_of, shuffle_width
 from ambit.operators.arrow import map_chunks, meet_in_tiles, schema_with
 from ambit.operators.joins import lookup_join
-from ambit.operators.spatial.points import dimension_of, grid_dimension_of, weight_of, with_dimension
+from ambit.operators.spatial.points import (
+    common_dimension,
+    dimension_of,
+    grid_dimension_of,
+    weight_of,
+    with_dimension,
+)
 from ambit.operators.spatial.tiles import tile, with_query_number
 from ambit.scratch import checkpointed
 
@@ -35,7 +41,8 @@ def with_ball_weights(
     weights = weights or {"ball_weight": weight_of(points)}
     names = list(weights)
     points = points.select("vec", *(value.cast("bigint").alias(name) for name, value in weights.items()))
-    few = collect_within(points, limits_of(points).for_dimension(dimension_of(points)).broadcast_rows)
+    limits = limits_of(points).for_dimension(common_dimension(queries, points))
+    few = collect_within(points, limits.broadcast_rows)
     if few is None:
         return _ball_weights_in_tiles(queries, points, radius, names)
     if few.num_rows == 0:

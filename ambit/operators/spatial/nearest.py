@@ -14,7 +14,7 @@ from ambit.kernels.covering import first_rows_by_location
 from ambit.limits import collect_within, limits_of
 from ambit.operators.arrow import map_chunks, meet_in_tiles, schema_with
 from ambit.operators.joins import lookup_join
-from ambit.operators.spatial.points import dimension_of, distinct_locations
+from ambit.operators.spatial.points import common_dimension, distinct_locations
 from ambit.operators.spatial.tiles import tile, with_query_number
 from ambit.scratch import checkpointed
 
@@ -33,7 +33,8 @@ def with_nearest(points: DataFrame, targets: DataFrame, target_id: str, apart: b
     cut into tiles; a point then visits its own tile and those that could hold something nearer.
     """
     targets = targets.select(target_id, "vec")
-    few = collect_within(targets, limits_of(points).for_dimension(dimension_of(points)).broadcast_rows)
+    limits = limits_of(points).for_dimension(common_dimension(points, targets))
+    few = collect_within(targets, limits.broadcast_rows)
     if few is None:
         return _nearest_in_tiles(points, targets, target_id, apart)
     return with_nearest_of(points, few, target_id, apart)
@@ -48,8 +49,6 @@ def with_nearest_of(points: DataFrame, targets: pa.Table, target_id: str, apart:
     targets = targets.sort_by(target_id)
     targets = targets.take(first_rows_by_location(to_matrix(targets["vec"])))
     ids, places = targets[target_id], to_matrix(targets["vec"])
-    if places.shape[1] != points.schema["vec"].metadata.get("dimension", places.shape[1]):
-        raise ValueError("points and targets differ in dimension")
     if places.size <= _INLINE_COORDINATES and not apart:
         return _nearest_inline(points, ids.to_pylist(), places, target_id, id_type)
     boxed = BoxedPoints(places)

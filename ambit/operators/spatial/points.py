@@ -27,8 +27,15 @@ def with_dimension(points: DataFrame, dimension: int) -> DataFrame:
 
 def dimension_of(points: DataFrame) -> int:
     """The number of coordinates of a point table, from its metadata or else from one row."""
-    recorded = points.schema["vec"].metadata.get("dimension")
-    return recorded or (points.select(F.size("vec")).first() or [1])[0]
+    return _known_dimension(points) or 1
+
+
+def common_dimension(left: DataFrame, right: DataFrame) -> int:
+    """The dimension of two point tables that are to be joined."""
+    dimensions = {_known_dimension(left), _known_dimension(right)} - {None}
+    if len(dimensions) > 1:
+        raise ValueError(f"the tables differ in dimension: {sorted(dimensions)}")
+    return max(dimensions, default=1)
 
 
 def grid_dimension_of(points: DataFrame) -> int:
@@ -115,3 +122,8 @@ def point_statuses(rows: DataFrame) -> DataFrame:
     return counts.agg(
         dimension.alias("dimension"), F.sum("n_rows").alias("n_rows"), F.min("point_id").alias("first_id")
     ).where("n_rows > 0")
+
+
+def _known_dimension(points: DataFrame) -> int | None:
+    recorded = points.schema["vec"].metadata.get("dimension")
+    return recorded or (points.select(F.size("vec")).first() or [None])[0]

@@ -42,10 +42,11 @@ FROM (SELECT plan_name, z, count(*) AS n_centers FROM plans, unnest([0, 10, 100,
 LEFT JOIN ranked USING (plan_name, z)"""
 
 PLAN_REASSIGNMENT = f"""
+WITH a AS MATERIALIZED {assigned_pickups('current')}, b AS MATERIALIZED {assigned_pickups('proposed')}
 SELECT a.center_rank AS from_rank, b.center_rank AS to_rank, count(*) AS n_points,
        count(*) FILTER (b.distance < a.distance) AS n_closer,
        avg(a.distance) AS mean_before, avg(b.distance) AS mean_after
-FROM {assigned_pickups('current')} a JOIN {assigned_pickups('proposed')} b USING (point_id)
+FROM a JOIN b USING (point_id)
 GROUP BY from_rank, to_rank"""
 
 COVERAGE_BY_RADIUS = f"""

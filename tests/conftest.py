@@ -1,9 +1,12 @@
+import itertools
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from ambit.session import build_session
+from ambit.sources.files import create_text
 from tests.odd_tables import odd_tables, write_tables
 from tests.support import TINY_LIMITS, session_settings
 
@@ -30,9 +33,58 @@ def any_plan(request, spark):
         yield request.param
 
 
-@pytest.fixture(scope="session", params=["typical", "odd", "empty"])
-def data_dir(request, spark, data_root, tmp_path_factory) -> str:
-    """A folder with all tables: generated ones, ones full of awkward rows, and ones without rows."""
-    if request.param == "typical":
-        return str(data_root / "sf0.01")
-    return write_tables(tmp_path_factory.mktemp(request.param), odd_tables() if request.param == "odd" else {})
+@pytest.fixture(scope="session")
+def typical_dir(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["typical", "odd"])
+def filled_dir(request) -> str:
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(params=["typical", "odd", "empty"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def inbox(tmp_path) -> Path:
+    """An empty folder for delivered files."""
+    (tmp_path / "inbox").mkdir()
+    return tmp_path / "inbox"
+
+
+@pytest.fixture
+def output(tmp_path) -> str:
+    return str(tmp_path / "output")
+
+
+@pytest.fixture
+def stop_before_commit(monkeypatch):
+    """A block in which a job stops just before its n-th commit, with the data already written."""
+
+    @contextmanager
+    def stopping(n=1):
+        commits = itertools.count(1)
+
+        def create_or_stop(*arguments):
+            if next(commits) == n:
+                raise RuntimeError("stopped by the test")
+            create_text(*arguments)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr("ambit.sources.store.create_text", create_or_stop)
+            yield
+
+    return stopping

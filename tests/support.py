@@ -62,6 +62,17 @@ def towns(seed, n, dimension=2):
     return coords
 
 
+def sale(product, customer, country="Land", quantity=1):
+    """A transaction line, made up for the tests."""
+    return f"100,{product},MUG,{quantity},2025-01-05 10:00:00,2.5,{customer},{country}"
+
+
+def deliver(folder, name, lines):
+    """Write a text file; rows of numbers become comma-separated lines."""
+    texts = (line if isinstance(line, str) else ",".join(map(str, line)) for line in lines)
+    (folder / name).write_text("".join(f"{text}\n" for text in texts))
+
+
 def rows_of(frame, *columns):
     """The rows of a DataFrame as sorted tuples."""
     return _in_order(map(tuple, (frame.select(*columns) if columns else frame).collect()))
@@ -83,7 +94,7 @@ def queries_of(module):
 
 def database(data_dir):
     """An in-memory DuckDB with the tables of a data folder as views."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"memory_limit": "4GB", "temp_directory": ""})
     for name in SCHEMAS:
         connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{table_path(data_dir, name)}'")
     return connection
