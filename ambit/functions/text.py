@@ -27,12 +27,3 @@ def to_finite(text: Column) -> Column:
 def to_local_time(text: Column) -> Column:
     """A real calendar time written ``yyyy-MM-dd HH:mm:ss``, without a zone."""
     return F.when(text.rlike(_TIMESTAMP), text.try_cast("timestamp_ntz"))
-
-
-def evaluated_once(value: Column) -> Column:
-    """``value`` as a generated column.
-
-    Catalyst copies an ordinary column's expression into every filter that mentions it, which
-    would parse a line several times. Filters stay above a generator.
-    """
-    return F.explode(F.array(value))

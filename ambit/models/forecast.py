@@ -1,9 +1,11 @@
-"""Next month's popularity, by one autoregression that all products share."""
+"""Next month's popularity, by autoregressions that all products share."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ambit.arguments import require_at_least
@@ -13,36 +15,41 @@ from ambit.scratch import cached, checkpointed
 
 # A month with less than this share of the busiest month's buying is taken for stray dates.
 _LEAST_MONTH_SHARE = 0.1
+# The weight, in examples, of the starting assumption that a month repeats the one before.
+_PRIOR_STRENGTH = 5
 
 
-def forecast_popularity(purchases: DataFrame, n_lags: int = 4) -> DataFrame:
+def forecast_popularity(purchases: DataFrame, n_lags: int = 6) -> DataFrame:
     """Every product's ``predicted_popularity`` and ``place`` in the month after the log's last.
 
     The prediction is a weighted sum of the product's buyer counts in the ``n_lags`` months before.
-    The weights are fitted to all earlier products and months by least squares. Counts vary about
-    as much as they are large, so each example weighs the inverse of its level. Spark adds up the
-    normal equations, and only those few sums are collected.
+    Steady products are best averaged while rising and falling ones follow their latest months, so
+    each ``trend`` has its own weights, fitted by least squares to all earlier products and months.
+    Spark adds up the normal equations, and only those few sums are collected.
     """
-    require_at_least(1, n_lags=n_lags)
+    require_at_least(2, n_lags=n_lags)
     lags = [f"lag_{lag}" for lag in range(1, n_lags + 1)]
     with cached(monthly_popularity(purchases)) as counts:
-        first_month, last_month = _months_in_business(counts)
-        next_month = F.add_months(F.lit(last_month).cast("date"), 1)
-        examples = checkpointed(_with_lags(counts, n_lags, next_month))
-    has_history = F.col("month_start") >= F.add_months(F.lit(first_month).cast("date"), n_lags)
-    weights = _fit(examples.where(has_history & (F.col("month_start") < next_month)), lags)
+        first_month, last_month = (F.lit(month).cast("date") for month in _months_in_business(counts))
+        next_month = F.add_months(last_month, 1)
+        examples = checkpointed(_with_lags(counts, n_lags, next_month)).withColumn("trend", _trend(lags))
+    weights = _fit(examples.where(F.col("month_start").between(F.add_months(first_month, n_lags), last_month)), lags)
 
-    prediction = F.greatest(sum(F.col(lag) * float(weight) for lag, weight in zip(lags, weights)), F.lit(0.0))
+    prediction = F.col("lag_1")
+    for trend, factors in weights.items():
+        weighted = F.expr(" + ".join(f"{lag} * {factor!r}D" for lag, factor in zip(lags, factors)))
+        prediction = F.when(F.col("trend") == trend, weighted).otherwise(prediction)
     forecast = examples.where(F.col("month_start") == next_month).select(
         "product_id",
         "month_start",
+        "trend",
         F.col("lag_1").alias("last_popularity"),
-        F.round(prediction, 3).alias("predicted_popularity"),
+        F.round(F.greatest(prediction, F.lit(0.0)), 3).alias("predicted_popularity"),
     )
     return with_position(forecast, [F.desc("predicted_popularity"), "product_id"], "place", start=1)
 
 
-def _months_in_business(counts: DataFrame) -> tuple:
+def _months_in_business(counts: DataFrame) -> tuple[dt.date | None, dt.date | None]:
     """The first and last month with real trade. The calendar bounds the rows collected."""
     volumes = dict(counts.groupBy("month_start").sum("popularity").collect())
     least = _LEAST_MONTH_SHARE * max(volumes.values(), default=0)
@@ -50,7 +57,7 @@ def _months_in_business(counts: DataFrame) -> tuple:
     return min(months, default=None), max(months, default=None)
 
 
-def _with_lags(counts: DataFrame, n_lags: int, next_month) -> DataFrame:
+def _with_lags(counts: DataFrame, n_lags: int, next_month: Column) -> DataFrame:
     """``lag_<n>``, the count n months before, with zeros for months without a sale."""
     shifted = counts.withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(n_lags + 1))))
     # The extra lag gives even a long-retired product a row for the month to predict.
@@ -60,10 +67,28 @@ def _with_lags(counts: DataFrame, n_lags: int, next_month) -> DataFrame:
     )
 
 
-def _fit(examples: DataFrame, lags: list[str]) -> np.ndarray:
-    """Weights that predict ``lag_0``. With few examples they stay near "same as last month"."""
-    importance = f"1D / (1D + ({' + '.join(lags)}) / {len(lags)})"
-    products = (f"coalesce(sum({importance} * {a} * {b}), 0D)" for a in lags for b in [*lags, "lag_0"])
-    moments = np.reshape(examples.selectExpr(*products).first(), (len(lags), len(lags) + 1))
-    prior = np.eye(len(lags))
-    return np.linalg.solve(moments[:, :-1] + prior, moments[:, -1] + prior[0])
+def _mean(terms: list[str]) -> str:
+    return f"(({' + '.join(terms)}) / {len(terms)})"
+
+
+def _trend(lags: list[str]) -> Column:
+    """``steady`` unless the counts vary twice as much as chance and a 10% drift explain."""
+    mean, half = _mean(lags), len(lags) // 2
+    variance = f"({' + '.join(f'pow({lag} - {mean}, 2)' for lag in lags)}) / {len(lags) - 1}"
+    return F.expr(
+        f"""CASE WHEN {variance} <= 2 * ({mean} + pow({mean} / 10, 2)) THEN 'steady'
+                 WHEN {_mean(lags[:half])} > {_mean(lags[half:])} THEN 'rising'
+                 ELSE 'falling' END"""
+    )
+
+
+def _fit(examples: DataFrame, lags: list[str]) -> dict[str, list[float]]:
+    """Per trend, the weights that predict ``lag_0``. Larger counts are noisier and weigh less."""
+    importance = f"1 / (1 + {_mean(lags)})"
+    sums = ", ".join(f"sum(importance * {a} * {b})" for a in lags for b in [*lags, "lag_0"])
+    by_trend = examples.withColumn("importance", F.expr(importance)).groupBy("trend").agg(F.expr(f"array({sums})"))
+    prior, weights = _PRIOR_STRENGTH * np.eye(len(lags)), {}
+    for trend, moments in by_trend.collect():
+        moments = np.reshape(moments, (len(lags), -1))
+        weights[trend] = np.linalg.solve(moments[:, :-1] + prior, moments[:, -1] + prior[0]).tolist()
+    return weights

@@ -11,14 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ambit.functions.geometry import per_axis
-from ambit.kernels.arrays import to_lists, to_matrix
+from ambit.kernels.arrays import distance_matrix, to_lists, to_matrix
 from ambit.kernels.means import move_means, seed_means
 from ambit.limits import collect_sample, limits_of
 from ambit.operators.clustering.coresets import farthest_first
 from ambit.operators.clustering.evaluation import with_outlier_flag
 from ambit.operators.clustering.two_round import check_settings
 from ambit.operators.spatial.nearest import with_nearest_of
-from ambit.operators.spatial.points import dimension_of
 from ambit.scratch import cached
 
 _LEAST_SAMPLE = 4000
@@ -82,15 +81,42 @@ def _refine(points: DataFrame, coords: np.ndarray, z: int, tolerance: float) ->
 
 
 def _lloyd_step(points: DataFrame, coords: np.ndarray, z: int) -> tuple[float, float, np.ndarray]:
-    """The cost of ``coords``, what moving them to their clusters' means saves, and those means."""
-    members = with_outlier_flag(Means(coords).assign(points.select("point_id", "vec")), z).where("NOT is_outlier")
-    clusters = members.groupBy("center_rank").agg(
-        F.count("*").alias("size"),
-        F.expr("sum(distance * distance) AS cost"),
-        per_axis("avg", "vec", dimension_of(points)).alias("mean"),
+    """The cost of ``coords``, what moving them is sure to save, and where they move to."""
+    labelled = with_outlier_flag(Means(coords).assign(points.select("point_id", "vec")), z)
+    farthest = ", ".join(f"max_by(vec[{axis}], distance)" for axis in range(coords.shape[1]))
+    clusters = (
+        labelled.where("NOT is_outlier")
+        .groupBy("center_rank")
+        .agg(
+            F.count("*").alias("size"),
+            F.expr("sum(distance * distance) AS cost"),
+            per_axis("avg", "vec", coords.shape[1]).alias("mean"),
+            F.expr(f"array({farthest}) AS farthest"),
+        )
+        .toArrow()
+        .sort_by("center_rank")
     )
-    table, moved = clusters.toArrow(), coords.copy()
-    ranks = table["center_rank"].to_numpy()
-    moved[ranks] = to_matrix(table["mean"]).reshape(len(ranks), coords.shape[1])
-    gain = table["size"].to_numpy() @ ((moved - coords)[ranks] ** 2).sum(axis=1)
-    return float(table["cost"].to_numpy().sum()), float(gain), moved
+    if clusters.num_rows == 0:
+        return 0.0, 0.0, coords
+    ranks, means, remote = clusters["center_rank"].to_numpy(), *map(to_matrix, clusters.select(["mean", "farthest"]))
+    sizes, moved = np.zeros(len(coords)), coords.copy()
+    sizes[ranks], moved[ranks] = clusters["size"].to_numpy(), means
+    gain = sizes @ ((moved - coords) ** 2).sum(axis=1)
+    remote_costs = ((remote - means) ** 2).sum(axis=1)
+    gain += _relocate(moved, sizes, remote[remote_costs.argmax()], remote_costs.max())
+    return float(clusters["cost"].to_numpy().sum()), float(gain), moved
+
+
+def _relocate(means: np.ndarray, sizes: np.ndarray, remote: np.ndarray, remote_cost: float) -> float:
+    """Free a mean for the ``remote`` point if merging two clusters costs less; return the saving.
+
+    Plain steps would drag a mean toward such a point only very slowly.
+    """
+    merge_costs = distance_matrix(means, means) ** 2 * np.outer(sizes, sizes) / np.add.outer(sizes, sizes).clip(1)
+    np.fill_diagonal(merge_costs, np.inf)
+    pair = list(np.unravel_index(merge_costs.argmin(), merge_costs.shape))
+    saving = remote_cost - merge_costs.min()
+    if not saving > 0:
+        return 0.0
+    means[pair] = sizes[pair] @ means[pair] / max(sizes[pair].sum(), 1), remote
+    return saving

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ambit.functions.evaluation import evaluated_once
 from ambit.functions.geometry import distances_to
 from ambit.kernels.arrays import lists_by_row, to_matrix, with_columns
 from ambit.kernels.boxes import BoxedPoints
@@ -83,7 +84,7 @@ def _nearest_inline(points, ids: list[int], places: np.ndarray, target_id: str,
     return (
         points.withColumns(axes)
         .withColumn("_distances", distances_to(list(axes), places))
-        .withColumn("distance", F.array_min("_distances"))
+        .withColumn("distance", evaluated_once(F.array_min("_distances")))
         .select(*points.columns, F.expr(chosen).cast(id_type).alias(target_id), "distance")
     )
 

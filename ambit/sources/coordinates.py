@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ambit.functions.text import evaluated_once, to_finite
+from ambit.functions.evaluation import evaluated_once
+from ambit.functions.text import to_finite
 from ambit.operators.ranking import with_position
 from ambit.operators.spatial.points import infer_dimension, with_dimension
 from ambit.sources.lines import open_lines

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from ambit.arguments import require_given
 from ambit.limits import limits_of
+from ambit.operators.arrow import from_rows
 from ambit.operators.joins import lookup_join
 from ambit.scratch import checkpointed
 from ambit.sources.files import is_file
@@ -40,8 +41,13 @@ class TextFiles:
     def versions(self) -> DataFrame:
         """``file_name`` and a ``version`` that changes with the file. No file is opened."""
         listing = self.spark.read.format("binaryFile").load(self.path)
-        version = F.concat_ws(":", "length", F.unix_millis("modificationTime"))
-        return listing.select(F.col("_metadata.file_path").alias("file_name"), version.alias("version"))
+        filled = listing.selectExpr(
+            "_metadata.file_path AS file_name", "concat_ws(':', length, unix_millis(modificationTime)) AS version"
+        )
+        # A scan has no row for a file without bytes, but emptying a file also replaces it.
+        names = [{"file_name": uri.replace(":///", ":/", 1)} for uri in listing.inputFiles()]
+        every_file = from_rows(self.spark, names, "file_name string")
+        return filled.join(every_file, "file_name", "full").fillna("empty", ["version"])
 
     def lines_of(self, files: DataFrame) -> Iterator[DataFrame]:
         """The lines of the ``files`` alone, in portions that each name a bounded number of files."""

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ambit.functions.text import evaluated_once, to_finite, to_integer, to_local_time
+from ambit.functions.evaluation import evaluated_once
+from ambit.functions.text import to_finite, to_integer, to_local_time
 from ambit.sources.lines import open_lines
 
 # The fields of a line, in file order.
