@@ -8,6 +8,7 @@ center.
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
@@ -34,12 +35,7 @@ def coordinates(*names: str, vec: str = "vec") -> list[Column]:
 
 def distance(left: str, right: str, dimension: int) -> Column:
     """The Euclidean distance between two columns, unrolled so that it stays in generated code."""
-    return F.expr(distance_sql(left, right, dimension))
-
-
-def distance_sql(left: str, right: str, dimension: int) -> str:
-    """:func:`distance` as SQL text, for use inside a SQL lambda."""
-    return _length(f"{left}[{axis}] - {right}[{axis}]" for axis in range(dimension))
+    return F.expr(_length(f"{left}[{axis}] - {right}[{axis}]" for axis in range(dimension)))
 
 
 def distances_to(axes: Sequence[str], places: Iterable[Sequence[float]]) -> Column:
@@ -52,18 +48,14 @@ def distances_to(axes: Sequence[str], places: Iterable[Sequence[float]]) -> Colu
 
 def places_literal(places: Iterable[Sequence[float]]) -> Column:
     """Fixed places as one constant ``array<array<double>>``."""
-    rows = (f"array({', '.join(map(_literal, place))})" for place in places)
-    return F.expr(f"CAST(array({', '.join(rows)}) AS array<array<double>>)")
+    return F.expr(_places(places))
 
 
 def first_within(vec: str, places: Iterable[Sequence[float]], radius: float) -> Column:
     """The position, from 1, of the first fixed place within ``radius`` of the point; 0 if none."""
-
-    def is_near(place: Column) -> Column:
-        squares = F.zip_with(vec, place, lambda a, b: (a - b) * (a - b))
-        return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)) <= radius
-
-    return F.array_position(F.transform(places_literal(places), is_near), True)
+    squares = f"zip_with({vec}, place, (a, b) -> (a - b) * (a - b))"
+    is_near = f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square)) <= {_literal(radius)}"
+    return F.expr(f"array_position(transform({_places(places)}, place -> {is_near}), true)")
 
 
 def grid_cell(vec: str, side: float | str, dimension: int) -> Column:
@@ -100,14 +92,23 @@ def shifted_cells(cell: str, offsets: Iterable[Sequence[int]]) -> Column:
     return F.explode(F.expr(f"array({', '.join(moved)})"))
 
 
-def per_axis(aggregate: str, vec: str, dimension: int) -> Column:
-    """An array with the SQL ``aggregate`` (such as ``min`` or ``avg``) of each element."""
-    return F.expr(f"array({', '.join(f'{aggregate}({vec}[{axis}])' for axis in range(dimension))})")
+def per_axis(aggregate: str, vec: str, dimension: int, by: str | None = None) -> Column:
+    """An array with the SQL ``aggregate`` of each element, such as ``avg``, or ``min_by`` a column.
+
+    Unlike an aggregate of the whole array, this keeps Spark's fast hash aggregation.
+    """
+    ordering = f", {by}" if by else ""
+    return F.expr(f"array({', '.join(f'{aggregate}({vec}[{axis}]{ordering})' for axis in range(dimension))})")
 
 
 def _length(differences: Iterable[str]) -> str:
     return f"sqrt({' + '.join(f'({term}) * ({term})' for term in differences)})"
 
 
+def _places(places: Iterable[Sequence[float]]) -> str:
+    rows = (f"array({', '.join(map(_literal, place))})" for place in places)
+    return f"CAST(array({', '.join(rows)}) AS array<array<double>>)"
+
+
 def _literal(value: float) -> str:
-    return f"({float(value)!r}D)"
+    return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"

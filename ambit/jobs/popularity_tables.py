@@ -9,7 +9,6 @@ from ambit.operators.joins import new_rows
 from ambit.operators.retail.countries import popularity_by_country
 from ambit.operators.retail.popularity import PAIR, popularity_of_pairs
 from ambit.operators.retail.purchases import is_purchase_line, purchases
-from ambit.scratch import cached
 from ambit.sources.store import Store
 from ambit.sources.transactions import FIELDS, read_transactions
 
@@ -43,11 +42,9 @@ def merge_purchases(bought: DataFrame, output: str) -> Store:
     commit, so they always agree, and merging the same purchases again changes nothing.
     """
     store, pairs = Store(bought.sparkSession, output), bought.select(*PAIR).distinct()
-    with cached(new_rows(pairs, store.read("pairs")) if "pairs" in store else pairs) as unseen:
-        if "pairs" not in store or not unseen.isEmpty():
-            with store.commit():
-                store.append("pairs", unseen)
-                store.accumulate("popularity", popularity_of_pairs(unseen), ["product_id"], {"popularity": "sum"})
+    with store.commit():
+        unseen = store.append("pairs", new_rows(pairs, store.read("pairs")) if "pairs" in store else pairs)
+        store.accumulate("popularity", popularity_of_pairs(unseen), ["product_id"], {"popularity": "sum"})
     return store
 
 

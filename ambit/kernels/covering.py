@@ -12,7 +12,6 @@ import numpy as np
 
 from ambit.kernels.arrays import ROUNDING_SLACK, distances_from
 from ambit.kernels.boxes import BoxedPoints, least_distances
-from ambit.kernels.traversal import separation
 
 # Squaring overflows beyond this, and all longer distances come out as infinity.
 LONGEST_DISTANCE = math.sqrt(sys.float_info.max)
@@ -45,20 +44,30 @@ class Search(NamedTuple):
     uncovered_weight: int
 
 
-def promising_guesses(initial: float, restart: float, alpha: float, spread: float) -> Iterator[Guess]:
-    """Radii doubling from ``initial``, with ``restart`` after a radius of 0.
-
-    ``spread`` is a distance that k+z+1 points keep from each other. A center that cannot cover two
-    of them leaves more than z uncovered, so such guesses are numbered but not handed out.
-    """
+def doubling_guesses(initial: float, restart: float, alpha: float) -> Iterator[Guess]:
+    """Radii doubling from ``initial`` without end, with ``restart`` after a radius of 0."""
     radius = initial
     for number in itertools.count(1):
-        guess = Guess(radius, alpha, number)
-        if 2 * guess.cover * ROUNDING_SLACK >= min(spread, LONGEST_DISTANCE):
-            yield guess
+        yield Guess(radius, alpha, number)
         radius = 2 * radius or restart or sys.float_info.min
 
 
+def is_hopeless(coords: np.ndarray, weights: np.ndarray, radii: np.ndarray, k: int, z: int, cover: float) -> bool:
+    """Whether it is easy to prove that any ``k`` centers leave more than weight ``z`` uncovered.
+
+    Each row stands for some weight within its radius. The proof is a set of rows so far apart that
+    no center reaches two, in which all but the ``k`` heaviest still weigh more than ``z``.
+    """
+    available, excess = weights.copy(), 0
+    for n_taken in itertools.count():
+        row = available.argmax()
+        if excess > z or available[row] == 0:
+            return excess > z
+        excess += int(available[row]) if n_taken >= k else 0
+        apart = np.minimum(distances_from(coords, coords[row]), LONGEST_DISTANCE)
+        available[apart <= (2 * cover + radii + radii[row]) * ROUNDING_SLACK] = 0
+
+
 def first_rows_by_location(coords: np.ndarray) -> np.ndarray:
     """The ascending numbers of the rows that do not repeat an earlier row."""
     order = np.lexsort(coords.T)
@@ -106,7 +115,9 @@ def search_coreset(
     head = k + z + 1
     initial = half_least_distance(coords[:head]) if len(coords) >= head else 0.0
     restart = initial or half_least_distance(coords[first_rows_by_location(coords)[:head]])
-    for guess in promising_guesses(initial, restart, alpha, separation(coords, head)):
+    for guess in doubling_guesses(initial, restart, alpha):
+        if is_hopeless(coords, weights, np.zeros(len(coords)), k, z, guess.cover):
+            continue
         centers, uncovered_weight = cover_greedily(coords, weights, k, guess.ball, guess.cover)
         if uncovered_weight <= z:
             return centers, Search(initial, guess.radius, guess.number, uncovered_weight)

@@ -8,7 +8,7 @@ import numpy as np
 
 from ambit.kernels.arrays import distances_from
 
-_SCORES_AT_ONCE = 2**20
+_SCORES_AT_ONCE = 2**17
 _LARGEST_COST = 1e300
 
 

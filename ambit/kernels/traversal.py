@@ -28,10 +28,10 @@ class Traversal:
             pick = int(self.gap.argmax())
             if self.gap[pick] == 0:
                 return
-            self.add(pick, rank)
+            self._add(pick, rank)
             yield pick
 
-    def add(self, pick: int, rank: int) -> None:
+    def _add(self, pick: int, rank: int) -> None:
         """Hand every row that is closer to ``pick`` than to its owner over to ``rank``."""
         distances = distances_from(self._coords, self._coords[pick])
         closer = np.flatnonzero(distances < self.gap)
@@ -40,19 +40,12 @@ class Traversal:
 
 
 def covering_radii(coords: np.ndarray, size: int) -> np.ndarray:
-    """The largest gap after each of the first ``size`` picks, 0 once the traversal has ended."""
+    """The largest gap after each of the first ``size`` picks."""
     traversal = Traversal(coords)
     radii = [traversal.gap.max() for _ in itertools.islice(traversal, size)]
     return np.array(radii)
 
 
-def separation(coords: np.ndarray, count: int) -> float:
-    """A distance that some ``count`` of the rows all keep from each other; 0 if there is none."""
-    if len(coords) < count:
-        return 0.0
-    return float(covering_radii(coords, count - 1)[-1])
-
-
 def summarize(points: pa.Table, sizes: Sequence[int]) -> pa.Table:
     """For each of the ascending ``sizes``, that many picks standing for all of ``points``.
 

@@ -83,7 +83,6 @@ def _refine(points: DataFrame, coords: np.ndarray, z: int, tolerance: float) ->
 def _lloyd_step(points: DataFrame, coords: np.ndarray, z: int) -> tuple[float, float, np.ndarray]:
     """The cost of ``coords``, what moving them is sure to save, and where they move to."""
     labelled = with_outlier_flag(Means(coords).assign(points.select("point_id", "vec")), z)
-    farthest = ", ".join(f"max_by(vec[{axis}], distance)" for axis in range(coords.shape[1]))
     clusters = (
         labelled.where("NOT is_outlier")
         .groupBy("center_rank")
@@ -91,7 +90,7 @@ def _lloyd_step(points: DataFrame, coords: np.ndarray, z: int) -> tuple[float, f
             F.count("*").alias("size"),
             F.expr("sum(distance * distance) AS cost"),
             per_axis("avg", "vec", coords.shape[1]).alias("mean"),
-            F.expr(f"array({farthest}) AS farthest"),
+            per_axis("max_by", "vec", coords.shape[1], by="distance").alias("farthest"),
         )
         .toArrow()
         .sort_by("center_rank")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ambit.arguments import require_at_least
-from ambit.limits import shuffle_width
+from ambit.limits import limits_of, shuffle_width
 from ambit.operators.joins import lookup_join
 from ambit.operators.ranking import top_per_group, with_position
 from ambit.operators.retail.co_purchase import best_partners
@@ -15,7 +15,10 @@ from ambit.scratch import checkpointed
 
 # Evidence from a product with few buyers is discounted as if it had this many more.
 _SHRINKAGE = 20
-# A customer's products are handled in pieces of this many catalog places, to bound a task's share.
+# Votes are whole multiples of one in this many, so their sum is the same in any order.
+_ONE = 10**9
+_VOTES_PER_NARROW_ROW = 2
+# A long run of catalog places is generated in pieces, to bound the size of a row.
 _PIECE = 2**16
 
 
@@ -23,45 +26,57 @@ def recommend_products(purchases: DataFrame, n: int, n_neighbors: int = 20) -> D
     """For every customer, ``n`` products that they have not bought, by ``place`` from the best.
 
     The model is each product's ``n_neighbors`` strongest partners, weighted by how many more
-    buyers the two share than their popularity explains. A product's score is its share of all
-    buyers plus the weights it gets from the customer's products. Products that get none are
-    ordered by popularity alone, so only the first few need to be considered.
+    buyers the two share than their popularity explains. A product's ``score`` is its share of all
+    buyers plus the votes it gets from the customer's products.
     """
     require_at_least(1, n=n)
     pairs = checkpointed(purchases.select(*PAIR).distinct())
+    # From here on a product is an ``item``, its place by popularity.
     catalog = with_position(popularity_of_pairs(pairs), most_popular_first(), "item")
-    baskets = pairs.groupBy("customer_id").count()
-    n_customers, n_pairs, n_co_purchases = baskets.selectExpr("count(*)", "sum(count)", "sum(pow(count, 2))").first()
-    n_items, chance = catalog.count(), n_co_purchases / n_pairs**2 if n_pairs else 0.0
+    n_items, baskets = catalog.count(), pairs.groupBy("customer_id").count()
+    is_large = F.col("count") * n_neighbors > limits_of(pairs).task_rows
+    n_customers, n_large, chance = baskets.agg(
+        F.count("*"), F.count_if(is_large), F.expr("coalesce(sum(pow(count, 2)) / pow(sum(count), 2), 0D)")
+    ).first()
+    owned = lookup_join(pairs, catalog, ["product_id"], lookup_rows=n_items).select("customer_id", "item")
+    model = checkpointed(_fit(best_partners(pairs, n_neighbors), catalog, n_items, chance))
 
-    def with_catalog(rows: DataFrame, key: str, *columns: str) -> DataFrame:
-        return lookup_join(rows, catalog.selectExpr(*columns), [key], lookup_rows=n_items)
+    def best_for(items: DataFrame) -> DataFrame:
+        voters = lookup_join(items, model, ["item"], lookup_rows=n_items * n_neighbors // _VOTES_PER_NARROW_ROW)
+        votes = voters.select("customer_id", F.inline("votes")).union(_popular_enough(items, n, n_items))
+        candidates = lookup_join(_new_items(votes, items), catalog, ["item"], lookup_rows=n_items)
+        scored = candidates.withColumn("score", F.col("vote") / _ONE + F.col("popularity") / n_customers)
+        return top_per_group(scored, ["customer_id"], [F.desc("score"), "item"], n)
 
+    # An ordinary customer's votes are cast and counted in one task, which saves shuffling them.
+    # Those of a very large basket stay spread over the cluster.
+    large = checkpointed(baskets.where(is_large)) if n_large else baskets.limit(0)
+    ordinary, bulk = (lookup_join(owned, large, ["customer_id"], how, n_large) for how in ("left_anti", "left_semi"))
+    best = best_for(ordinary.repartition(shuffle_width(pairs), "customer_id"))
+    return (best.union(best_for(bulk)) if n_large else best).select("customer_id", "place", "product_id", "score")
+
+
+def _fit(partners: DataFrame, catalog: DataFrame, n_items: int, chance: float) -> DataFrame:
+    """Each item's ``votes``. Two items share ``chance`` times their popularities in buyers anyway."""
     excess = F.col("shared_buyers") - chance * F.col("popularity") * F.col("other_popularity")
-    partners = with_catalog(best_partners(pairs, n_neighbors), "other_id", "product_id AS other_id", "item")
-    model = partners.groupBy("product_id").agg(
-        F.collect_list(F.struct("item", (excess / (F.col("popularity") + _SHRINKAGE)).alias("vote"))).alias("votes")
-    )
-
-    owned = with_catalog(pairs, "product_id", "product_id", "item")
-    owned = owned.repartition(shuffle_width(pairs), "customer_id", F.expr(f"item DIV {_PIECE}"))
-    votes = lookup_join(owned, model, ["product_id"], lookup_rows=n_items * n_neighbors)
-    evidence = (
-        votes.select("customer_id", F.inline("votes"))
-        .where("vote > 0")
-        .union(owned.select("customer_id", "item", F.lit(-float("inf"))))
-        .union(_popular_enough(owned, n, n_items).withColumn("vote", F.lit(0.0)))
-    )
-    candidates = evidence.groupBy("customer_id", "item").agg(F.sum("vote").alias("vote")).where("vote >= 0")
-    scored = with_catalog(candidates, "item", "item", "product_id", "popularity").withColumn(
-        "score", F.round(F.col("vote") + F.col("popularity") / n_customers, 9)
-    )
-    best = top_per_group(scored, ["customer_id"], [F.desc("score"), "item"], n)
-    return best.select("customer_id", "place", "product_id", "score")
+    weighted = partners.withColumn("vote", F.floor(_ONE * excess / (F.col("popularity") + _SHRINKAGE)))
+    for name, item in (("product_id", "item"), ("other_id", "other")):
+        items = catalog.select("product_id", "item").toDF(name, item)
+        weighted = lookup_join(weighted, items, [name], lookup_rows=n_items)
+    return weighted.where("vote > 0").groupBy("item").agg(F.expr("collect_list(struct(other, vote)) AS votes"))
 
 
 def _popular_enough(owned: DataFrame, n: int, n_items: int) -> DataFrame:
-    """For each customer, so many of the most popular items that ``n`` of them are new."""
-    depths = owned.groupBy("customer_id").agg(F.least(F.count("*") + n, F.lit(n_items)).alias("depth"))
+    """A zero vote from each customer for so many of the top items that ``n`` of them must be new.
+
+    Items without votes rank by popularity alone, so no other of them could make the list.
+    """
+    depths = owned.groupBy("customer_id").agg(F.expr(f"least(count(item) + {n}, {n_items}) AS depth"))
     pieces = depths.withColumn("start", F.expr(f"explode(sequence(0, depth - 1, {_PIECE}))"))
-    return pieces.selectExpr("customer_id", f"explode(sequence(start, least(start + {_PIECE}, depth) - 1)) AS item")
+    return pieces.selectExpr("customer_id", f"explode(sequence(start, least(start + {_PIECE}, depth) - 1))", "0")
+
+
+def _new_items(votes: DataFrame, owned: DataFrame) -> DataFrame:
+    """Each customer's total ``vote`` per item that they do not own. Owning one is a null vote."""
+    ballots = owned.withColumn("vote", F.lit(None).cast("bigint")).union(votes).groupBy("customer_id", "item")
+    return ballots.agg(F.sum("vote").alias("vote"), F.expr("every(vote IS NOT NULL) AS is_new")).where("is_new")

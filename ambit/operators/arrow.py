@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructType
 
 from ambit.kernels.arrays import chunks
 from ambit.limits import shuffle_width
@@ -39,8 +39,14 @@ def map_chunks(
 
 
 def spread_groups(rows: DataFrame, keys: Sequence[str], n_tasks: int = 1) -> GroupedData:
-    """Group ``rows`` over the whole cluster, and over at least ``n_tasks`` tasks."""
-    return rows.repartition(max(shuffle_width(rows), n_tasks), *keys).groupBy(*keys)
+    """Group ``rows`` over the whole cluster, and over at least ``n_tasks`` tasks.
+
+    Groups with a plain number go to the tasks in turn. Hashing would give some tasks several.
+    """
+    n_tasks = max(shuffle_width(rows), n_tasks)
+    if [rows.schema[key].dataType for key in keys] == [IntegerType()]:
+        return rows.repartitionById(n_tasks, keys[0]).groupBy(*keys)
+    return rows.repartition(n_tasks, *keys).groupBy(*keys)
 
 
 def meet_in_tiles(

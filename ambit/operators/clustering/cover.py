@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 from ambit.arguments import require_at_least
 from ambit.functions.geometry import first_within, grid_cell, per_axis
 from ambit.kernels.arrays import ROUNDING_SLACK, distances_from, length, to_matrix
-from ambit.kernels.covering import Guess, Search, half_least_distance, promising_guesses
-from ambit.kernels.traversal import separation
+from ambit.kernels.covering import Guess, Search, doubling_guesses, half_least_distance, is_hopeless
 from ambit.limits import limits_of, shuffle_width
 from ambit.operators.arrow import from_rows, schema_with
 from ambit.operators.clustering.coresets import rough_traversal
@@ -37,6 +36,8 @@ SEARCH_COLUMNS = "initial_radius double, final_radius double, guesses int, uncov
 # centers one pass can vouch for; a ball that is not reported waits for a later pass.
 _CELLS_PER_REACH = 8
 _CELLS_REPORTED = 1024
+# Picks, beyond k+z+1, in the outline of the table that rules out radii without a pass.
+_OUTLINE_PICKS = 256
 
 
 class _Center(NamedTuple):
@@ -99,7 +100,7 @@ def weighted_kcenter_outliers(
     with cached(points), _locations(points) as locations:
         start = initial_radius(points, k, z) if start is None else start
         restart = start or initial_radius(locations, k, z)
-        for guess in promising_guesses(start, restart, alpha, _spread(locations, k + z + 1)):
+        for guess in _worth_trying(doubling_guesses(start, restart, alpha), locations, k, z):
             centers = _cover(locations, k, guess.ball, guess.cover)
             uncovered_weight = centers[-1]["uncovered_weight"] if centers else 0
             if uncovered_weight <= z:
@@ -116,10 +117,16 @@ def _locations(points: DataFrame) -> Iterator[DataFrame]:
         yield locations
 
 
-def _spread(locations: DataFrame, count: int) -> float:
-    if count > limits_of(locations).search_rows:
-        return 0.0
-    return separation(to_matrix(rough_traversal(locations, count)["vec"]), count)
+def _worth_trying(guesses: Iterator[Guess], locations: DataFrame, k: int, z: int) -> Iterator[Guess]:
+    """The guesses that a small outline of the table does not already show to fail."""
+    picks = rough_traversal(locations, min(k + z + 1 + _OUTLINE_PICKS, limits_of(locations).search_rows))
+    if picks.num_rows == 0:
+        return guesses
+    # A pick is evidence twice: for all of its weight within its radius, and for 1 at its very spot.
+    coords = np.tile(to_matrix(picks["vec"]), (2, 1))
+    weights = np.pad(picks["weight"].to_numpy(), (0, picks.num_rows), constant_values=1)
+    radii = np.pad(picks["radius"].to_numpy(), (0, picks.num_rows))
+    return (guess for guess in guesses if not is_hopeless(coords, weights, radii, k, z, guess.cover))
 
 
 def _center_table(
@@ -137,7 +144,7 @@ def _cover(locations: DataFrame, k: int, ball: float, cover: float) -> list[dict
 
     centers: list[_Center] = []
     while True:
-        uncovered = locations.where((F.col("weight") > 0) & (covering_center() == 0))
+        uncovered = locations.where("weight > 0").where(covering_center() == 0)
         weighed = with_ball_weights(locations.select("point_id", "vec"), uncovered, ball)
         certain, contender = _certain_centers(_best_per_cell(weighed, ball + cover), k, ball, cover)
         centers = sorted(centers + certain, key=_Center.turn)[:k]

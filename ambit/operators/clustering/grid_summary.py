@@ -113,7 +113,7 @@ def kcenter_many_outliers(points: DataFrame, k: int, z: int) -> DataFrame:
 def _merge(cells: DataFrame, level: int, dimension: int) -> DataFrame:
     merged = cells.groupBy(grid_cell("vec", 2.0**level, dimension)).agg(
         F.min("point_id").alias("point_id"),
-        F.array(*(F.min_by(F.col("vec")[axis], "point_id") for axis in range(dimension))).alias("vec"),
+        per_axis("min_by", "vec", dimension, by="point_id").alias("vec"),
         F.sum("weight").alias("weight"),
         per_axis("min", "low", dimension).alias("low"),
         per_axis("max", "high", dimension).alias("high"),

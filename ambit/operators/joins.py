@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ambit.limits import limits_of
+from ambit.limits import limits_of, shuffle_width
 from ambit.scratch import checkpointed
 
 
@@ -25,24 +25,26 @@ def lookup_join(
     lookup rows are copied to every lane. ``how`` is ``inner`` or one of the ``left`` joins.
     ``lookup_rows`` is an upper bound on the lookup's size, for callers that already know one.
     """
-    keys, limits = list(keys), limits_of(rows)
+    keys = list(keys)
     if lookup_rows is None:
         lookup = checkpointed(lookup)
         lookup_rows = lookup.count()
-    if lookup_rows <= limits.broadcast_rows:
+    if lookup_rows <= limits_of(rows).broadcast_rows:
         return rows.join(F.broadcast(lookup), keys, how)
 
-    lanes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / limits.task_rows).alias("_lanes"))
-    # A key beyond the limit holds too small a share of the rows to need more than one lane.
-    hot_keys = checkpointed(lanes.where("_lanes > 1").orderBy(F.desc("_lanes")).limit(limits.top_rows))
-    n_lanes = F.coalesce("_lanes", F.lit(1))
+    hot_keys = _hot_keys(rows, keys)
+    every_lane = F.explode(F.expr("sequence(0, coalesce(_lanes, 1) - 1)"))
+    copied = lookup.join(hot_keys, keys, "left").withColumn("_lane", every_lane).drop("_lanes")
+    return _dealt(rows, hot_keys, keys).join(copied.hint("merge"), [*keys, "_lane"], how).drop("_lane")
+
 
-    def in_lanes(side, lane):
-        return side.join(F.broadcast(hot_keys), keys, "left").withColumn("_lane", lane).drop("_lanes")
+def gather_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring each key's rows into one task, but deal those of a hot key over as many as it needs.
 
-    dealt = in_lanes(rows, F.pmod(F.xxhash64(*rows.columns), n_lanes))
-    copied = in_lanes(lookup, F.explode(F.sequence(F.lit(0), n_lanes - 1)))
-    return dealt.join(copied.hint("merge"), [*keys, "_lane"], how).drop("_lane")
+    Worth a shuffle before an aggregation whose partial results are much wider than the rows.
+    """
+    dealt = _dealt(rows, _hot_keys(rows, keys), list(keys))
+    return dealt.repartition(shuffle_width(rows), *keys, "_lane").select(rows.columns)
 
 
 def new_rows(delivery: DataFrame, history: DataFrame) -> DataFrame:
@@ -55,3 +57,18 @@ def new_rows(delivery: DataFrame, history: DataFrame) -> DataFrame:
     if delivery.count() <= limits_of(delivery).broadcast_rows:
         history = F.broadcast(history.join(F.broadcast(delivery), keys, "left_semi"))
     return delivery.join(history, keys, "left_anti")
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that need several ``_lanes``, ready to broadcast.
+
+    A key beyond the limit of the list holds too small a share of the rows to matter.
+    """
+    limits = limits_of(rows)
+    lanes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / limits.task_rows).alias("_lanes"))
+    return F.broadcast(checkpointed(lanes.where("_lanes > 1").orderBy(F.desc("_lanes")).limit(limits.top_rows)))
+
+
+def _dealt(rows: DataFrame, hot_keys: DataFrame, keys: list[str]) -> DataFrame:
+    lane = F.pmod(F.xxhash64(*rows.columns), F.expr("coalesce(_lanes, 1)"))
+    return rows.join(hot_keys, keys, "left").withColumn("_lane", lane).drop("_lanes")

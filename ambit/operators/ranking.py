@@ -95,8 +95,8 @@ def nth_row(rows: DataFrame, rank: int) -> tuple | None:
         else:
             part, n_rows, rank = ~to_high, n_rows - n_high, rank - n_high
         rows = checkpointed(rows.where(part))
-    found = rows.orderBy(*columns).offset(rank - 1).first()
-    return None if found is None else tuple(found)
+    found = rows.orderBy(*columns).offset(rank - 1).limit(1).toArrow()
+    return next(zip(*found.to_pydict().values()), None)
 
 
 def sorts_up_to(columns: Sequence[str], pivot: Sequence) -> Column:

@@ -87,7 +87,7 @@ def _bulk_bit(sizes: DataFrame, large_basket: int) -> tuple[Column, int]:
 
 def _count_in_shards(placed: DataFrame, shard_work: int, n: int) -> DataFrame:
     # Each product owns a stretch of the total work; a buyer lands somewhere in that stretch.
-    shard = F.expr(f"(work_so_far - 1 - pmod(xxhash64(customer_id), work)) DIV {shard_work}").alias("shard")
+    shard = F.expr(f"int((work_so_far - 1 - pmod(xxhash64(customer_id), work)) DIV {shard_work}) AS shard")
     is_split = F.expr(f"(work_so_far - work) DIV {shard_work} != (work_so_far - 1) DIV {shard_work}")
     piece = F.expr(f"shiftright(token, {_BULK_BITS}) DIV {_BASKET_PIECE}")
     owned = placed.groupBy("customer_id", shard).agg(
@@ -100,21 +100,23 @@ def _count_in_shards(placed: DataFrame, shard_work: int, n: int) -> DataFrame:
 
 def _count_shard(visits: pa.Table, n: int) -> pa.Table:
     """The best ``n`` counts of each product of a shard; all counts of one that spans several."""
-    owned, basket_sizes = pc.list_flatten(visits["owned"]), pc.list_value_length(visits["basket"]).to_numpy()
+    owned, baskets = pc.list_flatten(visits["owned"]), pc.list_flatten(visits["basket"]).to_numpy()
     tokens, first, own = np.unique(pc.struct_field(owned, "token"), return_index=True, return_inverse=True)
-    others, in_basket = np.unique(pc.list_flatten(visits["basket"]), return_inverse=True)
+    is_split = pc.struct_field(owned, "is_split").to_numpy()[first]
 
-    visit = np.arange(visits.num_rows).repeat(pc.list_value_length(visits["owned"]).to_numpy())
-    repeats, basket_ends = basket_sizes[visit], basket_sizes.cumsum()[visit]
+    # One key for each of the shard's products in a basket and each item of that basket.
+    n_owned, basket_sizes = (pc.list_value_length(visits[name]).to_numpy() for name in ("owned", "basket"))
+    repeats, basket_ends = basket_sizes.repeat(n_owned), basket_sizes.cumsum().repeat(n_owned)
     items = np.arange(repeats.sum()) + (basket_ends - repeats.cumsum()).repeat(repeats)
-    keys, shared = np.unique(own.repeat(repeats) * len(others) + in_basket[items], return_counts=True)
+    token_bits = int(baskets.max()).bit_length()
+    keys, shared = np.unique((own << token_bits).repeat(repeats) | baskets[items], return_counts=True)
 
-    own, other = keys // len(others), others[keys % len(others)]
-    is_partner = tokens[own] != other
-    own, other, shared = own[is_partner], other[is_partner], shared[is_partner]
-    order = np.lexsort([-(shared + np.bitwise_count(tokens[own] & other & _BULK_MASK)), own])
+    own, other = keys >> token_bits, keys & (2**token_bits - 1)
+    totals = np.where(tokens[own] == other, 0, shared + np.bitwise_count(tokens[own] & other & _BULK_MASK))
+    best_first = np.argsort(own * (totals.max() + 1) - totals, kind="stable")
     place = np.arange(len(own)) - np.searchsorted(own, np.arange(len(tokens)))[own]
-    kept = order[(place < n) | pc.struct_field(owned, "is_split").to_numpy()[first][own]]
+    kept = best_first[(place < n) | is_split[own]]
+    kept = kept[totals[kept] > 0]
     return pa.table({"token": tokens[own[kept]], "other": other[kept], "shared": shared[kept]})
 
 

@@ -8,32 +8,30 @@ from pyspark.sql import functions as F
 from ambit.arguments import require_at_least
 from ambit.operators.arrow import from_rows
 from ambit.operators.joins import lookup_join
-from ambit.operators.retail.popularity import PAIR
-from ambit.scratch import cached
-
-_SCHEMA = "place int, product_id string, popularity bigint, new_buyers bigint, reached bigint"
+from ambit.operators.retail.popularity import PAIR, most_popular_first, popularity_of_pairs
+from ambit.scratch import checkpointed
 
 
 def max_reach_products(purchases: DataFrame, n: int) -> DataFrame:
     """Up to ``n`` products, each with the most buyers that the earlier ones have not ``reached``.
 
     The most popular products tend to share their buyers. The greedy choice reaches at least
-    1 - 1/e as many as the best possible. Each step starts again from the cached pairs, so plans do
-    not grow, and only the chosen product is collected.
+    1 - 1/e as many as the best possible. Each step keeps only the pairs of customers who are still
+    unreached, so the passes shrink quickly, and only the chosen product is collected.
     """
     require_at_least(1, n=n)
-    chosen, n_reached = [], 0
-    with cached(purchases.select(*PAIR).distinct()) as pairs:
-        while len(chosen) < n:
-            buyers = pairs.where(F.col("product_id").isin([row["product_id"] for row in chosen]))
-            reached = buyers.select("customer_id", F.lit(True).alias("is_reached")).distinct()
-            marked = lookup_join(pairs, reached, ["customer_id"], "left", lookup_rows=n_reached)
-            gains = marked.groupBy("product_id").agg(
-                F.count("*").alias("popularity"), F.count_if(F.col("is_reached").isNull()).alias("new_buyers")
-            )
-            best = gains.where("new_buyers > 0").orderBy(F.desc("new_buyers"), "product_id").first()
-            if best is None:
-                break
-            n_reached += best.new_buyers
-            chosen.append({"place": len(chosen) + 1, **best.asDict(), "reached": n_reached})
-    return from_rows(purchases.sparkSession, chosen, _SCHEMA)
+    pairs = checkpointed(purchases.select(*PAIR).distinct())
+    remaining, chosen, n_reached = pairs, [], 0
+    for place in range(1, n + 1):
+        best = popularity_of_pairs(remaining).orderBy(*most_popular_first()).first()
+        if best is None:
+            break
+        product_id, new_buyers = best
+        n_reached += new_buyers
+        chosen.append({"place": place, "product_id": product_id, "new_buyers": new_buyers, "reached": n_reached})
+        if place < n:
+            buyers = remaining.where(F.col("product_id") == product_id).select("customer_id")
+            remaining = checkpointed(lookup_join(remaining, buyers, ["customer_id"], "left_anti", new_buyers))
+    steps = from_rows(purchases.sparkSession, chosen, "place int, product_id string, new_buyers bigint, reached bigint")
+    counted = lookup_join(pairs, steps, ["product_id"], lookup_rows=n).groupBy(*steps.columns).count()
+    return counted.selectExpr("place", "product_id", "count AS popularity", "new_buyers", "reached")

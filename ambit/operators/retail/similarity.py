@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ambit.arguments import require_positive
-from ambit.limits import shuffle_width
-from ambit.operators.joins import lookup_join
+from ambit.operators.joins import gather_keys, lookup_join
 from ambit.operators.retail.popularity import PAIR
 from ambit.scratch import checkpointed
 
 _HASHES_PER_BAND = 3
+# All bands in one aggregate would be too wide for whole-stage code generation.
+_BANDS_PER_BATCH = 8
 # The chance of overlooking a pair that is exactly at the threshold. It falls quickly above it.
 _MISS_RATE = 0.002
 
@@ -25,7 +26,7 @@ def similar_products(purchases: DataFrame, threshold: float, least_buyers: int =
     counted exactly, so nothing reported is wrong; a pair can only, rarely, be missed.
     """
     require_positive(threshold=threshold)
-    pairs = checkpointed(purchases.select(*PAIR).distinct().repartition(shuffle_width(purchases), *PAIR))
+    pairs = checkpointed(purchases.select(*PAIR).distinct())
     bands = checkpointed(_bands(pairs, threshold).where(F.col("size") >= least_buyers))
     contested = bands.groupBy("band").count().where("count > 1").select("band")
     bands = checkpointed(lookup_join(bands, contested, ["band"], "left_semi"))
@@ -47,12 +48,18 @@ def similar_products(purchases: DataFrame, threshold: float, least_buyers: int =
 def _bands(pairs: DataFrame, threshold: float) -> DataFrame:
     """One row per product and band, with the product's ``size``; equal bands have equal keys."""
     agreement = min(threshold**_HASHES_PER_BAND, 1 - _MISS_RATE)
-    n_bands = math.ceil(math.log(_MISS_RATE) / math.log(1 - agreement))
+    n_batches = math.ceil(math.log(_MISS_RATE) / math.log(1 - agreement) / _BANDS_PER_BATCH)
 
     def band_key(band: int) -> str:
         seeds = range(band * _HASHES_PER_BAND, (band + 1) * _HASHES_PER_BAND)
-        return f"xxhash64({', '.join(f'min(xxhash64(customer_id, {seed}))' for seed in seeds)})"
+        return f"xxhash64({', '.join(f'min(xxhash64(buyer ^ {seed}))' for seed in seeds)})"
 
-    keys = F.expr(f"array({', '.join(map(band_key, range(n_bands)))})")
-    signatures = pairs.groupBy("product_id").agg(F.count("*").alias("size"), keys.alias("bands"))
+    keys = F.expr(f"array({', '.join(map(band_key, range(_BANDS_PER_BATCH)))})")
+    signatures = (
+        gather_keys(pairs, ["product_id"])
+        .withColumn("batch", F.expr(f"explode(sequence(1, {n_batches}))"))
+        .withColumn("buyer", F.xxhash64("customer_id", "batch"))
+        .groupBy("product_id", "batch")
+        .agg(F.count("*").alias("size"), keys.alias("bands"))
+    )
     return signatures.select("product_id", "size", F.explode("bands").alias("band"))

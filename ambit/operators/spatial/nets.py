@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ambit.arguments import require_positive
-from ambit.functions.geometry import CELL_MARGIN, cell_offsets, distance_sql, grid_cell, shifted_cells
+from ambit.functions.geometry import CELL_MARGIN, cell_offsets, distance, grid_cell, per_axis, shifted_cells
 from ambit.kernels.arrays import distances_from, to_matrix
 from ambit.limits import limits_of
 from ambit.operators.arrow import spread_groups
-from ambit.operators.joins import lookup_join
-from ambit.operators.spatial.points import grid_dimension_of, with_dimension
+from ambit.operators.spatial.nearest import with_nearest
+from ambit.operators.spatial.points import dimension_of, grid_dimension_of, with_dimension
 from ambit.scratch import checkpointed
 
 # A tile proposes centers from one point per small cell. That bounds its rows at any density.
@@ -26,12 +26,7 @@ _CELLS_PER_TILE = 2**18
 
 def radius_cover(points: DataFrame, radius: float) -> DataFrame:
     """Assign every point to a ``center_id`` within ``radius``; centers are farther apart than that."""
-    points = points.select("point_id", "vec")
-    nearest = F.array_min("nearby").alias("nearest")
-    near_centers = _with_nearby(points, separated_centers(points, radius), radius)
-    return near_centers.select("point_id", "vec", nearest).select(
-        "point_id", "vec", "nearest.center_id", "nearest.distance"
-    )
+    return _with_nearest_center(points, separated_centers(points, radius))
 
 
 def separated_centers(points: DataFrame, radius: float) -> DataFrame:
@@ -41,22 +36,22 @@ def separated_centers(points: DataFrame, radius: float) -> DataFrame:
     Points left uncovered go through the same again, until so few remain that one task ends it.
     """
     require_positive(radius=radius)
-    dimension = grid_dimension_of(points)
-    side = radius / _CELLS_PER_RADIUS
-    tile = grid_cell("vec", side * _CELLS_PER_TILE ** (1 / dimension), dimension)
-    pending, chosen = with_dimension(points.select("point_id", "vec"), dimension), []
-    schema = pending.schema
+    pending, chosen = with_dimension(points.select("point_id", "vec"), grid_dimension_of(points)), []
     while True:
-        thinned = pending.groupBy(grid_cell("vec", side, dimension)).agg(
-            F.min("point_id").alias("point_id"), F.min_by("vec", "point_id").alias("vec")
-        )
-        tiles = spread_groups(thinned.select("point_id", "vec", tile.alias("tile")), ["tile"])
-        proposed = checkpointed(_sweep(tiles, radius, schema))
-        unbeaten = F.forall("nearby", lambda rival: rival.center_id >= F.col("point_id"))
-        chosen.append(checkpointed(_with_nearby(proposed, proposed, radius).where(unbeaten).drop("nearby")))
-        pending = checkpointed(_with_nearby(pending, chosen[-1], radius).where("size(nearby) = 0").drop("nearby"))
+        chosen.append(checkpointed(_without_clashes(checkpointed(_proposals(pending, radius)), radius)))
+        uncovered = _with_nearest_center(pending, chosen[-1]).where(F.col("distance") > radius)
+        pending = checkpointed(uncovered.select(pending.columns))
         if pending.count() <= limits_of(points).task_rows:
-            return functools.reduce(DataFrame.unionByName, chosen, _sweep(pending.groupBy(), radius, schema))
+            return functools.reduce(DataFrame.union, chosen, _sweep(pending.groupBy(), radius, pending.schema))
+
+
+def _proposals(points: DataFrame, radius: float) -> DataFrame:
+    dimension, side = dimension_of(points), radius / _CELLS_PER_RADIUS
+    first_of_cell = points.groupBy(grid_cell("vec", side, dimension)).agg(
+        F.min("point_id").alias("point_id"), per_axis("min_by", "vec", dimension, by="point_id").alias("vec")
+    )
+    tile = grid_cell("vec", side * _CELLS_PER_TILE ** (1 / dimension), dimension).alias("tile")
+    return _sweep(spread_groups(first_of_cell.select("point_id", "vec", tile), ["tile"]), radius, points.schema)
 
 
 def _sweep(groups: GroupedData, radius: float, schema: StructType) -> DataFrame:
@@ -75,14 +70,15 @@ def _sweep(groups: GroupedData, radius: float, schema: StructType) -> DataFrame:
     return groups.applyInArrow(keep_uncovered, schema)
 
 
-def _with_nearby(points: DataFrame, centers: DataFrame, radius: float) -> DataFrame:
-    """Add the centers within ``radius``. Being separated, only a handful fit around any cell."""
-    dimension = grid_dimension_of(points)
-    cell = grid_cell("vec", radius * CELL_MARGIN, dimension)
+def _without_clashes(proposed: DataFrame, radius: float) -> DataFrame:
+    """Each tile's proposals keep their distance, so only a handful lie around any cell."""
+    dimension = dimension_of(proposed)
+    in_cells = proposed.withColumn("cell", grid_cell("vec", radius * CELL_MARGIN, dimension))
     around = shifted_cells("cell", cell_offsets(dimension, 1 / CELL_MARGIN))
-    listed = centers.withColumn("cell", cell).withColumn("cell", around)
-    by_cell = listed.groupBy("cell").agg(F.collect_list(F.struct("point_id", "vec")).alias("centers"))
-    measured = f"struct({distance_sql('vec', 'c.vec', dimension)} AS distance, c.point_id AS center_id)"
-    distances = F.expr(f"transform(coalesce(centers, array()), c -> {measured})")
-    nearby = F.filter(distances, lambda center: center.distance <= radius).alias("nearby")
-    return lookup_join(points.withColumn("cell", cell), by_cell, ["cell"], "left").select(*points.columns, nearby)
+    rivals = in_cells.withColumn("cell", around).toDF("rival_id", "rival", "near")
+    is_beaten = F.expr("cell = near AND rival_id < point_id") & (distance("vec", "rival", dimension) <= radius)
+    return in_cells.join(rivals.hint("merge"), is_beaten, "left_anti").drop("cell")
+
+
+def _with_nearest_center(points: DataFrame, centers: DataFrame) -> DataFrame:
+    return with_nearest(points, centers.withColumnRenamed("point_id", "center_id"), "center_id")

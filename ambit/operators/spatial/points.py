@@ -112,7 +112,8 @@ def point_statuses(rows: DataFrame) -> DataFrame:
         F.lit(1).alias("n_rows"),
         F.when(fault.isNotNull(), F.col("point_id")).alias("point_id"),
     )
-    earliest = top_per_group(rows.where(fault.isNull()).select("vec", "point_id"), ["vec"], ["point_id"], 2)
+    usable = rows.where(fault.isNull()).select(F.xxhash64("vec").alias("quick_key"), "vec", "point_id")
+    earliest = top_per_group(usable, ["quick_key", "vec"], ["point_id"], 2)
     corrections = earliest.selectExpr(
         """inline(IF(place = 1,
                      array(struct('ok', 1, point_id), struct('repeat', -1, NULL AS point_id)),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import math
 
 import numpy as np
@@ -14,7 +15,7 @@ from ambit.kernels.means import closest_places, move_means
 from ambit.limits import collect_sample, limits_of
 from ambit.operators.arrow import map_chunks, meet_in_tiles, schema_with
 from ambit.operators.spatial.nearest import with_nearest
-from ambit.operators.spatial.points import dimension_of
+from ambit.operators.spatial.points import common_dimension
 from ambit.scratch import checkpointed
 
 _SAMPLES_PER_LIST = 32
@@ -28,12 +29,13 @@ def approx_nearest(points: DataFrame, targets: DataFrame, target_id: str, recall
     closest pivots. How many it takes is measured rather than assumed: trial points are matched
     against all targets first. ``distance`` is the true distance to the target found.
     """
-    points, targets = points.select("point_id", "vec"), targets.select(target_id, "vec")
+    limits = limits_of(points).for_dimension(common_dimension(points, targets))
+    points = points.select("point_id", "vec")
+    targets = checkpointed(targets.groupBy("vec").agg(F.min(target_id).alias(target_id)))
     n_points, n_targets = points.count(), targets.count()
     if n_points == 0 or n_targets == 0:
         return with_nearest(points, targets.limit(0), target_id).drop("vec")
 
-    limits = limits_of(points).for_dimension(dimension_of(points))
     n_sampled = min(_SAMPLES_PER_LIST * math.isqrt(n_targets), limits.broadcast_rows)
     sample = to_matrix(collect_sample(targets, [target_id], n_sampled, n_targets)["vec"])
     pivots = move_means(sample, sample[::_SAMPLES_PER_LIST], n_steps=4)
@@ -49,10 +51,8 @@ def approx_nearest(points: DataFrame, targets: DataFrame, target_id: str, recall
     trials = collect_sample(points, ["point_id"], _TRIAL_QUERIES, n_points)
     visitors = in_lists(points, _lists_needed(trials, filed, pivots, recall))
     found = f"{target_id} {targets.schema[target_id].dataType.simpleString()}, distance double"
-    candidates = meet_in_tiles(
-        visitors, filed, lambda some, listed: _match(some, listed, target_id), schema_with(points.drop("vec"), found), limits.task_rows
-    )
-    return _closest(candidates, target_id)
+    match, schema = functools.partial(_match, label=target_id), schema_with(points.drop("vec"), found)
+    return _closest(meet_in_tiles(visitors, filed, match, schema, limits.task_rows), target_id)
 
 
 def _lists_needed(trials: pa.Table, filed: DataFrame, pivots: np.ndarray, recall: float) -> int:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ambit.functions.evaluation import evaluated_once
 from ambit.functions.text import to_finite
-from ambit.operators.ranking import with_position
+from ambit.operators.joins import lookup_join
+from ambit.operators.ranking import with_position, with_running_totals
 from ambit.operators.spatial.points import infer_dimension, with_dimension
 from ambit.sources.lines import open_lines
 
@@ -35,8 +36,21 @@ def parse_points(lines: DataFrame, dimension: int | None = None) -> DataFrame:
 
 
 def with_point_ids(lines: DataFrame, first_id: int = 0) -> DataFrame:
-    """Number all lines, readable or not, by file name and then by position in the file."""
-    return with_position(lines, ["file_name", "line_no"], "point_id", start=first_id)
+    """Number all lines, readable or not, by file name and then by position in the file.
+
+    Adding the sizes of the earlier files to a line's position needs no shuffle of the lines. They
+    are sorted only if some file's positions have gaps.
+    """
+    files = lines.groupBy("file_name").agg(
+        F.count("*").alias("n_lines"), F.min("line_no").alias("first"), F.max("line_no").alias("last")
+    )
+    amounts = {"n_files": F.lit(1), "lines_so_far": F.col("n_lines"), "gaps": F.expr("int(last - n_lines >= first)")}
+    files, totals = with_running_totals(files, ["file_name"], amounts)
+    if totals["gaps"]:
+        return with_position(lines, ["file_name", "line_no"], "point_id", start=first_id)
+    shifts = files.selectExpr("file_name", f"{first_id} + lines_so_far - n_lines - first AS shift")
+    shifted = lookup_join(lines, shifts, ["file_name"], lookup_rows=totals["n_files"])
+    return shifted.withColumn("point_id", F.expr("line_no + shift")).drop("shift")
 
 
 def read_points(spark: SparkSession, path: str, dimension: int | None = None) -> DataFrame:

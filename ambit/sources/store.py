@@ -1,6 +1,6 @@
 """The output folder of a job: Parquet tables that change together or not at all.
 
-A change goes into new subfolders, ``<table>/part=<name>``. It takes effect when a numbered JSON
+A change goes into new subfolders, ``<table>/store_part=<name>``. It takes effect when a numbered JSON
 file in ``_commits`` lists them, so a job that stops halfway leaves the previous state readable.
 Nothing is ever overwritten or removed. One job writes to a store at a time.
 """
@@ -21,6 +21,7 @@ from ambit.sources.files import create_text, names_in, read_text
 
 # An upserted table is written out whole again once a read would open this many parts.
 _MOST_UPSERTS = 16
+_PART = "store_part"
 
 
 class Store:
@@ -36,14 +37,12 @@ class Store:
 
     def read(self, table: str) -> DataFrame:
         """The current rows of ``table``. Filters on key and partition columns reach the files."""
-        entry, folder = self._tables[table], f"{self.path}/{table}"
-        schema = StructType.fromJson(entry["schema"])
-        reader = self.spark.read.schema(StructType(list(schema)).add("part", "string"))
-        rows = reader.option("basePath", folder).parquet(*(f"{folder}/part={p}" for p in entry["parts"]))
-        if entry["keys"] and len(entry["parts"]) > 1:
-            newest_first = Window.partitionBy(*entry["keys"]).orderBy(F.desc("part"))
+        parts, keys = self._tables[table]["parts"], self._tables[table]["keys"]
+        rows = self._read_parts(table, parts)
+        if keys and len(parts) > 1:
+            newest_first = Window.partitionBy(*keys).orderBy(F.desc(_PART))
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return rows.select(*schema.names)
+        return rows.drop(_PART, "_age")
 
     def expect(self, **settings: object) -> dict[str, object]:
         """Return ``settings``, or raise ``ValueError`` if earlier commits noted other ones."""
@@ -68,9 +67,10 @@ class Store:
         """Make ``rows`` the whole content of ``table``."""
         self._write(table, rows, [], partition_by=partition_by)
 
-    def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Add ``rows`` to ``table``."""
-        self._write(table, rows, self._parts(table), partition_by=partition_by)
+    def append(self, table: str, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` to ``table``, and return them as read from there."""
+        self._write(table, rows, self._parts(table))
+        return self._read_parts(table, self._parts(table)[-1:]).drop(_PART)
 
     def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add ``rows``, one per non-null key, in place of the stored rows with the same keys."""
@@ -111,7 +111,16 @@ class Store:
     def _parts(self, table: str) -> list[str]:
         return self._tables[table]["parts"] if table in self else []
 
-    def _write(self, table, rows, kept, partition_by=(), keys=()) -> None:
+    def _read_parts(self, table: str, parts: Sequence[str]) -> DataFrame:
+        folder = f"{self.path}/{table}"
+        schema = StructType.fromJson(self._tables[table]["schema"]).add(_PART, "string")
+        reader = self.spark.read.schema(schema).option("basePath", folder)
+        return reader.parquet(*(f"{folder}/{_PART}={part}" for part in parts)).select(schema.names)
+
+    def _write(
+        self, table: str, rows: DataFrame, kept: list[str], partition_by: Sequence[str] = (), keys: Sequence[str] = ()
+    ) -> None:
+        # Names sort by age. The random end keeps a retry clear of what a failed attempt left.
         part = f"{self._number + 1:010d}-{len(kept):06d}-{uuid.uuid4().hex[:8]}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{table}/part={part}")
+        rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{table}/{_PART}={part}")
         self._tables[table] = {"schema": rows.schema.jsonValue(), "keys": list(keys), "parts": [*kept, part]}

@@ -62,27 +62,26 @@ def daily_popularity_stream(transactions: DataFrame, output: str, hours_allowed:
     counted so far are kept in the table ``counted``, sorted by day, and a batch reads back only
     the days it touches. The job therefore holds no state that grows.
     """
-    day_and_product = ["invoice_day", "product_id"]
-
-    def count(batch: DataFrame, store: Store) -> None:
-        with cached(batch):
-            late = batch.where("is_late").drop("is_late")
-            buyers = batch.where("NOT is_late").select("invoice_day", *PAIR).distinct()
-            if "counted" in store:
-                buyers = new_rows(buyers, store.read("counted").where(_on_days_of(buyers)))
-            with cached(buyers):
-                tally = buyers.selectExpr(*day_and_product, "1 AS popularity", "0 AS n_late").union(
-                    late.selectExpr(*day_and_product, "0", "1")
-                )
-                sums = {"popularity": "sum", "n_late": "sum"}
-                gains = tally.groupBy(*day_and_product).agg(*(F.sum(name).alias(name) for name in sums))
-                store.accumulate("daily", gains, day_and_product, sums, _on_days_of(batch) if "daily" in store else None)
-                store.append("counted", buyers.sortWithinPartitions("invoice_day"))
-                store.append("late", late)
-
-    is_late = F.col("loaded_ts") > plus_hours(F.col("invoice_ts"), hours_allowed)
     dated = purchases(transactions).where("invoice_ts IS NOT NULL")
-    return StreamJob(dated.withColumns({"invoice_day": day_of("invoice_ts"), "is_late": is_late}), output, count)
+    is_late = F.col("loaded_ts") > plus_hours(F.col("invoice_ts"), hours_allowed)
+    late_row = F.when(is_late, F.struct(*dated.columns)).alias("late_row")
+    return StreamJob(dated.select(day_of("invoice_ts").alias("invoice_day"), *PAIR, late_row), output, _count_days)
+
+
+def _count_days(batch: DataFrame, store: Store) -> None:
+    key, sums = ["invoice_day", "product_id"], {"popularity": "sum", "n_late": "sum"}
+    with cached(batch):
+        late = batch.where("late_row IS NOT NULL")
+        buyers, on_these_days = batch.where("late_row IS NULL").drop("late_row").distinct(), None
+        if "counted" in store:
+            first_day, last_day = batch.agg(F.min("invoice_day"), F.max("invoice_day")).first()
+            on_these_days = F.col("invoice_day").between(F.lit(first_day), F.lit(last_day))
+            buyers = new_rows(buyers, store.read("counted").where(on_these_days))
+        buyers = store.append("counted", buyers.sortWithinPartitions("invoice_day"))
+        tally = buyers.selectExpr(*key, "1 AS popularity", "0 AS n_late").union(late.selectExpr(*key, "0", "1"))
+        gains = tally.groupBy(*key).agg(*(F.sum(name).alias(name) for name in sums))
+        store.accumulate("daily", gains, key, sums, within=on_these_days)
+        store.append("late", late.select("late_row.*"))
 
 
 def _changed_pairs(bought: DataFrame) -> DataFrame:
@@ -106,8 +105,3 @@ def _gains(changed_pairs: DataFrame) -> DataFrame:
 
 def _add_gains(store: Store, gains: DataFrame) -> None:
     store.accumulate("popularity", gains, ["product_id"], {"popularity": "sum", "last_purchase_ts": "max"})
-
-
-def _on_days_of(rows: DataFrame):
-    first, last = rows.agg(F.min("invoice_day"), F.max("invoice_day")).first()
-    return F.col("invoice_day").between(F.lit(first), F.lit(last))
