@@ -72,9 +72,8 @@ def refresh_centers(spark: SparkSession, path: str, k: int, z: int, output: str,
     """
     check_settings(k, z)
     store, source = Store(spark, output), open_lines(spark, path)
-    settings, identity = store.expect(k=k, z=z, dimension=dimension), ["file_name", "version"]
-    delivered = source.versions()
-    changed = checkpointed(delivered.join(store.read("files"), identity, "left_anti") if "files" in store else delivered)
+    settings = store.expect(k=k, z=z, dimension=dimension)
+    changed = checkpointed(_changed_files(source.versions(), store))
     n_changed, refresh = changed.count(), store.notes.get("refresh", 0) + 1
     if n_changed == 0 and "centers" in store:
         return store
@@ -88,3 +87,9 @@ def refresh_centers(spark: SparkSession, path: str, k: int, z: int, output: str,
         centers = search_picks(current, ["file_name", "pick_rank"], k, z)
         store.replace("centers", centers.drop("refresh", "pick_rank", "weight", "radius"))
     return store
+
+
+def _changed_files(delivered: DataFrame, store: Store) -> DataFrame:
+    if "files" not in store:
+        return delivered
+    return delivered.join(store.read("files"), ["file_name", "version"], "left_anti")

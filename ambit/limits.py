@@ -13,15 +13,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A narrow row holds about this many numbers: an id, a weight and two coordinates.
-_NARROW_ROW_VALUES = 4
+# The size of a narrow row, such as an id, a weight and two coordinates.
+NARROW_ROW_BYTES = 32
+# An executor holds one copy of a broadcast table, but each of its Python workers one of a point set.
+_COPIES_OF_A_POINT_SET = 4
 
 
 @dataclass(frozen=True)
 class Limits:
     """Row counts, each set by the session setting ``spark.ambit.<field name>``."""
 
-    broadcast_rows: int = 250_000
+    broadcast_rows: int = 1_000_000
     """Narrow rows that may be collected and sent to every task."""
 
     task_rows: int = 1_000_000
@@ -35,10 +37,10 @@ class Limits:
 
     def for_dimension(self, dimension: int) -> Limits:
         """The same memory budget for points with ``dimension`` coordinates."""
-        share = min(1.0, _NARROW_ROW_VALUES / (dimension + 2))
+        share = min(1.0, NARROW_ROW_BYTES / (8 * (dimension + 2)))
         return replace(
             self,
-            broadcast_rows=max(1, int(self.broadcast_rows * share)),
+            broadcast_rows=max(1, int(self.broadcast_rows * share / _COPIES_OF_A_POINT_SET)),
             task_rows=max(1, int(self.task_rows * share)),
         )
 
@@ -59,6 +61,18 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def narrow_rows_in(rows: DataFrame) -> int:
+    """The measured size of a table, as the number of narrow rows that would be as large."""
+
+    def n_bytes(name: str, kind: str) -> str:
+        if kind == "string":
+            return f"coalesce(octet_length({name}), 0)"
+        return f"coalesce(8 * array_size({name}), 0)" if kind.startswith("array") else "8"
+
+    width = f"greatest({NARROW_ROW_BYTES}, {' + '.join(n_bytes(*column) for column in rows.dtypes)})"
+    return rows.selectExpr(f"coalesce(sum({width}) DIV {NARROW_ROW_BYTES}, 0)").first()[0]
+
+
 def collect_within(rows: DataFrame, limit: int) -> pa.Table | None:
     """All of ``rows`` if there are at most ``limit`` of them, otherwise ``None``."""
     table = rows.limit(limit + 1).toArrow()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,11 +19,20 @@ from ambit.scratch import checkpointed
 _SHRINKAGE = 20
 # Votes are whole multiples of one in this many, so their sum is the same in any order.
 _ONE = 10**9
-_VOTES_PER_NARROW_ROW = 2
 # A long run of catalog places is generated in pieces, to bound the size of a row.
 _PIECE = 2**16
 
 
+class _Catalog(NamedTuple):
+    """Every ``product_id`` with its ``popularity`` and its ``item`` number, from the most popular."""
+
+    table: DataFrame
+    size: int
+
+    def look_up(self, rows: DataFrame, key: str, value: str) -> DataFrame:
+        return lookup_join(rows, self.table.select(key, value), [key], lookup_rows=self.size)
+
+
 def recommend_products(purchases: DataFrame, n: int, n_neighbors: int = 20) -> DataFrame:
     """For every customer, ``n`` products that they have not bought, by ``place`` from the best.
 
@@ -31,52 +42,55 @@ def recommend_products(purchases: DataFrame, n: int, n_neighbors: int = 20) -> D
     """
     require_at_least(1, n=n)
     pairs = checkpointed(purchases.select(*PAIR).distinct())
-    # From here on a product is an ``item``, its place by popularity.
-    catalog = with_position(popularity_of_pairs(pairs), most_popular_first(), "item")
-    n_items, baskets = catalog.count(), pairs.groupBy("customer_id").count()
+    items = with_position(popularity_of_pairs(pairs), most_popular_first(), "item")
+    catalog, baskets = _Catalog(items, items.count()), pairs.groupBy("customer_id").count()
     is_large = F.col("count") * n_neighbors > limits_of(pairs).task_rows
     n_customers, n_large, chance = baskets.agg(
         F.count("*"), F.count_if(is_large), F.expr("coalesce(sum(pow(count, 2)) / pow(sum(count), 2), 0D)")
     ).first()
-    owned = lookup_join(pairs, catalog, ["product_id"], lookup_rows=n_items).select("customer_id", "item")
-    model = checkpointed(_fit(best_partners(pairs, n_neighbors), catalog, n_items, chance))
-
-    def best_for(items: DataFrame) -> DataFrame:
-        voters = lookup_join(items, model, ["item"], lookup_rows=n_items * n_neighbors // _VOTES_PER_NARROW_ROW)
-        votes = voters.select("customer_id", F.inline("votes")).union(_popular_enough(items, n, n_items))
-        candidates = lookup_join(_new_items(votes, items), catalog, ["item"], lookup_rows=n_items)
-        scored = candidates.withColumn("score", F.col("vote") / _ONE + F.col("popularity") / n_customers)
-        return top_per_group(scored, ["customer_id"], [F.desc("score"), "item"], n)
-
-    # An ordinary customer's votes are cast and counted in one task, which saves shuffling them.
-    # Those of a very large basket stay spread over the cluster.
+    model = checkpointed(_fit(best_partners(pairs, n_neighbors), catalog, chance))
+    n_votes = model.count()
+
+    def best_for(owned: DataFrame) -> DataFrame:
+        votes = lookup_join(owned.toDF("voter", "customer_id"), model, ["voter"], lookup_rows=n_votes)
+        ballots = (
+            catalog.look_up(owned, "product_id", "item")
+            .unionByName(votes, allowMissingColumns=True)
+            .unionByName(_popular_enough(owned, catalog, n), allowMissingColumns=True)
+        )
+        score = F.expr(f"coalesce(sum(vote), 0) / {_ONE} + max(popularity) / {n_customers} AS score")
+        scored = ballots.groupBy("customer_id", "item").agg(score, F.count("product_id").alias("n_owned"))
+        return top_per_group(scored.where("n_owned = 0"), ["customer_id"], [F.desc("score"), "item"], n)
+
+    # With a broadcast model, an ordinary customer's votes are cast and counted in one task and
+    # never shuffled. Those of a very large basket stay spread over the cluster.
     large = checkpointed(baskets.where(is_large)) if n_large else baskets.limit(0)
-    ordinary, bulk = (lookup_join(owned, large, ["customer_id"], how, n_large) for how in ("left_anti", "left_semi"))
+    ordinary = lookup_join(pairs, large, ["customer_id"], "left_anti", n_large).select(*PAIR)
     best = best_for(ordinary.repartition(shuffle_width(pairs), "customer_id"))
-    return (best.union(best_for(bulk)) if n_large else best).select("customer_id", "place", "product_id", "score")
+    if n_large:
+        best = best.union(best_for(lookup_join(pairs, large, ["customer_id"], "left_semi", n_large).select(*PAIR)))
+    named = catalog.look_up(checkpointed(best), "item", "product_id")
+    return named.select("customer_id", "place", "product_id", "score")
 
 
-def _fit(partners: DataFrame, catalog: DataFrame, n_items: int, chance: float) -> DataFrame:
-    """Each item's ``votes``. Two items share ``chance`` times their popularities in buyers anyway."""
+def _fit(partners: DataFrame, catalog: _Catalog, chance: float) -> DataFrame:
+    """The ``vote`` that owning the product ``voter`` gives to an ``item``.
+
+    Any two products share about ``chance`` times their popularities in buyers, which counts for nothing.
+    """
     excess = F.col("shared_buyers") - chance * F.col("popularity") * F.col("other_popularity")
-    weighted = partners.withColumn("vote", F.floor(_ONE * excess / (F.col("popularity") + _SHRINKAGE)))
-    for name, item in (("product_id", "item"), ("other_id", "other")):
-        items = catalog.select("product_id", "item").toDF(name, item)
-        weighted = lookup_join(weighted, items, [name], lookup_rows=n_items)
-    return weighted.where("vote > 0").groupBy("item").agg(F.expr("collect_list(struct(other, vote)) AS votes"))
+    vote = F.floor(_ONE * excess / (F.col("popularity") + _SHRINKAGE))
+    votes = partners.select("product_id", "other_id", "other_popularity", vote)
+    positive = votes.toDF("voter", "product_id", "popularity", "vote").where("vote > 0")
+    return catalog.look_up(positive, "product_id", "item").drop("product_id")
 
 
-def _popular_enough(owned: DataFrame, n: int, n_items: int) -> DataFrame:
-    """A zero vote from each customer for so many of the top items that ``n`` of them must be new.
+def _popular_enough(owned: DataFrame, catalog: _Catalog, n: int) -> DataFrame:
+    """For each customer, so many of the most popular items that ``n`` of them must be new.
 
     Items without votes rank by popularity alone, so no other of them could make the list.
     """
-    depths = owned.groupBy("customer_id").agg(F.expr(f"least(count(item) + {n}, {n_items}) AS depth"))
+    depths = owned.groupBy("customer_id").agg(F.expr(f"least(count(product_id) + {n}, {catalog.size}) AS depth"))
     pieces = depths.withColumn("start", F.expr(f"explode(sequence(0, depth - 1, {_PIECE}))"))
-    return pieces.selectExpr("customer_id", f"explode(sequence(start, least(start + {_PIECE}, depth) - 1))", "0")
-
-
-def _new_items(votes: DataFrame, owned: DataFrame) -> DataFrame:
-    """Each customer's total ``vote`` per item that they do not own. Owning one is a null vote."""
-    ballots = owned.withColumn("vote", F.lit(None).cast("bigint")).union(votes).groupBy("customer_id", "item")
-    return ballots.agg(F.sum("vote").alias("vote"), F.expr("every(vote IS NOT NULL) AS is_new")).where("is_new")
+    items = pieces.selectExpr("customer_id", f"explode(sequence(start, least(start + {_PIECE}, depth) - 1)) AS item")
+    return catalog.look_up(items, "item", "popularity")

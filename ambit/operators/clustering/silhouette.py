@@ -12,7 +12,7 @@ from ambit.kernels.arrays import distance_matrix, to_matrix, with_columns
 from ambit.limits import collect_within, limits_of, shuffle_width
 from ambit.operators.arrow import map_chunks, meet_in_tiles, schema_with
 from ambit.operators.joins import lookup_join
-from ambit.operators.spatial.points import grid_dimension_of
+from ambit.operators.spatial.points import MOST_GRID_AXES, grid_dimension_of
 from ambit.operators.spatial.tiles import with_query_number
 from ambit.scratch import cached, checkpointed
 
@@ -67,12 +67,12 @@ def _cluster_cells(assigned: DataFrame) -> DataFrame:
 def _distance_sums(cells: DataFrame) -> DataFrame:
     """For every cell and cluster, partial sums of the distances to the cluster's points."""
     schema = schema_with(cells.drop("vec", "variance"), "other_rank int, total double, n_others bigint")
-    limit = limits_of(cells).broadcast_rows
-    few = collect_within(cells, limit)
+    limits = limits_of(cells).for_dimension(MOST_GRID_AXES)
+    few = collect_within(cells, limits.broadcast_rows)
     if few is not None:
         return map_chunks(cells, lambda some: _sum_by_cluster(some, few).select(schema.names), schema)
     everywhere = cells.withColumn("_tile", F.lit(0))
-    return meet_in_tiles(everywhere, everywhere, _sum_by_cluster, schema, limits_of(cells).search_rows)
+    return meet_in_tiles(everywhere, everywhere, _sum_by_cluster, schema, limits.search_rows)
 
 
 def _sum_by_cluster(cells: pa.Table, others: pa.Table) -> pa.Table:

@@ -1,7 +1,7 @@
-"""k-center with outliers through coresets (Ceccarello, Pietracaprina and Pucci, 2019).
+"""The two-round method for k-center with outliers (Ceccarello, Pietracaprina and Pucci, 2019).
 
-The method has two rounds. Every bucket of the points is reduced to k+z+1 weighted picks, and the
-radius search then runs on the picks alone. Only the reduction reads the whole table.
+First every bucket of the points is reduced to k+z+1 weighted picks. Then the radius search runs on
+the picks alone. Only the reduction reads the whole table.
 """
 
 from __future__ import annotations

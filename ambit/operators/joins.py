@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ambit.limits import limits_of, shuffle_width
+from ambit.limits import limits_of, narrow_rows_in, shuffle_width
 from ambit.scratch import checkpointed
 
 
@@ -18,17 +18,17 @@ def lookup_join(
     how: str = "inner",
     lookup_rows: int | None = None,
 ) -> DataFrame:
-    """Join ``rows``, whose keys may be hot, to a narrow ``lookup`` with few rows per key.
+    """Join ``rows``, whose keys may be hot, to a ``lookup`` with few rows per key.
 
-    The lookup is broadcast if its row count allows. Otherwise the rows of each hot key are dealt
+    The lookup is broadcast if its measured size allows. Otherwise the rows of each hot key are dealt
     into lanes, by a hash of the whole row so that a retried task deals them alike, and the key's
     lookup rows are copied to every lane. ``how`` is ``inner`` or one of the ``left`` joins.
-    ``lookup_rows`` is an upper bound on the lookup's size, for callers that already know one.
+    ``lookup_rows`` is an upper bound on the rows of a narrow lookup, for callers that know one.
     """
     keys = list(keys)
     if lookup_rows is None:
         lookup = checkpointed(lookup)
-        lookup_rows = lookup.count()
+        lookup_rows = narrow_rows_in(lookup)
     if lookup_rows <= limits_of(rows).broadcast_rows:
         return rows.join(F.broadcast(lookup), keys, how)
 
@@ -54,7 +54,7 @@ def new_rows(delivery: DataFrame, history: DataFrame) -> DataFrame:
     history's scan instead.
     """
     delivery, keys = checkpointed(delivery), delivery.columns
-    if delivery.count() <= limits_of(delivery).broadcast_rows:
+    if narrow_rows_in(delivery) <= limits_of(delivery).broadcast_rows:
         history = F.broadcast(history.join(F.broadcast(delivery), keys, "left_semi"))
     return delivery.join(history, keys, "left_anti")
 

@@ -71,7 +71,7 @@ def best_partners(pairs: DataFrame, n: int) -> DataFrame:
     in_bulk = F.expr(f"bit_count(token & other & {_BULK_MASK})")
     counted = shared.groupBy("token", "other").agg((F.sum("shared") + in_bulk).alias("shared_buyers"))
     best = top_per_group(counted.where("shared_buyers > 0"), ["token"], [F.desc("shared_buyers"), "other"], n)
-    named = with_catalog(best, "token", "token", "product_id", "popularity")
+    named = with_catalog(checkpointed(best), "token", "token", "product_id", "popularity")
     named = with_catalog(named, "other", "token AS other", "product_id AS other_id", "popularity AS other_popularity")
     return named.drop("token", "other")
 

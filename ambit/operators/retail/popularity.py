@@ -64,8 +64,8 @@ def described_top_products(purchases: DataFrame, h: int) -> DataFrame:
     leaders = checkpointed(top_products(popularity(purchases), h))
     rows = lookup_join(purchases.select("product_id", "description"), leaders, ["product_id"], lookup_rows=h)
     spellings = rows.groupBy(*leaders.columns, "description").count()
-    preference = F.struct(F.col("description").isNull(), -F.col("count"), "description")
-    return spellings.groupBy(*leaders.columns).agg(F.min_by("description", preference).alias("description"))
+    commonest_first = F.struct(F.col("description").isNull(), -F.col("count"), "description")
+    return spellings.groupBy(*leaders.columns).agg(F.min_by("description", commonest_first).alias("description"))
 
 
 def popularity_ranking(counts: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ UNREADABLE = ("bad_quantity", "no_country", "bad_customer")
 def is_purchase(country: str = ALL_COUNTRIES) -> Column:
     """True for a row with a product, a customer and a positive quantity, in exactly ``country``.
 
-    Each row is judged alone, so a return does not cancel the purchase it refers to.
+    Each row is tested alone, so a return does not cancel the purchase it refers to.
     """
     return F.expr("quantity > 0 AND product_id IS NOT NULL AND customer_id IS NOT NULL") & _is_in(country)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import math
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -39,23 +40,33 @@ def approx_nearest(points: DataFrame, targets: DataFrame, target_id: str, recall
     n_sampled = min(_SAMPLES_PER_LIST * math.isqrt(n_targets), limits.broadcast_rows)
     sample = to_matrix(collect_sample(targets, [target_id], n_sampled, n_targets)["vec"])
     pivots = move_means(sample, sample[::_SAMPLES_PER_LIST], n_steps=4)
+    filed = _Lists(np.arange(len(pivots)), pivots).assign(targets, 1)
+    # A point that searched only empty lists would find nothing.
+    in_use = np.sort(filed.select("_tile").distinct().toArrow()["_tile"])
+    lists = _Lists(in_use, pivots[in_use])
 
-    def in_lists(rows: DataFrame, n_lists: int) -> DataFrame:
-        def choose(table):
-            return with_columns(table, _tile=to_lists(closest_places(to_matrix(table["vec"]), pivots, n_lists)))
-
-        chosen = checkpointed(map_chunks(rows, choose, schema_with(rows, "_tile array<bigint>")))
-        return chosen.withColumn("_tile", F.explode("_tile"))
-
-    filed = in_lists(targets, 1)
     trials = collect_sample(points, ["point_id"], _TRIAL_QUERIES, n_points)
-    visitors = in_lists(points, _lists_needed(trials, filed, pivots, recall))
+    visitors = lists.assign(points, _lists_needed(trials, filed, lists, recall))
     found = f"{target_id} {targets.schema[target_id].dataType.simpleString()}, distance double"
     match, schema = functools.partial(_match, label=target_id), schema_with(points.drop("vec"), found)
     return _closest(meet_in_tiles(visitors, filed, match, schema, limits.task_rows), target_id)
 
 
-def _lists_needed(trials: pa.Table, filed: DataFrame, pivots: np.ndarray, recall: float) -> int:
+class _Lists(NamedTuple):
+    numbers: np.ndarray
+    pivots: np.ndarray
+
+    def closest(self, table: pa.Table, n: int) -> np.ndarray:
+        return self.numbers[closest_places(to_matrix(table["vec"]), self.pivots, n)]
+
+    def assign(self, rows: DataFrame, n: int) -> DataFrame:
+        """A copy of every row for each of its ``n`` closest lists, numbered by ``_tile``."""
+        schema = schema_with(rows, "_tile array<bigint>")
+        chosen = map_chunks(rows, lambda table: with_columns(table, _tile=to_lists(self.closest(table, n))), schema)
+        return checkpointed(chosen).withColumn("_tile", F.explode("_tile"))
+
+
+def _lists_needed(trials: pa.Table, filed: DataFrame, lists: _Lists, recall: float) -> int:
     """How many of its closest lists hold the true neighbor of a share ``recall`` of the trials."""
     trials = trials.sort_by("point_id")
     candidates = map_chunks(
@@ -65,8 +76,7 @@ def _lists_needed(trials: pa.Table, filed: DataFrame, pivots: np.ndarray, recall
         n_rows=50 * _TRIAL_QUERIES,
     )
     true_lists = _closest(candidates, "_tile").toArrow().sort_by("point_id")["_tile"].to_numpy()
-    by_closeness = closest_places(to_matrix(trials["vec"]), pivots, len(pivots))
-    positions = (by_closeness == true_lists[:, None]).argmax(axis=1)
+    positions = (lists.closest(trials, len(lists.numbers)) == true_lists[:, None]).argmax(axis=1)
     return int(np.quantile(positions, recall, method="higher")) + 1
 
 

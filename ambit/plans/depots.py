@@ -1,4 +1,4 @@
-"""Queries that judge given center sets, the depot plans, against pickups and addresses."""
+"""Queries that measure given center sets, the depot plans, against pickups and addresses."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -8,7 +8,7 @@ from ambit.models import forecast, kmeans, prototypes, recommend, segments, tast
 from ambit.operators.clustering.evaluation import with_outlier_flag
 from ambit.plans.inputs import all_purchases, invoice_rows, pickups, sensor_readings
 
-# Every fifth labelled reading is kept from the models, so that they can be judged on it.
+# Every fifth labelled reading is kept from the models, so that they can be tested on it.
 _IS_HELD_OUT = "label IS NOT NULL AND pmod(point_id, 5) = 0"
 
 

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ambit.arguments import require_given
+from ambit.operators.joins import lookup_join
+from ambit.scratch import checkpointed
 from ambit.sources.files import create_text, names_in, read_text
 
 # An upserted table is written out whole again once a read would open this many parts.
@@ -93,8 +95,9 @@ class Store:
         condition that all changed keys lie ``within`` lets the scan skip other files.
         """
         if table in self:
+            changes = checkpointed(changes)
             stored = self.read(table) if within is None else self.read(table).where(within)
-            both = changes.unionByName(stored.join(changes, list(keys), "left_semi"))
+            both = changes.unionByName(lookup_join(stored, changes.select(*keys), keys, "left_semi", changes.count()))
             values = [F.expr(f"{aggregate}({name})").alias(name) for name, aggregate in combine.items()]
             changes = both.groupBy(*keys).agg(*values)
         self.upsert(table, changes, keys)

@@ -11,7 +11,6 @@ from ambit.jobs.cluster_tables import file_coresets
 from ambit.operators.clustering.evaluation import nearest_center
 from ambit.operators.clustering.grid_summary import as_cells, centers_of_summary, ranked_centers, summarize_on_grid
 from ambit.operators.clustering.two_round import check_settings
-from ambit.scratch import cached
 from ambit.sources.lines import with_line_numbers
 from ambit.sources.store import Store
 from ambit.streaming.runner import StreamJob
@@ -27,8 +26,8 @@ def center_load_stream(points: DataFrame, centers: DataFrame, timestamp: str, ou
     def upsert(batch: DataFrame, store: Store) -> None:
         key = ["hour_start", "center_rank"]
         by_hour = nearest_center(batch, centers).groupBy(*key)
-        with cached(by_hour.agg(F.count("*").alias("weight"), F.max("distance").alias("radius"))) as load:
-            store.accumulate("load", load, key, {"weight": "sum", "radius": "max"})
+        load = by_hour.agg(F.count("*").alias("weight"), F.max("distance").alias("radius"))
+        store.accumulate("load", load, key, {"weight": "sum", "radius": "max"})
 
     dated = points.where(F.col(timestamp).isNotNull())
     return StreamJob(dated.select(hour_of(timestamp).alias("hour_start"), "vec"), output, upsert)

@@ -30,12 +30,7 @@ def ingest_stream(lines: DataFrame, output: str) -> StreamJob:
 
 def popularity_stream(transactions: DataFrame, output: str) -> StreamJob:
     """Keep each product's exact ``popularity`` and ``last_purchase_ts`` in the table ``popularity``."""
-
-    def upsert(changed_pairs: DataFrame, store: Store) -> None:
-        with cached(_gains(changed_pairs)) as gains:
-            _add_gains(store, gains)
-
-    return StreamJob(_changed_pairs(purchases(transactions)), output, upsert, "update")
+    return StreamJob(_changed_pairs(purchases(transactions)), output, _count_buyers, "update")
 
 
 def leaderboard_stream(lines: DataFrame, h: int, country: str, output: str) -> StreamJob:
@@ -47,11 +42,11 @@ def leaderboard_stream(lines: DataFrame, h: int, country: str, output: str) -> S
     require_at_least(0, h=h)
 
     def publish(changed_pairs: DataFrame, store: Store) -> None:
-        with cached(_gains(changed_pairs)) as gains:
-            _add_gains(store, gains)
-        store.replace("leaderboard", top_products(store.read("popularity").select("product_id", "popularity"), h))
+        _count_buyers(changed_pairs, store)
+        store.replace("leaderboard", top_products(store.read("popularity").drop("last_purchase_ts"), h))
 
-    return StreamJob(_changed_pairs(parse_transactions(lines).where(is_purchase_line(country))), output, publish, "update")
+    bought = parse_transactions(lines).where(is_purchase_line(country))
+    return StreamJob(_changed_pairs(bought), output, publish, "update")
 
 
 def daily_popularity_stream(transactions: DataFrame, output: str, hours_allowed: int = 72) -> StreamJob:
@@ -97,11 +92,8 @@ def _changed_pairs(bought: DataFrame) -> DataFrame:
     )
 
 
-def _gains(changed_pairs: DataFrame) -> DataFrame:
-    return changed_pairs.groupBy("product_id").agg(
+def _count_buyers(changed_pairs: DataFrame, store: Store) -> None:
+    gains = changed_pairs.groupBy("product_id").agg(
         F.count_if("is_new").alias("popularity"), F.max("last_purchase_ts").alias("last_purchase_ts")
     )
-
-
-def _add_gains(store: Store, gains: DataFrame) -> None:
     store.accumulate("popularity", gains, ["product_id"], {"popularity": "sum", "last_purchase_ts": "max"})

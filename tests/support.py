@@ -6,7 +6,6 @@ from contextlib import contextmanager
 
 import duckdb
 import numpy as np
-import pyarrow as pa
 
 from ambit.operators.arrow import from_rows
 from ambit.sources.tables import SCHEMAS, table_path

@@ -39,7 +39,10 @@ def test_retail_listing(run, inbox):
 
 @pytest.mark.parametrize(
     ("job", "buckets", "phases"),
-    [("direct", [], ["reading", "search", "objective"]), ("two-round", [1], ["reading", "coreset", "search", "objective"])],
+    [
+        ("direct", [], ["reading", "search", "objective"]),
+        ("two-round", [1], ["reading", "coreset", "search", "objective"]),
+    ],
 )
 def test_clustering_reports(run, inbox, job, buckets, phases):
     deliver(inbox, "points.csv", POINTS)
@@ -68,14 +71,24 @@ def test_point_jobs(spark, run, inbox, tmp_path):
     point_table(spark, [0, 1, 50]).write.parquet(str(tmp_path / "table"))
 
     assert run("ingest-points", inbox, tmp_path / "a") == ["points: 5 rows", "quarantine: 1 rows", "files: 1 rows"]
-    assert run("refresh-centers", inbox, 2, 1, 2, tmp_path / "b") == ["picks: 4 rows", "files: 1 rows", "centers: 2 rows"]
+    refreshed = run("refresh-centers", inbox, 2, 1, 2, tmp_path / "b")
+    assert refreshed == ["picks: 4 rows", "files: 1 rows", "centers: 2 rows"]
     assert run("stream-coresets", inbox, 3, 2, tmp_path / "c") == ["picks: 3 rows"]
-    assert run("label", tmp_path / "table", 2, 0, 1, tmp_path / "d") == ["coreset: 3 rows", "centers: 2 rows", "labels: 3 rows"]
+    labelled = run("label", tmp_path / "table", 2, 0, 1, tmp_path / "d")
+    assert labelled == ["coreset: 3 rows", "centers: 2 rows", "labels: 3 rows"]
 
 
 @pytest.mark.parametrize(
     "command",
-    ["", "retail 4 1 all", "retail 0 1 all x", "retail 4 -1 all x", "direct x 0 1", "direct x 1 -1", "two-round x 1 1 0"],
+    [
+        "",
+        "retail 4 1 all",
+        "retail 0 1 all x",
+        "retail 4 -1 all x",
+        "direct x 0 1",
+        "direct x 1 -1",
+        "two-round x 1 1 0",
+    ],
 )
 def test_bad_arguments_are_refused(command):
     with pytest.raises(SystemExit, match="2"):

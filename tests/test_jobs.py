@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from ambit.jobs import cluster_tables, ingest, popularity_tables
 from ambit.jobs.clustering_report import direct_report, two_round_report
 from ambit.jobs.retail_report import retail_report
+from ambit.sources.lines import LINE_SCHEMA
 from ambit.sources.store import Store
 from tests import brute_force
 from tests.support import deliver, point_table, rows_of, sale, table, towns
@@ -104,7 +105,8 @@ def test_each_country_is_read_alone_and_a_rerun_replaces_all(spark, output):
 
     assert popularity_tables.read_country_listing(store, "Gone").isEmpty()
     for n, name in enumerate(names):
-        assert rows_of(popularity_tables.read_country_listing(store, name), "country", "product_id") == [(name, f"p{n}")]
+        listing = popularity_tables.read_country_listing(store, name)
+        assert rows_of(listing, "country", "product_id") == [(name, f"p{n}")]
     assert store.read("listings").select(F.input_file_name()).distinct().count() == len(names)
 
 
@@ -157,7 +159,7 @@ def test_refresh_summarizes_only_new_and_replaced_files(spark, inbox, output):
 def test_refresh_notices_a_changed_file_in_a_line_table(spark, tmp_path, output):
     for delivery, line in enumerate(["5,5", "6,6"]):
         path = str(tmp_path / f"{delivery}.parquet")
-        table(spark, [("a", 0, "0,0"), ("b", 0, line)], "file_name string, line_no bigint, line string").write.parquet(path)
+        table(spark, [("a", 0, "0,0"), ("b", 0, line)], LINE_SCHEMA).write.parquet(path)
         store = cluster_tables.refresh_centers(spark, path, 2, 0, output, 2)
 
     assert store.notes["files_summarized"] == 1

@@ -45,7 +45,8 @@ def test_trimmed_means_find_a_remote_cluster_that_the_sample_missed(spark):
 def test_the_classifier_outvotes_a_wrong_label(spark):
     labels = F.get(F.lit(["low", "low", "high", "high", "high"]), "point_id")
     classifier = fit_classifier(point_table(spark, [0, 1, 2, 50, 51]).withColumn("label", labels), 2)
-    assert rows_of(classifier.predict(point_table(spark, [2, 40])), "point_id", "predicted") == [(0, "low"), (1, "high")]
+    predictions = classifier.predict(point_table(spark, [2, 40]))
+    assert rows_of(predictions, "point_id", "predicted") == [(0, "low"), (1, "high")]
 
 
 def test_models_without_training_points_still_answer(spark):
@@ -87,15 +88,16 @@ def test_forecast_learns_steady_growth_and_ignores_a_stray_date(spark):
 
     found = rows_of(forecast_popularity(log), "product_id", "month_start", "predicted_popularity")
 
-    assert found == [(f"p{step}", dt.date(2025, 1, 1), pytest.approx(500 + 80 * step, rel=0.01)) for step in range(1, 9)]
+    january = dt.date(2025, 1, 1)
+    assert found == [(f"p{step}", january, pytest.approx(500 + 80 * step, rel=0.01)) for step in range(1, 9)]
 
 
 def test_forecast_beats_repeating_the_last_month_on_a_held_out_month(spark, data_root):
     log = all_purchases(spark, str(data_root / "sf0.1"))
     forecast = forecast_popularity(log.where("invoice_ts < TIMESTAMP_NTZ '2024-12-01 00:00:00'"))
 
-    judged = forecast.join(monthly_popularity(log), ["product_id", "month_start"], "left").fillna(0)
-    error, naive_error = judged.selectExpr(
+    outcome = forecast.join(monthly_popularity(log), ["product_id", "month_start"], "left").fillna(0)
+    error, naive_error = outcome.selectExpr(
         "avg(abs(predicted_popularity - popularity))", "avg(abs(last_popularity - popularity))"
     ).first()
     assert error < 0.95 * naive_error

@@ -239,7 +239,8 @@ def test_outlier_score_model(spark, data_root):
 
 
 def test_recommend_products(spark, filled_dir):
-    rows = fetch(filled_dir, f"SELECT DISTINCT customer_id, product_id, invoice_ts < '2024-11-01' FROM {DATED_PURCHASES}")
+    is_known = "invoice_ts < '2024-11-01'"
+    rows = fetch(filled_dir, f"SELECT DISTINCT customer_id, product_id, {is_known} FROM {DATED_PURCHASES}")
     later, owned, lists = {row[:2] for row in rows if not row[2]}, defaultdict(set), defaultdict(list)
     for customer, product, _ in filter(lambda row: row[2], rows):
         owned[customer].add(product)

@@ -147,3 +147,9 @@ def test_approx_nearest_probes_more_on_data_without_structure(spark, any_plan):
     found = approx_nearest(point_table(spark, points), center_table(spark, targets), "center_rank")
 
     assert (column(found, "center_rank") == brute_force.nearest(points, targets)[0]).mean() >= 0.975
+
+
+def test_approx_nearest_answers_every_point_when_locations_repeat(spark):
+    points, targets = towns(10, 300, 16), towns(10, 900, 16)
+    found = approx_nearest(point_table(spark, points), center_table(spark, targets), "center_rank")
+    assert rows_of(found, "point_id") == [(n,) for n in range(300)]

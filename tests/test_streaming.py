@@ -139,7 +139,8 @@ def test_each_file_is_summarized_once(spark, inbox, output, after_two_stops):
 
     picks = rows_of(after_two_stops(job).read("picks"), "file_name", "pick_rank", "line_no", "weight", "radius")
 
-    assert [row[2:] for row in picks] == [p for seed in (1, 2) for p in brute_force.coresets(towns(seed, 50), [0] * 50, 4)]
+    first, second = (brute_force.coresets(towns(seed, 50), [0] * 50, 4) for seed in (1, 2))
+    assert [row[2:] for row in picks] == first + second
 
 
 @pytest.mark.parametrize("order", [1, -1], ids=["small scales first", "large scales first"])
