@@ -6,6 +6,7 @@ plan that splits the work when the input is larger.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 NARROW_ROW_BYTES = 32
 # An executor holds one copy of a broadcast table, but each of its Python workers one of a point set.
 _COPIES_OF_A_POINT_SET = 4
+_ROWS_WORTH_A_TASK = 100
 
 
 @dataclass(frozen=True)
@@ -52,13 +54,17 @@ def limits_of(rows: DataFrame) -> Limits:
     return Limits(**{name: int(conf.get(f"spark.ambit.{name}", str(n))) for name, n in defaults.items()})
 
 
-def shuffle_width(rows: DataFrame) -> int:
-    """The session's number of shuffle partitions.
+def task_count(rows: DataFrame, n_rows: int | None = None) -> int:
+    """Tasks for a stage that computes much on few bytes, which adaptive execution would merge.
 
-    Stages that compute much on few bytes ask for it by number, because adaptive execution would
-    otherwise merge their partitions by size.
+    For ``n_rows`` narrow rows: one per core, and more if a task would exceed its limit. If the
+    size is unknown, the session's number of shuffle partitions.
     """
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = rows.sparkSession
+    if n_rows is None:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    busy_cores = min(spark.sparkContext.defaultParallelism, 1 + n_rows // _ROWS_WORTH_A_TASK)
+    return max(busy_cores, math.ceil(n_rows / limits_of(rows).task_rows))
 
 
 def narrow_rows_in(rows: DataFrame) -> int:

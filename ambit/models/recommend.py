@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ambit.arguments import require_at_least
-from ambit.limits import limits_of, shuffle_width
+from ambit.limits import limits_of, task_count
 from ambit.operators.joins import lookup_join
 from ambit.operators.ranking import top_per_group, with_position
 from ambit.operators.retail.co_purchase import best_partners
@@ -66,7 +66,7 @@ def recommend_products(purchases: DataFrame, n: int, n_neighbors: int = 20) -> D
     # never shuffled. Those of a very large basket stay spread over the cluster.
     large = checkpointed(baskets.where(is_large)) if n_large else baskets.limit(0)
     ordinary = lookup_join(pairs, large, ["customer_id"], "left_anti", n_large).select(*PAIR)
-    best = best_for(ordinary.repartition(shuffle_width(pairs), "customer_id"))
+    best = best_for(ordinary.repartition(task_count(pairs), "customer_id"))
     if n_large:
         best = best.union(best_for(lookup_join(pairs, large, ["customer_id"], "left_semi", n_large).select(*PAIR)))
     named = catalog.look_up(checkpointed(best), "item", "product_id")

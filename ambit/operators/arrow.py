@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegerType, StructType
 
 from ambit.kernels.arrays import chunks
-from ambit.limits import shuffle_width
+from ambit.limits import task_count
 from ambit.scratch import checkpointed
 
 
@@ -38,12 +38,12 @@ def map_chunks(
     return rows.mapInArrow(apply, schema)
 
 
-def spread_groups(rows: DataFrame, keys: Sequence[str], n_tasks: int = 1) -> GroupedData:
-    """Group ``rows`` over the whole cluster, and over at least ``n_tasks`` tasks.
+def spread_groups(rows: DataFrame, keys: Sequence[str], n_tasks: int | None = None) -> GroupedData:
+    """Group ``rows`` over ``n_tasks`` tasks, even if they are few bytes.
 
     Groups with a plain number go to the tasks in turn. Hashing would give some tasks several.
     """
-    n_tasks = max(shuffle_width(rows), n_tasks)
+    n_tasks = n_tasks or task_count(rows)
     if [rows.schema[key].dataType for key in keys] == [IntegerType()]:
         return rows.repartitionById(n_tasks, keys[0]).groupBy(*keys)
     return rows.repartition(n_tasks, *keys).groupBy(*keys)

@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from ambit.arguments import require_at_least
 from ambit.kernels.arrays import to_matrix, with_columns
 from ambit.kernels.traversal import covering_radii, summarize
-from ambit.limits import collect_within, limits_of, shuffle_width
+from ambit.limits import collect_within, limits_of, task_count
 from ambit.operators.arrow import map_chunks, schema_with, spread_groups
 from ambit.operators.joins import lookup_join
 from ambit.operators.spatial.points import dimension_of, weight_of, with_bucket
@@ -52,18 +52,19 @@ def nested_coresets(points: DataFrame, groups: Sequence[str], sizes: Sequence[in
     sizes, groups = sorted(set(sizes)), list(groups)
     require_at_least(1, size=sizes[0])
     members, slice_rows = _members(points, groups), _rows_per_task(points, sizes[-1])
-    n_slices = members.groupBy(*groups).agg((F.count("*") / slice_rows).alias("n_slices"))
-    largest, total = n_slices.agg(F.ceil(F.max("n_slices")), F.ceil(F.sum("n_slices"))).first()
-    if largest is None or largest == 1:
-        return _summarize_groups(members, groups, sizes, total or 1)
+    counts = members.groupBy(*groups).count()
+    largest, n_points = counts.selectExpr("coalesce(max(count), 0)", "coalesce(sum(count), 0)").first()
+    n_tasks = max(task_count(points, n_points), n_points // slice_rows)
+    if largest <= slice_rows:
+        return _summarize_groups(members, groups, sizes, n_tasks)
 
-    crowded = n_slices.where("n_slices > 1").withColumn("n_slices", F.ceil("n_slices"))
+    crowded = counts.select(*groups, F.ceil(F.col("count") / slice_rows).alias("n_slices")).where("n_slices > 1")
     sized = lookup_join(members, crowded, groups, "left")
     small = sized.where("n_slices IS NULL").drop("n_slices")
     sliced = sized.where("n_slices IS NOT NULL").withColumn("slice", F.expr("pmod(xxhash64(point_id), n_slices)"))
-    with cached(sliced.repartition(max(shuffle_width(points), total), *groups, "slice")) as slices:
-        settled = _settle_slices(slices, groups, sizes, largest, slice_rows // sizes[-1])
-    return _summarize_groups(small, groups, sizes, total).unionByName(settled)
+    with cached(sliced.repartition(n_tasks, *groups, "slice")) as slices:
+        settled = _settle_slices(slices, groups, sizes, math.ceil(largest / slice_rows), slice_rows // sizes[-1])
+    return _summarize_groups(small, groups, sizes, n_tasks).unionByName(settled)
 
 
 def merge_coresets(points: DataFrame, size: int, bucket_counts: Sequence[int]) -> DataFrame:
@@ -76,7 +77,8 @@ def merge_coresets(points: DataFrame, size: int, bucket_counts: Sequence[int]) -
     for n_buckets in (*bucket_counts, 1):
         bucketed = with_bucket(picks, n_buckets)
         if n_picks <= _rows_per_task(points, size):
-            picks = _summarize_groups(_members(bucketed, ["bucket"]), ["bucket"], [size], 1)
+            n_tasks = min(n_buckets, task_count(points, n_picks))
+            picks = _summarize_groups(_members(bucketed, ["bucket"]), ["bucket"], [size], n_tasks)
         else:
             picks = checkpointed(group_coresets(bucketed, ["bucket"], size))
         n_picks = n_buckets * size

@@ -21,7 +21,7 @@ from ambit.arguments import require_at_least
 from ambit.functions.geometry import first_within, grid_cell, per_axis
 from ambit.kernels.arrays import ROUNDING_SLACK, distances_from, length, to_matrix
 from ambit.kernels.covering import Guess, Search, doubling_guesses, half_least_distance, is_hopeless
-from ambit.limits import limits_of, shuffle_width
+from ambit.limits import limits_of, task_count
 from ambit.operators.arrow import from_rows, schema_with
 from ambit.operators.clustering.coresets import rough_traversal
 from ambit.operators.ranking import nth_row
@@ -113,7 +113,7 @@ def weighted_kcenter_outliers(
 def _locations(points: DataFrame) -> Iterator[DataFrame]:
     """Points at one location act as one, whose id is the one that would win their ties."""
     merged = distinct_locations(points).drop("n_points")
-    with cached(merged.repartition(shuffle_width(points), "point_id")) as locations:
+    with cached(merged.repartition(task_count(points, points.count()), "point_id")) as locations:
         yield locations
 
 

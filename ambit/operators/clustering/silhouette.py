@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ambit.functions.geometry import distance, grid_cell, per_axis
 from ambit.kernels.arrays import distance_matrix, to_matrix, with_columns
-from ambit.limits import collect_within, limits_of, shuffle_width
+from ambit.limits import collect_within, limits_of, task_count
 from ambit.operators.arrow import map_chunks, meet_in_tiles, schema_with
 from ambit.operators.joins import lookup_join
 from ambit.operators.spatial.points import MOST_GRID_AXES, grid_dimension_of
@@ -17,6 +17,7 @@ from ambit.operators.spatial.tiles import with_query_number
 from ambit.scratch import cached, checkpointed
 
 _CELLS_PER_SPREAD = 8
+_USUAL_CELLS = 500
 # The points of two cells are farther apart on average than the cells' centroids. This share of
 # their variance, added to the squared distance, makes up for it within a cell and between neighbors.
 _VARIANCE_SHARE = 0.7
@@ -61,7 +62,7 @@ def _cluster_cells(assigned: DataFrame) -> DataFrame:
         variance = sum(F.var_pop(F.col("vec")[axis]) for axis in range(dimension))
         merged = cells.agg(centroid.alias("vec"), variance.alias("variance"), F.count("*").alias("weight"))
         summary = merged.select("center_rank", "vec", "variance", "weight")
-        return with_query_number(summary.repartition(shuffle_width(assigned)))
+        return with_query_number(summary.repartition(task_count(summary, n_clusters * _USUAL_CELLS)))
 
 
 def _distance_sums(cells: DataFrame) -> DataFrame:

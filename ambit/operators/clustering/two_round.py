@@ -119,7 +119,8 @@ def _search_in_tasks(picks: DataFrame, groups: list[str], order: list[str], alph
         return with_columns(coreset.take(rows), center_rank=np.arange(len(rows), dtype=np.int32), **repeated)
 
     schema = schema_with(picks, f"center_rank int, n_picks bigint, {SEARCH_COLUMNS}")
-    return spread_groups(picks, groups).applyInArrow(search, schema)
+    is_one_search = groups == ["k", "z"]
+    return (picks.groupBy(groups) if is_one_search else spread_groups(picks, groups)).applyInArrow(search, schema)
 
 
 def _search_on_cluster(picks: DataFrame, group: dict, order: list[str], alpha: float) -> DataFrame:

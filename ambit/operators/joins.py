@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ambit.limits import limits_of, narrow_rows_in, shuffle_width
+from ambit.limits import limits_of, narrow_rows_in, task_count
 from ambit.scratch import checkpointed
 
 
@@ -44,7 +44,7 @@ def gather_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     Worth a shuffle before an aggregation whose partial results are much wider than the rows.
     """
     dealt = _dealt(rows, _hot_keys(rows, keys), list(keys))
-    return dealt.repartition(shuffle_width(rows), *keys, "_lane").select(rows.columns)
+    return dealt.repartition(task_count(rows), *keys, "_lane").select(rows.columns)
 
 
 def new_rows(delivery: DataFrame, history: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ambit.arguments import require_at_least
-from ambit.limits import limits_of, shuffle_width
+from ambit.limits import limits_of, task_count
 from ambit.operators.arrow import map_chunks, spread_groups
 from ambit.operators.joins import lookup_join
 from ambit.operators.ranking import top_per_group, with_running_totals
@@ -47,9 +47,8 @@ def best_partners(pairs: DataFrame, n: int) -> DataFrame:
     ``popularity`` and ``other_popularity`` are the two products' own numbers of buyers.
     """
     require_at_least(1, n=n)
-    task_rows = limits_of(pairs).task_rows
     sizes = checkpointed(pairs.groupBy("customer_id").agg(F.count("*").alias("basket_size")))
-    bulk_bit, n_bulk = _bulk_bit(sizes, math.isqrt(task_rows))
+    bulk_bit, n_bulk = _bulk_bit(sizes, math.isqrt(limits_of(pairs).task_rows))
     sized = lookup_join(pairs, sizes, ["customer_id"], lookup_rows=sizes.count()).withColumn("bit", bulk_bit)
     products = sized.groupBy("product_id").agg(
         F.count("*").alias("popularity"),
@@ -63,9 +62,8 @@ def best_partners(pairs: DataFrame, n: int) -> DataFrame:
     def with_catalog(rows: DataFrame, key: str, *columns: str) -> DataFrame:
         return lookup_join(rows, catalog.selectExpr(*columns), [key], lookup_rows=totals["number"])
 
-    shard_work = max(1, min(task_rows, totals["work_so_far"] // (2 * shuffle_width(pairs))))
     placed = with_catalog(pairs.where(bulk_bit == 0), "product_id", "product_id", "token", "work", "work_so_far")
-    shared = _count_in_shards(placed, shard_work, n)
+    shared = _count_in_shards(placed, totals["work_so_far"], n)
     if n_bulk:
         shared = shared.union(_partners_through_bulk_buyers(catalog, n))
     in_bulk = F.expr(f"bit_count(token & other & {_BULK_MASK})")
@@ -85,7 +83,9 @@ def _bulk_bit(sizes: DataFrame, large_basket: int) -> tuple[Column, int]:
     return bit, len(bulk_buyers)
 
 
-def _count_in_shards(placed: DataFrame, shard_work: int, n: int) -> DataFrame:
+def _count_in_shards(placed: DataFrame, total_work: int, n: int) -> DataFrame:
+    n_shards = task_count(placed, total_work)
+    shard_work = total_work // n_shards + 1
     # Each product owns a stretch of the total work; a buyer lands somewhere in that stretch.
     shard = F.expr(f"int((work_so_far - 1 - pmod(xxhash64(customer_id), work)) DIV {shard_work}) AS shard")
     is_split = F.expr(f"(work_so_far - work) DIV {shard_work} != (work_so_far - 1) DIV {shard_work}")
@@ -95,7 +95,8 @@ def _count_in_shards(placed: DataFrame, shard_work: int, n: int) -> DataFrame:
     )
     baskets = placed.groupBy("customer_id", piece).agg(F.collect_list("token").alias("basket"))
     visits = owned.join(baskets.hint("merge"), "customer_id").select("shard", "owned", "basket")
-    return spread_groups(visits, ["shard"]).applyInArrow(lambda table: _count_shard(table, n), _SHARED_SCHEMA)
+    shards = spread_groups(visits, ["shard"], min(n_shards, task_count(placed)))
+    return shards.applyInArrow(lambda table: _count_shard(table, n), _SHARED_SCHEMA)
 
 
 def _count_shard(visits: pa.Table, n: int) -> pa.Table:

@@ -14,7 +14,7 @@ from ambit.arguments import require_at_least, require_positive
 from ambit.functions.geometry import CELL_MARGIN, cell_offsets, distance, grid_cell, shifted_cells
 from ambit.kernels.arrays import lists_by_row, to_matrix, with_columns
 from ambit.kernels.boxes import BoxedPoints
-from ambit.limits import collect_within, limits_of, shuffle_width
+from ambit.limits import collect_within, limits_of, task_count
 from ambit.operators.arrow import map_chunks, meet_in_tiles, schema_with
 from ambit.operators.joins import lookup_join
 from ambit.operators.spatial.points import (
@@ -69,9 +69,11 @@ def with_approx_ball_weight(points: DataFrame, radius: float, tolerance: float =
     in_cells = points.withColumn("_cell", grid_cell("vec", side, dimension))
     middle = F.array(*(F.expr(f"min(vec[{a}]) / 2 + max(vec[{a}]) / 2") for a in range(dimension)))
     merged = in_cells.groupBy("_cell").agg(middle.alias("vec"), F.sum(weight_of(points)).alias("weight"))
-    cells = checkpointed(with_dimension(merged, dimension).repartition(shuffle_width(points), "_cell"))
-    weighed = with_ball_weights(cells.select("_cell", "vec"), cells, radius).drop("vec")
-    return lookup_join(in_cells, weighed, ["_cell"], lookup_rows=cells.count()).drop("_cell")
+    cells = checkpointed(with_dimension(merged, dimension))
+    n_cells = cells.count()
+    queries = cells.select("_cell", "vec").repartition(task_count(cells, n_cells), "_cell")
+    weighed = with_ball_weights(queries, cells, radius).drop("vec")
+    return lookup_join(in_cells, weighed, ["_cell"], lookup_rows=n_cells * dimension // 2).drop("_cell")
 
 
 def isolated_points(points: DataFrame, radius: float, least_neighbors: int) -> DataFrame:
