@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -10,6 +12,8 @@ import pyarrow.compute as pc
 
 # Widens a bound from the triangle inequality, which rounded distances obey only nearly.
 ROUNDING_SLACK = 1 + 1e-9
+# Squaring overflows beyond this, and all longer distances come out as infinity.
+LONGEST_DISTANCE = math.sqrt(sys.float_info.max)
 
 
 def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -145,7 +145,9 @@ class BoxedPoints:
         return found, best
 
     def _distances(self, queries: np.ndarray, leaves: np.ndarray) -> np.ndarray:
-        return length(axis[leaves] - values[:, None] for axis, values in zip(self._coords, queries.T))
+        differences = self._coords.take(leaves, axis=1)
+        differences -= queries.T[:, :, None]
+        return length(differences)
 
 
 def least_distances(queries: np.ndarray, places: np.ndarray) -> np.ndarray:

@@ -10,12 +10,9 @@ from typing import NamedTuple
 
 import numpy as np
 
-from ambit.kernels.arrays import ROUNDING_SLACK, distances_from
+from ambit.kernels.arrays import LONGEST_DISTANCE, ROUNDING_SLACK, distances_from
 from ambit.kernels.boxes import BoxedPoints, least_distances
 
-# Squaring overflows beyond this, and all longer distances come out as infinity.
-LONGEST_DISTANCE = math.sqrt(sys.float_info.max)
-
 
 class Guess(NamedTuple):
     """One radius of a search. ``alpha`` widens both of its balls to allow for a coreset's error."""

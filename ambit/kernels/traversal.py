@@ -8,7 +8,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
-from ambit.kernels.arrays import distances_from, to_matrix, with_columns
+from ambit.kernels.arrays import LONGEST_DISTANCE, ROUNDING_SLACK, length, to_matrix, with_columns
 
 
 class Traversal:
@@ -19,12 +19,12 @@ class Traversal:
     """
 
     def __init__(self, coords: np.ndarray):
-        self._coords = np.asfortranarray(coords)
+        self._by_axis = np.ascontiguousarray(coords.T)
         self.owner = np.zeros(len(coords), dtype=np.intp)
         self.gap = np.full(len(coords), np.inf)
 
     def __iter__(self) -> Iterator[int]:
-        for rank in range(len(self._coords)):
+        for rank in range(len(self.gap)):
             pick = int(self.gap.argmax())
             if self.gap[pick] == 0:
                 return
@@ -32,11 +32,13 @@ class Traversal:
             yield pick
 
     def _add(self, pick: int, rank: int) -> None:
-        """Hand every row that is closer to ``pick`` than to its owner over to ``rank``."""
-        distances = distances_from(self._coords, self._coords[pick])
-        closer = np.flatnonzero(distances < self.gap)
-        self.owner[closer] = rank
-        self.gap[closer] = distances[closer]
+        # The pick is at least its gap from every owner, so rows within half of that stay with theirs.
+        exposed = np.flatnonzero(self.gap > min(self.gap[pick], LONGEST_DISTANCE) / (2 * ROUNDING_SLACK))
+        differences = self._by_axis.take(exposed, axis=1)
+        differences -= self._by_axis[:, pick, None]
+        distances = length(differences)
+        closer = distances < self.gap[exposed]
+        self.owner[exposed[closer]], self.gap[exposed[closer]] = rank, distances[closer]
 
 
 def covering_radii(coords: np.ndarray, size: int) -> np.ndarray:

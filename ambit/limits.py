@@ -85,12 +85,12 @@ def collect_within(rows: DataFrame, limit: int) -> pa.Table | None:
     return table if table.num_rows <= limit else None
 
 
-def collect_sample(rows: DataFrame, keys: Sequence[str], size: int, n_rows: int) -> pa.Table:
+def collect_sample(rows: DataFrame, keys: Sequence[str], size: int, n_rows: int, seed: int = 0) -> pa.Table:
     """Up to ``size`` of the ``n_rows`` rows, drawn by a hash of their unique ``keys``.
 
     The draw is the same however the rows are ordered or partitioned. Samples only steer a plan
     (pivots, tile borders, starting centers); the plan itself still reads every row.
     """
-    draw = F.pmod(F.xxhash64(*keys), F.lit(2**53)) / 2**53
+    draw = F.pmod(F.xxhash64(*keys, F.lit(seed)), F.lit(2**53)) / 2**53
     likely = rows.where(draw < (2 * size + 64) / max(n_rows, 1))
     return likely.orderBy(draw).limit(size).toArrow()

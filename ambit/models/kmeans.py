@@ -89,7 +89,7 @@ def _lloyd_step(points: DataFrame, coords: np.ndarray, z: int) -> tuple[float, f
         .agg(
             F.count("*").alias("size"),
             F.expr("sum(distance * distance) AS cost"),
-            per_axis("avg", "vec", coords.shape[1]).alias("mean"),
+            *(per_axis(aggregate, "vec", coords.shape[1]).alias(aggregate) for aggregate in ("avg", "min", "max")),
             per_axis("max_by", "vec", coords.shape[1], by="distance").alias("farthest"),
         )
         .toArrow()
@@ -97,7 +97,9 @@ def _lloyd_step(points: DataFrame, coords: np.ndarray, z: int) -> tuple[float, f
     )
     if clusters.num_rows == 0:
         return 0.0, 0.0, coords
-    ranks, means, remote = clusters["center_rank"].to_numpy(), *map(to_matrix, clusters.select(["mean", "farthest"]))
+    ranks, remote = clusters["center_rank"].to_numpy(), to_matrix(clusters["farthest"])
+    # Rounding could leave the mean of equal values beside them.
+    means = np.clip(*(to_matrix(clusters[aggregate]) for aggregate in ("avg", "min", "max")))
     sizes, moved = np.zeros(len(coords)), coords.copy()
     sizes[ranks], moved[ranks] = clusters["size"].to_numpy(), means
     gain = sizes @ ((moved - coords) ** 2).sum(axis=1)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,9 @@ from pyspark.sql.types import IntegerType, StructType
 
 from ambit.kernels.arrays import chunks
 from ambit.limits import task_count
-from ambit.scratch import checkpointed
+
+# Equally full tiles can differ much in work. Several tasks per core even that out.
+TASKS_PER_CORE = 4
 
 
 def schema_with(rows: DataFrame, more_columns: str) -> StructType:
@@ -60,29 +63,32 @@ def meet_in_tiles(
 
     A crowded tile deals its visitors into lanes and its residents into parts, and ``kernel`` runs
     once per lane and part; the caller combines a visitor's results. Both inputs are read twice, so
-    they should be checkpointed. The caller bounds the number of tiles, whose sizes are broadcast.
+    they should be checkpointed. The caller bounds the number of tiles, whose sizes are collected.
     """
+    sides = visitors.selectExpr("_tile", "true AS visits").union(residents.selectExpr("_tile", "false"))
+    sizes = sides.groupBy("_tile").agg(F.expr("count_if(visits) AS a"), F.expr("count_if(NOT visits) AS b"))
+    tiles, n_visitors, n_residents = (column.to_numpy() for column in sizes.where("a > 0 AND b > 0").toArrow())
+    n_lanes, n_parts = -(-n_visitors // group_rows), -(-n_residents // group_rows)
+    n_groups = n_lanes * n_parts
+    layout = pa.table({"_tile": tiles, "_lanes": n_lanes, "_parts": n_parts, "_first": n_groups.cumsum() - n_groups})
+    layout = F.broadcast(visitors.sparkSession.createDataFrame(layout))
+    n_copies = int(n_visitors @ n_parts + n_residents @ n_lanes)
+    n_tasks = int(np.clip(n_groups.sum(), 1, TASKS_PER_CORE * task_count(visitors, n_copies)))
+    nothing = to_arrow_schema(schema).empty_table()
 
-    def shares(rows, name):
-        return rows.groupBy("_tile").agg(F.ceil(F.count("*") / group_rows).alias(f"{name}s"))
-
-    sizes = F.broadcast(checkpointed(shares(visitors, "_lane").join(shares(residents, "_part"), "_tile")))
-
-    def in_groups(rows, dealt_into, copied_to):
-        placed = rows.join(sizes, "_tile").select(
-            *rows.columns,
-            F.pmod(F.xxhash64(*rows.columns), F.col(f"{dealt_into}s")).alias(dealt_into),
-            F.explode(F.sequence(F.lit(0), F.col(f"{copied_to}s") - 1)).alias(copied_to),
+    def in_groups(rows: DataFrame, dealt_into: str, copied_to: str) -> GroupedData:
+        placed = rows.join(layout, "_tile").withColumns(
+            {
+                dealt_into: F.pmod(F.xxhash64(*rows.columns), F.col(f"{dealt_into}s")),
+                copied_to: F.expr(f"explode(sequence(0, {copied_to}s - 1))"),
+            }
         )
-        # Fresh column identities let a table meet itself.
-        return spread_groups(placed.toDF(*placed.columns), ["_tile", "_lane", "_part"])
-
-    nothing = to_arrow_schema(schema).empty_table()
+        numbered = placed.selectExpr(*rows.columns, "int(_first + _lane * _parts + _part)")
+        # Renaming gives all columns fresh identities, which lets a table meet itself.
+        return spread_groups(numbered.toDF(*rows.columns, "_group"), ["_group"], n_tasks)
 
     def apply(lane: pa.Table, part: pa.Table) -> pa.Table:
-        if lane.num_rows == 0 or part.num_rows == 0:
-            return nothing
-        return kernel(lane, part).select(nothing.column_names)
+        return kernel(lane, part).select(nothing.column_names) if lane.num_rows and part.num_rows else nothing
 
     lanes, parts = in_groups(visitors, "_lane", "_part"), in_groups(residents, "_part", "_lane")
     return lanes.cogroup(parts).applyInArrow(apply, schema)

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import functools
 import itertools
 import math
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -68,7 +68,7 @@ def with_running_totals(
 
 
 def nth_row(rows: DataFrame, rank: int) -> tuple | None:
-    """The row at ``rank``, from 1, of distinct rows sorted by all their columns; ``None`` if fewer.
+    """The row at ``rank``, from 1, when sorted by all columns, the last a unique id; ``None`` if fewer.
 
     A deep rank is found exactly and without sorting, as in Floyd and Rivest (1975): two sampled
     pivots bracket it, one pass counts the rows up to each, and only the part that holds it goes on.
@@ -78,34 +78,35 @@ def nth_row(rows: DataFrame, rank: int) -> tuple | None:
     while rank > limit:
         if rank > n_rows:
             return None
-        sample = collect_sample(rows, columns, limit, n_rows)
-        pivots = sorted(zip(*sample.to_pydict().values()))
-        expected = rank / n_rows * len(pivots)
-        slack = 3 * math.sqrt(expected) + 1
-        low = pivots[max(int(expected - slack), 0)]
-        high = pivots[min(int(expected + slack), len(pivots) - 1)]
-        to_low, to_high = sorts_up_to(columns, low), sorts_up_to(columns, high)
-        n_low, n_high = rows.agg(F.count_if(to_low), F.count_if(to_high)).first()
+        low, high = _bracket(collect_sample(rows, columns[-1:], limit, n_rows, seed=n_rows), rank / n_rows)
+        to_low, to_high = _sorts_up_to(columns, low), _sorts_up_to(columns, high)
+        leading = checkpointed(rows.where(to_high))
+        n_low, n_high = leading.agg(F.count_if(to_low), F.count("*")).first()
         if rank in (n_low, n_high):
             return low if rank == n_low else high
         if rank < n_low:
-            part, n_rows = to_low, n_low
+            rows, n_rows = leading.where(to_low), n_low
         elif rank < n_high:
-            part, n_rows, rank = to_high & ~to_low, n_high - n_low, rank - n_low
+            rows, n_rows, rank = leading.where(~to_low), n_high - n_low, rank - n_low
         else:
-            part, n_rows, rank = ~to_high, n_rows - n_high, rank - n_high
-        rows = checkpointed(rows.where(part))
+            rows, n_rows, rank = rows.where(~to_high), n_rows - n_high, rank - n_high
     found = rows.orderBy(*columns).offset(rank - 1).limit(1).toArrow()
     return next(zip(*found.to_pydict().values()), None)
 
 
-def sorts_up_to(columns: Sequence[str], pivot: Sequence) -> Column:
-    """True for rows that sort no later than ``pivot`` by the ascending ``columns``."""
-    return functools.reduce(
-        lambda on_tie, key: (F.col(key[0]) < key[1]) | ((F.col(key[0]) == key[1]) & on_tie),
-        reversed(list(zip(columns, pivot))),
-        F.lit(True),
-    )
+def _bracket(sample: pa.Table, share: float) -> tuple[tuple, tuple]:
+    """Two sampled rows that very likely enclose the row at that ``share`` of the whole order."""
+    pivots = sorted(zip(*sample.to_pydict().values()))
+    expected = share * len(pivots)
+    slack = 3 * math.sqrt(expected) + 1
+    return pivots[max(int(expected - slack), 0)], pivots[min(int(expected + slack), len(pivots) - 1)]
+
+
+def _sorts_up_to(columns: Sequence[str], pivot: Sequence) -> Column:
+    on_tie = F.lit(True)
+    for name, value in zip(reversed(columns), reversed(pivot)):
+        on_tie = (F.col(name) < value) | ((F.col(name) == value) & on_tie)
+    return on_tie
 
 
 def _sums_before_range(

@@ -41,8 +41,9 @@ def connected_regions(points: DataFrame, radius: float) -> DataFrame:
         )
     )
     neighbors = checkpointed(_neighboring_cells(cells, dimension, cells_per_radius, radius))
-    doubtful = neighbors.where(~F.col("linked"))
-    edges = neighbors.where("linked").select("a", "b").union(_find_links(in_cells, doubtful, radius))
+    evident = neighbors.where("linked").select("a", "b")
+    doubtful = checkpointed(_without_detours(neighbors.where("NOT linked"), evident))
+    edges = evident.union(_find_links(in_cells, doubtful, radius))
 
     members = checkpointed(with_component(cells.drop("outermost"), edges))
     regions = members.groupBy("component").agg(
@@ -73,6 +74,14 @@ def _neighboring_cells(cells: DataFrame, dimension: int, cells_per_radius: float
     return close.select("cell", "next", "a", "b", (shortest <= radius).alias("linked"))
 
 
+def _without_detours(pairs: DataFrame, edges: DataFrame) -> DataFrame:
+    """The pairs that no third cell joins anyway. In dense areas that leaves next to none."""
+    ends = edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
+    around = ends.groupBy("a").agg(F.collect_list("b"))
+    known = pairs.join(around.toDF("a", "around_a"), "a", "left").join(around.toDF("b", "around_b"), "b", "left")
+    return known.where("arrays_overlap(around_a, around_b) IS NOT TRUE").select(pairs.columns)
+
+
 def _find_links(in_cells: DataFrame, doubtful: DataFrame, radius: float) -> DataFrame:
     """Decide the doubtful pairs exactly: each point of one cell seeks its nearest in the other.
 
@@ -85,6 +94,8 @@ def _find_links(in_cells: DataFrame, doubtful: DataFrame, radius: float) -> Data
         return F.array_append("vec", color * (2.0 * radius)).alias("vec")
 
     n_pairs = doubtful.count()
+    if n_pairs == 0:
+        return doubtful.select("a", "b")
     askers = lookup_join(in_cells, doubtful.select("cell", "next", "a"), ["cell"], lookup_rows=n_pairs)
     asked_cells = doubtful.selectExpr("next AS cell", "b").distinct()
     asked = lookup_join(in_cells, asked_cells, ["cell"], lookup_rows=n_pairs)

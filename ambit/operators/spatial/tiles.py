@@ -14,7 +14,7 @@ from ambit.functions.geometry import per_axis
 from ambit.kernels.arrays import to_matrix, with_columns
 from ambit.kernels.boxes import Boxes, halve, leaf_of
 from ambit.limits import collect_sample, limits_of, task_count
-from ambit.operators.arrow import map_chunks, schema_with
+from ambit.operators.arrow import TASKS_PER_CORE, map_chunks, schema_with
 from ambit.operators.spatial.points import dimension_of
 from ambit.scratch import cached, checkpointed
 
@@ -54,7 +54,7 @@ def tile(points: DataFrame, weights: Sequence[str] = ()) -> Tiling:
     group_rows = limits_of(points).for_dimension(dimension).task_rows
     with cached(points):
         n_points = points.count()
-        wanted = max(task_count(points, n_points), 2 * n_points / group_rows)
+        wanted = max(TASKS_PER_CORE * task_count(points, n_points), 2 * n_points / group_rows)
         allowed = min(n_points, max(1, _MOST_SAMPLED_COORDINATES // (_SAMPLES_PER_TILE * dimension)))
         depth = min(math.ceil(math.log2(wanted)), int(math.log2(allowed)))
         n_tiles = 2**depth

@@ -11,6 +11,7 @@ from ambit.jobs.cluster_tables import file_coresets
 from ambit.operators.clustering.evaluation import nearest_center
 from ambit.operators.clustering.grid_summary import as_cells, centers_of_summary, ranked_centers, summarize_on_grid
 from ambit.operators.clustering.two_round import check_settings
+from ambit.scratch import cached
 from ambit.sources.lines import with_line_numbers
 from ambit.sources.store import Store
 from ambit.streaming.runner import StreamJob
@@ -61,15 +62,14 @@ def kcenter_stream(points: DataFrame, k: int, z: int, output: str) -> StreamJob:
     check_settings(k, z)
 
     def merge(batch: DataFrame, store: Store) -> None:
-        store.notes.update(store.expect(k=k, z=z))
-        cells = as_cells(batch)
-        if "summary" in store:
-            cells = cells.unionByName(store.read("summary"))
-        summary = summarize_on_grid(cells, k, z, level=store.notes.get("level"))
+        settings, cells = store.expect(k=k, z=z), as_cells(batch)
+        with cached(batch):
+            known = cells.unionByName(store.read("summary")) if "summary" in store else cells
+            summary = summarize_on_grid(known, k, z, level=store.notes.get("level"))
+        store.notes.update(settings, level=summary.level)
+        store.replace("summary", batch.sparkSession.createDataFrame(summary.cells, cells.schema))
         n_points = F.lit(int(summary.cells["weight"].to_numpy().sum())).cast("bigint")
-        store.notes["level"] = summary.level
-        store.replace("summary", batch.sparkSession.createDataFrame(summary.cells, cells.schema).coalesce(1))
         centers = ranked_centers(batch, centers_of_summary(summary, k, z))
-        store.replace("centers", centers.withColumn("n_points", n_points).coalesce(1))
+        store.replace("centers", centers.withColumn("n_points", n_points))
 
     return StreamJob(points.select("point_id", "vec"), output, merge)
