@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 from collections.abc import Callable, Iterable, Sequence
 
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import SparkSession
 
 from ambit.jobs.cluster_tables import cluster_and_label, refresh_centers
@@ -138,8 +139,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         for argument in argument_names.split():
             command.add_argument(argument, **_ARGUMENTS[argument])
     arguments = vars(parser.parse_args(argv))
-    for line in arguments.pop("run")(build_session("ambit"), **arguments):
-        print(line)
+    try:
+        for line in arguments.pop("run")(build_session("ambit"), **arguments):
+            print(line)
+    except (AnalysisException, SparkRuntimeException) as error:
+        # A missing path or an unreadable line: the message says it all.
+        parser.exit(1, f"ambit: {error.getMessage()}\n")
 
 
 def _follow(job: StreamJob, every: str | None) -> Iterable[str]:

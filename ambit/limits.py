@@ -57,14 +57,14 @@ def limits_of(rows: DataFrame) -> Limits:
 def task_count(rows: DataFrame, n_rows: int | None = None) -> int:
     """Tasks for a stage that computes much on few bytes, which adaptive execution would merge.
 
-    For ``n_rows`` narrow rows: one per core, and more if a task would exceed its limit. If the
+    For ``n_rows`` narrow rows: one per core, or several if a task would exceed its limit. If the
     size is unknown, the session's number of shuffle partitions.
     """
     spark = rows.sparkSession
     if n_rows is None:
         return int(spark.conf.get("spark.sql.shuffle.partitions"))
     busy_cores = min(spark.sparkContext.defaultParallelism, 1 + n_rows // _ROWS_WORTH_A_TASK)
-    return max(busy_cores, math.ceil(n_rows / limits_of(rows).task_rows))
+    return busy_cores * max(1, math.ceil(n_rows / (busy_cores * limits_of(rows).task_rows)))
 
 
 def narrow_rows_in(rows: DataFrame) -> int:

@@ -63,7 +63,7 @@ def nested_coresets(points: DataFrame, groups: Sequence[str], sizes: Sequence[in
     small = sized.where("n_slices IS NULL").drop("n_slices")
     sliced = sized.where("n_slices IS NOT NULL").withColumn("slice", F.expr("pmod(xxhash64(point_id), n_slices)"))
     with cached(sliced.repartition(n_tasks, *groups, "slice")) as slices:
-        settled = _settle_slices(slices, groups, sizes, math.ceil(largest / slice_rows), slice_rows // sizes[-1])
+        settled = _settle_slices(slices, groups, sizes, math.ceil(largest / slice_rows), n_tasks)
     return _summarize_groups(small, groups, sizes, n_tasks).unionByName(settled)
 
 
@@ -111,15 +111,15 @@ def rough_traversal(points: DataFrame, size: int, earlier: pa.Table | None = Non
     def reduce(table: pa.Table) -> pa.Table:
         return summarize(_seeded(table.select(columns), earlier), [size])
 
-    picks = map_chunks(members, reduce, schema, chunk_rows)
+    picks = checkpointed(map_chunks(members, reduce, schema, chunk_rows))
     while (few := collect_within(picks, chunk_rows)) is None:
-        picks = checkpointed(picks)
-        n_tasks = math.ceil(picks.count() / chunk_rows)
-        picks = map_chunks(picks.repartition(n_tasks, "point_id"), reduce, schema, chunk_rows)
+        fewer_tasks = picks.repartition(math.ceil(picks.count() / chunk_rows), "point_id")
+        picks = checkpointed(map_chunks(fewer_tasks, reduce, schema, chunk_rows))
     return reduce(few) if few.num_rows else few
 
 
 def _members(points: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """The columns that a traversal needs. Picks of an earlier coreset bring their radius along."""
     radius = F.col("radius") if "pick_rank" in points.columns else F.lit(0.0)
     return points.select(*groups, "point_id", "vec", weight_of(points).alias("weight"), radius.alias("radius"))
 
@@ -129,7 +129,7 @@ def _rows_per_task(points: DataFrame, size: int) -> int:
     return max(limits_of(points).for_dimension(dimension_of(points)).task_rows, 4 * size)
 
 
-def _summarize_groups(members: DataFrame, groups: Sequence[str], sizes: Sequence[int], n_tasks: int):
+def _summarize_groups(members: DataFrame, groups: Sequence[str], sizes: Sequence[int], n_tasks: int) -> DataFrame:
     schema = schema_with(members, _PICK_COLUMNS)
     return spread_groups(members, groups, n_tasks).applyInArrow(lambda table: summarize(table, sizes), schema)
 
@@ -143,27 +143,33 @@ def _seeded(members: pa.Table, picks: pa.Table | None) -> pa.Table:
     return pa.concat_tables([members, seeds.cast(members.schema)])
 
 
-def _settle_slices(slices: DataFrame, groups: list[str], sizes: list[int], most_slices: int, fan_in: int):
+def _settle_slices(slices: DataFrame, groups: list[str], sizes: list[int], most_slices: int, n_tasks: int) -> DataFrame:
+    """Repeat the traversal of seeded slices until no pick changes. Only picks are shuffled."""
     schema, keys = schema_with(slices, _PICK_COLUMNS), [*groups, "slice"]
-    nothing = to_arrow_schema(schema).empty_table()
+    nothing, fan_in = to_arrow_schema(schema).empty_table(), _rows_per_task(slices, sizes[-1]) // sizes[-1]
+    n_seeding_tasks = task_count(slices, n_tasks * sizes[-1])
 
     def traverse_slice(members: pa.Table, picks: pa.Table) -> pa.Table:
         return summarize(_seeded(members, picks), sizes) if members.num_rows else nothing
 
-    def merge(picks: pa.Table) -> pa.Table:
-        return summarize(picks, [picks["size"][0].as_py()])
-
-    identity = [*groups, "size", "pick_rank", "point_id"]
     picks = slices.sparkSession.createDataFrame(nothing, schema)
     while True:
-        every_slice = F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1))
-        seeds = picks.where(F.col("size") == sizes[-1]).withColumn("slice", every_slice)
-        merged = slices.groupBy(*keys).cogroup(seeds.groupBy(*keys)).applyInArrow(traverse_slice, schema)
-        n_parts = most_slices
-        while n_parts > 1:
-            coarser = merged.withColumn("slice", F.expr(f"slice DIV {fan_in}"))
-            merged = coarser.groupBy(*keys, "size").applyInArrow(merge, schema)
-            n_parts = math.ceil(n_parts / fan_in)
+        longest = picks.where(F.col("size") == sizes[-1]).repartition(n_seeding_tasks, *groups, "pick_rank")
+        seeds = longest.withColumn("slice", F.expr("explode(sequence(0, n_slices - 1))"))
+        by_slice = slices.groupBy(keys).cogroup(spread_groups(seeds, keys, n_tasks))
+        merged = _merge_slices(by_slice.applyInArrow(traverse_slice, schema), keys, most_slices, fan_in)
         previous, picks = picks, checkpointed(merged)
-        if picks.join(previous, identity, "left_anti").isEmpty():
+        if picks.join(previous, [*groups, "size", "pick_rank", "point_id"], "left_anti").isEmpty():
             return picks.drop("n_slices", "slice")
+
+
+def _merge_slices(picks: DataFrame, keys: list[str], n_slices: int, fan_in: int) -> DataFrame:
+    """Traverse the picks of ``fan_in`` slices at a time, until each group has one slice left."""
+
+    def merge(some: pa.Table) -> pa.Table:
+        return summarize(some, [some["size"][0].as_py()])
+
+    while n_slices > 1:
+        coarser = picks.withColumn("slice", F.expr(f"slice DIV {fan_in}"))
+        picks, n_slices = coarser.groupBy(*keys, "size").applyInArrow(merge, picks.schema), math.ceil(n_slices / fan_in)
+    return picks

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -98,30 +100,29 @@ def _search(queries: pa.Table, boxed: BoxedPoints, ids: pa.ChunkedArray, target_
 
 def _nearest_in_tiles(points: DataFrame, targets: DataFrame, target_id: str, apart: bool) -> DataFrame:
     tiling = tile(targets.groupBy("vec").agg(F.min(target_id).alias(target_id)))
-    boxes, id_type = tiling.boxes, targets.schema[target_id].dataType.simpleString()
+    boxes, tile_sizes, id_type = tiling.boxes, tiling.sizes, targets.schema[target_id].dataType.simpleString()
 
-    def search(queries, residents):
+    def search(queries: pa.Table, residents: pa.Table) -> pa.Table:
         residents = residents.sort_by(target_id)
-        boxed = BoxedPoints(to_matrix(residents["vec"]))
-        return _search(queries, boxed, residents[target_id], target_id, apart)
+        return _search(queries, BoxedPoints(to_matrix(residents["vec"])), residents[target_id], target_id, apart)
 
-    def search_and_route(queries, residents):
-        found = search(queries, residents)
-        known = found["distance"].fill_null(np.inf).to_numpy()
-        rivals = boxes.maybe_nearest(to_matrix(found["vec"]), known)
-        return with_columns(found, _rivals=lists_by_row(rivals, found.num_rows))
+    def search_and_route(queries: pa.Table, residents: pa.Table) -> pa.Table:
+        found, home = search(queries, residents), residents["_tile"][0].as_py()
+        nearby = boxes.maybe_nearest(to_matrix(found["vec"]), found["distance"].fill_null(np.inf).to_numpy())
+        rivals = lists_by_row(((rows[tiles != home], tiles[tiles != home]) for rows, tiles in nearby), found.num_rows)
+        is_final = (rivals.value_lengths().to_numpy() == 0) & (residents.num_rows == tile_sizes[home])
+        return with_columns(found, _rivals=rivals, _is_final=is_final)
 
-    def visit(visitors, kernel, more_columns=""):
+    def visit(visitors: DataFrame, kernel: Callable, more_columns: str = "") -> DataFrame:
         schema = schema_with(visitors, f"{target_id} {id_type}, distance double{more_columns}")
         return meet_in_tiles(visitors, tiling.residents, kernel, schema, tiling.group_rows)
 
     queries = with_query_number(tiling.with_home_tile(points))
-    at_home = checkpointed(visit(queries, search_and_route, ", _rivals array<bigint>"))
-    other_tile = F.explode(F.array_remove("_rivals", F.col("_tile"))).alias("_tile")
-    elsewhere = visit(at_home.select(*points.columns, "_query", other_tile), search)
-
-    columns = [*points.columns, target_id, "distance"]
+    at_home = checkpointed(visit(queries, search_and_route, ", _rivals array<bigint>, _is_final boolean"))
+    # Only points near a border go on, and only their results are shuffled again.
+    undecided, columns = at_home.where("NOT _is_final"), [*points.columns, target_id, "distance"]
+    elsewhere = visit(undecided.select(*points.columns, "_query", F.explode("_rivals").alias("_tile")), search)
     closeness = F.struct(F.col("distance").isNull(), "distance", target_id)
-    candidates = at_home.drop("_rivals").unionByName(elsewhere)
+    candidates = undecided.select(elsewhere.columns).union(elsewhere)
     best = candidates.groupBy("_query").agg(F.min_by(F.struct(*columns), closeness).alias("best"))
-    return best.select("best.*")
+    return at_home.where("_is_final").select(columns).union(best.select("best.*"))

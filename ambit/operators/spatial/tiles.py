@@ -37,15 +37,20 @@ class Tiling:
     boxes: Boxes
     """Each tile's corners and weight totals, for routing queries."""
 
+    sizes: np.ndarray
+    """Each tile's number of points."""
+
     group_rows: int
+    """The points, and the queries, that one task may hold."""
+
     axes: np.ndarray
     cuts: np.ndarray
-    populated: np.ndarray
 
     def with_home_tile(self, queries: DataFrame) -> DataFrame:
         """Add the ``_tile`` that each query falls in, or a populated one next to it."""
-        following = np.searchsorted(self.populated, np.arange(len(self.cuts)))
-        return _with_tile(queries, self.axes, self.cuts, self.populated.take(following, mode="clip"))
+        populated = np.flatnonzero(self.sizes)
+        following = np.searchsorted(populated, np.arange(len(self.sizes)))
+        return _with_tile(queries, self.axes, self.cuts, populated.take(following, mode="clip"))
 
 
 def tile(points: DataFrame, weights: Sequence[str] = ()) -> Tiling:
@@ -53,24 +58,25 @@ def tile(points: DataFrame, weights: Sequence[str] = ()) -> Tiling:
     dimension = dimension_of(points)
     group_rows = limits_of(points).for_dimension(dimension).task_rows
     with cached(points):
-        n_points = points.count()
-        wanted = max(TASKS_PER_CORE * task_count(points, n_points), 2 * n_points / group_rows)
-        allowed = min(n_points, max(1, _MOST_SAMPLED_COORDINATES // (_SAMPLES_PER_TILE * dimension)))
-        depth = min(math.ceil(math.log2(wanted)), int(math.log2(allowed)))
-        n_tiles = 2**depth
-        sample = collect_sample(points.select("vec"), ["vec"], _SAMPLES_PER_TILE * n_tiles, n_points)
-        _, axes, cuts = halve(to_matrix(sample["vec"]), depth)
-        residents = checkpointed(_with_tile(points, axes, cuts, np.arange(n_tiles)))
-
-    corners = [per_axis(extreme, "vec", dimension).alias(extreme) for extreme in ("min", "max")]
-    directory = residents.groupBy("_tile").agg(*corners, *(F.sum(w).alias(w) for w in weights)).toArrow()
-    populated = directory["_tile"].to_numpy()
-    low, high = np.full((n_tiles, dimension), np.inf), np.full((n_tiles, dimension), -np.inf)
-    low[populated], high[populated] = to_matrix(directory["min"]), to_matrix(directory["max"])
-    totals = np.zeros((n_tiles, len(weights)), dtype=np.int64)
-    for column, name in enumerate(weights):
-        totals[populated, column] = directory[name].to_numpy()
-    return Tiling(residents, Boxes(low, high, totals), group_rows, axes, cuts, np.sort(populated))
+        axes, cuts = _choose_cuts(points, dimension, group_rows)
+        residents = checkpointed(_with_tile(points, axes, cuts, np.arange(len(cuts))))
+
+    directory = residents.groupBy("_tile").agg(
+        F.count("*").alias("size"),
+        per_axis("min", "vec", dimension).alias("low"),
+        per_axis("max", "vec", dimension).alias("high"),
+        F.array(*map(F.sum, weights)).cast("array<bigint>").alias("totals"),
+    )
+    populated = directory.toArrow()
+
+    def for_every_tile(values: np.ndarray, if_empty: float) -> np.ndarray:
+        filled = np.full((len(cuts), *values.shape[1:]), if_empty, dtype=values.dtype)
+        filled[populated["_tile"].to_numpy()] = values
+        return filled
+
+    empty_box = {"low": np.inf, "high": -np.inf, "totals": 0}
+    boxes = Boxes(**{name: for_every_tile(to_matrix(populated[name]), value) for name, value in empty_box.items()})
+    return Tiling(residents, boxes, for_every_tile(populated["size"].to_numpy(), 0), group_rows, axes, cuts)
 
 
 def with_query_number(queries: DataFrame) -> DataFrame:
@@ -78,6 +84,16 @@ def with_query_number(queries: DataFrame) -> DataFrame:
     return checkpointed(queries.withColumn("_query", F.monotonically_increasing_id()))
 
 
+def _choose_cuts(points: DataFrame, dimension: int, group_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """Enough cuts to keep the cluster busy, and for a tile to fill about half a task."""
+    n_points = points.count()
+    wanted = max(TASKS_PER_CORE * task_count(points, n_points), 2 * n_points / group_rows)
+    allowed = min(n_points, max(1, _MOST_SAMPLED_COORDINATES // (_SAMPLES_PER_TILE * dimension)))
+    depth = min(math.ceil(math.log2(wanted)), int(math.log2(allowed)))
+    sample = collect_sample(points.select("vec"), ["vec"], _SAMPLES_PER_TILE * 2**depth, n_points)
+    return halve(to_matrix(sample["vec"]), depth)[1:]
+
+
 def _with_tile(rows: DataFrame, axes: np.ndarray, cuts: np.ndarray, tile_of_leaf: np.ndarray) -> DataFrame:
     def locate(table):
         return with_columns(table, _tile=tile_of_leaf[leaf_of(to_matrix(table["vec"]), axes, cuts)])

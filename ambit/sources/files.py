@@ -14,12 +14,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the entries of ``folder``, none if it does not exist."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The name that sorts last among the files matching ``pattern``, if there are any."""
+    file_system, location = _locate(spark, pattern)
+    matches = file_system.globStatus(location)
+    return matches[len(matches) - 1].getPath().getName() if matches else None
 
 
 def read_text(spark: SparkSession, path: str) -> str:

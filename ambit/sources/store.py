@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from ambit.arguments import require_given
 from ambit.operators.joins import lookup_join
 from ambit.scratch import checkpointed
-from ambit.sources.files import create_text, names_in, read_text
+from ambit.sources.files import create_text, last_match, read_text
 
 # An upserted table is written out whole again once a read would open this many parts.
 _MOST_UPSERTS = 16
@@ -103,8 +103,8 @@ class Store:
         self.upsert(table, changes, keys)
 
     def _load(self) -> None:
-        names = names_in(self.spark, f"{self.path}/_commits")
-        self._number = max((int(n.removesuffix(".json")) for n in names if n.endswith(".json")), default=0)
+        latest = last_match(self.spark, f"{self.path}/_commits/*.json")
+        self._number = int(latest.removesuffix(".json")) if latest else 0
         state = json.loads(read_text(self.spark, self._commit_path(self._number))) if self._number else {}
         self._tables, self.notes = state.get("tables", {}), state.get("notes", {})
 

@@ -37,6 +37,14 @@ def test_retail_listing(run, inbox):
     ]
 
 
+@pytest.mark.parametrize(("name", "complaint"), [("day.csv", "unreadable line"), ("other.csv", "does not exist")])
+def test_a_failing_job_says_why(run, capsys, inbox, name, complaint):
+    deliver(inbox, "day.csv", ["junk"])
+    with pytest.raises(SystemExit, match="1"):
+        run("retail", 4, 1, "all", inbox / name)
+    assert complaint in capsys.readouterr().err.splitlines()[-1]
+
+
 @pytest.mark.parametrize(
     ("job", "buckets", "phases"),
     [

@@ -1,5 +1,8 @@
 """The batch jobs on real files: reruns, stops and deliveries. All lines are made up for the tests."""
 
+import gzip
+import os
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -156,6 +159,21 @@ def test_refresh_summarizes_only_new_and_replaced_files(spark, inbox, output):
     ]
 
 
+def test_refresh_does_not_open_unchanged_files(spark, inbox, output):
+    old = inbox / "old.csv.gz"
+    old.write_bytes(gzip.compress(b"0,0\n"))
+    cluster_tables.refresh_centers(spark, inbox, 2, 0, output, 2)
+    # Reading the file would now fail, but its size and time are as before.
+    before = old.stat()
+    old.write_bytes(b"x" * before.st_size)
+    os.utime(old, ns=(before.st_atime_ns, before.st_mtime_ns))
+    deliver(inbox, "new.csv", ["5,5"])
+
+    store = cluster_tables.refresh_centers(spark, inbox, 2, 0, output, 2)
+
+    assert rows_of(store.read("centers"), "vec") == [([0.0, 0.0],), ([5.0, 5.0],)]
+
+
 def test_refresh_notices_a_changed_file_in_a_line_table(spark, tmp_path, output):
     for delivery, line in enumerate(["5,5", "6,6"]):
         path = str(tmp_path / f"{delivery}.parquet")
