@@ -20,3 +20,9 @@ def require_given(**arguments: object) -> None:
     for name, value in arguments.items():
         if value is None:
             raise ValueError(f"{name} is required")
+
+
+def require_clustering_settings(k: int, z: int, n_buckets: int = 1) -> None:
+    """Raise ``ValueError`` unless there is a center and a bucket, and ``z`` is not negative."""
+    require_at_least(1, k=k, n_buckets=n_buckets)
+    require_at_least(0, z=z)

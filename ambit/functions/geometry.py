@@ -7,18 +7,12 @@ center.
 
 from __future__ import annotations
 
-import itertools
 import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Cells are made this much wider or narrower than geometry demands, to absorb rounding.
-CELL_MARGIN = 1 + 2**-10
-
-_LARGEST_CELL = 2**60
-
 
 def is_finite(vec: str) -> Column:
     """True if the array is not empty and holds no null, NaN or infinity. Never null."""
@@ -38,10 +32,19 @@ def distance(left: str, right: str, dimension: int) -> Column:
     return F.expr(_length(f"{left}[{axis}] - {right}[{axis}]" for axis in range(dimension)))
 
 
+def box_gap(left: str, right: str, dimension: int) -> Column:
+    """The least distance between two boxes, each a struct of the corners ``low`` and ``high``."""
+    gaps = (
+        f"greatest({left}.low[{axis}] - {right}.high[{axis}], {right}.low[{axis}] - {left}.high[{axis}], 0D)"
+        for axis in range(dimension)
+    )
+    return F.expr(_length(gaps))
+
+
 def distances_to(axes: Sequence[str], places: Iterable[Sequence[float]]) -> Column:
     """An array with the distance from the point in the columns ``axes`` to each fixed place."""
     lengths = (
-        _length(f"{axis} - {_literal(value)}" for axis, value in zip(axes, place)) for place in places
+        _length(f"{axis} - {double_sql(value)}" for axis, value in zip(axes, place)) for place in places
     )
     return F.expr(f"array({', '.join(lengths)})")
 
@@ -54,44 +57,10 @@ def places_literal(places: Iterable[Sequence[float]]) -> Column:
 def first_within(vec: str, places: Iterable[Sequence[float]], radius: float) -> Column:
     """The position, from 1, of the first fixed place within ``radius`` of the point; 0 if none."""
     squares = f"zip_with({vec}, place, (a, b) -> (a - b) * (a - b))"
-    is_near = f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square)) <= {_literal(radius)}"
+    is_near = f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square)) <= {double_sql(radius)}"
     return F.expr(f"array_position(transform({_places(places)}, place -> {is_near}), true)")
 
 
-def grid_cell(vec: str, side: float | str, dimension: int) -> Column:
-    """The point's cell, as ``array<bigint>``, in a grid over its first ``dimension`` axes.
-
-    ``side`` is a number or the name of a column. A coordinate too large for a cell number is many
-    cells away from every other double, so it gets a cell of its own.
-    """
-    side = side if isinstance(side, str) else _literal(side)
-
-    def along(value: str) -> str:
-        own_cell = f"shiftrightunsigned(xxhash64({value}), 3) + {2 * _LARGEST_CELL}L"
-        return f"IF(abs({value} / {side}) < {_LARGEST_CELL}D, floor({value} / {side}), {own_cell})"
-
-    return F.expr(f"array({', '.join(along(f'get({vec}, {axis})') for axis in range(dimension))})")
-
-
-def cell_offsets(dimension: int, reach: float) -> list[tuple[int, ...]]:
-    """Offsets of the cells that come within ``reach`` cell sides of a cell, itself included."""
-    span = int(reach) + 1
-    return [
-        offset
-        for offset in itertools.product(range(-span, span + 1), repeat=dimension)
-        if sum(max(abs(step) - 1, 0) ** 2 for step in offset) <= reach**2
-    ]
-
-
-def shifted_cells(cell: str, offsets: Iterable[Sequence[int]]) -> Column:
-    """One row per offset, holding ``cell`` moved by it."""
-    moved = (
-        f"array({', '.join(f'{cell}[{axis}] + {step}' for axis, step in enumerate(offset))})"
-        for offset in offsets
-    )
-    return F.explode(F.expr(f"array({', '.join(moved)})"))
-
-
 def per_axis(aggregate: str, vec: str, dimension: int, by: str | None = None) -> Column:
     """An array with the SQL ``aggregate`` of each element, such as ``avg``, or ``min_by`` a column.
 
@@ -101,14 +70,15 @@ def per_axis(aggregate: str, vec: str, dimension: int, by: str | None = None) ->
     return F.expr(f"array({', '.join(f'{aggregate}({vec}[{axis}]{ordering})' for axis in range(dimension))})")
 
 
+def double_sql(value: float) -> str:
+    """A double as SQL text that reads back to exactly the same value."""
+    return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
+
+
 def _length(differences: Iterable[str]) -> str:
     return f"sqrt({' + '.join(f'({term}) * ({term})' for term in differences)})"
 
 
 def _places(places: Iterable[Sequence[float]]) -> str:
-    rows = (f"array({', '.join(map(_literal, place))})" for place in places)
+    rows = (f"array({', '.join(map(double_sql, place))})" for place in places)
     return f"CAST(array({', '.join(rows)}) AS array<array<double>>)"
-
-
-def _literal(value: float) -> str:
-    return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"

@@ -7,9 +7,10 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ambit.arguments import require_clustering_settings
 from ambit.operators.clustering.coresets import group_coresets, weighted_coreset
 from ambit.operators.clustering.evaluation import label_points
-from ambit.operators.clustering.two_round import check_settings, search_picks
+from ambit.operators.clustering.two_round import BUCKET_ORDER, search_picks
 from ambit.operators.joins import lookup_join
 from ambit.operators.spatial.points import usable_points, with_bucket
 from ambit.scratch import cached, checkpointed
@@ -36,13 +37,13 @@ def cluster_and_label(
     Each table is a commit of its own. After a stop, the same call resumes with the first table
     that is missing. An ``output`` that was begun with other settings or input files is refused.
     """
-    check_settings(k, z, n_buckets)
+    require_clustering_settings(k, z, n_buckets)
     store, size = Store(rows.sparkSession, output), k + z + 1
     settings = store.expect(k=k, z=z, n_buckets=n_buckets, dimension=dimension, source=files_fingerprint(rows))
     points = usable_points(rows.select("point_id", "vec"), dimension)
 
     def centers() -> DataFrame:
-        found = search_picks(store.read("coreset"), ["bucket", "pick_rank"], k, z, most_picks=n_buckets * size)
+        found = search_picks(store.read("coreset"), BUCKET_ORDER, k, z, most_picks=n_buckets * size)
         return found.drop("bucket", "pick_rank", "weight", "radius")
 
     def labels() -> DataFrame:
@@ -70,7 +71,7 @@ def refresh_centers(spark: SparkSession, path: str, k: int, z: int, output: str,
     ``picks`` keeps a coreset per file and version, and ``files`` names each file's current
     version. A file that has left ``path`` still counts through its picks.
     """
-    check_settings(k, z)
+    require_clustering_settings(k, z)
     store, source = Store(spark, output), open_lines(spark, path)
     settings = store.expect(k=k, z=z, dimension=dimension)
     changed = checkpointed(_changed_files(source.versions(), store))

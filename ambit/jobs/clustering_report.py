@@ -10,10 +10,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ambit.arguments import require_clustering_settings
 from ambit.operators.clustering.coresets import weighted_coreset
 from ambit.operators.clustering.cover import weighted_kcenter_outliers
 from ambit.operators.clustering.evaluation import nearest_center, objective
-from ambit.operators.clustering.two_round import check_settings, search_picks
+from ambit.operators.clustering.two_round import BUCKET_ORDER, search_picks
 from ambit.scratch import cached, checkpointed
 from ambit.sources.coordinates import read_points
 
@@ -67,7 +68,7 @@ def two_round_report(
 
     Lines that are no point of the given ``dimension``, by default the usual one, are left out.
     """
-    check_settings(k, z, n_buckets)
+    require_clustering_settings(k, z, n_buckets)
     timings = Timings()
     with timings.phase("reading"):
         points = read_points(spark, path, dimension)
@@ -78,7 +79,7 @@ def two_round_summary(
     points: DataFrame, k: int, z: int, n_buckets: int, timings: Timings | None = None
 ) -> ClusteringReport:
     """:func:`two_round_report` for a point table."""
-    check_settings(k, z, n_buckets)
+    require_clustering_settings(k, z, n_buckets)
     timings, size = timings or Timings(), k + z + 1
     with cached(points):
         with timings.phase("reading"):
@@ -86,7 +87,7 @@ def two_round_summary(
         with timings.phase("coreset"):
             picks = checkpointed(weighted_coreset(points, size, n_buckets))
         with timings.phase("search"):
-            centers = checkpointed(search_picks(picks, ["bucket", "pick_rank"], k, z, most_picks=n_buckets * size))
+            centers = checkpointed(search_picks(picks, BUCKET_ORDER, k, z, most_picks=n_buckets * size))
         with timings.phase("objective"):
             value = objective(nearest_center(points, centers), z)
     return ClusteringReport({"k": k, "z": z, "buckets": n_buckets}, n_points, centers, value, timings)
@@ -97,7 +98,7 @@ def direct_report(spark: SparkSession, path: str, k: int, z: int, dimension: int
 
     The objective is at most six times the best possible, but the work grows faster than the input.
     """
-    check_settings(k, z)
+    require_clustering_settings(k, z)
     timings = Timings()
     with timings.phase("reading"):
         points = read_points(spark, path, dimension)

@@ -11,10 +11,12 @@ import numpy as np
 from ambit.kernels.arrays import distances_from, length
 
 _LEAF_POINTS = 32
+# Up to these sizes, comparing with every point is faster than descending through boxes.
 _UNSPLIT_POINTS = 128
 _SCANNED_PLACES = 512
-# (query, box) pairs handled at once, chosen so that the working arrays stay in the CPU cache.
+# Portions small enough for the working arrays to stay in the CPU cache.
 _PAIRS_AT_ONCE = 4096
+_QUERIES_AT_ONCE = 16_384
 
 
 def halve(coords: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -47,6 +49,15 @@ def leaf_of(coords: np.ndarray, axes: np.ndarray, cuts: np.ndarray) -> np.ndarra
     return nodes - len(cuts)
 
 
+def box_distances(low: np.ndarray, high: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The least and greatest distance between places and boxes, all with one row per axis.
+
+    Rounding is monotone, so both bounds hold exactly for the rounded distances to points inside.
+    """
+    below, above = low - places, places - high
+    return length(np.maximum(np.maximum(below, above), 0.0)), length(np.minimum(below, above))
+
+
 class Boxes:
     """The corners and weight totals of some leaves, and of every node above them."""
 
@@ -59,7 +70,7 @@ class Boxes:
     def cut_by_balls(self, queries: np.ndarray, radius: float, sums: np.ndarray) -> Iterator[tuple]:
         """Yield (query rows, leaves) that a ball's rim crosses; add whole boxes to ``sums``."""
 
-        def descend(rows, nodes, nearest, farthest):
+        def descend(rows: np.ndarray, nodes: np.ndarray, nearest: np.ndarray, farthest: np.ndarray) -> np.ndarray:
             inside = farthest <= radius
             add_rows(sums, rows[inside], self._totals[nodes[inside]])
             return (nearest <= radius) & ~inside
@@ -70,14 +81,14 @@ class Boxes:
         """Yield (query rows, leaves) that could match or beat each query's ``known`` distance."""
         bound = known.copy()
 
-        def descend(rows, nodes, nearest, farthest):
+        def descend(rows: np.ndarray, nodes: np.ndarray, nearest: np.ndarray, farthest: np.ndarray) -> np.ndarray:
             np.minimum.at(bound, rows, np.where(farthest > 0, farthest, np.inf))
             return nearest <= bound[rows]
 
         return self._walk(queries, descend)
 
     def _walk(self, queries: np.ndarray, descend: Callable) -> Iterator[tuple]:
-        # Rounding is monotone, so both bounds hold exactly for the rounded point distances.
+        """Go down the tree with all queries at once, keeping the pairs that ``descend`` selects."""
         by_axis = np.ascontiguousarray(queries.T)
         pending = [(np.arange(len(queries)), np.ones(len(queries), dtype=np.intp))]
         while pending:
@@ -85,10 +96,8 @@ class Boxes:
             if len(rows) > _PAIRS_AT_ONCE:
                 pending.extend(zip(np.array_split(rows, 2), np.array_split(nodes, 2)))
                 continue
-            here = by_axis.take(rows, axis=1)
-            below, above = self._low.take(nodes, axis=1) - here, here - self._high.take(nodes, axis=1)
-            nearest = length(np.maximum(np.maximum(below, above), 0.0))
-            keep = np.flatnonzero(descend(rows, nodes, nearest, length(np.minimum(below, above))))
+            low, high = self._low.take(nodes, axis=1), self._high.take(nodes, axis=1)
+            keep = np.flatnonzero(descend(rows, nodes, *box_distances(low, high, by_axis.take(rows, axis=1))))
             rows, nodes = rows[keep], nodes[keep]
             if len(keep) and nodes[0] >= self._n_leaves:
                 yield rows, nodes - self._n_leaves
@@ -124,7 +133,7 @@ class BoxedPoints:
         """
         found, best = np.full(len(queries), self.size), np.full(len(queries), np.inf)
 
-        def scan(rows, leaves):
+        def scan(rows: np.ndarray, leaves: np.ndarray) -> None:
             distances, candidates = self._distances(queries[rows], leaves), self._rows[leaves]
             if apart:
                 same_place = distances == 0
@@ -154,8 +163,8 @@ def least_distances(queries: np.ndarray, places: np.ndarray) -> np.ndarray:
     """The distance from each query to the nearest of at least one place."""
     if len(places) > _SCANNED_PLACES:
         return BoxedPoints(places).nearest(queries)[1]
-    queries = np.asfortranarray(queries)
-    return functools.reduce(np.minimum, (distances_from(queries, place) for place in places))
+    parts = map(np.asfortranarray, np.array_split(queries, len(queries) // _QUERIES_AT_ONCE + 1))
+    return np.concatenate([functools.reduce(np.minimum, (distances_from(part, p) for p in places)) for part in parts])
 
 
 def add_rows(sums: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:

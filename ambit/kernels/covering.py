@@ -80,17 +80,15 @@ def half_least_distance(coords: np.ndarray) -> float:
     return float(BoxedPoints(coords).nearest(coords, apart=True)[1].min()) / 2
 
 
-def cover_greedily(
-    coords: np.ndarray, weights: np.ndarray, k: int, ball: float, cover: float
-) -> tuple[list[int], int]:
+def cover_greedily(coords: np.ndarray, weights: np.ndarray, k: int, ball: float, cover: float) -> tuple[list[int], int]:
     """The rows of up to ``k`` centers, and the weight that they leave uncovered."""
 
-    def ball_weights(candidates, members):
+    def ball_weights(candidates: np.ndarray, members: np.ndarray) -> np.ndarray:
         boxed = BoxedPoints(coords[members], weights[members, None])
         return boxed.ball_sums(coords[candidates], ball)[:, 0]
 
-    uncovered = np.ones(len(coords), dtype=bool)
-    gains, centers = ball_weights(uncovered, uncovered), []
+    uncovered, centers = weights > 0, []
+    gains = ball_weights(np.arange(len(coords)), uncovered)
     while True:
         centers.append(int(gains.argmax()))
         distances = distances_from(coords, coords[centers[-1]])
@@ -105,9 +103,7 @@ def cover_greedily(
             gains[on_rim] -= ball_weights(on_rim, reached)
 
 
-def search_coreset(
-    coords: np.ndarray, weights: np.ndarray, k: int, z: int, alpha: float
-) -> tuple[list[int], Search]:
+def search_coreset(coords: np.ndarray, weights: np.ndarray, k: int, z: int, alpha: float) -> tuple[list[int], Search]:
     """The centers of the first guess that leaves at most weight ``z`` of a coreset uncovered."""
     head = k + z + 1
     initial = half_least_distance(coords[:head]) if len(coords) >= head else 0.0
@@ -140,7 +136,7 @@ def tightest_centers(coords: np.ndarray, weights: np.ndarray, k: int, z: int, co
     return best[1]
 
 
-def _fill_up(coords, weights, centers: list[int], k: int, z: int) -> tuple[float, list[int]]:
+def _fill_up(coords: np.ndarray, weights: np.ndarray, centers: list[int], k: int, z: int) -> tuple[float, list[int]]:
     """Add the row that sets the objective until there are ``k`` centers; return both."""
     centers = list(centers)
     gaps = least_distances(coords, coords[centers])

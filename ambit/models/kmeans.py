@@ -10,13 +10,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ambit.arguments import require_clustering_settings
 from ambit.functions.geometry import per_axis
 from ambit.kernels.arrays import distance_matrix, to_lists, to_matrix
 from ambit.kernels.means import move_means, seed_means
 from ambit.limits import collect_sample, limits_of
 from ambit.operators.clustering.coresets import farthest_first
 from ambit.operators.clustering.evaluation import with_outlier_flag
-from ambit.operators.clustering.two_round import check_settings
 from ambit.operators.spatial.nearest import with_nearest_of
 from ambit.scratch import cached
 
@@ -42,7 +42,7 @@ def fit_means(points: DataFrame, k: int, z: int = 0, tolerance: float = 0.005) -
     A sample supplies the start. Lloyd's method then runs on the whole table, shuffling one row per
     task and center, until a step would lower the cost by at most the share ``tolerance``.
     """
-    check_settings(k, z)
+    require_clustering_settings(k, z)
     with cached(points):
         n_points = points.count()
         if n_points == 0:

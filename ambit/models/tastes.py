@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ambit.arguments import require_at_least
+from ambit.arguments import require_at_least, require_clustering_settings
 from ambit.functions.geometry import per_axis
 from ambit.kernels.arrays import chunks, to_lists, to_matrix
-from ambit.kernels.covering import tightest_centers
-from ambit.limits import limits_of
+from ambit.limits import limits_of, narrow_rows_in
+from ambit.operators.clustering.centers import center_table, choose_from_summary
 from ambit.operators.clustering.coresets import merge_coresets
 from ambit.operators.clustering.evaluation import label_points
-from ambit.operators.clustering.grid_summary import ranked_centers
-from ambit.operators.clustering.two_round import check_settings
 from ambit.operators.joins import lookup_join
 from ambit.operators.retail.popularity import PAIR, popularity_of_pairs, top_products
 from ambit.operators.spatial.points import with_dimension
@@ -31,36 +31,36 @@ def taste_vectors(purchases: DataFrame, dimension: int) -> DataFrame:
 
     The most popular products serve as anchors, placed by the leading eigenvectors of how much more
     often they are bought together than chance suggests. Positions then spread through all pairs:
-    from anchors to their buyers, on to every product, and back to every customer. A customer with
-    no connection to the anchors gets the zero vector.
+    from anchors to their buyers, on to every product, and back to every customer.
     """
     require_at_least(1, dimension=dimension)
     pairs = checkpointed(purchases.select(*PAIR).distinct())
 
-    def spread(vectors: DataFrame, known: str, wanted: str, most_rows: int | None = None) -> DataFrame:
-        joined = lookup_join(pairs, vectors, [known], "left", most_rows)
+    def spread(vectors: DataFrame, known: str, wanted: str) -> DataFrame:
+        joined = lookup_join(pairs, vectors, [known], "left", narrow_rows_in(vectors))
         return joined.groupBy(wanted).agg(per_axis("avg", "vec", dimension).alias("vec"))
 
-    buyers = _unit_length(spread(_anchor_vectors(pairs, dimension), "product_id", "customer_id", _ANCHORS), dimension)
-    products = spread(buyers, "customer_id", "product_id")
+    anchors = _anchor_vectors(pairs, dimension)
+    buyers = checkpointed(_unit_length(spread(anchors, "product_id", "customer_id"), dimension))
+    products = checkpointed(spread(_centered(buyers, dimension), "customer_id", "product_id"))
     customers = _unit_length(spread(products, "product_id", "customer_id"), dimension)
     return with_dimension(customers.withColumnRenamed("customer_id", "point_id"), dimension)
 
 
-def taste_clusters(purchases: DataFrame, k: int, z: int, dimension: int = 16, n_buckets: int = 16) -> DataFrame:
+def taste_clusters(purchases: DataFrame, k: int, z: int, n_buckets: int = 16) -> DataFrame:
     """Each customer's ``center_rank``, that center's ``center_id``, ``distance`` and ``is_outlier``.
 
-    Unit vectors are at most 2 apart, so the usual wide cover would let one center take them all.
-    Centers here cover only their own ball, which puts each in the core of one taste.
+    The vectors get ``k`` dimensions, one for each taste to tell apart. Unit vectors are at most 2
+    from each other, so the usual wide cover would let one center take them all. Centers here cover
+    only their own ball, which draws each to the core of one taste.
     """
-    check_settings(k, z, n_buckets)
-    tastes = checkpointed(taste_vectors(purchases, dimension))
+    require_clustering_settings(k, z, n_buckets)
+    tastes = checkpointed(taste_vectors(purchases, dimension=k))
     size = max(k + z + 1, min(_PICKS_PER_CENTER * k + z, limits_of(tastes).search_rows))
     picks = merge_coresets(tastes, size, [n_buckets]).toArrow().sort_by("pick_rank")
-    rows = tightest_centers(to_matrix(picks["vec"]), picks["weight"].to_numpy(), k, z, cover_ratio=1)
-    chosen = picks.select(["point_id", "vec"]).take(pa.array(rows, pa.int64())).to_pylist()
+    chosen = choose_from_summary(picks, to_matrix(picks["vec"]), k, z, cover_ratio=1)
     center_ids = F.lit([center["point_id"] for center in chosen]).cast("array<bigint>")
-    return label_points(tastes, ranked_centers(tastes, chosen), z).select(
+    return label_points(tastes, center_table(tastes, chosen), z).select(
         F.col("point_id").alias("customer_id"),
         "center_rank",
         F.get(center_ids, "center_rank").alias("center_id"),
@@ -73,7 +73,7 @@ def _anchor_vectors(pairs: DataFrame, dimension: int) -> DataFrame:
     anchors = top_products(popularity_of_pairs(pairs), _ANCHORS).toArrow().sort_by("place")
     n_anchors, spark = anchors.num_rows, pairs.sparkSession
 
-    def count_together(batches):
+    def count_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         together = np.zeros((n_anchors, n_anchors))
         for table in chunks(batches, 4096):
             sizes = pc.list_value_length(table["basket"]).to_numpy()
@@ -105,6 +105,12 @@ def _leading_directions(together: np.ndarray, dimension: int) -> np.ndarray:
     return np.pad(leading, [(0, 0), (0, dimension - leading.shape[1])])
 
 
+def _centered(vectors: DataFrame, dimension: int) -> DataFrame:
+    """Take out what all customers have in common, which would grow with every spreading."""
+    [mean] = vectors.agg(per_axis("avg", "vec", dimension)).first()
+    return vectors.withColumn("vec", F.zip_with("vec", F.lit(mean).cast("array<double>"), lambda a, b: a - b))
+
+
 def _unit_length(vectors: DataFrame, dimension: int) -> DataFrame:
     norm = F.expr(f"sqrt({' + '.join(f'vec[{axis}] * vec[{axis}]' for axis in range(dimension))})")
     scaled = ", ".join(f"coalesce(try_divide(vec[{axis}], norm), 0D)" for axis in range(dimension))

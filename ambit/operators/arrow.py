@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +34,7 @@ def map_chunks(
 ) -> DataFrame:
     """Apply ``kernel`` to each partition, at most ``n_rows`` at a time, without a shuffle."""
 
-    def apply(batches):
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in chunks(batches, n_rows):
             yield from kernel(table).to_batches()
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -11,65 +12,48 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ambit.arguments import require_at_least
-from ambit.kernels.arrays import chunks, to_matrix
+from ambit.functions.geometry import double_sql
+from ambit.kernels.arrays import to_matrix
 from ambit.kernels.boxes import least_distances
 from ambit.limits import collect_within, limits_of
+from ambit.operators.arrow import map_chunks
 from ambit.operators.clustering.evaluation import nearest_center
 from ambit.operators.ranking import top_per_group
-from ambit.operators.spatial.points import dimension_of, weight_of
+from ambit.operators.spatial.points import common_dimension, weight_of
 
-_CHUNK_ROWS = 50_000
-
-# Folds some points' distances to one plan, and their weights, into the plan's running summary.
-Fold = Callable[[np.ndarray | None, np.ndarray, np.ndarray], np.ndarray]
+_DISTANCES_SCHEMA = "plan_name string, distance double, weight bigint"
 
 
 def plan_objectives(points: DataFrame, plans: DataFrame, zs: Sequence[int]) -> DataFrame:
     """Each plan's ``n_centers`` and its exact ``objective`` for every outlier allowance ``z``."""
     require_at_least(0, z=min(zs))
-    n_kept = max(zs) + 1
-
-    def keep_largest(kept, distances, weights):
-        distances = distances if kept is None else np.concatenate([kept, distances])
-        return np.partition(distances, max(len(distances) - n_kept, 0))[-n_kept:]
-
-    largest = _fold_distances(points, plans, keep_largest, "double")
-    candidates = largest.select("plan_name", F.posexplode("summary").alias("position", "objective"))
-    ranked = top_per_group(candidates, ["plan_name"], [F.desc("objective")], n_kept)
+    n_needed = max(zs) + 1
+    ranked = top_per_group(_plan_distances(points, plans, n_needed), ["plan_name"], [F.desc("distance")], n_needed)
+    objectives = ranked.selectExpr("plan_name", "place - 1 AS z", "distance AS objective")
     sizes = plans.groupBy("plan_name").agg(F.count("*").alias("n_centers"))
-    wanted = sizes.withColumn("z", F.explode(F.lit(sorted(set(zs)))))
-    return wanted.join(ranked.selectExpr("plan_name", "place - 1 AS z", "objective"), ["plan_name", "z"], "left")
+    return sizes.withColumn("z", F.explode(F.lit(sorted(set(zs))))).join(objectives, ["plan_name", "z"], "left")
 
 
 def coverage_by_radius(points: DataFrame, plans: DataFrame, radii: Sequence[float]) -> DataFrame:
-    """The points and the weight that each plan covers at each ``step`` of the ascending ``radii``."""
-    radii = [float(radius) for radius in radii]
-    n_steps = len(radii) + 1
-
-    def count_by_first_step(counts, distances, weights):
-        counts = np.zeros((n_steps, 2), dtype=np.int64) if counts is None else counts
-        steps = np.searchsorted(radii, distances)
-        np.add.at(counts[:, 0], steps, 1)
-        np.add.at(counts[:, 1], steps, weights)
-        return counts
-
-    no_points = F.array_repeat(F.expr("array(0L, 0L)"), n_steps).alias("summary")
-    counts = _fold_distances(points, plans, count_by_first_step, "array<bigint>")
-    gains = (
-        counts.unionByName(plans.select("plan_name", no_points))
-        .select("plan_name", F.posexplode("summary").alias("step", "gain"))
-        .groupBy("plan_name", "step")
-        .agg(F.expr("sum(gain[0]) AS n_points"), F.expr("sum(gain[1]) AS weight"))
-    )
+    """The points and the weight that each plan covers at each ``step`` of the ascending ``radii``.
+
+    A point is counted once, at the first step that covers it, and running sums do the rest.
+    """
+    first_step = " + ".join(f"int(distance > {double_sql(radius)})" for radius in radii)
+    arrivals = _plan_distances(points, plans).selectExpr("plan_name", f"{first_step} AS step", "1 AS n", "weight")
+    every_step = plans.selectExpr("plan_name", f"explode(sequence(0, {len(radii)}))", "0", "0")
+    gains = arrivals.union(every_step).groupBy("plan_name", "step").agg(F.sum("n"), F.sum("weight"))
+
     by_step = Window.partitionBy("plan_name").orderBy("step")
-    return gains.select(
+    coverage = gains.toDF("plan_name", "step", "n", "weight").select(
         "plan_name",
         "step",
-        F.get(F.lit(radii), "step").alias("radius"),
-        F.sum("n_points").over(by_step).alias("covered_points"),
+        F.get(F.lit([float(radius) for radius in radii]), "step").alias("radius"),
+        F.sum("n").over(by_step).alias("covered_points"),
         F.sum("weight").over(by_step).alias("covered_weight"),
         F.sum("weight").over(by_step.rowsBetween(1, Window.unboundedFollowing)).alias("uncovered_weight"),
-    ).where(F.col("step") < len(radii))
+    )
+    return coverage.where(F.col("step") < len(radii))
 
 
 def reassignment(points: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
@@ -84,38 +68,41 @@ def reassignment(points: DataFrame, before: DataFrame, after: DataFrame) -> Data
     )
 
 
-def _fold_distances(points: DataFrame, plans: DataFrame, fold: Fold, element_type: str) -> DataFrame:
-    """One ``summary`` per partition and plan of the points' distances to their nearest centers.
+def _plan_distances(points: DataFrame, plans: DataFrame, n_largest: int | None = None) -> DataFrame:
+    """Each point's ``weight`` and its ``distance`` to the nearest center of each plan.
 
-    Plans within the broadcast limit share a single scan. Otherwise each gets a join of its own.
+    A caller that needs only each plan's ``n_largest`` distances lets the tasks leave out rows that
+    cannot be among them. Plans within the broadcast limit share a single scan of the points;
+    otherwise each gets a join of its own.
     """
+    limits = limits_of(points).for_dimension(common_dimension(points, plans))
+    points = points.select("vec", weight_of(points).alias("weight"))
+    few = collect_within(plans.select("plan_name", "vec"), limits.broadcast_rows)
+    if few is None:
+        names = plans.select("plan_name").distinct().toLocalIterator()
+        return functools.reduce(DataFrame.union, (_distances_by_join(points, plans, name) for (name,) in names))
+    if few.num_rows == 0:
+        return _distances_by_join(points, plans, "")
 
-    def summaries(rows: DataFrame, measure: Callable[[pa.Table], dict[str, np.ndarray]]) -> DataFrame:
-        def fold_partition(batches):
-            folded = {}
-            for table in chunks(batches, _CHUNK_ROWS):
-                for name, distances in measure(table).items():
-                    folded[name] = fold(folded.get(name), distances, table["weight"].to_numpy())
-            if folded:
-                yield pa.record_batch({"plan_name": list(folded), "summary": [s.tolist() for s in folded.values()]})
+    centers = defaultdict(list)
+    for center in few.to_pylist():
+        centers[center["plan_name"]].append(center["vec"])
 
-        return rows.mapInArrow(fold_partition, f"plan_name string, summary array<{element_type}>")
+    def measure(table: pa.Table) -> pa.Table:
+        return pa.concat_tables(_measure(table, name, np.array(vecs), n_largest) for name, vecs in centers.items())
 
-    def by_join(name: str) -> DataFrame:
-        assigned = nearest_center(points, plans.where(F.col("plan_name") == name))
-        return summaries(assigned.select("weight", "distance"), lambda table: {name: table["distance"].to_numpy()})
+    chunk_rows = limits.task_rows if n_largest else max(1, limits.task_rows // len(centers))
+    return map_chunks(points, measure, _DISTANCES_SCHEMA, chunk_rows)
 
-    limit = limits_of(points).for_dimension(dimension_of(points)).broadcast_rows
-    points = points.select("vec", weight_of(points).alias("weight"))
-    few = collect_within(plans.select("plan_name", "vec"), limit)
-    if few is None:
-        names = plans.select("plan_name").distinct().toLocalIterator()
-        return functools.reduce(DataFrame.union, (by_join(row.plan_name) for row in names))
 
-    centers, rows_of = to_matrix(few["vec"]), few.select(["plan_name"]).to_pandas().groupby("plan_name").indices
+def _measure(points: pa.Table, name: str, centers: np.ndarray, n_largest: int | None) -> pa.Table:
+    distances, weights = least_distances(to_matrix(points["vec"]), centers), points["weight"].to_numpy()
+    if n_largest and n_largest < len(distances):
+        largest = distances.argpartition(-n_largest)[-n_largest:]
+        distances, weights = distances[largest], weights[largest]
+    return pa.table({"plan_name": pa.repeat(name, len(distances)), "distance": distances, "weight": weights})
 
-    def measure_all(table: pa.Table) -> dict[str, np.ndarray]:
-        coords = to_matrix(table["vec"])
-        return {name: least_distances(coords, centers[rows]) for name, rows in rows_of.items()}
 
-    return summaries(points, measure_all)
+def _distances_by_join(points: DataFrame, plans: DataFrame, name: str) -> DataFrame:
+    assigned = nearest_center(points, plans.where(F.col("plan_name") == name))
+    return assigned.select(F.lit(name).alias("plan_name"), "distance", "weight")

@@ -14,15 +14,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ambit.arguments import require_at_least
-from ambit.functions.geometry import first_within, grid_cell, per_axis
-from ambit.kernels.arrays import ROUNDING_SLACK, distances_from, length, to_matrix
+from ambit.arguments import require_at_least, require_clustering_settings
+from ambit.functions.geometry import first_within, per_axis
+from ambit.functions.grid import grid_cell
+from ambit.kernels.arrays import ROUNDING_SLACK, distances_from, to_matrix
+from ambit.kernels.boxes import box_distances
 from ambit.kernels.covering import Guess, Search, doubling_guesses, half_least_distance, is_hopeless
 from ambit.limits import limits_of, task_count
-from ambit.operators.arrow import from_rows, schema_with
+from ambit.operators.clustering.centers import SEARCH_COLUMNS, center_table
 from ambit.operators.clustering.coresets import rough_traversal
 from ambit.operators.ranking import nth_row
 from ambit.operators.spatial.balls import with_ball_weights, with_covered
@@ -30,7 +32,7 @@ from ambit.operators.spatial.nearest import spacing
 from ambit.operators.spatial.points import MOST_GRID_AXES, dimension_of, distinct_locations, weight_of
 from ambit.scratch import cached
 
-SEARCH_COLUMNS = "initial_radius double, final_radius double, guesses int, uncovered_weight bigint"
+_STEP_COLUMNS = "ball_weight bigint, uncovered_weight bigint"
 
 # A pass reports the best ball of each of the heaviest cells. These two only decide how many
 # centers one pass can vouch for; a ball that is not reported waits for a later pass.
@@ -60,7 +62,7 @@ def greedy_cover(points: DataFrame, k: int, radius: float, alpha: float = 0.0) -
     require_at_least(0, radius=radius, alpha=alpha)
     guess = Guess(radius, alpha)
     with _locations(points) as locations:
-        return _center_table(points, _cover(locations, k, guess.ball, guess.cover))
+        return center_table(points, _cover(locations, k, guess.ball, guess.cover), _STEP_COLUMNS)
 
 
 def extend_centers(points: DataFrame, centers: DataFrame, k: int, radius: float) -> DataFrame:
@@ -68,7 +70,7 @@ def extend_centers(points: DataFrame, centers: DataFrame, k: int, radius: float)
     require_at_least(1, k=k)
     open_weight = F.when(F.col("covered"), 0).otherwise(weight_of(points))
     with _locations(with_covered(points, centers, radius).withColumn("weight", open_weight)) as locations:
-        return _center_table(points, _cover(locations, k, radius, radius))
+        return center_table(points, _cover(locations, k, radius, radius), _STEP_COLUMNS)
 
 
 def initial_radius(points: DataFrame, k: int, z: int) -> float:
@@ -95,8 +97,8 @@ def weighted_kcenter_outliers(
     radius of the distinct locations. Every row repeats ``initial_radius``, ``final_radius``,
     ``guesses`` and ``uncovered_weight``.
     """
-    require_at_least(1, k=k)
-    require_at_least(0, z=z, alpha=alpha)
+    require_clustering_settings(k, z)
+    require_at_least(0, alpha=alpha)
     with cached(points), _locations(points) as locations:
         start = initial_radius(points, k, z) if start is None else start
         restart = start or initial_radius(locations, k, z)
@@ -106,7 +108,7 @@ def weighted_kcenter_outliers(
             if uncovered_weight <= z:
                 break
     search = Search(start, guess.radius, guess.number, uncovered_weight)._asdict()
-    return _center_table(points, [center | search for center in centers], SEARCH_COLUMNS)
+    return center_table(points, [center | search for center in centers], SEARCH_COLUMNS)
 
 
 @contextmanager
@@ -129,36 +131,29 @@ def _worth_trying(guesses: Iterator[Guess], locations: DataFrame, k: int, z: int
     return (guess for guess in guesses if not is_hopeless(coords, weights, radii, k, z, guess.cover))
 
 
-def _center_table(
-    points: DataFrame, centers: list[dict], figures: str = "ball_weight bigint, uncovered_weight bigint"
-) -> DataFrame:
-    schema = schema_with(points.select(F.lit(0).alias("center_rank"), "point_id", "vec"), figures)
-    return from_rows(points.sparkSession, centers, schema)
-
-
 def _cover(locations: DataFrame, k: int, ball: float, cover: float) -> list[dict]:
     """The greedy centers in order, each with the weight that is uncovered after it."""
-
-    def covering_center():
-        return first_within("vec", [center.vec for center in centers], cover)
-
     centers: list[_Center] = []
     while True:
-        uncovered = locations.where("weight > 0").where(covering_center() == 0)
+        uncovered = locations.where("weight > 0").where(_first_to_cover(centers, cover) == 0)
         weighed = with_ball_weights(locations.select("point_id", "vec"), uncovered, ball)
         certain, contender = _certain_centers(_best_per_cell(weighed, ball + cover), k, ball, cover)
         centers = sorted(centers + certain, key=_Center.turn)[:k]
         if contender is None or (len(centers) == k and centers[-1].turn() <= contender.turn()):
             break
 
-    covered_by = dict(locations.groupBy(covering_center()).sum("weight").collect())
+    covered_by = dict(locations.groupBy(_first_to_cover(centers, cover)).sum("weight").collect())
     left, rows = sum(covered_by.values()), []
-    for rank, center in enumerate(centers):
-        left -= covered_by.get(rank + 1, 0)
-        rows.append(center._asdict() | {"center_rank": rank, "uncovered_weight": left})
+    for position, center in enumerate(centers, 1):
+        left -= covered_by[position]
+        rows.append(center._asdict() | {"uncovered_weight": left})
     return rows
 
 
+def _first_to_cover(centers: list[_Center], cover: float) -> Column:
+    return first_within("vec", [center.vec for center in centers], cover)
+
+
 def _best_per_cell(weighed: DataFrame, reach: float) -> pa.Table:
     """The heaviest cells, best first: the best ball of each and the box of its non-empty balls."""
     dimension = dimension_of(weighed)
@@ -173,9 +168,7 @@ def _best_per_cell(weighed: DataFrame, reach: float) -> pa.Table:
     return heaviest.toArrow()
 
 
-def _certain_centers(
-    cells: pa.Table, k: int, ball: float, cover: float
-) -> tuple[list[_Center], _Center | None]:
+def _certain_centers(cells: pa.Table, k: int, ball: float, cover: float) -> tuple[list[_Center], _Center | None]:
     """The cells' best balls that nothing heavier can disturb, and a bound on every other ball.
 
     The bound is ``None`` if these centers leave all balls empty.
@@ -188,12 +181,12 @@ def _certain_centers(
     for row, place in enumerate(places):
         if not undisturbed[row] or len(certain) == k:
             continue
-        below, above = (low - place).T, (place - high).T
-        in_reach = length(np.maximum(np.maximum(below, above), 0.0)) <= reach
-        if not (may_gain & in_reach)[:row].any():
+        nearest, farthest = box_distances(low.T, high.T, place[:, None])
+        if not (may_gain & (nearest <= reach))[:row].any():
             certain.append(leaders[row])
             undisturbed &= distances_from(places, place) > reach
-            may_gain &= (length(np.minimum(below, above)) + ball) * ROUNDING_SLACK > cover
+            may_gain &= (farthest + ball) * ROUNDING_SLACK > cover
     if len(leaders) == _CELLS_REPORTED:
+        # The last cell also bounds all those that were not reported.
         may_gain[-1] = True
     return certain, leaders[may_gain.argmax()] if may_gain.any() else None

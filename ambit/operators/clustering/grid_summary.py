@@ -17,12 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ambit.functions.geometry import grid_cell, per_axis
+from ambit.arguments import require_clustering_settings
+from ambit.functions.geometry import per_axis
+from ambit.functions.grid import grid_cell
 from ambit.kernels.arrays import to_matrix
-from ambit.kernels.covering import tightest_centers
-from ambit.operators.arrow import from_rows
-from ambit.operators.clustering.two_round import check_settings
-from ambit.operators.spatial.points import distinct_locations, grid_dimension_of, weight_of
+from ambit.operators.clustering.centers import center_table, choose_from_summary
+from ambit.operators.spatial.points import dimension_of, distinct_locations, weight_of
 from ambit.scratch import cached
 
 CELL_COLUMNS = ("point_id", "vec", "weight", "low", "high")
@@ -30,6 +30,8 @@ CELL_COLUMNS = ("point_id", "vec", "weight", "low", "high")
 # With cell diagonal D and best objective R, the centers found are within 3.06 R + 4.06 D of all
 # but the outliers. That is at most 4 R for diagonals up to this share of R.
 _DIAGONAL_PER_OBJECTIVE = 0.23
+# A summary is collected and searched in one piece. In the plane this allows about 600 centers.
+_MOST_CELLS = 500_000
 # Cell sides are powers of two, so the grids nest. These are the exponents that doubles can hold.
 _FINEST_LEVEL, _COARSEST_LEVEL = -1074, 1023
 
@@ -55,7 +57,7 @@ def summarize_on_grid(
     ``spare_weight`` in all, count as outliers at once. ``level`` is a grid to try first.
     Finding the grid takes a few passes, so the input should be cached.
     """
-    dimension = grid_dimension_of(cells)
+    dimension = dimension_of(cells)
     budget = cell_budget(k, z, dimension)
     needed_weight = (cells.agg(F.sum("weight")).first()[0] or 0) - spare_weight
     level = _COARSEST_LEVEL if level is None else level
@@ -79,21 +81,16 @@ def summarize_on_grid(
 def cell_budget(k: int, z: int, dimension: int) -> int:
     """The most cells in a summary: 2^d times the number that proves a grid fine enough."""
     cells_across_a_ball = 2 * math.sqrt(dimension) / _DIAGONAL_PER_OBJECTIVE + 2
-    return 2**dimension * (k * math.ceil(cells_across_a_ball**dimension) + z)
+    budget = 2**dimension * (k * math.ceil(cells_across_a_ball**dimension) + z)
+    if budget > _MOST_CELLS:
+        raise ValueError(f"a grid summary for k={k} and z={z} in {dimension} dimensions would be too large to search")
+    return budget
 
 
 def centers_of_summary(summary: GridSummary, k: int, z: int) -> list[dict]:
     """The ``point_id`` and ``vec`` of ``k`` centers ignoring weight ``z``; one per cell if fewer."""
-    cells = summary.cells
-    middles = to_matrix(cells["low"]) / 2 + to_matrix(cells["high"]) / 2
-    rows = tightest_centers(middles, cells["weight"].to_numpy(), k, z, cover_ratio=3)
-    return cells.select(["point_id", "vec"]).take(pa.array(rows, pa.int64())).to_pylist()
-
-
-def ranked_centers(points: DataFrame, centers: list[dict]) -> DataFrame:
-    """Some of the ``points``, given as rows, as a center table."""
-    schema = points.select(F.lit(0).alias("center_rank"), "point_id", "vec").schema
-    return from_rows(points.sparkSession, [c | {"center_rank": n} for n, c in enumerate(centers)], schema)
+    middles = to_matrix(summary.cells["low"]) / 2 + to_matrix(summary.cells["high"]) / 2
+    return choose_from_summary(summary.cells, middles, k, z, cover_ratio=3)
 
 
 def kcenter_many_outliers(points: DataFrame, k: int, z: int) -> DataFrame:
@@ -101,14 +98,14 @@ def kcenter_many_outliers(points: DataFrame, k: int, z: int) -> DataFrame:
 
     All but ``2 z`` points lie within four times the best objective for ``z`` outliers.
     """
-    check_settings(k, z)
+    require_clustering_settings(k, z)
     with cached(points):
         centers = centers_of_summary(summarize_on_grid(as_cells(points), k, 0, spare_weight=z), k, z)
     if len(centers) < k:
         spare = distinct_locations(points).select("point_id", "vec").orderBy("point_id").take(2 * k)
         taken = [center["vec"] for center in centers]
         centers += [row.asDict() for row in spare if row.vec not in taken]
-    return ranked_centers(points, centers[:k])
+    return center_table(points, centers[:k])
 
 
 def _merge(cells: DataFrame, level: int, dimension: int) -> DataFrame:

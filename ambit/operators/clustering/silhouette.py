@@ -7,7 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ambit.functions.geometry import distance, grid_cell, per_axis
+from ambit.functions.geometry import distance, per_axis
+from ambit.functions.grid import grid_cell
 from ambit.kernels.arrays import distance_matrix, to_matrix, with_columns
 from ambit.limits import collect_within, limits_of, task_count
 from ambit.operators.arrow import map_chunks, meet_in_tiles, schema_with

@@ -7,7 +7,6 @@ the picks alone. Only the reduction reads the whole table.
 from __future__ import annotations
 
 import functools
-import itertools
 from collections.abc import Sequence
 
 import numpy as np
@@ -15,14 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ambit.arguments import require_at_least
+from ambit.arguments import require_at_least, require_clustering_settings
 from ambit.kernels.arrays import to_matrix, with_columns
 from ambit.kernels.covering import search_coreset
-from ambit.limits import limits_of
+from ambit.limits import limits_of, task_count
 from ambit.operators.arrow import schema_with, spread_groups
-from ambit.operators.clustering.comparison import plan_objectives
-from ambit.operators.clustering.coresets import group_coresets, nested_coresets
-from ambit.operators.clustering.cover import SEARCH_COLUMNS, weighted_kcenter_outliers
+from ambit.operators.clustering.centers import SEARCH_COLUMNS
+from ambit.operators.clustering.coresets import group_coresets
+from ambit.operators.clustering.cover import weighted_kcenter_outliers
 from ambit.operators.joins import lookup_join
 from ambit.operators.ranking import with_position
 from ambit.operators.spatial.points import with_bucket
@@ -30,12 +29,8 @@ from ambit.scratch import checkpointed
 
 # A pick may lie some way from the points it stands for, so balls have 5 radii and centers cover 11.
 CORESET_ALPHA = 2.0
-
-
-def check_settings(k: int, z: int, n_buckets: int = 1) -> None:
-    """Raise ``ValueError`` unless there is a center and a bucket, and ``z`` is not negative."""
-    require_at_least(1, k=k, n_buckets=n_buckets)
-    require_at_least(0, z=z)
+# The order of the picks, which decides the initial radius and all ties.
+BUCKET_ORDER = ("bucket", "pick_rank")
 
 
 def kcenter_outliers(
@@ -45,10 +40,10 @@ def kcenter_outliers(
 
     See :func:`search_picks` for the columns.
     """
-    check_settings(k, z, n_buckets)
+    require_clustering_settings(k, z, n_buckets)
     size = k + z + 1
     picks = group_coresets(with_bucket(points, n_buckets), [*groups, "bucket"], size)
-    return search_picks(picks, ["bucket", "pick_rank"], k, z, groups, alpha, most_picks=n_buckets * size)
+    return search_picks(picks, BUCKET_ORDER, k, z, groups, alpha, most_picks=n_buckets * size)
 
 
 def search_picks(
@@ -67,49 +62,28 @@ def search_picks(
     enough picks is searched in one task, a larger one by the whole cluster. ``most_picks`` is a
     known bound on a group's picks, which saves counting them.
     """
-    check_settings(k, z)
+    require_clustering_settings(k, z)
     require_at_least(0, alpha=alpha)
     with_settings = picks.withColumns({"k": F.lit(k), "z": F.lit(z)})
-    return _search(with_settings, [*groups, "k", "z"], list(order), alpha, most_picks).drop("k", "z")
+    return search_groups(with_settings, groups, order, alpha, most_picks).drop("k", "z")
 
 
-def parameter_sweep(
-    points: DataFrame, ks: Sequence[int], zs: Sequence[int], bucket_counts: Sequence[int]
+def search_groups(
+    picks: DataFrame, groups: Sequence[str], order: Sequence[str], alpha: float, most_picks: int | None
 ) -> DataFrame:
-    """The search figures and the objective of every combination of ``k``, ``z`` and ``n_buckets``.
-
-    A smaller coreset is the beginning of a larger one, so each bucket is traversed only once, and
-    one more pass over the points scores all center sets together.
-    """
-    check_settings(min(ks), min(zs), min(bucket_counts))
-    choices = sorted(set(itertools.product(ks, zs)))
-    sizes = [k + z + 1 for k, z in choices]
-    bucketed = points.withColumn("n_buckets", F.explode(F.lit(sorted(set(bucket_counts))))).withColumn(
-        "bucket", F.pmod("point_id", "n_buckets")
-    )
-    every_choice = F.inline(F.array(*(F.struct(F.lit(k).alias("k"), F.lit(z).alias("z")) for k, z in choices)))
-    picks = nested_coresets(bucketed, ["n_buckets", "bucket"], sizes).select("*", every_choice)
-    setting, most_picks = ["k", "z", "n_buckets"], max(bucket_counts) * max(sizes)
-    centers = checkpointed(
-        _search(picks.where("size = k + z + 1"), setting, ["bucket", "pick_rank"], CORESET_ALPHA, most_picks)
-    ).withColumn("plan_name", F.concat_ws("/", *setting))
-    figures = centers.where("center_rank = 0").join(plan_objectives(points, centers, zs), ["plan_name", "z"])
-    return figures.select(*setting, F.col("n_centers").cast("int"), "final_radius", "guesses", "objective")
-
-
-def _search(picks: DataFrame, groups: list[str], order: list[str], alpha: float, most_picks: int | None):
-    """Search every group; ``k`` and ``z`` are among the grouping columns."""
-    limit = limits_of(picks).search_rows
+    """:func:`search_picks` with ``k`` and ``z`` as columns, which divide the groups further."""
+    keys, limit = [*groups, "k", "z"], limits_of(picks).search_rows
+    n_tasks = task_count(picks) if groups else 1
     if most_picks is not None and most_picks <= limit:
-        return _search_in_tasks(picks, groups, order, alpha)
+        return _search_in_tasks(picks, keys, order, alpha, n_tasks)
     picks = checkpointed(picks)
-    crowded = checkpointed(picks.groupBy(*groups).count().where(F.col("count") > limit))
+    crowded = checkpointed(picks.groupBy(keys).count().where(F.col("count") > limit))
     large = [_search_on_cluster(picks, row.asDict(), order, alpha) for row in crowded.toLocalIterator()]
-    small = lookup_join(picks, crowded.drop("count"), groups, "left_anti", len(large)) if large else picks
-    return functools.reduce(DataFrame.unionByName, large, _search_in_tasks(small, groups, order, alpha))
+    small = lookup_join(picks, crowded.select(keys), keys, "left_anti", len(large)) if large else picks
+    return functools.reduce(DataFrame.unionByName, large, _search_in_tasks(small, keys, order, alpha, n_tasks))
 
 
-def _search_in_tasks(picks: DataFrame, groups: list[str], order: list[str], alpha: float) -> DataFrame:
+def _search_in_tasks(picks: DataFrame, keys: list[str], order: Sequence[str], alpha: float, n_tasks: int) -> DataFrame:
     def search(coreset: pa.Table) -> pa.Table:
         coreset = coreset.sort_by([(name, "ascending") for name in order])
         k, z = coreset["k"][0].as_py(), coreset["z"][0].as_py()
@@ -119,11 +93,10 @@ def _search_in_tasks(picks: DataFrame, groups: list[str], order: list[str], alph
         return with_columns(coreset.take(rows), center_rank=np.arange(len(rows), dtype=np.int32), **repeated)
 
     schema = schema_with(picks, f"center_rank int, n_picks bigint, {SEARCH_COLUMNS}")
-    is_one_search = groups == ["k", "z"]
-    return (picks.groupBy(groups) if is_one_search else spread_groups(picks, groups)).applyInArrow(search, schema)
+    return spread_groups(picks, keys, n_tasks).applyInArrow(search, schema)
 
 
-def _search_on_cluster(picks: DataFrame, group: dict, order: list[str], alpha: float) -> DataFrame:
+def _search_on_cluster(picks: DataFrame, group: dict, order: Sequence[str], alpha: float) -> DataFrame:
     n_picks, k, z = group.pop("count"), group["k"], group["z"]
     for name, value in group.items():
         picks = picks.where(F.col(name) == value)

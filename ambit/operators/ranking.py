@@ -34,7 +34,7 @@ def top_per_group(rows: DataFrame, groups: Sequence[str], order: Order, n: int)
     For a larger ``n`` a salted first pass does the same, so no task receives a hot group whole.
     """
 
-    def first_rows(candidates, *keys):
+    def first_rows(candidates: DataFrame, *keys: Column | str) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
         return candidates.withColumn("place", place).where(F.col("place") <= n)
 

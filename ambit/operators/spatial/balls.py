@@ -2,28 +2,23 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ambit.arguments import require_at_least, require_positive
-from ambit.functions.geometry import CELL_MARGIN, cell_offsets, distance, grid_cell, shifted_cells
+from ambit.functions.geometry import distance
+from ambit.functions.grid import Grid
 from ambit.kernels.arrays import lists_by_row, to_matrix, with_columns
 from ambit.kernels.boxes import BoxedPoints
 from ambit.limits import collect_within, limits_of, task_count
 from ambit.operators.arrow import map_chunks, meet_in_tiles, schema_with
 from ambit.operators.joins import lookup_join
-from ambit.operators.spatial.points import (
-    common_dimension,
-    dimension_of,
-    grid_dimension_of,
-    weight_of,
-    with_dimension,
-)
+from ambit.operators.spatial.points import common_dimension, grid_dimension_of, weight_of, with_dimension
 from ambit.operators.spatial.tiles import tile, with_query_number
 from ambit.scratch import checkpointed
 
@@ -64,16 +59,15 @@ def with_approx_ball_weight(points: DataFrame, radius: float, tolerance: float =
     number of cells, so the work grows only linearly however dense the table becomes.
     """
     require_positive(radius=radius, tolerance=tolerance)
-    dimension = dimension_of(points)
-    side = tolerance * radius / (math.sqrt(dimension) * CELL_MARGIN)
-    in_cells = points.withColumn("_cell", grid_cell("vec", side, dimension))
-    middle = F.array(*(F.expr(f"min(vec[{a}]) / 2 + max(vec[{a}]) / 2") for a in range(dimension)))
+    dimension = grid_dimension_of(points)
+    in_cells = points.withColumn("_cell", Grid.with_diagonal(tolerance * radius, dimension).cell())
+    middle = F.array(*(F.expr(f"min(vec[{axis}]) / 2 + max(vec[{axis}]) / 2") for axis in range(dimension)))
     merged = in_cells.groupBy("_cell").agg(middle.alias("vec"), F.sum(weight_of(points)).alias("weight"))
     cells = checkpointed(with_dimension(merged, dimension))
     n_cells = cells.count()
     queries = cells.select("_cell", "vec").repartition(task_count(cells, n_cells), "_cell")
     weighed = with_ball_weights(queries, cells, radius).drop("vec")
-    return lookup_join(in_cells, weighed, ["_cell"], lookup_rows=n_cells * dimension // 2).drop("_cell")
+    return lookup_join(in_cells, weighed, ["_cell"], lookup_rows=n_cells).drop("_cell")
 
 
 def isolated_points(points: DataFrame, radius: float, least_neighbors: int) -> DataFrame:
@@ -83,23 +77,21 @@ def isolated_points(points: DataFrame, radius: float, least_neighbors: int) -> D
     cells are suspects. Every point meets a bounded number of them, even beside a crowded cell.
     """
     require_positive(radius=radius, least_neighbors=least_neighbors)
-    dimension = grid_dimension_of(points)
-    cells_per_radius = math.sqrt(dimension) * CELL_MARGIN
-    cell = grid_cell("vec", radius / cells_per_radius, dimension)
-    in_cells = points.select("point_id", "vec", cell.alias("cell"))
+    grid = Grid.with_diagonal(radius, grid_dimension_of(points))
+    in_cells = points.select("point_id", "vec", grid.cell().alias("cell"))
     sparse = in_cells.groupBy("cell").count().where(F.col("count") <= least_neighbors).select("cell")
-    around = shifted_cells("cell", cell_offsets(dimension, cells_per_radius * CELL_MARGIN))
-    suspects = lookup_join(in_cells, sparse, ["cell"], "left_semi").withColumn("cell", around)
-    meetings = lookup_join(in_cells.toDF("other_id", "other", "cell"), suspects, ["cell"])
+    suspects = lookup_join(in_cells, sparse, ["cell"], "left_semi")
+    searches = suspects.withColumn("cell", grid.cells_around("cell", radius))
+    meetings = lookup_join(in_cells.toDF("other_id", "other", "cell"), searches, ["cell"])
     return (
-        meetings.where(distance("vec", "other", dimension) <= radius)
+        meetings.where(distance("vec", "other", grid.dimension) <= radius)
         .groupBy("point_id", "vec")
         .agg((F.count("*") - 1).alias("n_neighbors"))
         .where(F.col("n_neighbors") < least_neighbors)
     )
 
 
-def _schema(queries: DataFrame, names: Sequence[str], more_columns: str = ""):
+def _schema(queries: DataFrame, names: Sequence[str], more_columns: str = "") -> StructType:
     return schema_with(queries, ", ".join(f"{name} bigint" for name in names) + more_columns)
 
 
@@ -112,12 +104,12 @@ def _weigh(queries: pa.Table, boxed: BoxedPoints, radius: float, names: Sequence
     return with_columns(queries, **dict(zip(names, sums.T)))
 
 
-def _ball_weights_in_tiles(queries: DataFrame, points: DataFrame, radius: float, names: list[str]):
+def _ball_weights_in_tiles(queries: DataFrame, points: DataFrame, radius: float, names: list[str]) -> DataFrame:
     totals = [F.sum(name).alias(name) for name in names]
     tiling = tile(points.groupBy("vec").agg(*totals), names)
     boxes = tiling.boxes
 
-    def route(table):
+    def route(table: pa.Table) -> pa.Table:
         sums = np.zeros((table.num_rows, len(names)), dtype=np.int64)
         rim = lists_by_row(boxes.cut_by_balls(to_matrix(table["vec"]), radius, sums), table.num_rows)
         return with_columns(table, **dict(zip(names, sums.T)), _rim=rim)

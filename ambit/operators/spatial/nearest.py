@@ -79,7 +79,7 @@ def spacing(points: DataFrame) -> DataFrame:
     )
 
 
-def _nearest_inline(points, ids: list[int], places: np.ndarray, target_id: str, id_type: str) -> DataFrame:
+def _nearest_inline(points: DataFrame, ids: list[int], places: np.ndarray, target_id: str, id_type: str) -> DataFrame:
     # Coordinates are never null; saying so spares the generated code a check per operation.
     axes = {f"_axis{axis}": F.expr(f"coalesce(get(vec, {axis}), 0D)") for axis in range(places.shape[1])}
     chosen = f"array({', '.join(map(str, ids))})[array_position(_distances, distance) - 1]"
@@ -91,7 +91,7 @@ def _nearest_inline(points, ids: list[int], places: np.ndarray, target_id: str,
     )
 
 
-def _search(queries: pa.Table, boxed: BoxedPoints, ids: pa.ChunkedArray, target_id: str, apart: bool):
+def _search(queries: pa.Table, boxed: BoxedPoints, ids: pa.ChunkedArray, target_id: str, apart: bool) -> pa.Table:
     rows, distances = boxed.nearest(to_matrix(queries["vec"]), apart)
     alone = rows == boxed.size
     found = {target_id: ids.take(pa.array(rows, mask=alone)), "distance": pa.array(distances, mask=alone)}

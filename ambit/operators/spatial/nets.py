@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ambit.arguments import require_positive
-from ambit.functions.geometry import CELL_MARGIN, cell_offsets, distance, grid_cell, per_axis, shifted_cells
+from ambit.functions.geometry import distance, per_axis
+from ambit.functions.grid import CELL_MARGIN, Grid, grid_cell
 from ambit.kernels.arrays import distances_from, to_matrix
 from ambit.limits import limits_of
 from ambit.operators.arrow import spread_groups
@@ -72,11 +73,10 @@ def _sweep(groups: GroupedData, radius: float, schema: StructType) -> DataFrame:
 
 def _without_clashes(proposed: DataFrame, radius: float) -> DataFrame:
     """Each tile's proposals keep their distance, so only a handful lie around any cell."""
-    dimension = dimension_of(proposed)
-    in_cells = proposed.withColumn("cell", grid_cell("vec", radius * CELL_MARGIN, dimension))
-    around = shifted_cells("cell", cell_offsets(dimension, 1 / CELL_MARGIN))
-    rivals = in_cells.withColumn("cell", around).toDF("rival_id", "rival", "near")
-    is_beaten = F.expr("cell = near AND rival_id < point_id") & (distance("vec", "rival", dimension) <= radius)
+    grid = Grid(2 * radius, dimension_of(proposed))
+    in_cells = proposed.withColumn("cell", grid.cell())
+    rivals = in_cells.withColumn("cell", grid.cells_around("cell", radius)).toDF("rival_id", "rival", "near")
+    is_beaten = F.expr("cell = near AND rival_id < point_id") & (distance("vec", "rival", grid.dimension) <= radius)
     return in_cells.join(rivals.hint("merge"), is_beaten, "left_anti").drop("cell")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ambit.arguments import require_at_least
 from ambit.functions.geometry import is_finite
-from ambit.operators.ranking import top_per_group
+from ambit.operators.joins import lookup_join
 
 # A grid cell has 3^d or more neighbors, which stops being useful beyond three dimensions.
 MOST_GRID_AXES = 3
@@ -105,24 +105,13 @@ def point_statuses(rows: DataFrame) -> DataFrame:
         .when(~is_finite("vec"), "not_finite")
         .when(F.coalesce(weight_of(rows), F.lit(0)) < 1, "bad_weight")
     )
-    # Usable rows are first all counted as repeats; each location then moves one of them to "ok".
-    # Only a location's two smallest ids are shuffled, however often it recurs.
-    tally = rows.select(
-        F.coalesce(fault, F.lit("repeat")).alias("status"),
-        F.lit(1).alias("n_rows"),
-        F.when(fault.isNotNull(), F.col("point_id")).alias("point_id"),
+    checked = rows.select("point_id", "vec", fault.alias("fault"))
+    repeated = distinct_locations(checked.where("fault IS NULL")).where("n_points > 1")
+    with_original = lookup_join(checked, repeated.selectExpr("vec", "point_id AS original_id"), ["vec"], "left")
+    status = F.expr("coalesce(fault, IF(point_id > original_id, 'repeat', 'ok')) AS status")
+    return with_original.groupBy(status).agg(
+        dimension.alias("dimension"), F.count("*").alias("n_rows"), F.min("point_id").alias("first_id")
     )
-    usable = rows.where(fault.isNull()).select(F.xxhash64("vec").alias("quick_key"), "vec", "point_id")
-    earliest = top_per_group(usable, ["quick_key", "vec"], ["point_id"], 2)
-    corrections = earliest.selectExpr(
-        """inline(IF(place = 1,
-                     array(struct('ok', 1, point_id), struct('repeat', -1, NULL AS point_id)),
-                     array(struct('repeat', 0, point_id))))"""
-    )
-    counts = tally.union(corrections).groupBy("status")
-    return counts.agg(
-        dimension.alias("dimension"), F.sum("n_rows").alias("n_rows"), F.min("point_id").alias("first_id")
-    ).where("n_rows > 0")
 
 
 def _known_dimension(points: DataFrame) -> int | None:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import math
+import itertools
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ambit.arguments import require_positive
-from ambit.functions.geometry import CELL_MARGIN, cell_offsets, distance, grid_cell, shifted_cells
+from ambit.functions.geometry import box_gap, distance, per_axis
+from ambit.functions.grid import Grid
 from ambit.operators.graph import with_component
 from ambit.operators.joins import lookup_join
 from ambit.operators.spatial.nearest import with_nearest
@@ -27,25 +28,11 @@ def connected_regions(points: DataFrame, radius: float) -> DataFrame:
     neighboring cells with any link between them.
     """
     require_positive(radius=radius)
-    dimension = grid_dimension_of(points)
-    cells_per_radius = math.sqrt(dimension) * CELL_MARGIN
-    cell = grid_cell("vec", radius / cells_per_radius, dimension)
-    in_cells = points.select("point_id", "vec", weight_of(points).alias("weight"), cell.alias("cell"))
-    outermost = [F.expr(f"{end}_by(vec, vec[{a}])") for a in range(dimension) for end in ("min", "max")]
-    cells = checkpointed(
-        in_cells.groupBy("cell").agg(
-            F.min("point_id").alias("node"),
-            F.count("*").alias("n_points"),
-            F.sum("weight").alias("weight"),
-            F.array(*outermost).alias("outermost"),
-        )
-    )
-    neighbors = checkpointed(_neighboring_cells(cells, dimension, cells_per_radius, radius))
-    evident = neighbors.where("linked").select("a", "b")
-    doubtful = checkpointed(_without_detours(neighbors.where("NOT linked"), evident))
-    edges = evident.union(_find_links(in_cells, doubtful, radius))
+    grid = Grid.with_diagonal(radius, grid_dimension_of(points))
+    in_cells = points.select("point_id", "vec", weight_of(points).alias("weight"), grid.cell().alias("cell"))
+    cells = checkpointed(_describe_cells(in_cells, grid.dimension))
+    members = checkpointed(with_component(cells.drop("shape"), _edges(in_cells, cells, grid, radius)))
 
-    members = checkpointed(with_component(cells.drop("outermost"), edges))
     regions = members.groupBy("component").agg(
         F.min("node").alias("region_id"),
         F.sum("n_points").alias("region_points"),
@@ -57,21 +44,41 @@ def connected_regions(points: DataFrame, radius: float) -> DataFrame:
     return labelled.select("point_id", "region_id", "region_points", "region_weight")
 
 
-def _neighboring_cells(cells: DataFrame, dimension: int, cells_per_radius: float, radius: float):
-    """Cell pairs whose boxes are close enough for a link; ``linked`` if their outer points have one."""
-    offsets = cell_offsets(dimension, cells_per_radius * CELL_MARGIN)
-    ahead = shifted_cells("cell", [offset for offset in offsets if offset > (0,) * dimension])
-    here = cells.select("cell", F.col("node").alias("a"), F.col("outermost").alias("own"), ahead.alias("next"))
-    pairs = here.join(cells.selectExpr("cell AS next", "node AS b", "outermost AS other"), "next")
-    gaps = (
-        f"pow(greatest(own[{low}][{axis}] - other[{low + 1}][{axis}],"
-        f" other[{low}][{axis}] - own[{low + 1}][{axis}], 0D), 2)"
-        for axis, low in enumerate(range(0, 2 * dimension, 2))
+def _describe_cells(in_cells: DataFrame, dimension: int) -> DataFrame:
+    """Each cell's ``node`` id and totals, and its ``shape``: its box and its outermost points."""
+    outermost = (
+        per_axis(extreme, "vec", dimension, by=f"vec[{axis}]")
+        for axis in range(dimension)
+        for extreme in ("min_by", "max_by")
+    )
+    return in_cells.groupBy("cell").agg(
+        F.min("point_id").alias("node"),
+        F.count("*").alias("n_points"),
+        F.sum("weight").alias("weight"),
+        F.struct(
+            per_axis("min", "vec", dimension).alias("low"),
+            per_axis("max", "vec", dimension).alias("high"),
+            F.array(*outermost).alias("outermost"),
+        ).alias("shape"),
     )
-    ends = range(2 * dimension)
-    shortest = F.least(*(distance(f"own[{i}]", f"other[{j}]", dimension) for i in ends for j in ends))
-    close = pairs.where(F.expr(f"sqrt({' + '.join(gaps)})") <= radius * CELL_MARGIN)
-    return close.select("cell", "next", "a", "b", (shortest <= radius).alias("linked"))
+
+
+def _edges(in_cells: DataFrame, cells: DataFrame, grid: Grid, radius: float) -> DataFrame:
+    """Enough pairs of nodes ``a``, ``b`` to connect all linked cells.
+
+    Boxes rule most other pairs out and outermost points prove most links. Only the pairs that stay
+    doubtful need a look at all their points.
+    """
+    here = cells.selectExpr("cell", "node AS a", "shape AS own").withColumn("next", grid.cells_ahead("cell", radius))
+    pairs = here.join(cells.selectExpr("cell AS next", "node AS b", "shape AS other").hint("merge"), "next")
+    ends = itertools.product(range(2 * grid.dimension), repeat=2)
+    shortest = F.least(*(distance(f"own.outermost[{i}]", f"other.outermost[{j}]", grid.dimension) for i, j in ends))
+    close = pairs.where(box_gap("own", "other", grid.dimension) <= radius)
+    neighbors = checkpointed(close.select("cell", "next", "a", "b", (shortest <= radius).alias("linked")))
+
+    proven = neighbors.where("linked").select("a", "b")
+    doubtful = checkpointed(_without_detours(neighbors.where("NOT linked"), proven))
+    return proven.union(_find_links(in_cells, doubtful, grid.dimension, radius))
 
 
 def _without_detours(pairs: DataFrame, edges: DataFrame) -> DataFrame:
@@ -82,26 +89,24 @@ def _without_detours(pairs: DataFrame, edges: DataFrame) -> DataFrame:
     return known.where("arrays_overlap(around_a, around_b) IS NOT TRUE").select(pairs.columns)
 
 
-def _find_links(in_cells: DataFrame, doubtful: DataFrame, radius: float) -> DataFrame:
+def _find_links(in_cells: DataFrame, doubtful: DataFrame, dimension: int, radius: float) -> DataFrame:
     """Decide the doubtful pairs exactly: each point of one cell seeks its nearest in the other.
 
     One more coordinate, the cell's color, keeps a search from straying into a third cell.
     """
-    dimension = grid_dimension_of(in_cells)
 
-    def colored(cell: str) -> Column:
-        color = sum(F.pmod(F.col(cell)[a], F.lit(_COLORS_PER_AXIS)) * _COLORS_PER_AXIS**a for a in range(dimension))
-        return F.array_append("vec", color * (2.0 * radius)).alias("vec")
+    def colored(rows: DataFrame, node: str, cell: str) -> DataFrame:
+        vec = F.array_append("vec", _color(cell, dimension) * (2.0 * radius))
+        return with_dimension(rows.select(node, vec.alias("vec")), dimension + 1)
 
     n_pairs = doubtful.count()
     if n_pairs == 0:
         return doubtful.select("a", "b")
     askers = lookup_join(in_cells, doubtful.select("cell", "next", "a"), ["cell"], lookup_rows=n_pairs)
-    asked_cells = doubtful.selectExpr("next AS cell", "b").distinct()
-    asked = lookup_join(in_cells, asked_cells, ["cell"], lookup_rows=n_pairs)
-    found = with_nearest(
-        with_dimension(askers.select("a", colored("next")), dimension + 1),
-        with_dimension(asked.select("b", colored("cell")), dimension + 1),
-        "b",
-    )
+    asked = lookup_join(in_cells, doubtful.selectExpr("next AS cell", "b").distinct(), ["cell"], lookup_rows=n_pairs)
+    found = with_nearest(colored(askers, "a", "next"), colored(asked, "b", "cell"), "b")
     return found.where(F.col("distance") <= radius).select("a", "b").distinct()
+
+
+def _color(cell: str, dimension: int) -> Column:
+    return sum(F.pmod(F.col(cell)[axis], F.lit(_COLORS_PER_AXIS)) * _COLORS_PER_AXIS**axis for axis in range(dimension))

@@ -95,7 +95,7 @@ def _choose_cuts(points: DataFrame, dimension: int, group_rows: int) -> tuple[np
 
 
 def _with_tile(rows: DataFrame, axes: np.ndarray, cuts: np.ndarray, tile_of_leaf: np.ndarray) -> DataFrame:
-    def locate(table):
+    def locate(table: pa.Table) -> pa.Table:
         return with_columns(table, _tile=tile_of_leaf[leaf_of(to_matrix(table["vec"]), axes, cuts)])
 
     return map_chunks(rows, locate, schema_with(rows, "_tile bigint"))

@@ -7,7 +7,7 @@ from ambit.functions.geometry import coordinates
 from ambit.jobs import cluster_tables
 from ambit.jobs.clustering_report import two_round_summary
 from ambit.operators.arrow import from_rows
-from ambit.operators.clustering import coresets, cover, grid_summary, two_round
+from ambit.operators.clustering import coresets, cover, grid_summary, sweep, two_round
 from ambit.operators.clustering.evaluation import nearest_center, objective
 from ambit.plans.inputs import MAP_DIMENSION, depots, embeddings, pickups, sensor_readings, sites
 from ambit.scratch import new_folder
@@ -89,7 +89,7 @@ def cluster_and_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kcenter_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How centers, outliers and buckets change the two-round objective on the pickups."""
-    return two_round.parameter_sweep(pickups(spark, data_dir), ks=(5, 10, 25), zs=(0, 50), bucket_counts=(16, 64))
+    return sweep.parameter_sweep(pickups(spark, data_dir), ks=(5, 10, 25), zs=(0, 50), bucket_counts=(16, 64))
 
 
 def kcenter_by_fleet(spark: SparkSession, data_dir: str) -> DataFrame:

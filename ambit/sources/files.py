@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -49,6 +50,7 @@ def files_fingerprint(rows: DataFrame) -> str:
     return hashlib.sha256("\n".join(sorted(rows.inputFiles())).encode()).hexdigest()
 
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects, for which PySpark has no public accessor."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -32,6 +32,7 @@ class Store:
     def __init__(self, spark: SparkSession, path: str):
         require_given(path=path)
         self.spark, self.path = spark, str(path).rstrip("/")
+        self._is_committing = False
         self._load()
 
     def __iter__(self) -> Iterator[str]:
@@ -56,6 +57,7 @@ class Store:
     @contextmanager
     def commit(self, **notes: object) -> Iterator[Store]:
         """Publish the ``notes`` and all writes of the block at once, or nothing if it fails."""
+        self._is_committing = True
         try:
             yield self
             state = {"tables": self._tables, "notes": self.notes | notes}
@@ -63,6 +65,8 @@ class Store:
         except BaseException:
             self._load()
             raise
+        finally:
+            self._is_committing = False
         self._number, self.notes = self._number + 1, state["notes"]
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
@@ -123,6 +127,8 @@ class Store:
     def _write(
         self, table: str, rows: DataFrame, kept: list[str], partition_by: Sequence[str] = (), keys: Sequence[str] = ()
     ) -> None:
+        if not self._is_committing:
+            raise RuntimeError("tables are written inside `with store.commit():`")
         # Names sort by age. The random end keeps a retry clear of what a failed attempt left.
         part = f"{self._number + 1:010d}-{len(kept):06d}-{uuid.uuid4().hex[:8]}"
         rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{table}/{_PART}={part}")

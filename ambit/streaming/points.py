@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ambit.arguments import require_at_least
+from ambit.arguments import require_at_least, require_clustering_settings
 from ambit.functions.calendar import hour_of
 from ambit.jobs.cluster_tables import file_coresets
+from ambit.operators.clustering.centers import center_table
 from ambit.operators.clustering.evaluation import nearest_center
-from ambit.operators.clustering.grid_summary import as_cells, centers_of_summary, ranked_centers, summarize_on_grid
-from ambit.operators.clustering.two_round import check_settings
+from ambit.operators.clustering.grid_summary import as_cells, centers_of_summary, summarize_on_grid
 from ambit.scratch import cached
 from ambit.sources.lines import with_line_numbers
 from ambit.sources.store import Store
@@ -59,7 +59,7 @@ def kcenter_stream(points: DataFrame, k: int, z: int, output: str) -> StreamJob:
     Each batch is merged into a grid ``summary`` of bounded size and then forgotten. In any order
     of arrival the objective over all points so far is at most four times the best possible.
     """
-    check_settings(k, z)
+    require_clustering_settings(k, z)
 
     def merge(batch: DataFrame, store: Store) -> None:
         settings, cells = store.expect(k=k, z=z), as_cells(batch)
@@ -69,7 +69,7 @@ def kcenter_stream(points: DataFrame, k: int, z: int, output: str) -> StreamJob:
         store.notes.update(settings, level=summary.level)
         store.replace("summary", batch.sparkSession.createDataFrame(summary.cells, cells.schema))
         n_points = F.lit(int(summary.cells["weight"].to_numpy().sum())).cast("bigint")
-        centers = ranked_centers(batch, centers_of_summary(summary, k, z))
+        centers = center_table(batch, centers_of_summary(summary, k, z))
         store.replace("centers", centers.withColumn("n_points", n_points))
 
     return StreamJob(points.select("point_id", "vec"), output, merge)

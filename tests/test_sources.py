@@ -94,6 +94,11 @@ def test_a_failed_commit_changes_no_table(spark, tmp_path):
         assert rows_of(view.read("numbers")) == [(0,), (1,)]
 
 
+def test_a_write_outside_a_commit_is_refused(spark, tmp_path):
+    with pytest.raises(RuntimeError, match="commit"):
+        Store(spark, tmp_path).append("numbers", spark.range(2))
+
+
 def test_a_second_writer_cannot_overwrite_a_commit(spark, tmp_path):
     first, second = Store(spark, tmp_path), Store(spark, tmp_path)
     with first.commit(writer=1):
