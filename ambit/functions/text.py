@@ -9,7 +9,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _INTEGER = r"\A[+-]?[0-9]++\z"
-_DECIMAL = r"\A[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_NUMBER = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_DECIMAL = rf"\A{_NUMBER}\z"
+_DECIMALS = rf"\A *+{_NUMBER} *+(?:, *+{_NUMBER} *+)*+\z"
 _TIMESTAMP = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
@@ -24,6 +26,11 @@ def to_finite(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL) & (F.abs(number) < float("inf")), number)
 
 
+def to_doubles(text: Column) -> Column:
+    """Comma-separated decimals, each with optional spaces around it. One too large is infinite."""
+    return F.when(text.rlike(_DECIMALS), F.split(text, ",").cast("array<double>"))
+
+
 def to_local_time(text: Column) -> Column:
     """A real calendar time written ``yyyy-MM-dd HH:mm:ss``, without a zone."""
     return F.when(text.rlike(_TIMESTAMP), text.try_cast("timestamp_ntz"))

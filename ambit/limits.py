@@ -54,17 +54,17 @@ def limits_of(rows: DataFrame) -> Limits:
     return Limits(**{name: int(conf.get(f"spark.ambit.{name}", str(n))) for name, n in defaults.items()})
 
 
-def task_count(rows: DataFrame, n_rows: int | None = None) -> int:
+def task_count(rows: DataFrame, n_rows: int | None = None, per_core: int = 1) -> int:
     """Tasks for a stage that computes much on few bytes, which adaptive execution would merge.
 
-    For ``n_rows`` narrow rows: one per core, or several if a task would exceed its limit. If the
-    size is unknown, the session's number of shuffle partitions.
+    For ``n_rows`` narrow rows: ``per_core`` for every core, or more if a task would exceed its
+    limit. If the size is unknown, the session's number of shuffle partitions.
     """
     spark = rows.sparkSession
     if n_rows is None:
         return int(spark.conf.get("spark.sql.shuffle.partitions"))
-    busy_cores = min(spark.sparkContext.defaultParallelism, 1 + n_rows // _ROWS_WORTH_A_TASK)
-    return busy_cores * max(1, math.ceil(n_rows / (busy_cores * limits_of(rows).task_rows)))
+    one_wave = min(per_core * spark.sparkContext.defaultParallelism, 1 + n_rows // _ROWS_WORTH_A_TASK)
+    return one_wave * max(1, math.ceil(n_rows / (one_wave * limits_of(rows).task_rows)))
 
 
 def narrow_rows_in(rows: DataFrame) -> int:

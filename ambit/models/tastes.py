@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ambit.arguments import require_at_least, require_clustering_settings
+from ambit.functions.evaluation import evaluated_once
 from ambit.functions.geometry import per_axis
 from ambit.kernels.arrays import chunks, to_lists, to_matrix
 from ambit.limits import limits_of, narrow_rows_in
@@ -41,9 +42,9 @@ def taste_vectors(purchases: DataFrame, dimension: int) -> DataFrame:
         return joined.groupBy(wanted).agg(per_axis("avg", "vec", dimension).alias("vec"))
 
     anchors = _anchor_vectors(pairs, dimension)
-    buyers = checkpointed(_unit_length(spread(anchors, "product_id", "customer_id"), dimension))
+    buyers = checkpointed(_unit_length(spread(anchors, "product_id", "customer_id")))
     products = checkpointed(spread(_centered(buyers, dimension), "customer_id", "product_id"))
-    customers = _unit_length(spread(products, "product_id", "customer_id"), dimension)
+    customers = _unit_length(spread(products, "product_id", "customer_id"))
     return with_dimension(customers.withColumnRenamed("customer_id", "point_id"), dimension)
 
 
@@ -111,7 +112,8 @@ def _centered(vectors: DataFrame, dimension: int) -> DataFrame:
     return vectors.withColumn("vec", F.zip_with("vec", F.lit(mean).cast("array<double>"), lambda a, b: a - b))
 
 
-def _unit_length(vectors: DataFrame, dimension: int) -> DataFrame:
-    norm = F.expr(f"sqrt({' + '.join(f'vec[{axis}] * vec[{axis}]' for axis in range(dimension))})")
-    scaled = ", ".join(f"coalesce(try_divide(vec[{axis}], norm), 0D)" for axis in range(dimension))
-    return vectors.withColumn("norm", norm).withColumn("vec", F.expr(f"array({scaled})")).drop("norm")
+def _unit_length(vectors: DataFrame) -> DataFrame:
+    """Scale every ``vec`` to length 1. One that is unknown or has no length becomes all zeros."""
+    norm = F.expr("sqrt(aggregate(vec, 0D, (total, value) -> total + value * value))")
+    scaled = F.expr("transform(vec, value -> IF(norm > 0, value / norm, 0D))")
+    return vectors.withColumn("norm", evaluated_once(norm)).withColumn("vec", scaled).drop("norm")

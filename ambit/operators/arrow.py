@@ -65,19 +65,11 @@ def meet_in_tiles(
     once per lane and part; the caller combines a visitor's results. Both inputs are read twice, so
     they should be checkpointed. The caller bounds the number of tiles, whose sizes are collected.
     """
-    sides = visitors.selectExpr("_tile", "true AS visits").union(residents.selectExpr("_tile", "false"))
-    sizes = sides.groupBy("_tile").agg(F.expr("count_if(visits) AS a"), F.expr("count_if(NOT visits) AS b"))
-    tiles, n_visitors, n_residents = (column.to_numpy() for column in sizes.where("a > 0 AND b > 0").toArrow())
-    n_lanes, n_parts = -(-n_visitors // group_rows), -(-n_residents // group_rows)
-    n_groups = n_lanes * n_parts
-    layout = pa.table({"_tile": tiles, "_lanes": n_lanes, "_parts": n_parts, "_first": n_groups.cumsum() - n_groups})
-    layout = F.broadcast(visitors.sparkSession.createDataFrame(layout))
-    n_copies = int(n_visitors @ n_parts + n_residents @ n_lanes)
-    n_tasks = int(np.clip(n_groups.sum(), 1, TASKS_PER_CORE * task_count(visitors, n_copies)))
+    layout, n_tasks = _lay_out_groups(visitors, residents, group_rows)
     nothing = to_arrow_schema(schema).empty_table()
 
     def in_groups(rows: DataFrame, dealt_into: str, copied_to: str) -> GroupedData:
-        placed = rows.join(layout, "_tile").withColumns(
+        placed = rows.join(F.broadcast(layout), "_tile").withColumns(
             {
                 dealt_into: F.pmod(F.xxhash64(*rows.columns), F.col(f"{dealt_into}s")),
                 copied_to: F.expr(f"explode(sequence(0, {copied_to}s - 1))"),
@@ -92,3 +84,17 @@ def meet_in_tiles(
 
     lanes, parts = in_groups(visitors, "_lane", "_part"), in_groups(residents, "_part", "_lane")
     return lanes.cogroup(parts).applyInArrow(apply, schema)
+
+
+def _lay_out_groups(visitors: DataFrame, residents: DataFrame, group_rows: int) -> tuple[DataFrame, int]:
+    """Each visited tile's ``_lanes``, ``_parts`` and ``_first`` group number, and the tasks for them."""
+    sides = visitors.selectExpr("_tile", "true AS visits").union(residents.selectExpr("_tile", "false"))
+    sizes = sides.groupBy("_tile").agg(
+        F.expr("count_if(visits) AS n_visitors"), F.expr("count_if(NOT visits) AS n_residents")
+    )
+    tiles, n_visitors, n_residents = map(np.asarray, sizes.where("n_visitors > 0 AND n_residents > 0").toArrow())
+    n_lanes, n_parts = (1 + (n_rows - 1) // group_rows for n_rows in (n_visitors, n_residents))
+    n_groups, n_copies = n_lanes * n_parts, int(n_visitors @ n_parts + n_residents @ n_lanes)
+    layout = pa.table({"_tile": tiles, "_lanes": n_lanes, "_parts": n_parts, "_first": n_groups.cumsum() - n_groups})
+    n_tasks = int(np.clip(n_groups.sum(), 1, task_count(visitors, n_copies, TASKS_PER_CORE)))
+    return visitors.sparkSession.createDataFrame(layout), n_tasks

@@ -124,11 +124,14 @@ def _worth_trying(guesses: Iterator[Guess], locations: DataFrame, k: int, z: int
     picks = rough_traversal(locations, min(k + z + 1 + _OUTLINE_PICKS, limits_of(locations).search_rows))
     if picks.num_rows == 0:
         return guesses
-    # A pick is evidence twice: for all of its weight within its radius, and for 1 at its very spot.
-    coords = np.tile(to_matrix(picks["vec"]), (2, 1))
-    weights = np.pad(picks["weight"].to_numpy(), (0, picks.num_rows), constant_values=1)
-    radii = np.pad(picks["radius"].to_numpy(), (0, picks.num_rows))
-    return (guess for guess in guesses if not is_hopeless(coords, weights, radii, k, z, guess.cover))
+    coords, ones = to_matrix(picks["vec"]), np.ones(picks.num_rows, dtype=np.int64)
+    # A pick is evidence in two ways: for all its weight within its radius, or for 1 at its very spot.
+    evidence = [(picks["weight"].to_numpy(), picks["radius"].to_numpy()), (ones, 0.0 * ones)]
+    return (
+        guess
+        for guess in guesses
+        if not any(is_hopeless(coords, weights, radii, k, z, guess.cover) for weights, radii in evidence)
+    )
 
 
 def _cover(locations: DataFrame, k: int, ball: float, cover: float) -> list[dict]:

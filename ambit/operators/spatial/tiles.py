@@ -87,7 +87,7 @@ def with_query_number(queries: DataFrame) -> DataFrame:
 def _choose_cuts(points: DataFrame, dimension: int, group_rows: int) -> tuple[np.ndarray, np.ndarray]:
     """Enough cuts to keep the cluster busy, and for a tile to fill about half a task."""
     n_points = points.count()
-    wanted = max(TASKS_PER_CORE * task_count(points, n_points), 2 * n_points / group_rows)
+    wanted = max(task_count(points, n_points, TASKS_PER_CORE), 2 * n_points / group_rows)
     allowed = min(n_points, max(1, _MOST_SAMPLED_COORDINATES // (_SAMPLES_PER_TILE * dimension)))
     depth = min(math.ceil(math.log2(wanted)), int(math.log2(allowed)))
     sample = collect_sample(points.select("vec"), ["vec"], _SAMPLES_PER_TILE * 2**depth, n_points)

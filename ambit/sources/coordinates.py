@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ambit.functions.evaluation import evaluated_once
-from ambit.functions.text import to_finite
+from ambit.functions.geometry import is_finite
+from ambit.functions.text import to_doubles
 from ambit.operators.joins import lookup_join
 from ambit.operators.ranking import with_position, with_running_totals
 from ambit.operators.spatial.points import infer_dimension, with_dimension
@@ -21,15 +22,13 @@ def parse_points(lines: DataFrame, dimension: int | None = None) -> DataFrame:
     frequent one among the readable lines applies, at the price of one more scan.
     """
     content = F.rtrim("line", F.lit(","))
-    numbers = F.transform(F.split(content, ","), lambda value: to_finite(F.trim(value)))
-    parsed = lines.withColumn("vec", evaluated_once(numbers))
-    has_null = F.array_contains("vec", float("inf")).isNull()
+    parsed = lines.withColumn("vec", evaluated_once(to_doubles(content)))
     if dimension is None:
-        dimension = infer_dimension(parsed.where(~has_null)) or 1
+        dimension = infer_dimension(parsed.where(is_finite("vec"))) or 1
     status = (
-        F.when(has_null, F.when(F.trim(content) == "", "blank").otherwise("bad_number"))
-        .when(F.size("vec") != dimension, "wrong_dimension")
-        .otherwise("ok")
+        F.when(is_finite("vec"), F.when(F.size("vec") == dimension, "ok").otherwise("wrong_dimension"))
+        .when(F.trim(content) == "", "blank")
+        .otherwise("bad_number")
     )
     checked = parsed.withColumn("status", status)
     return with_dimension(checked.withColumn("vec", F.expr("IF(status = 'ok', vec, NULL)")), dimension)
