@@ -1,5 +1,7 @@
+import functools
 import itertools
 import os
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -58,6 +60,24 @@ def data_dir(request) -> str:
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(scope="session")
+def result_of(spark, typical_dir, odd_dir, empty_dir):
+    """A named query's result for a data folder, as an Arrow table.
+
+    One small query leaves most cores idle, so it runs on all three folders at once.
+    """
+
+    @functools.cache
+    def runs_of(query):
+        def run(folder):
+            return query(spark, folder).toArrow()
+
+        with ThreadPoolExecutor() as pool:
+            return {folder: pool.submit(run, folder) for folder in (typical_dir, odd_dir, empty_dir)}
+
+    return lambda query, folder: runs_of(query)[folder].result()
+
+
 @pytest.fixture
 def inbox(tmp_path) -> Path:
     """An empty folder for delivered files."""

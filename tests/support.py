@@ -77,6 +77,11 @@ def rows_of(frame, *columns):
     return _in_order(map(tuple, (frame.select(*columns) if columns else frame).collect()))
 
 
+def tuples(result):
+    """The rows of an Arrow table as sorted tuples."""
+    return _in_order(zip(*result.to_pydict().values()))
+
+
 def assert_same_rows(actual, expected):
     """Equal as multisets; doubles may differ by the order in which a mean was added up."""
     actual, expected = _in_order(actual), _in_order(expected)

@@ -9,7 +9,7 @@ import pytest
 from ambit.plans import clustering, depots, learning, proximity, retail, retail_sql, streams
 from ambit.plans.inputs_sql import DATED_PURCHASES, PAIRS
 from tests import brute_force
-from tests.support import database, rows_of
+from tests.support import database, tuples
 
 
 def fetch(data_dir, sql):
@@ -17,8 +17,8 @@ def fetch(data_dir, sql):
         return connection.sql(sql).fetchall()
 
 
-def in_id_order(frame):
-    return frame.toArrow().sort_by(frame.columns[0]).to_pandas()
+def in_id_order(result):
+    return result.sort_by(result.column_names[0]).to_pandas()
 
 
 @pytest.fixture
@@ -60,8 +60,8 @@ def proposed(filled_dir, pickups):
         learning.customer_taste_clusters,
     ],
 )
-def test_empty_tables_give_no_rows(spark, empty_dir, query):
-    assert query(spark, empty_dir).collect() == []
+def test_empty_tables_give_no_rows(result_of, empty_dir, query):
+    assert result_of(query, empty_dir).num_rows == 0
 
 
 def assert_close_counts(estimates, exact):
@@ -71,17 +71,18 @@ def assert_close_counts(estimates, exact):
     assert (abs(found - true) <= np.maximum(2, 0.05 * true)).all()
 
 
-def test_approx_popularity(spark, filled_dir):
-    assert_close_counts(rows_of(retail.approx_popularity(spark, filled_dir)), fetch(filled_dir, retail_sql.POPULARITY))
+def test_approx_popularity(result_of, filled_dir):
+    exact = fetch(filled_dir, retail_sql.POPULARITY)
+    assert_close_counts(tuples(result_of(retail.approx_popularity, filled_dir)), exact)
 
 
-def test_approx_popularity_rollup(spark, filled_dir):
+def test_approx_popularity_rollup(result_of, filled_dir):
     exact = f"""SELECT product_id, grain, date_trunc(grain, invoice_ts)::DATE, count(DISTINCT customer_id)
                 FROM {DATED_PURCHASES}, unnest(['quarter', 'year']) t(grain) GROUP BY ALL"""
-    assert_close_counts(rows_of(retail.approx_popularity_rollup(spark, filled_dir)), fetch(filled_dir, exact))
+    assert_close_counts(tuples(result_of(retail.approx_popularity_rollup, filled_dir)), fetch(filled_dir, exact))
 
 
-def test_approx_similar_products(spark, filled_dir):
+def test_approx_similar_products(result_of, filled_dir):
     exact = fetch(
         filled_dir,
         f"""WITH p AS (SELECT *, count(*) OVER (PARTITION BY product_id) AS n FROM {PAIRS} QUALIFY n >= 5)
@@ -89,15 +90,15 @@ def test_approx_similar_products(spark, filled_dir):
             FROM p a JOIN p b ON a.customer_id = b.customer_id AND a.product_id < b.product_id
             GROUP BY a.product_id, b.product_id, a.n, b.n HAVING similarity >= 0.5""",
     )
-    found = rows_of(retail.approx_similar_products(spark, filled_dir))
+    found = tuples(result_of(retail.approx_similar_products, filled_dir))
 
     assert exact and set(found) <= set(exact)
     assert len(found) == len(set(found)) >= 0.95 * len(exact)
 
 
-def test_approx_distance_quantiles(spark, filled_dir, proposed):
+def test_approx_distance_quantiles(result_of, filled_dir, proposed):
     ranks, gaps = proposed
-    found = rows_of(depots.approx_distance_quantiles(spark, filled_dir))
+    found = tuples(result_of(depots.approx_distance_quantiles, filled_dir))
 
     assert [row[:2] for row in found] == [(rank, share) for rank in np.unique(ranks) for share in (500, 900, 990, 999)]
     for rank, per_mille, n_points, radius in found:
@@ -107,16 +108,16 @@ def test_approx_distance_quantiles(spark, filled_dir, proposed):
         assert ordered[max(target - error, 0)] <= radius <= ordered[min(target + error, n_points - 1)]
 
 
-def test_approx_silhouette(spark, filled_dir, pickups, proposed):
-    found = rows_of(depots.approx_silhouette(spark, filled_dir))
+def test_approx_silhouette(result_of, filled_dir, pickups, proposed):
+    found = tuples(result_of(depots.approx_silhouette, filled_dir))
 
     assert {rank: n_points for rank, n_points, _ in found} == Counter(proposed[0])
     exact = brute_force.mean_silhouettes(pickups.vec, proposed[0])
     assert {rank: silhouette for rank, _, silhouette in found} == pytest.approx(exact, abs=0.01)
 
 
-def test_approx_ball_weights(spark, filled_dir, pickups):
-    found = in_id_order(proximity.approx_ball_weights(spark, filled_dir))
+def test_approx_ball_weights(result_of, filled_dir, pickups):
+    found = in_id_order(result_of(proximity.approx_ball_weights, filled_dir))
 
     assert found.point_id.tolist() == pickups.point_id.tolist()
     for rows in np.array_split(np.arange(len(found)), 50):
@@ -125,10 +126,10 @@ def test_approx_ball_weights(spark, filled_dir, pickups):
         assert (estimates <= (matrix <= 0.055).sum(axis=1)).all()
 
 
-def test_approx_nearest_center(spark, filled_dir, readings):
+def test_approx_nearest_center(result_of, filled_dir, readings):
     is_center = np.not_equal(readings.label, None)
     matrix = brute_force.distances(readings.vec[~is_center], readings.vec[is_center])
-    found = in_id_order(proximity.approx_nearest_center(spark, filled_dir))
+    found = in_id_order(result_of(proximity.approx_nearest_center, filled_dir))
 
     assert found.point_id.tolist() == readings.point_id[~is_center].tolist()
     columns = np.searchsorted(readings.point_id[is_center], found.center_id)
@@ -136,8 +137,8 @@ def test_approx_nearest_center(spark, filled_dir, readings):
     assert (found.distance <= 1.2 * matrix.min(axis=1)).mean() >= 0.95
 
 
-def test_radius_cover(spark, filled_dir, pickups):
-    found = in_id_order(proximity.radius_cover(spark, filled_dir))
+def test_radius_cover(result_of, filled_dir, pickups):
+    found = in_id_order(result_of(proximity.radius_cover, filled_dir))
     is_center = (found.point_id == found.center_id).to_numpy()
     owners, gaps = brute_force.nearest(pickups.vec, pickups.vec[is_center])
 
@@ -173,8 +174,8 @@ def no_centers_reach(points, radius, k, z):
     return False
 
 
-def test_kcenter_many_outliers(spark, filled_dir, pickups):
-    centers, z = in_id_order(clustering.kcenter_many_outliers(spark, filled_dir)), len(pickups.vec) // 100
+def test_kcenter_many_outliers(result_of, filled_dir, pickups):
+    centers, z = in_id_order(result_of(clustering.kcenter_many_outliers, filled_dir)), len(pickups.vec) // 100
 
     assert_distinct_input_points(centers, pickups, 30)
     assert (centers.z == z).all()
@@ -182,15 +183,15 @@ def test_kcenter_many_outliers(spark, filled_dir, pickups):
     assert no_centers_reach(pickups.vec, brute_force.objective(pickups.vec, centers[["x", "y"]], 2 * z) / 4, 30, z)
 
 
-def test_stream_kcenter_outliers(spark, filled_dir, pickups):
-    centers = in_id_order(streams.stream_kcenter_outliers(spark, filled_dir))
+def test_stream_kcenter_outliers(result_of, filled_dir, pickups):
+    centers = in_id_order(result_of(streams.stream_kcenter_outliers, filled_dir))
 
     assert_distinct_input_points(centers, pickups, 30)
     assert no_centers_reach(pickups.vec, brute_force.objective(pickups.vec, centers[["x", "y"]], 100) / 4, 30, 100)
 
 
-def test_trimmed_kmeans(spark, filled_dir, pickups):
-    found, z = in_id_order(learning.trimmed_kmeans(spark, filled_dir)), len(pickups.vec) // 100
+def test_trimmed_kmeans(result_of, filled_dir, pickups):
+    found, z = in_id_order(result_of(learning.trimmed_kmeans, filled_dir)), len(pickups.vec) // 100
     centers = found[["center_rank", "center_x", "center_y"]].drop_duplicates()
     gaps = brute_force.nearest(pickups.vec, centers[["center_x", "center_y"]])[1]
 
@@ -206,8 +207,8 @@ def test_trimmed_kmeans(spark, filled_dir, pickups):
     assert cost <= (np.sort(spread_gaps)[: len(gaps) - z] ** 2).sum()
 
 
-def test_prototype_classifier(spark, filled_dir, readings):
-    found = in_id_order(learning.prototype_classifier(spark, filled_dir))
+def test_prototype_classifier(result_of, filled_dir, readings):
+    found = in_id_order(result_of(learning.prototype_classifier, filled_dir))
     labelled = np.not_equal(readings.label, None)
     test = labelled & (readings.point_id % 5 == 0)
     train = labelled & ~test
@@ -224,7 +225,7 @@ def test_prototype_classifier(spark, filled_dir, readings):
 def test_outlier_score_model(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     readings = brute_force.usable_rows(data_dir, "sensor_points", 16)
-    found = in_id_order(learning.outlier_score_model(spark, data_dir))
+    found = in_id_order(learning.outlier_score_model(spark, data_dir).toArrow())
     labelled, is_fault = np.not_equal(readings.label, None), readings.label == "fault"
     test = labelled & (readings.point_id % 5 == 0)
     train = labelled & ~test & ~is_fault
@@ -238,13 +239,13 @@ def test_outlier_score_model(spark, data_root):
     assert quality(found.score[test].to_numpy()) >= quality(np.concatenate(exact)) - 0.05
 
 
-def test_recommend_products(spark, filled_dir):
+def test_recommend_products(result_of, filled_dir):
     is_known = "invoice_ts < '2024-11-01'"
     rows = fetch(filled_dir, f"SELECT DISTINCT customer_id, product_id, {is_known} FROM {DATED_PURCHASES}")
     later, owned, lists = {row[:2] for row in rows if not row[2]}, defaultdict(set), defaultdict(list)
     for customer, product, _ in filter(lambda row: row[2], rows):
         owned[customer].add(product)
-    for customer, place, product in rows_of(learning.recommend_products(spark, filled_dir)):
+    for customer, place, product in tuples(result_of(learning.recommend_products, filled_dir)):
         lists[customer].append(product)
         assert place == len(lists[customer])
 
@@ -260,8 +261,8 @@ def test_recommend_products(spark, filled_dir):
     assert hits >= 1.5 * baseline_hits or baseline_hits < 200
 
 
-def test_forecast_covers_every_product(spark, filled_dir):
-    found = learning.forecast_popularity(spark, filled_dir).toArrow().sort_by("place").to_pandas()
+def test_forecast_covers_every_product(result_of, filled_dir):
+    found = result_of(learning.forecast_popularity, filled_dir).sort_by("place").to_pandas()
     products = fetch(filled_dir, f"SELECT DISTINCT product_id FROM {DATED_PURCHASES} ORDER BY 1")
 
     assert sorted(found.product_id) == [product for (product,) in products]
@@ -270,8 +271,8 @@ def test_forecast_covers_every_product(spark, filled_dir):
     assert found.predicted_popularity.is_monotonic_decreasing and found.predicted_popularity.min() >= 0
 
 
-def test_taste_clusters_cover_every_customer(spark, filled_dir):
-    found = in_id_order(learning.customer_taste_clusters(spark, filled_dir))
+def test_taste_clusters_cover_every_customer(result_of, filled_dir):
+    found = in_id_order(result_of(learning.customer_taste_clusters, filled_dir))
     customers = fetch(filled_dir, f"SELECT DISTINCT customer_id FROM {PAIRS} ORDER BY 1")
 
     assert found.customer_id.tolist() == [customer for (customer,) in customers]

@@ -7,7 +7,7 @@ import pytest
 
 from ambit.plans import clustering, files, learning
 from tests import brute_force
-from tests.support import assert_same_rows, database, rows_of
+from tests.support import assert_same_rows, database, tuples
 
 
 def kcenter_two_round_report(lines):
@@ -80,16 +80,16 @@ CASES = [
 
 
 @pytest.mark.parametrize(("module", "rules", "table", "dimension"), CASES, ids=[case[1].__name__ for case in CASES])
-def test_query_follows_the_rules(spark, data_dir, module, rules, table, dimension):
+def test_query_follows_the_rules(result_of, data_dir, module, rules, table, dimension):
     read = brute_force.readable_lines if table.endswith("_text") else brute_force.usable_rows
     points = read(data_dir, table, dimension)
 
-    result = getattr(module, rules.__name__)(spark, data_dir)
+    result = result_of(getattr(module, rules.__name__), data_dir)
 
-    assert_same_rows(rows_of(result), rules(points) if len(points.vec) else [])
+    assert_same_rows(tuples(result), rules(points) if len(points.vec) else [])
 
 
-def test_customer_segments_follow_the_rules(spark, data_dir):
+def test_customer_segments_follow_the_rules(result_of, data_dir):
     with database(data_dir) as connection:
         habits = connection.sql(
             """SELECT customer_id, count(DISTINCT product_id), count(DISTINCT transaction_id) FROM invoice_rows
@@ -101,4 +101,4 @@ def test_customer_segments_follow_the_rules(spark, data_dir):
         ranks, gaps = brute_force.nearest(coords, coords[brute_force.two_round(coords, ids % 32, k=8, z=50).rows])
         expected = zip(ids, ranks, gaps, brute_force.outlier_flags(gaps, 50))
 
-    assert_same_rows(rows_of(learning.customer_segments(spark, data_dir)), expected)
+    assert_same_rows(tuples(result_of(learning.customer_segments, data_dir)), expected)

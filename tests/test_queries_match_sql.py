@@ -16,7 +16,7 @@ from ambit.plans import (
     streams,
     streams_sql,
 )
-from tests.support import assert_same_rows, database, queries_of
+from tests.support import assert_same_rows, database, queries_of, tuples
 
 MODULES = {
     retail: retail_sql,
@@ -35,10 +35,10 @@ CASES = [
 
 
 @pytest.mark.parametrize(("query", "sql"), CASES)
-def test_query_matches_its_sql(spark, data_dir, query, sql):
-    result = query(spark, data_dir).toArrow()
+def test_query_matches_its_sql(result_of, data_dir, query, sql):
+    result = result_of(query, data_dir)
     with database(data_dir) as connection:
         expected = connection.sql(sql).to_arrow_table()
 
     assert [(field.name, field.type) for field in result.schema] == [(f.name, f.type) for f in expected.schema]
-    assert_same_rows(zip(*result.to_pydict().values()), zip(*expected.to_pydict().values()))
+    assert_same_rows(tuples(result), tuples(expected))
