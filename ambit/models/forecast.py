@@ -25,7 +25,8 @@ def forecast_popularity(purchases: DataFrame, n_lags: int = 6) -> DataFrame:
     The prediction is a weighted sum of the product's buyer counts in the ``n_lags`` months before.
     Steady products are best averaged while rising and falling ones follow their latest months, so
     each ``trend`` has its own weights, fitted by least squares to all earlier products and months.
-    Spark adds up the normal equations, and only those few sums are collected.
+    Spark adds up the normal equations, and only those few sums are collected. The log should end
+    with a whole month, or its last counts will look like a decline.
     """
     require_at_least(2, n_lags=n_lags)
     lags = [f"lag_{lag}" for lag in range(1, n_lags + 1)]

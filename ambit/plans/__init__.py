@@ -1,4 +1,5 @@
 """The named queries: functions of ``(spark, data_dir)`` that bind operators to tables and settings.
 
-Beside a module ``x.py``, ``x_sql.py`` states the same results in plain DuckDB SQL for the tests.
+Beside a module ``x.py``, ``x_sql.py`` states the same results in DuckDB SQL. Those statements
+serve only the tests and are deliberately naive: they compare all pairs and sort whole tables.
 """
