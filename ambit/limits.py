@@ -11,8 +11,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+
+from ambit.functions.names import column_named
 
 # The size of a narrow row, such as an id, a weight and two coordinates.
 NARROW_ROW_BYTES = 32
@@ -69,14 +72,17 @@ def task_count(rows: DataFrame, n_rows: int | None = None, per_core: int = 1) ->
 
 def narrow_rows_in(rows: DataFrame) -> int:
     """The measured size of a table, as the number of narrow rows that would be as large."""
+    width = sum(_n_bytes(column_named(field.name), field.dataType) for field in rows.schema)
+    return (rows.agg(F.sum(F.greatest(width, F.lit(NARROW_ROW_BYTES)))).first()[0] or 0) // NARROW_ROW_BYTES
 
-    def n_bytes(name: str, kind: str) -> str:
-        if kind == "string":
-            return f"coalesce(octet_length({name}), 0)"
-        return f"coalesce(8 * array_size({name}), 0)" if kind.startswith("array") else "8"
 
-    width = f"greatest({NARROW_ROW_BYTES}, {' + '.join(n_bytes(*column) for column in rows.dtypes)})"
-    return rows.selectExpr(f"coalesce(sum({width}) DIV {NARROW_ROW_BYTES}, 0)").first()[0]
+def _n_bytes(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        return sum(_n_bytes(value[field.name], field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        n_bytes = F.aggregate(value, F.lit(0), lambda total, item: total + _n_bytes(item, kind.elementType))
+        return F.coalesce(n_bytes, F.lit(0))
+    return F.coalesce(F.octet_length(value), F.lit(0)) if isinstance(kind, StringType | BinaryType) else F.lit(8)
 
 
 def collect_within(rows: DataFrame, limit: int) -> pa.Table | None:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ambit.functions.names import column_named, spare_name
 from ambit.limits import limits_of, narrow_rows_in, task_count
 from ambit.scratch import checkpointed
 
@@ -23,19 +24,19 @@ def lookup_join(
     The lookup is broadcast if its measured size allows. Otherwise the rows of each hot key are dealt
     into lanes, by a hash of the whole row so that a retried task deals them alike, and the key's
     lookup rows are copied to every lane. ``how`` is ``inner`` or one of the ``left`` joins.
-    ``lookup_rows`` is an upper bound on the rows of a narrow lookup, for callers that know one.
+    ``lookup_rows`` is an upper bound on the rows of the lookup, for callers that know one. It saves
+    the measuring unless the lookup holds text, which can have any length.
     """
     keys = list(keys)
-    if lookup_rows is None:
+    if lookup_rows is None or any("string" in kind or "binary" in kind for _, kind in lookup.dtypes):
         lookup = checkpointed(lookup)
         lookup_rows = narrow_rows_in(lookup)
     if lookup_rows <= limits_of(rows).broadcast_rows:
         return rows.join(F.broadcast(lookup), keys, how)
 
-    hot_keys = _hot_keys(rows, keys)
-    every_lane = F.explode(F.expr("sequence(0, coalesce(_lanes, 1) - 1)"))
-    copied = lookup.join(hot_keys, keys, "left").withColumn("_lane", every_lane).drop("_lanes")
-    return _dealt(rows, hot_keys, keys).join(copied.hint("merge"), [*keys, "_lane"], how).drop("_lane")
+    hot_keys, lane = _hot_keys(rows, keys), spare_name("lane", rows, lookup)
+    copies = _in_lanes(lookup, hot_keys, keys, lane, copied=True)
+    return _in_lanes(rows, hot_keys, keys, lane).join(copies.hint("merge"), [*keys, lane], how).drop(lane)
 
 
 def gather_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -43,8 +44,8 @@ def gather_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Worth a shuffle before an aggregation whose partial results are much wider than the rows.
     """
-    dealt = _dealt(rows, _hot_keys(rows, keys), list(keys))
-    return dealt.repartition(task_count(rows), *keys, "_lane").select(rows.columns)
+    lane = spare_name("lane", rows)
+    return _in_lanes(rows, _hot_keys(rows, keys), keys, lane).repartition(task_count(rows), *keys, lane).drop(lane)
 
 
 def new_rows(delivery: DataFrame, history: DataFrame) -> DataFrame:
@@ -60,15 +61,20 @@ def new_rows(delivery: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that need several ``_lanes``, ready to broadcast.
+    """The hashes of the keys that need several lanes, null keys among them, and how many each needs.
 
     A key beyond the limit of the list holds too small a share of the rows to matter.
     """
     limits = limits_of(rows)
-    lanes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / limits.task_rows).alias("_lanes"))
-    return F.broadcast(checkpointed(lanes.where("_lanes > 1").orderBy(F.desc("_lanes")).limit(limits.top_rows)))
-
-
-def _dealt(rows: DataFrame, hot_keys: DataFrame, keys: list[str]) -> DataFrame:
-    lane = F.pmod(F.xxhash64(*rows.columns), F.expr("coalesce(_lanes, 1)"))
-    return rows.join(hot_keys, keys, "left").withColumn("_lane", lane).drop("_lanes")
+    lanes = rows.groupBy(F.xxhash64(*keys).alias("key")).agg(F.ceil(F.count("*") / limits.task_rows).alias("lanes"))
+    return checkpointed(lanes.where("lanes > 1").orderBy(F.desc("lanes")).limit(limits.top_rows))
+
+
+def _in_lanes(rows: DataFrame, hot_keys: DataFrame, keys: Sequence[str], lane: str, copied: bool = False) -> DataFrame:
+    """Add the column ``lane``: one of its key's lanes for each row, or every one if ``copied``."""
+    key, lanes = spare_name("key", rows), spare_name("lanes", rows)
+    marked = rows.join(F.broadcast(hot_keys.toDF(key, lanes)), F.xxhash64(*keys) == F.col(key), "left")
+    n_lanes = F.coalesce(lanes, F.lit(1))
+    hashable = [column_named(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    chosen = F.explode(F.sequence(F.lit(0), n_lanes - 1)) if copied else F.pmod(F.xxhash64(*hashable), n_lanes)
+    return marked.withColumn(lane, chosen).drop(key, lanes)

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ambit.functions.names import spare_name
 from ambit.limits import collect_sample, limits_of
 from ambit.scratch import checkpointed
 
@@ -46,25 +47,27 @@ def top_per_group(rows: DataFrame, groups: Sequence[str], order: Order, n: int)
 
 def with_position(rows: DataFrame, order: Order, name: str, start: int = 0) -> DataFrame:
     """Number the rows from ``start`` in a total ``order``, with one range shuffle."""
+    part = spare_name("range", rows)
     ranged = checkpointed(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .withColumns({"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()})
+        .withColumns({part: F.spark_partition_id(), name: F.monotonically_increasing_id()})
     )
-    before, _ = _sums_before_range(ranged, {name: F.lit(1)})
+    before, _ = _sums_before_range(ranged, part, {name: F.lit(1)})
     position = F.col(name).bitwiseAND(_ROW_IN_PARTITION) + before[name] + start
-    return ranged.withColumn(name, position).drop("_range")
+    return ranged.withColumn(name, position).drop(part)
 
 
 def with_running_totals(
     rows: DataFrame, order: Order, amounts: Mapping[str, Column]
 ) -> tuple[DataFrame, dict[str, int]]:
     """Add running sums of integer ``amounts`` in a total ``order``; also return the grand totals."""
-    ranged = checkpointed(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    before, totals = _sums_before_range(ranged, amounts)
-    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    part = spare_name("range", rows)
+    ranged = checkpointed(rows.repartitionByRange(*order).withColumn(part, F.spark_partition_id()))
+    before, totals = _sums_before_range(ranged, part, amounts)
+    so_far = Window.partitionBy(part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     sums = {name: F.sum(amount).over(so_far) + before[name] for name, amount in amounts.items()}
-    return ranged.withColumns(sums).drop("_range"), totals
+    return ranged.withColumns(sums).drop(part), totals
 
 
 def nth_row(rows: DataFrame, rank: int) -> tuple | None:
@@ -110,15 +113,15 @@ def _sorts_up_to(columns: Sequence[str], pivot: Sequence) -> Column:
 
 
 def _sums_before_range(
-    ranged: DataFrame, amounts: Mapping[str, Column]
+    ranged: DataFrame, part: str, amounts: Mapping[str, Column]
 ) -> tuple[dict[str, Column], dict[str, int]]:
     """Each amount's sum over the ranges before a row's own, and overall. Collects a row per range."""
-    sums = ranged.groupBy("_range").agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-    by_range = {row["_range"]: row for row in sums.collect()}
+    sums = ranged.groupBy(part).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+    by_range = {row[part]: row for row in sums.collect()}
     before, totals = {}, {}
     for name in amounts:
         steps = (by_range[i][name] if i in by_range else 0 for i in range(max(by_range, default=0) + 1))
         offsets = list(itertools.accumulate(steps, initial=0))
-        before[name] = F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})[_range]")
+        before[name] = F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})[{part}]")
         totals[name] = offsets[-1]
     return before, totals
