@@ -23,7 +23,7 @@ _MOST_LANGUAGES = 1000
 _WINDOW_BYTES = 64
 _WINDOWS_PER_UPDATE = 96
 # Few enough for one step's arrays to stay in the processor's cache.
-_WINDOWS_AT_ONCE = 512
+_WINDOWS_AT_ONCE = 1024
 _LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
 

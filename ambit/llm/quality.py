@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -57,7 +57,7 @@ def judge_quality(
     ``n_words``, ``word_chars``     words, and the code points in them
     ``n_symbols``                   characters of ``#*$%&|<>``
     ``n_exclamations``              exclamation marks
-    ``n_stop_words``                words that are, in lower case, among ``stop_words``
+    ``n_stop_words``                ``stop_words`` in lower case, capitalized or in upper case
     ``n_lines``, ``n_dup_lines``    lines with a word, and those of them that equal an earlier line
     ``n_repeat_words``              words in a run of three that occurs more than once in the text
 
@@ -71,7 +71,8 @@ def judge_quality(
         failed = F.filter(broken, lambda name: name.isNotNull())
         return counts.withField("failed_rules", failed).withField("kept", F.size(failed) == 0)
 
-    counts = let(words_of(text), lambda words: _counts(or_empty(text), words, sorted(stop_words)))
+    spellings = sorted({form for word in stop_words for form in (word.lower(), word.capitalize(), word.upper())})
+    counts = let(words_of(text), lambda words: _counts(or_empty(text), words, spellings))
     return with_fields(docs, let(counts, verdict))
 
 
@@ -87,7 +88,7 @@ def _counts(text: Column, words: Column, stop_words: list[str]) -> Column:
             "word_chars": F.length(F.array_join(words, "")),
             "n_symbols": F.length(F.regexp_replace(text, _NO_SYMBOLS, "")),
             "n_exclamations": F.octet_length(text) - F.octet_length(F.replace(text, F.lit("!"))),
-            "n_stop_words": F.size(F.filter(words, lambda word: F.lower(word).isin(stop_words))),
+            "n_stop_words": F.size(F.filter(words, lambda word: word.isin(stop_words))),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _n_repeat_words(words),
@@ -98,18 +99,30 @@ def _counts(text: Column, words: Column, stop_words: list[str]) -> Column:
 
 
 def _n_repeat_words(words: Column) -> Column:
-    """Sorting puts equal windows side by side; the words under those with an equal neighbor count."""
+    """Sorting numbers rules out most windows by their hash; sorting the few that remain settles them."""
 
-    def window_at(start: Column) -> Column:
-        phrase = F.concat_ws(" ", *(words[start + step] for step in range(_WINDOW)))
-        return F.struct(phrase.alias("phrase"), start.alias("start"))
+    def window(start: Column) -> list[Column]:
+        return [words[start + step if step else start] for step in range(_WINDOW)]
 
-    def n_covered(windows: Column) -> Column:
-        def is_repeated(window: Column, place: Column) -> Column:
-            return window["phrase"].isin(F.get(windows, place - 1)["phrase"], F.get(windows, place + 1)["phrase"])
+    def spelled_out(code: Column) -> Column:
+        start = code.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("phrase"), start.alias("start"))
 
-        spans = F.transform(F.filter(windows, is_repeated), lambda w: F.sequence(w["start"], w["start"] + _WINDOW - 1))
-        return F.size(F.array_distinct(F.flatten(spans)))
+    starts = F.sequence(F.lit(0), F.size(words) - _WINDOW)
+    codes = F.transform(starts, lambda start: F.shiftleft(F.xxhash64(*window(start)), 32) + start)
+    suspects = _repeated(codes, lambda code: F.shiftright(code, 32))
+    windows = _repeated(F.transform(suspects, spelled_out), lambda suspect: suspect["phrase"])
+    covered = F.flatten(F.transform(windows["start"], lambda start: F.sequence(start, start + _WINDOW - 1)))
+    return F.when(F.size(words) > _WINDOW, F.size(F.array_distinct(covered))).otherwise(0)
 
-    windows = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - _WINDOW), window_at))
-    return F.when(F.size(words) > _WINDOW, let(windows, n_covered)).otherwise(0)
+
+def _repeated(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose ``key``, the part by which they sort first, is also another's."""
+
+    def beside_an_equal(ordered: Column) -> Column:
+        def is_repeated(item: Column, place: Column) -> Column:
+            return (key(item) == key(F.get(ordered, place - 1))) | (key(item) == key(F.get(ordered, place + 1)))
+
+        return F.filter(ordered, is_repeated)
+
+    return let(F.sort_array(items), beside_an_equal)
