@@ -58,7 +58,8 @@ def unescape(text: Column) -> Column:
 def text_parts(text: Column | str) -> Column:
     """The parts of a turn that is plain text."""
     given = {"type": F.lit("text"), "text": or_empty(text)}
-    return F.array(F.struct(*(given.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in PART_FIELDS.items())))
+    fields = (F.lit(given.get(name)).cast(kind).alias(name) for name, kind in PART_FIELDS.items())
+    return F.array(F.struct(*fields))
 
 
 @dataclass(frozen=True)

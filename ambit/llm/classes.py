@@ -60,7 +60,7 @@ def classify_rows(rows: DataFrame, nodes: DataFrame, findings: DataFrame) -> Dat
     """
     counts = findings.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     roots = components(findings.select("node", "root"))
-    named = nodes.select("node", "digest", "first_id", "copies").join(counts, "node", "left").join(roots, "node", "left")
+    named = nodes.join(counts, "node", "left").join(roots, "node", "left")
     # Checkpoints leave both sides of the next joins free, so that Spark can split a hot class or digest.
     linked = checkpointed(
         named.selectExpr(

@@ -79,7 +79,8 @@ def fit_language_model(
     """
     require_at_least(1, sample_rows=sample_rows, sample_chars=sample_chars, n_units=n_units, n_steps=n_steps)
     rows = labelled.select(F.col(label).cast("string").alias("label"), F.col(text).alias("text"))
-    sample = _sample(rows.where(F.col("label").isNotNull() & F.col("text").rlike(_LETTER)), sample_rows, sample_chars, seed)
+    examples = rows.where(F.col("label").isNotNull() & F.col("text").rlike(_LETTER))
+    sample = _sample(examples, sample_rows, sample_chars, seed)
     languages, firsts, counts = np.unique(np.asarray(sample["label"]), return_index=True, return_counts=True)
     random = np.random.default_rng(seed)
     weights = gru.initial_weights(n_units, len(languages), random)

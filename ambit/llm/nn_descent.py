@@ -89,8 +89,8 @@ def near_duplicate_vectors(
     """
     values = F.col(vector)
     is_usable = F.forall(values, lambda value: F.abs(value) < math.inf) & F.exists(values, lambda value: value != 0)
-    digest = F.when(is_usable, F.struct(F.xxhash64(values).alias("low"), F.xxhash64(F.size(values), values).alias("high")))
-    rows = vectors.select(F.col(key).alias("id"), digest.alias("digest"), values.alias("item"))
+    digest = F.struct(F.xxhash64(values).alias("low"), F.xxhash64(F.size(values), values).alias("high"))
+    rows = vectors.select(F.col(key).alias("id"), F.when(is_usable, digest).alias("digest"), values.alias("item"))
     nodes = distinct_nodes(rows, F.first("item").alias("item"))
     truth, graph = checkpointed(_audit_truth(nodes, descent)), None
     for attempt in range(descent.attempts):
@@ -176,8 +176,8 @@ def _seed(nodes: DataFrame, descent: Descent, attempt: int) -> DataFrame:
         estimates[lengths[:, None] != lengths] = -np.inf
         return pa.table(_proposals(leaf["node"].to_numpy(), estimates, descent, descent.neighbors))
 
-    sketches = checkpointed(map_chunks(nodes.select("node", "item"), sketch, "node bigint, length bigint, signs binary"))
-    planted = sketches.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(_N_TREES - 1))))
+    sketches = map_chunks(nodes.select("node", "item"), sketch, "node bigint, length bigint, signs binary")
+    planted = checkpointed(sketches).withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(_N_TREES - 1))))
     stretch = F.substring(F.concat("signs", "signs"), F.col("tree") * (_SKETCH_BITS // 8 // _N_TREES) + 1, F.lit(8))
     order = ["length", "tree", stretch, "node"]
     lined_up = planted.repartitionByRange(task_count(nodes), *order).sortWithinPartitions(*order)

@@ -84,7 +84,7 @@ def test_links_exactly_at_the_threshold_are_found_and_none_below(spark):
 
 def test_odd_rows_and_empty_tables(spark):
     long = prose(1, 200_000)
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "same row", "same row", "same id", "x", "only nulls", "only  nulls", long, long[20:]]
+    texts = [*ODD_TEXTS * 2, "same row", "same row", "same id", "x", "only nulls", "only  nulls", long, long[20:]]
     docs = with_clashes(documents(spark, texts, ids=[*range(14), 20, 20, 20, None, None, None, 31, 30]))
     nothing = documents(spark, [])
 

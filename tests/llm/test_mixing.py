@@ -23,7 +23,10 @@ def test_capped_targets_are_shared_again_and_met_alike_in_every_run(spark):
     docs = documents(spark, [prose(n, 5 + 10 * (n % 2)) for n in range(500)], sources)
     dealt = repeating_weights(docs, (5, 2, 1))
 
-    found, again = at_once(*(lambda d=d: plan_mix(d, dealt).orderBy("doc_id").collect() for d in (docs, docs.repartition(3))))
+    def plan_of(layout):
+        return plan_mix(layout, dealt).orderBy("doc_id").collect()
+
+    found, again = at_once(lambda: plan_of(docs), lambda: plan_of(docs.repartition(3)))
 
     assert found == again
     # Only the excess of a takes b to its cap.

@@ -28,8 +28,8 @@ def search(spark, vectors, **settings):
 def test_pairs_cliques_and_hot_groups_match_brute_force(spark):
     draw = np.random.default_rng(1)
     lone = unit(draw.normal(size=(150, 32)))
-    twin = turned(lone[:1], 0.88, draw)
-    groups = [(lone[:1], 200, 0.995), (lone[:1], 30, 0.93), (twin, 60, 0.995), (lone[1:2], 20, 0.99), (lone[2:3], 90, 1.0)]
+    hot, twin = lone[:1], turned(lone[:1], 0.88, draw)
+    groups = [(hot, 200, 0.995), (hot, 30, 0.93), (twin, 60, 0.995), (lone[1:2], 20, 0.99), (lone[2:3], 90, 1.0)]
     vectors = np.concatenate(
         [
             lone,
@@ -62,8 +62,8 @@ def test_the_audit_measures_recall_and_asks_for_more_seeds(spark):
 
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, np.nan], [np.inf, 1.0]]
-    usable = [(20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (None, [2.0, 2.0]), (22, [1.0, 1.0, 0.0]), (23, [-1.0, -1.0])]
-    rows = [*enumerate(unusable * 2), *usable, (24, [3.0]), (24, [3.0]), (25, [1.0] * 5000)]
+    usable = [(20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (None, [2.0, 2.0]), (22, [1.0, 1.0, 0.0])]
+    rows = [*enumerate(unusable * 2), *usable, (23, [-1.0, -1.0]), (24, [3.0]), (24, [3.0]), (25, [1.0] * 5000)]
 
     found, empty = at_once(
         lambda: rows_of(near_duplicate_vectors(with_clashes(table(spark, rows, VECTORS)))),
