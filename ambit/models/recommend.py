@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ambit.arguments import require_at_least
-from ambit.limits import limits_of, task_count
+from ambit.limits import limits_of, narrow_rows_in, task_count
 from ambit.operators.joins import lookup_join
 from ambit.operators.ranking import top_per_group, with_position
 from ambit.operators.retail.co_purchase import best_partners
@@ -28,9 +28,10 @@ class _Catalog(NamedTuple):
 
     table: DataFrame
     size: int
+    narrow_rows: int
 
     def look_up(self, rows: DataFrame, key: str, value: str) -> DataFrame:
-        return lookup_join(rows, self.table.select(key, value), [key], lookup_rows=self.size)
+        return lookup_join(rows, self.table.select(key, value), [key], lookup_rows=self.narrow_rows)
 
 
 def recommend_products(purchases: DataFrame, n: int, n_neighbors: int = 20) -> DataFrame:
@@ -43,16 +44,16 @@ def recommend_products(purchases: DataFrame, n: int, n_neighbors: int = 20) -> D
     require_at_least(1, n=n)
     pairs = checkpointed(purchases.select(*PAIR).distinct())
     items = with_position(popularity_of_pairs(pairs), most_popular_first(), "item")
-    catalog, baskets = _Catalog(items, items.count()), pairs.groupBy("customer_id").count()
+    catalog, baskets = _Catalog(items, items.count(), narrow_rows_in(items)), pairs.groupBy("customer_id").count()
     is_large = F.col("count") * n_neighbors > limits_of(pairs).task_rows
     n_customers, n_large, chance = baskets.agg(
         F.count("*"), F.count_if(is_large), F.expr("coalesce(sum(pow(count, 2)) / pow(sum(count), 2), 0D)")
     ).first()
     model = checkpointed(_fit(best_partners(pairs, n_neighbors), catalog, chance))
-    n_votes = model.count()
+    model_size = narrow_rows_in(model)
 
     def best_for(owned: DataFrame) -> DataFrame:
-        votes = lookup_join(owned.toDF("voter", "customer_id"), model, ["voter"], lookup_rows=n_votes)
+        votes = lookup_join(owned.toDF("voter", "customer_id"), model, ["voter"], lookup_rows=model_size)
         ballots = (
             catalog.look_up(owned, "product_id", "item")
             .unionByName(votes, allowMissingColumns=True)

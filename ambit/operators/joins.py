@@ -24,11 +24,11 @@ def lookup_join(
     The lookup is broadcast if its measured size allows. Otherwise the rows of each hot key are dealt
     into lanes, by a hash of the whole row so that a retried task deals them alike, and the key's
     lookup rows are copied to every lane. ``how`` is ``inner`` or one of the ``left`` joins.
-    ``lookup_rows`` is an upper bound on the rows of the lookup, for callers that know one. It saves
-    the measuring unless the lookup holds text, which can have any length.
+    ``lookup_rows`` bounds the lookup's size in narrow rows, for callers that know it. A count of
+    rows is no such bound if they hold text, which can have any length.
     """
     keys = list(keys)
-    if lookup_rows is None or any("string" in kind or "binary" in kind for _, kind in lookup.dtypes):
+    if lookup_rows is None:
         lookup = checkpointed(lookup)
         lookup_rows = narrow_rows_in(lookup)
     if lookup_rows <= limits_of(rows).broadcast_rows:

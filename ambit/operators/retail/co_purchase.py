@@ -5,7 +5,8 @@ no such rows exist:
 
 * Products are packed into *shards* of equal counting work. A customer's basket travels to a shard
   as one array, the shard counts in NumPy, and only each product's best partners come out. A
-  product too popular for one shard spans several, which deal its buyers among them.
+  product too popular for one shard spans several, which deal its buyers among them. A large
+  basket reaches its shards through several *lanes*, so that no one task makes all its copies.
 * The few *bulk buyers*, whose baskets hold much of the catalog, send no baskets. Each is one bit
   of a mask on the products, and the bits that two masks share are added to the count.
 """
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ambit.arguments import require_at_least
-from ambit.limits import limits_of, task_count
+from ambit.limits import limits_of, narrow_rows_in, task_count
 from ambit.operators.arrow import map_chunks, spread_groups
 from ambit.operators.joins import lookup_join
 from ambit.operators.ranking import top_per_group, with_running_totals
@@ -48,7 +49,8 @@ def best_partners(pairs: DataFrame, n: int) -> DataFrame:
     """
     require_at_least(1, n=n)
     sizes = checkpointed(pairs.groupBy("customer_id").agg(F.count("*").alias("basket_size")))
-    bulk_bit, n_bulk = _bulk_bit(sizes, math.isqrt(limits_of(pairs).task_rows))
+    large_basket = math.isqrt(limits_of(pairs).task_rows)
+    bulk_bit, n_bulk = _bulk_bit(sizes, large_basket)
     sized = lookup_join(pairs, sizes, ["customer_id"], lookup_rows=sizes.count()).withColumn("bit", bulk_bit)
     products = sized.groupBy("product_id").agg(
         F.count("*").alias("popularity"),
@@ -58,12 +60,13 @@ def best_partners(pairs: DataFrame, n: int) -> DataFrame:
     amounts = {"number": F.lit(1), "work_so_far": F.col("work")}
     numbered, totals = with_running_totals(products, ["product_id"], amounts)
     catalog = checkpointed(numbered.withColumn("token", F.shiftleft("number", _BULK_BITS) + F.col("mask")))
+    catalog_size = narrow_rows_in(catalog.select("product_id", "token", "work", "work_so_far"))
 
     def with_catalog(rows: DataFrame, key: str, *columns: str) -> DataFrame:
-        return lookup_join(rows, catalog.selectExpr(*columns), [key], lookup_rows=totals["number"])
+        return lookup_join(rows, catalog.selectExpr(*columns), [key], lookup_rows=catalog_size)
 
-    placed = with_catalog(pairs.where(bulk_bit == 0), "product_id", "product_id", "token", "work", "work_so_far")
-    shared = _count_in_shards(placed, totals["work_so_far"], n)
+    placed = with_catalog(sized.where("bit = 0"), "product_id", "product_id", "token", "work", "work_so_far")
+    shared = _count_in_shards(placed, totals["work_so_far"], large_basket, n)
     if n_bulk:
         shared = shared.union(_partners_through_bulk_buyers(catalog, n))
     in_bulk = F.expr(f"bit_count(token & other & {_BULK_MASK})")
@@ -83,18 +86,21 @@ def _bulk_bit(sizes: DataFrame, large_basket: int) -> tuple[Column, int]:
     return bit, len(bulk_buyers)
 
 
-def _count_in_shards(placed: DataFrame, total_work: int, n: int) -> DataFrame:
+def _count_in_shards(placed: DataFrame, total_work: int, large_basket: int, n: int) -> DataFrame:
     n_shards = task_count(placed, total_work)
     shard_work = total_work // n_shards + 1
     # Each product owns a stretch of the total work; a buyer lands somewhere in that stretch.
     shard = F.expr(f"int((work_so_far - 1 - pmod(xxhash64(customer_id), work)) DIV {shard_work}) AS shard")
     is_split = F.expr(f"(work_so_far - work) DIV {shard_work} != (work_so_far - 1) DIV {shard_work}")
     piece = F.expr(f"shiftright(token, {_BULK_BITS}) DIV {_BASKET_PIECE}")
-    owned = placed.groupBy("customer_id", shard).agg(
+    n_lanes = F.expr(f"least(ceil(basket_size / {large_basket}), {n_shards}) AS n_lanes")
+    owned = placed.groupBy("customer_id", n_lanes, shard).agg(
         F.collect_list(F.struct("token", is_split.alias("is_split"))).alias("owned")
     )
-    baskets = placed.groupBy("customer_id", piece).agg(F.collect_list("token").alias("basket"))
-    visits = owned.join(baskets.hint("merge"), "customer_id").select("shard", "owned", "basket")
+    baskets = placed.groupBy("customer_id", n_lanes, piece).agg(F.collect_list("token").alias("basket"))
+    copies = baskets.withColumn("lane", F.expr("explode(sequence(0, n_lanes - 1))")).hint("merge")
+    met = owned.withColumn("lane", F.expr("shard % n_lanes")).join(copies, ["customer_id", "lane"])
+    visits = met.select("shard", "owned", "basket")
     shards = spread_groups(visits, ["shard"], min(n_shards, task_count(placed)))
     return shards.applyInArrow(lambda table: _count_shard(table, n), _SHARED_SCHEMA)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ambit.arguments import require_at_least
 from ambit.operators.arrow import from_rows
+from ambit.limits import narrow_rows_in
 from ambit.operators.joins import lookup_join
 from ambit.operators.ranking import top_per_group
 from ambit.operators.retail.popularity import PAIR, most_popular_first, popularity
@@ -50,17 +51,13 @@ def popularity_by_country(purchases: DataFrame) -> DataFrame:
     )
     local, overall = buyers.where("country IS NOT NULL"), buyers.where("everywhere = 1")
     any_product = F.col("product_id").isNull()
-    n_buyers, n_countries, n_products = buyers.selectExpr(
-        "max(n)",
-        "count_if(country IS NOT NULL AND product_id IS NULL)",
-        "count_if(everywhere = 1)",
-    ).first()
+    n_buyers, size = buyers.agg(F.max("n")).first()[0], narrow_rows_in(buyers.where(any_product).union(overall))
 
     listing = local.where(~any_product).selectExpr("country", "product_id", "n AS popularity")
     by_country = local.where(any_product).selectExpr("country", "n AS local_buyers")
     by_product = overall.where(~any_product).selectExpr("product_id", "n AS overall_popularity")
-    listing = lookup_join(listing, by_country, ["country"], lookup_rows=n_countries)
-    return lookup_join(listing, by_product, ["product_id"], lookup_rows=n_products).select(
+    listing = lookup_join(listing, by_country, ["country"], lookup_rows=size)
+    return lookup_join(listing, by_product, ["product_id"], lookup_rows=size).select(
         "country",
         "product_id",
         "popularity",

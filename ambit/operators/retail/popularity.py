@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from ambit.arguments import require_at_least
 from ambit.operators.joins import lookup_join
 from ambit.operators.ranking import top, with_position, with_running_totals
-from ambit.scratch import checkpointed
 
 PAIR = ("product_id", "customer_id")
 
@@ -61,8 +60,8 @@ def top_products(counts: DataFrame, h: int) -> DataFrame:
 
 def described_top_products(purchases: DataFrame, h: int) -> DataFrame:
     """The top ``h`` with the ``description`` that most of their purchases carry."""
-    leaders = checkpointed(top_products(popularity(purchases), h))
-    rows = lookup_join(purchases.select("product_id", "description"), leaders, ["product_id"], lookup_rows=h)
+    leaders = top_products(popularity(purchases), h)
+    rows = lookup_join(purchases.select("product_id", "description"), leaders, ["product_id"])
     spellings = rows.groupBy(*leaders.columns, "description").count()
     commonest_first = F.struct(F.col("description").isNull(), -F.col("count"), "description")
     return spellings.groupBy(*leaders.columns).agg(F.min_by("description", commonest_first).alias("description"))

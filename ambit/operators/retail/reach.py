@@ -16,8 +16,8 @@ def max_reach_products(purchases: DataFrame, n: int) -> DataFrame:
     """Up to ``n`` products, each with the most buyers that the earlier ones have not ``reached``.
 
     The most popular products tend to share their buyers. The greedy choice reaches at least
-    1 - 1/e as many as the best possible. Each step keeps only the pairs of customers who are still
-    unreached, so the passes shrink quickly, and only the chosen product is collected.
+    1 - 1/e as many as the best possible. The pairs are stored once. Each step counts those of the
+    customers who are still unreached, and only the chosen product is collected.
     """
     require_at_least(1, n=n)
     pairs = checkpointed(purchases.select(*PAIR).distinct())
@@ -29,9 +29,8 @@ def max_reach_products(purchases: DataFrame, n: int) -> DataFrame:
         product_id, new_buyers = best
         n_reached += new_buyers
         chosen.append({"place": place, "product_id": product_id, "new_buyers": new_buyers, "reached": n_reached})
-        if place < n:
-            buyers = remaining.where(F.col("product_id") == product_id).select("customer_id")
-            remaining = checkpointed(lookup_join(remaining, buyers, ["customer_id"], "left_anti", new_buyers))
+        reached = pairs.where(F.col("product_id").isin([step["product_id"] for step in chosen])).select("customer_id")
+        remaining = lookup_join(pairs, reached.distinct(), ["customer_id"], "left_anti", n_reached)
     steps = from_rows(purchases.sparkSession, chosen, "place int, product_id string, new_buyers bigint, reached bigint")
-    counted = lookup_join(pairs, steps, ["product_id"], lookup_rows=n).groupBy(*steps.columns).count()
+    counted = pairs.join(F.broadcast(steps), "product_id").groupBy(*steps.columns).count()
     return counted.selectExpr("place", "product_id", "count AS popularity", "new_buyers", "reached")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ambit.arguments import require_positive
+from ambit.limits import narrow_rows_in
 from ambit.operators.joins import gather_keys, lookup_join
 from ambit.operators.retail.popularity import PAIR
 from ambit.scratch import checkpointed
@@ -35,7 +36,7 @@ def similar_products(purchases: DataFrame, threshold: float, least_buyers: int =
         return bands.selectExpr("band", f"product_id AS product_{suffix}", f"size AS size_{suffix}")
 
     sizes_allow = F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold
-    colliding = lookup_join(side("a"), side("b"), ["band"], lookup_rows=bands.count())
+    colliding = lookup_join(side("a"), side("b"), ["band"], lookup_rows=narrow_rows_in(bands))
     candidates = colliding.where(F.expr("product_a < product_b") & sizes_allow).drop("band").distinct()
 
     buyers_of_a = lookup_join(pairs.toDF("product_a", "customer_id"), candidates, ["product_a"])

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ambit.arguments import require_at_least
 from ambit.functions.calendar import day_of, month_of
+from ambit.limits import narrow_rows_in
 from ambit.operators.joins import lookup_join
 from ambit.operators.ranking import top_per_group
 from ambit.operators.retail.popularity import PAIR, most_popular_first, popularity
@@ -38,13 +39,13 @@ def monthly_top_products(purchases: DataFrame, h: int) -> DataFrame:
     require_at_least(0, h=h)
     counts = checkpointed(monthly_popularity(purchases))
     leaders = checkpointed(top_per_group(counts, ["month_start"], most_popular_first(), h))
-    key, n_leaders = ["month_start", "product_id"], leaders.count()
+    key, size = ["month_start", "product_id"], narrow_rows_in(leaders)
 
     month_before = counts.withColumn("month_start", F.add_months("month_start", 1))
-    earlier = lookup_join(month_before, leaders.select(key), key, lookup_rows=n_leaders)
+    earlier = lookup_join(month_before, leaders.select(key), key, lookup_rows=size)
     rivals = month_before.selectExpr("month_start", "product_id AS rival_id", "popularity AS rival_popularity")
     previous = (
-        lookup_join(rivals, earlier, ["month_start"], lookup_rows=n_leaders)
+        lookup_join(rivals, earlier, ["month_start"], lookup_rows=size)
         .where("rival_popularity > popularity OR (rival_popularity = popularity AND rival_id <= product_id)")
         .groupBy(*key, F.col("popularity").alias("previous_popularity"))
         .agg(F.count("*").alias("previous_place"))

@@ -106,10 +106,12 @@ def point_statuses(rows: DataFrame) -> DataFrame:
         .when(F.coalesce(weight_of(rows), F.lit(0)) < 1, "bad_weight")
     )
     checked = rows.select("point_id", "vec", fault.alias("fault"))
-    repeated = distinct_locations(checked.where("fault IS NULL")).where("n_points > 1")
-    with_original = lookup_join(checked, repeated.selectExpr("vec", "point_id AS original_id"), ["vec"], "left")
-    status = F.expr("coalesce(fault, IF(point_id > original_id, 'repeat', 'ok')) AS status")
-    return with_original.groupBy(status).agg(
+    usable = checked.where("fault IS NULL")
+    repeated = distinct_locations(usable).where("n_points > 1").selectExpr("vec", "point_id AS original_id")
+    compared = lookup_join(usable, repeated, ["vec"], "left")
+    statuses = compared.selectExpr("point_id", "IF(point_id > original_id, 'repeat', 'ok') AS status")
+    by_status = statuses.union(checked.where("fault IS NOT NULL").select("point_id", "fault")).groupBy("status")
+    return by_status.agg(
         dimension.alias("dimension"), F.count("*").alias("n_rows"), F.min("point_id").alias("first_id")
     )
 

@@ -3,6 +3,7 @@
 import inspect
 import math
 from contextlib import contextmanager
+from unittest import mock
 
 import duckdb
 import numpy as np
@@ -104,6 +105,15 @@ def database(data_dir):
     return connection
 
 
+@contextmanager
+def checkpoints_of(spark):
+    """A list that gets the columns of every table that is checkpointed in the block."""
+    frame, written = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+    with mock.patch.object(frame, "checkpoint", lambda rows: written.append(rows.columns) or checkpoint(rows)):
+        yield written
+
+
 def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ambit.operators.graph import with_component
 from ambit.operators.joins import lookup_join, new_rows
 from ambit.operators.ranking import nth_row, top, top_per_group, with_position, with_running_totals
-from tests.support import TINY_LIMITS, rows_of, session_settings, table
+from tests.support import TINY_LIMITS, physical_plan, rows_of, session_settings, table
 
 # Half of the rows share one value.
 VALUES = [(n, 7 if n % 2 else n * 37 % 101) for n in range(400)]
@@ -27,12 +27,20 @@ def test_lookup_join_equals_a_plain_join(spark, any_plan, values, how):
     assert rows_of(lookup_join(rows, lookup, ["value"], how)) == rows_of(rows.join(lookup, "value", how))
 
 
-def test_lookup_join_spreads_a_hot_key_over_tasks(spark, values):
+@pytest.mark.parametrize("hot", [7, None])
+def test_lookup_join_spreads_a_hot_key_over_tasks(spark, values, hot):
     with session_settings(spark, TINY_LIMITS | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        joined = lookup_join(values, spark.range(101).toDF("value"), ["value"])
+        rows = values.replace({7: hot}, subset="value")
+        joined = lookup_join(rows, spark.range(101).toDF("value"), ["value"], "left")
         placed = joined.select("value", F.spark_partition_id()).collect()
 
-    assert len({task for value, task in placed if value == 7}) >= 3
+    assert len({task for value, task in placed if value == hot}) >= 3
+
+
+def test_a_few_long_texts_are_too_large_to_broadcast_however_they_are_nested(spark, values):
+    lookup = spark.range(2).select(F.col("id").alias("value"), F.array(F.struct(F.repeat(F.lit("x"), 5000))))
+    with session_settings(spark, {"spark.ambit.broadcast_rows": "100"}):
+        assert "SortMergeJoin" in physical_plan(lookup_join(values, lookup, ["value"]))
 
 
 def test_new_rows(spark, any_plan):

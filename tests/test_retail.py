@@ -13,7 +13,7 @@ from ambit.operators.retail.purchases import purchases
 from ambit.operators.retail.reach import max_reach_products
 from ambit.operators.retail.similarity import similar_products
 from ambit.plans import retail
-from tests.support import TINY_LIMITS, rows_of, session_settings, table
+from tests.support import TINY_LIMITS, checkpoints_of, rows_of, session_settings, table
 
 LOG = "product_id string, customer_id bigint, quantity bigint, country string"
 
@@ -59,11 +59,13 @@ def test_a_buyer_leaves_a_span_exactly_when_it_ends(spark):
 
 
 def test_reach_prefers_new_buyers_and_stops_when_all_are_reached(spark, any_plan):
-    chosen = max_reach_products(bought(spark, {"a": range(6), "b": range(5), "c": [5, 6]}), 3)
+    with checkpoints_of(spark) as written:
+        chosen = max_reach_products(bought(spark, {"a": range(6), "b": range(5), "c": [5, 6]}), 3)
     assert rows_of(chosen) == [(1, "a", 6, 6, 6), (2, "c", 2, 1, 7)]
+    assert written.count(["product_id", "customer_id"]) == 1
 
 
-@pytest.mark.parametrize("n_large_baskets", [2, 20])
+@pytest.mark.parametrize("n_large_baskets", [2, 20, 100])
 def test_co_purchases_with_a_hot_product_and_bulk_buyers(spark, any_plan, n_large_baskets):
     draw, products = random.Random(1), [str(n) for n in range(60)]
     baskets = [{"bag", *draw.sample(products[:40], 3)} for _ in range(80)] + [{"alone"}]
