@@ -9,62 +9,74 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ambit.arguments import require_at_least
+from ambit.functions.calendar import day_of, month_of
 from ambit.operators.ranking import with_position
-from ambit.operators.retail.trends import monthly_popularity
-from ambit.scratch import cached, checkpointed
+from ambit.scratch import checkpointed
 
-# A month with less than this share of the busiest month's buying is taken for stray dates.
-_LEAST_MONTH_SHARE = 0.1
-# The weight, in examples, of the starting assumption that a month repeats the one before.
+# The weight, in examples, of the starting assumption that the last whole month repeats.
 _PRIOR_STRENGTH = 5
 
 
-def forecast_popularity(purchases: DataFrame, n_lags: int = 6) -> DataFrame:
-    """Every product's ``predicted_popularity`` and ``place`` in the month after the log's last.
+def forecast_popularity(purchases: DataFrame, through: dt.date | None = None, n_lags: int = 6) -> DataFrame:
+    """Every product's ``predicted_popularity`` and ``place`` in the month after that of ``through``.
 
-    The prediction is a weighted sum of the product's buyer counts in the ``n_lags`` months before.
+    ``through`` is the last day that the log covers, by default that of its latest sale. Name it if
+    the log may hold dates in the future; those sales then count for nothing.
+
+    The prediction is a weighted sum of the product's buyer counts in the last ``n_lags`` whole
+    months, the latest of which is its ``last_popularity``. If the log ends inside a month, the buyers
+    of those days are one more term, whose weight is learned from the same days of earlier months.
     Steady products are best averaged while rising and falling ones follow their latest months, so
     each ``trend`` has its own weights, fitted by least squares to all earlier products and months.
-    Spark adds up the normal equations, and only those few sums are collected. The log should end
-    with a whole month, or its last counts will look like a decline.
+    Spark adds up the normal equations, and only those few sums are collected.
     """
     require_at_least(2, n_lags=n_lags)
-    lags = [f"lag_{lag}" for lag in range(1, n_lags + 1)]
-    with cached(monthly_popularity(purchases)) as counts:
-        first_month, last_month = (F.lit(month).cast("date") for month in _months_in_business(counts))
-        next_month = F.add_months(last_month, 1)
-        examples = checkpointed(_with_lags(counts, n_lags, next_month)).withColumn("trend", _trend(lags))
-    weights = _fit(examples.where(F.col("month_start").between(F.add_months(first_month, n_lags), last_month)), lags)
-
-    prediction = F.col("lag_1")
+    dated, day = purchases.where("invoice_ts IS NOT NULL"), day_of("invoice_ts")
+    last = F.max(day) if through is None else F.lit(through)
+    *span, is_whole = dated.agg(F.min(day), last, last == F.last_day(last)).first()
+    first_day, last_day = (F.lit(end).cast("date") for end in span)
+    next_month, nearest = F.add_months(F.trunc(last_day, "month"), 1), 1 if is_whole else 2
+    months, farthest = [f"lag_{nearest + lag}" for lag in range(n_lags)], nearest + n_lags - 1
+    terms = months if is_whole else [*months, "so_far"]
+
+    lagged = _with_lags(_monthly_counts(dated, last_day), farthest, next_month)
+    examples = checkpointed(lagged).withColumn("trend", _trend(months))
+    earliest, latest = F.add_months(F.trunc(first_day, "month"), farthest), F.add_months(next_month, -nearest)
+    weights = _fit(examples.where(F.col("month_start").between(earliest, latest)), terms)
+
+    prediction = F.col(terms[0])
     for trend, factors in weights.items():
-        weighted = F.expr(" + ".join(f"{lag} * {factor!r}D" for lag, factor in zip(lags, factors)))
+        weighted = F.expr(" + ".join(f"{term} * {factor!r}D" for term, factor in zip(terms, factors)))
         prediction = F.when(F.col("trend") == trend, weighted).otherwise(prediction)
     forecast = examples.where(F.col("month_start") == next_month).select(
         "product_id",
         "month_start",
         "trend",
-        F.col("lag_1").alias("last_popularity"),
+        F.col(terms[0]).alias("last_popularity"),
         F.round(F.greatest(prediction, F.lit(0.0)), 3).alias("predicted_popularity"),
     )
     return with_position(forecast, [F.desc("predicted_popularity"), "product_id"], "place", start=1)
 
 
-def _months_in_business(counts: DataFrame) -> tuple[dt.date | None, dt.date | None]:
-    """The first and last month with real trade. The calendar bounds the rows collected."""
-    volumes = dict(counts.groupBy("month_start").sum("popularity").collect())
-    least = _LEAST_MONTH_SHARE * max(volumes.values(), default=0)
-    months = [month for month, volume in volumes.items() if volume >= least]
-    return min(months, default=None), max(months, default=None)
+def _monthly_counts(dated: DataFrame, last_day: Column) -> DataFrame:
+    """Per product and month, its buyers and those of them who came ``early``: by the log's day of the month."""
+    day = F.when(day_of("invoice_ts") <= last_day, F.dayofmonth("invoice_ts"))
+    buyers = dated.groupBy("product_id", month_of("invoice_ts").alias("month_start"), "customer_id")
+    return (
+        buyers.agg(F.min(day).alias("day"))
+        .groupBy("product_id", "month_start")
+        .agg(F.count("day").alias("popularity"), F.count_if(F.col("day") <= F.dayofmonth(last_day)).alias("early"))
+    )
 
 
 def _with_lags(counts: DataFrame, n_lags: int, next_month: Column) -> DataFrame:
-    """``lag_<n>``, the count n months before, with zeros for months without a sale."""
+    """``lag_<n>``, the count n months before, and the month before's early count ``so_far``; 0 without a sale."""
     shifted = counts.withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(n_lags + 1))))
     # The extra lag gives even a long-retired product a row for the month to predict.
     month = F.when(F.col("lag") > n_lags, next_month).otherwise(F.add_months("month_start", "lag"))
     return shifted.groupBy("product_id", month.alias("month_start")).agg(
-        *(F.expr(f"sum(IF(lag = {lag}, popularity, 0)) AS lag_{lag}") for lag in range(n_lags + 1))
+        *(F.expr(f"sum(IF(lag = {lag}, popularity, 0)) AS lag_{lag}") for lag in range(n_lags + 1)),
+        F.expr("sum(IF(lag = 1, early, 0)) AS so_far"),
     )
 
 

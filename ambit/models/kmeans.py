@@ -10,19 +10,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ambit.arguments import require_clustering_settings
+from ambit.arguments import require_at_least, require_clustering_settings
 from ambit.functions.geometry import per_axis
 from ambit.kernels.arrays import distance_matrix, to_lists, to_matrix
 from ambit.kernels.means import move_means, seed_means
-from ambit.limits import collect_sample, limits_of
+from ambit.limits import collect_sample
 from ambit.operators.clustering.coresets import farthest_first
 from ambit.operators.clustering.evaluation import with_outlier_flag
 from ambit.operators.spatial.nearest import with_nearest_of
 from ambit.scratch import cached
 
-_LEAST_SAMPLE = 4000
-_SAMPLES_PER_MEAN = 20
-
 
 class Means(NamedTuple):
     """Centers as the rows of a matrix, and the sum of the non-outliers' squared distances."""
@@ -36,32 +33,34 @@ class Means(NamedTuple):
         return with_nearest_of(points, pa.table({"center_rank": ranks, "vec": to_lists(self.coords)}), "center_rank")
 
 
-def fit_means(points: DataFrame, k: int, z: int = 0, tolerance: float = 0.005) -> Means:
+def fit_means(points: DataFrame, k: int, z: int = 0, tolerance: float = 0.005, start_rows: int | None = None) -> Means:
     """At most ``k`` means of all but the ``z`` farthest points.
 
-    A sample supplies the start. Lloyd's method then runs on the whole table, shuffling one row per
-    task and center, until a step would lower the cost by at most the share ``tolerance``.
+    A sample of ``start_rows``, by default 20 per mean and at least 4,000, only supplies the start.
+    Lloyd's method then moves the means over the whole table, shuffling one row per task and center:
+    at least once, and until another step would lower the cost by at most the share ``tolerance``.
     """
     require_clustering_settings(k, z)
+    size = max(4000, 20 * k) if start_rows is None else start_rows
+    require_at_least(1, start_rows=size)
     with cached(points):
         n_points = points.count()
         if n_points == 0:
             return Means(np.zeros((0, 1)))
-        size = min(max(_LEAST_SAMPLE, _SAMPLES_PER_MEAN * k), limits_of(points).top_rows)
         sample = to_matrix(collect_sample(points.select("point_id", "vec"), ["point_id"], size, n_points)["vec"])
         sample_z = min(z * len(sample) // n_points, len(sample) - 1)
         start = move_means(sample, seed_means(sample, k, sample_z), n_steps=10, n_outliers=sample_z)
         return _refine(points, start, z, tolerance)
 
 
-def trimmed_kmeans(points: DataFrame, k: int, z: int, tolerance: float = 0.005) -> Means:
+def trimmed_kmeans(points: DataFrame, k: int, z: int, tolerance: float = 0.005, start_rows: int | None = None) -> Means:
     """:func:`fit_means`, but never costlier than the farthest-first centers.
 
     A sample can miss a small, remote cluster, and farthest-first cannot. If its centers are
     cheaper, they become the start instead.
     """
     with cached(points):
-        means = fit_means(points, k, z, tolerance)
+        means = fit_means(points, k, z, tolerance, start_rows)
         if means.cost == 0:
             return means
         spread = to_matrix(farthest_first(points, k).select("vec").toArrow()["vec"])
@@ -70,6 +69,7 @@ def trimmed_kmeans(points: DataFrame, k: int, z: int, tolerance: float = 0.005)
 
 
 def _refine(points: DataFrame, coords: np.ndarray, z: int, tolerance: float) -> Means:
+    _, _, coords = _lloyd_step(points, coords, z)
     best = Means(coords, math.inf)
     while True:
         cost, gain, moved = _lloyd_step(points, coords, z)

@@ -2,50 +2,61 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ambit.arguments import require_at_least, require_clustering_settings
 from ambit.functions.evaluation import evaluated_once
 from ambit.functions.geometry import per_axis
-from ambit.kernels.arrays import chunks, to_lists, to_matrix
-from ambit.limits import limits_of, narrow_rows_in
+from ambit.kernels.arrays import to_lists, to_matrix
+from ambit.limits import narrow_rows_in
+from ambit.operators.arrow import map_chunks
 from ambit.operators.clustering.centers import center_table, choose_from_summary
 from ambit.operators.clustering.coresets import merge_coresets
 from ambit.operators.clustering.evaluation import label_points
 from ambit.operators.joins import lookup_join
-from ambit.operators.retail.popularity import PAIR, popularity_of_pairs, top_products
+from ambit.operators.retail.popularity import PAIR
 from ambit.operators.spatial.points import with_dimension
 from ambit.scratch import checkpointed
 
-_ANCHORS = 512
+# A product is damped as if it had this many more buyers, so that no lone oddity takes up a direction.
+_SHRINKAGE = 5
+# Directions beyond the wanted ones let those settle in fewer steps.
+_SPARE_DIRECTIONS = 8
+# Positions are whole numbers of about this size, whose sums are the same in any order.
+_SCALE = 2**12
 _PICKS_PER_CENTER = 40
 
 
-def taste_vectors(purchases: DataFrame, dimension: int) -> DataFrame:
+def taste_vectors(purchases: DataFrame, dimension: int, n_steps: int = 5) -> DataFrame:
     """A point table with a unit vector per customer, whose id is the ``point_id``.
 
-    The most popular products serve as anchors, placed by the leading eigenvectors of how much more
-    often they are bought together than chance suggests. Positions then spread through all pairs:
-    from anchors to their buyers, on to every product, and back to every customer.
+    This is a correspondence analysis of all pairs by subspace iteration. Products start at random
+    positions. In each of ``n_steps``, every customer moves to the mean of their products and every
+    product to the mean of its buyers, which wears away all directions but those that real tastes
+    share. Only the positions' moments are collected, to keep the directions apart.
     """
-    require_at_least(1, dimension=dimension)
-    pairs = checkpointed(purchases.select(*PAIR).distinct())
-
-    def spread(vectors: DataFrame, known: str, wanted: str) -> DataFrame:
-        joined = lookup_join(pairs, vectors, [known], "left", narrow_rows_in(vectors))
-        return joined.groupBy(wanted).agg(per_axis("avg", "vec", dimension).alias("vec"))
-
-    anchors = _anchor_vectors(pairs, dimension)
-    buyers = checkpointed(_unit_length(spread(anchors, "product_id", "customer_id")))
-    products = checkpointed(spread(_centered(buyers, dimension), "customer_id", "product_id"))
-    customers = _unit_length(spread(products, "product_id", "customer_id"))
-    return with_dimension(customers.withColumnRenamed("customer_id", "point_id"), dimension)
+    require_at_least(1, dimension=dimension, n_steps=n_steps)
+    pairs, width = checkpointed(purchases.select(*PAIR).distinct()), dimension + _SPARE_DIRECTIONS
+
+    def customers_at(positions: DataFrame, n_axes: int) -> DataFrame:
+        joined = lookup_join(pairs, positions, ["product_id"])
+        return joined.groupBy("customer_id").agg(per_axis("avg", "vec", n_axes).alias("vec"))
+
+    start = F.array(*(F.xxhash64("product_id", F.lit(axis)) % _SCALE for axis in range(width))).cast("array<double>")
+    products = pairs.groupBy("product_id").agg(F.count("*").alias("popularity")).withColumn("vec", start)
+    for _ in range(n_steps):
+        products = checkpointed(products)
+        buyers = customers_at(_on_principal_axes(products, width, width, power=0), width)
+        buyers = checkpointed(buyers.withColumn("vec", F.transform("vec", lambda value: F.rint(value))))
+        joined = lookup_join(pairs, buyers, ["customer_id"], lookup_rows=narrow_rows_in(buyers))
+        summed = joined.groupBy("product_id").agg(F.count("*").alias("popularity"), per_axis("sum", "vec", width))
+        damped = F.expr(f"transform(vec, total -> rint(total / (popularity + {_SHRINKAGE})))")
+        products = summed.toDF("product_id", "popularity", "vec").withColumn("vec", damped)
+    customers = customers_at(_on_principal_axes(checkpointed(products), width, dimension, power=2), dimension)
+    return with_dimension(_unit_length(customers).withColumnRenamed("customer_id", "point_id"), dimension)
 
 
 def taste_clusters(purchases: DataFrame, k: int, z: int, n_buckets: int = 16) -> DataFrame:
@@ -57,8 +68,7 @@ def taste_clusters(purchases: DataFrame, k: int, z: int, n_buckets: int = 16) ->
     """
     require_clustering_settings(k, z, n_buckets)
     tastes = checkpointed(taste_vectors(purchases, dimension=k))
-    size = max(k + z + 1, min(_PICKS_PER_CENTER * k + z, limits_of(tastes).search_rows))
-    picks = merge_coresets(tastes, size, [n_buckets]).toArrow().sort_by("pick_rank")
+    picks = merge_coresets(tastes, _PICKS_PER_CENTER * k + z, [n_buckets]).toArrow().sort_by("pick_rank")
     chosen = choose_from_summary(picks, to_matrix(picks["vec"]), k, z, cover_ratio=1)
     center_ids = F.lit([center["point_id"] for center in chosen]).cast("array<bigint>")
     return label_points(tastes, center_table(tastes, chosen), z).select(
@@ -70,46 +80,34 @@ def taste_clusters(purchases: DataFrame, k: int, z: int, n_buckets: int = 16) ->
     )
 
 
-def _anchor_vectors(pairs: DataFrame, dimension: int) -> DataFrame:
-    anchors = top_products(popularity_of_pairs(pairs), _ANCHORS).toArrow().sort_by("place")
-    n_anchors, spark = anchors.num_rows, pairs.sparkSession
-
-    def count_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        together = np.zeros((n_anchors, n_anchors))
-        for table in chunks(batches, 4096):
-            sizes = pc.list_value_length(table["basket"]).to_numpy()
-            bought = np.zeros((table.num_rows, n_anchors))
-            bought[np.arange(table.num_rows).repeat(sizes), pc.list_flatten(table["basket"]).to_numpy()] = 1
-            # Every customer has the same say per product, however large the basket.
-            together += bought.T @ (bought / sizes[:, None])
-        cells = np.flatnonzero(np.triu(together, 1))
-        yield pa.record_batch({"cell": cells, "together": together.ravel()[cells]})
-
-    anchored = lookup_join(pairs, spark.createDataFrame(anchors), ["product_id"], lookup_rows=n_anchors)
-    baskets = anchored.groupBy("customer_id").agg(F.collect_list(F.col("place") - 1).alias("basket"))
-    partial = baskets.select("basket").mapInArrow(count_together, "cell bigint, together double")
-    summed = partial.groupBy("cell").agg(F.round(F.sum("together"), 6).alias("together")).toArrow()
-
-    together = np.zeros((n_anchors, n_anchors))
-    together.flat[summed["cell"].to_numpy()] = summed["together"].to_numpy()
-    vectors = _leading_directions(together + together.T, dimension)
-    return spark.createDataFrame(pa.table({"product_id": anchors["product_id"], "vec": to_lists(vectors)}))
-
-
-def _leading_directions(together: np.ndarray, dimension: int) -> np.ndarray:
-    """Correspondence analysis of a symmetric count matrix; weak directions get little length."""
-    totals = together.sum(axis=1)
-    scale = np.sqrt(totals + 1)
-    surprise = (together - np.outer(totals, totals) / max(totals.sum(), 1)) / np.outer(scale, scale)
-    strengths, directions = np.linalg.eigh(surprise)
-    leading = (directions * np.maximum(strengths, 0) / scale[:, None])[:, ::-1][:, :dimension]
-    return np.pad(leading, [(0, 0), (0, dimension - leading.shape[1])])
-
-
-def _centered(vectors: DataFrame, dimension: int) -> DataFrame:
-    """Take out what all customers have in common, which would grow with every spreading."""
-    [mean] = vectors.agg(per_axis("avg", "vec", dimension)).first()
-    return vectors.withColumn("vec", F.zip_with("vec", F.lit(mean).cast("array<double>"), lambda a, b: a - b))
+def _on_principal_axes(products: DataFrame, width: int, n_axes: int, power: int) -> DataFrame:
+    """Centered positions along the ``n_axes`` strongest directions, each spread by a ``power`` of its strength."""
+    mean, covariance = _moments(products, width)
+    variances, directions = (found[..., ::-1][..., :n_axes] for found in np.linalg.eigh(covariance))
+    # A direction that spreads less than one unit is only rounding.
+    spreads = np.sqrt(variances.clip(1))
+    turn = directions * (variances > 1) * _SCALE * (spreads / spreads[0]) ** power / spreads
+
+    def turned(table: pa.Table) -> pa.Table:
+        positions = np.rint((to_matrix(table["vec"]) - mean) @ turn)
+        return pa.table({"product_id": table["product_id"], "vec": to_lists(positions)})
+
+    return map_chunks(products, turned, "product_id string, vec array<double>")
+
+
+def _moments(products: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The mean and covariance of the products' positions, weighted by popularity."""
+
+    def partial_sums(table: pa.Table) -> pa.Table:
+        extended = np.column_stack([np.ones(table.num_rows), to_matrix(table["vec"])])
+        sums = (extended.T * table["popularity"].to_numpy()) @ extended
+        return pa.table({"cell": np.arange(sums.size), "total": sums.ravel()})
+
+    cells = map_chunks(products, partial_sums, "cell bigint, total double").groupBy("cell").sum("total").toArrow()
+    sums = np.zeros((width + 1, width + 1))
+    sums.flat[cells[0].to_numpy()] = cells[1].to_numpy()
+    sums /= max(sums[0, 0], 1)
+    return sums[0, 1:], sums[1:, 1:] - np.outer(sums[0, 1:], sums[0, 1:])
 
 
 def _unit_length(vectors: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import math
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,6 @@ from ambit.arguments import require_positive
 from ambit.functions.geometry import distance, per_axis
 from ambit.functions.grid import CELL_MARGIN, Grid, grid_cell
 from ambit.kernels.arrays import distances_from, to_matrix
-from ambit.limits import limits_of
 from ambit.operators.arrow import spread_groups
 from ambit.operators.spatial.nearest import with_nearest
 from ambit.operators.spatial.points import dimension_of, grid_dimension_of, with_dimension
@@ -34,24 +34,25 @@ def separated_centers(points: DataFrame, radius: float) -> DataFrame:
     """Points more than ``radius`` apart that together have every point within ``radius``.
 
     All tiles propose centers at once, and where two clash across a border the smaller id stays.
-    Points left uncovered go through the same again, until so few remain that one task ends it.
+    The few points that this leaves uncovered go through the same again, on tiles with other borders.
     """
     require_positive(radius=radius)
     pending, chosen = with_dimension(points.select("point_id", "vec"), grid_dimension_of(points)), []
     while True:
-        chosen.append(checkpointed(_without_clashes(checkpointed(_proposals(pending, radius)), radius)))
+        chosen.append(checkpointed(_without_clashes(checkpointed(_proposals(pending, radius, len(chosen))), radius)))
         uncovered = _with_nearest_center(pending, chosen[-1]).where(F.col("distance") > radius)
         pending = checkpointed(uncovered.select(pending.columns))
-        if pending.count() <= limits_of(points).task_rows:
-            return functools.reduce(DataFrame.union, chosen, _sweep(pending.groupBy(), radius, pending.schema))
+        if not pending.count():
+            return functools.reduce(DataFrame.union, chosen)
 
 
-def _proposals(points: DataFrame, radius: float) -> DataFrame:
+def _proposals(points: DataFrame, radius: float, attempt: int) -> DataFrame:
     dimension, side = dimension_of(points), radius / _CELLS_PER_RADIUS
     first_of_cell = points.groupBy(grid_cell("vec", side, dimension)).agg(
         F.min("point_id").alias("point_id"), per_axis("min_by", "vec", dimension, by="point_id").alias("vec")
     )
-    tile = grid_cell("vec", side * _CELLS_PER_TILE ** (1 / dimension), dimension).alias("tile")
+    shrinkage = 2 ** -(attempt / math.pi % 1)
+    tile = grid_cell("vec", shrinkage * side * _CELLS_PER_TILE ** (1 / dimension), dimension).alias("tile")
     return _sweep(spread_groups(first_of_cell.select("point_id", "vec", tile), ["tile"]), radius, points.schema)
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ambit.functions.calendar import day_of
 from ambit.functions.geometry import coordinates, places_literal
 from ambit.models import forecast, kmeans, prototypes, recommend, segments, tastes
 from ambit.operators.clustering.evaluation import with_outlier_flag
@@ -51,8 +52,12 @@ def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every product's predicted buyers and place in the month after the log ends."""
-    return forecast.forecast_popularity(all_purchases(spark, data_dir))
+    """Every product's predicted buyers and place in the month after the log ends.
+
+    The log ends with its latest sale that is not dated after the day on which it was loaded.
+    """
+    log, day = all_purchases(spark, data_dir), day_of("invoice_ts")
+    return forecast.forecast_popularity(log, log.where(day <= day_of("loaded_ts")).agg(F.max(day)).first()[0])
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:

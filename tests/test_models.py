@@ -9,13 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from ambit.models.forecast import forecast_popularity
-from ambit.models.kmeans import trimmed_kmeans
+from ambit.models.kmeans import fit_means, trimmed_kmeans
 from ambit.models.prototypes import fit_classifier, fit_outlier_model
 from ambit.models.recommend import recommend_products
 from ambit.models.tastes import taste_clusters
 from ambit.operators.retail.trends import monthly_popularity
 from ambit.plans.inputs import all_purchases
-from tests.support import point_table, rows_of, session_settings, table
+from tests.support import TINY_LIMITS, point_table, rows_of, session_settings, table
 
 PAIRS = "product_id string, customer_id bigint"
 
@@ -37,11 +37,16 @@ def test_trimmed_means_ignore_the_outliers(spark):
 
 def test_trimmed_means_find_a_remote_cluster_that_the_sample_missed(spark):
     points = [*np.linspace(0, 1, 3000), 1e6, 1e6 + 2]
-    with session_settings(spark, {"spark.ambit.top_rows": "20"}):
-        means = trimmed_kmeans(point_table(spark, points), k=3, z=1)
+    means = trimmed_kmeans(point_table(spark, points), k=3, z=1, start_rows=20)
     assert means.coords.max() >= 1e6 and means.cost < 100
 
 
+def test_means_are_those_of_all_rows_even_if_the_sample_comes_close(spark, any_plan):
+    heaps = np.random.default_rng(1).integers(0, 100, (2, 3000)) + [[0], [1000]]
+    means = fit_means(point_table(spark, heaps.ravel()), k=2, tolerance=0.5)
+    assert sorted(means.coords.ravel()) == heaps.mean(axis=1).tolist()
+
+
 def test_the_classifier_outvotes_a_wrong_label(spark):
     labels = F.get(F.lit(["low", "low", "high", "high", "high"]), "point_id")
     classifier = fit_classifier(point_table(spark, [0, 1, 2, 50, 51]).withColumn("label", labels), 2)
@@ -77,27 +82,50 @@ def test_taste_clusters_recover_planted_tastes(spark):
     assert len(matches) == len({rank for _, rank in matches}) == 4
 
 
-def test_forecast_learns_steady_growth_and_ignores_a_stray_date(spark):
+def test_tastes_in_the_long_tail_are_told_apart_under_any_limits(spark):
+    draw = random.Random(2)
+    # The first taste's 600 products all sell better than the 200 of each of the others.
+    tastes = [(range(0, 600), 600, 30), (range(600, 900), 200, 6), (range(900, 1200), 200, 6)]
+    bought = [
+        (f"{taste}-{product}", customer)
+        for taste, (customers, n_products, basket_size) in enumerate(tastes)
+        for customer in customers
+        for product in draw.sample(range(n_products), basket_size)
+    ]
+    found = rows_of(taste_clusters(table(spark, bought, PAIRS), k=3, z=10))
+    with session_settings(spark, TINY_LIMITS | {"spark.ambit.task_rows": "2000"}):
+        assert rows_of(taste_clusters(table(spark, bought, PAIRS), k=3, z=10)) == found
+
+    majorities = dict(Counter(found[n][1] for n in customers).most_common(1)[0] for customers, *_ in tastes)
+    assert len(majorities) == 3 and sum(majorities.values()) >= 0.98 * 1200
+
+
+@pytest.mark.parametrize("last_day", [2, 5, 31])
+def test_forecast_learns_steady_growth_wherever_the_log_ends(spark, last_day):
     sales = [
-        (f"p{step}", customer, dt.datetime(2024, month, 3))
+        (f"p{step}", customer, dt.datetime(2024, month, 1 + customer % 10))
         for step in range(1, 9)
         for month in range(1, 13)
         for customer in range(500 - 50 * step + 10 * step * month)
+        if month < 12 or customer % 10 < last_day
     ]
     log = table(spark, [*sales, ("p1", 0, dt.datetime(2090, 1, 1))], f"{PAIRS}, invoice_ts timestamp_ntz")
 
-    found = rows_of(forecast_popularity(log), "product_id", "month_start", "predicted_popularity")
+    forecast = forecast_popularity(log, through=dt.date(2024, 12, last_day))
 
-    january = dt.date(2025, 1, 1)
-    assert found == [(f"p{step}", january, pytest.approx(500 + 80 * step, rel=0.01)) for step in range(1, 9)]
+    assert rows_of(forecast, "product_id", "month_start", "predicted_popularity") == [
+        (f"p{step}", dt.date(2025, 1, 1), pytest.approx(500 + 80 * step, rel=0.01)) for step in range(1, 9)
+    ]
 
 
-def test_forecast_beats_repeating_the_last_month_on_a_held_out_month(spark, data_root):
+def test_forecast_beats_repeating_the_last_month_in_a_rolling_backtest(spark, data_root):
     log = all_purchases(spark, str(data_root / "sf0.1"))
-    forecast = forecast_popularity(log.where("invoice_ts < TIMESTAMP_NTZ '2024-12-01 00:00:00'"))
 
-    outcome = forecast.join(monthly_popularity(log), ["product_id", "month_start"], "left").fillna(0)
-    error, naive_error = outcome.selectExpr(
-        "avg(abs(predicted_popularity - popularity))", "avg(abs(last_popularity - popularity))"
-    ).first()
-    assert error < 0.95 * naive_error
+    def relative_error(cut):
+        forecast = forecast_popularity(log.where(f"invoice_ts < TIMESTAMP_NTZ '2024-{cut} 00:00:00'"))
+        outcome = forecast.join(monthly_popularity(log), ["product_id", "month_start"], "left").fillna(0)
+        ratio = "avg(abs(predicted_popularity - popularity)) / avg(abs(last_popularity - popularity))"
+        return outcome.selectExpr(ratio).first()[0]
+
+    errors = {cut: relative_error(cut) for cut in ("09-01", "10-01", "11-01", "11-06", "12-01")}
+    assert max(errors.values()) < 1 and errors["12-01"] < 0.95, errors
