@@ -14,7 +14,7 @@ from ambit.jobs.ingest import ingest_points, ingest_transactions
 from ambit.jobs.popularity_tables import merge_transaction_files
 from ambit.jobs.retail_report import retail_report
 from ambit.operators.retail.purchases import audit_lines
-from ambit.session import build_session
+from ambit.session import NARROW_ROW_SETTINGS, build_session
 from ambit.sources.lines import open_lines
 from ambit.sources.store import Store
 from ambit.sources.transactions import parse_transactions
@@ -36,7 +36,7 @@ _ARGUMENTS = {
     "path": {"help": "a text file, folder or pattern, or a table of lines ending in .parquet"},
     "table": {"help": "a Parquet table with point_id and vec"},
     "output": {"help": "the folder that holds the job's tables"},
-    "n_shares": {"type": _at_least(1), "metavar": "K", "help": "partitions of the two-stage count"},
+    "n_shares": {"type": _at_least(1), "metavar": "K", "help": "shares of the customers in the two-stage count"},
     "h": {"type": _at_least(0), "metavar": "H", "help": "number of top products; in a report, 0 lists all"},
     "country": {"help": "a country exactly as the files spell it, or 'all'"},
     "k": {"type": _at_least(1), "help": "most centers"},
@@ -110,7 +110,7 @@ def _stream_leaderboard(spark: SparkSession, path: str, every: str | None, **arg
 
 def _stream_coresets(spark: SparkSession, path: str, every: str | None, **arguments) -> Iterable[str]:
     """Store a weighted coreset of every point file that arrives."""
-    return _follow(file_coreset_stream(open_lines(spark, path).stream(), **arguments), every)
+    return _follow(file_coreset_stream(open_lines(spark, path), **arguments), every)
 
 
 _COMMANDS = {
@@ -140,11 +140,13 @@ def main(argv: Sequence[str] | None = None) -> None:
             command.add_argument(argument, **_ARGUMENTS[argument])
     arguments = vars(parser.parse_args(argv))
     try:
-        for line in arguments.pop("run")(build_session("ambit"), **arguments):
+        for line in arguments.pop("run")(build_session("ambit", settings=NARROW_ROW_SETTINGS), **arguments):
             print(line)
     except (AnalysisException, SparkRuntimeException) as error:
         # A missing path or an unreadable line: the message says it all.
         parser.exit(1, f"ambit: {error.getMessage()}\n")
+    except ValueError as refusal:
+        parser.exit(1, f"ambit: {refusal}\n")
 
 
 def _follow(job: StreamJob, every: str | None) -> Iterable[str]:

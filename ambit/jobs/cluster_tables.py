@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import functools
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +13,7 @@ from ambit.operators.joins import lookup_join
 from ambit.operators.spatial.points import usable_points, with_bucket
 from ambit.scratch import cached, checkpointed
 from ambit.sources.coordinates import points_by_file
-from ambit.sources.files import files_fingerprint
-from ambit.sources.lines import open_lines
+from ambit.sources.lines import find_delivery, open_lines
 from ambit.sources.store import Store
 
 
@@ -35,11 +32,12 @@ def cluster_and_label(
     """Cluster the usable points and publish the tables ``coreset``, ``centers`` and ``labels``.
 
     Each table is a commit of its own. After a stop, the same call resumes with the first table
-    that is missing. An ``output`` that was begun with other settings or input files is refused.
+    that is missing. An ``output`` that was begun with other settings or other points is refused.
     """
     require_clustering_settings(k, z, n_buckets)
     store, size = Store(rows.sparkSession, output), k + z + 1
-    settings = store.expect(k=k, z=z, n_buckets=n_buckets, dimension=dimension, source=files_fingerprint(rows))
+    [checksum] = rows.selectExpr("concat_ws(':', count(*), bit_xor(xxhash64(point_id, size(vec), vec)))").first()
+    settings = store.expect(k=k, z=z, n_buckets=n_buckets, dimension=dimension, source=checksum)
     points = usable_points(rows.select("point_id", "vec"), dimension)
 
     def centers() -> DataFrame:
@@ -72,25 +70,19 @@ def refresh_centers(spark: SparkSession, path: str, k: int, z: int, output: str,
     version. A file that has left ``path`` still counts through its picks.
     """
     require_clustering_settings(k, z)
-    store, source = Store(spark, output), open_lines(spark, path)
+    store = Store(spark, output)
     settings = store.expect(k=k, z=z, dimension=dimension)
-    changed = checkpointed(_changed_files(source.versions(), store))
-    n_changed, refresh = changed.count(), store.notes.get("refresh", 0) + 1
-    if n_changed == 0 and "centers" in store:
+    delivery = find_delivery(open_lines(spark, path), store.get("files"), "refresh int")
+    n_delivered, n_changed = delivery.files.agg(F.count("*"), F.count_if("is_changed")).first()
+    if n_delivered == 0 and "centers" in store:
         return store
 
-    portions = source.lines_of(changed) if "files" in store else [source.lines()]
-    new_picks = functools.reduce(DataFrame.union, (file_coresets(p, k + z + 1, dimension) for p in portions))
+    refresh = store.notes.get("refresh", 0) + 1
+    files = delivery.files.withColumn("refresh", F.expr(f"IF(is_changed, {refresh}, refresh)")).drop("is_changed")
     with store.commit(**settings, refresh=refresh, files_summarized=n_changed):
-        store.append("picks", new_picks.withColumn("refresh", F.lit(refresh)))
-        store.upsert("files", changed.withColumn("refresh", F.lit(refresh)), ["file_name"])
+        store.append("picks", file_coresets(delivery.lines, k + z + 1, dimension).withColumn("refresh", F.lit(refresh)))
+        store.upsert("files", files, ["file_name"])
         current = store.read("picks").join(store.read("files"), ["file_name", "refresh"], "left_semi")
         centers = search_picks(current, ["file_name", "pick_rank"], k, z)
         store.replace("centers", centers.drop("refresh", "pick_rank", "weight", "radius"))
     return store
-
-
-def _changed_files(delivered: DataFrame, store: Store) -> DataFrame:
-    if "files" not in store:
-        return delivered
-    return delivered.join(store.read("files"), ["file_name", "version"], "left_anti")

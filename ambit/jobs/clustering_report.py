@@ -5,7 +5,7 @@ from __future__ import annotations
 import time
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from ambit.operators.clustering.cover import weighted_kcenter_outliers
 from ambit.operators.clustering.evaluation import nearest_center, objective
 from ambit.operators.clustering.two_round import BUCKET_ORDER, search_picks
 from ambit.scratch import cached, checkpointed
-from ambit.sources.coordinates import read_points
+from ambit.sources.coordinates import read_counted_points
 
 _SEARCH_FIGURES = ("initial_radius", "final_radius", "guesses")
 
@@ -41,6 +41,11 @@ class ClusteringReport:
     centers: DataFrame
     objective: float | None
     timings: Timings
+    source: dict[str, object] = field(default_factory=dict)
+
+    def of_files(self, path: str, n_lines: int) -> ClusteringReport:
+        """This report, also telling where the points came from and how many lines were none."""
+        return replace(self, source={"input": path, "lines left out": n_lines - self.n_points})
 
     def table(self) -> DataFrame:
         """The centers, each row repeating the settings, ``n_points`` and the ``objective``."""
@@ -53,7 +58,8 @@ class ClusteringReport:
         """The report line by line."""
         centers = self.centers.orderBy("center_rank").take(self.settings["k"])
         search = {name: centers[0][name] for name in _SEARCH_FIGURES} if centers else {}
-        for name, value in {"points": self.n_points, **self.settings, **search, "objective": self.objective}.items():
+        figures = {**self.source, "points": self.n_points, **self.settings, **search, "objective": self.objective}
+        for name, value in figures.items():
             yield f"{name}: {value}"
         for center in centers:
             yield f"center {center.center_rank}: {','.join(map(repr, center.vec))}"
@@ -71,8 +77,8 @@ def two_round_report(
     require_clustering_settings(k, z, n_buckets)
     timings = Timings()
     with timings.phase("reading"):
-        points = read_points(spark, path, dimension)
-    return two_round_summary(points, k, z, n_buckets, timings)
+        points, n_lines = read_counted_points(spark, path, dimension)
+    return two_round_summary(points, k, z, n_buckets, timings).of_files(path, n_lines)
 
 
 def two_round_summary(
@@ -101,7 +107,7 @@ def direct_report(spark: SparkSession, path: str, k: int, z: int, dimension: int
     require_clustering_settings(k, z)
     timings = Timings()
     with timings.phase("reading"):
-        points = read_points(spark, path, dimension)
+        points, n_lines = read_counted_points(spark, path, dimension)
     with cached(points):
         with timings.phase("reading"):
             n_points = points.count()
@@ -109,4 +115,4 @@ def direct_report(spark: SparkSession, path: str, k: int, z: int, dimension: int
             centers = weighted_kcenter_outliers(points, k, z)
         with timings.phase("objective"):
             value = objective(nearest_center(points, centers), z)
-    return ClusteringReport({"k": k, "z": z}, n_points, centers, value, timings)
+    return ClusteringReport({"k": k, "z": z}, n_points, centers, value, timings).of_files(path, n_lines)

@@ -1,19 +1,20 @@
 """Loading raw files into typed tables, with a quarantine for the lines that do not fit.
 
-Both jobs record how far they have read each file, in the same commit as the rows. A rerun loads
-only files that are new and lines that were appended since.
+Both jobs record each file's version and a checksum of its loaded lines, in the same commit as the
+rows. A rerun opens only files that are new or changed, and loads the lines that were appended. If
+a loaded line has changed or gone, it raises ``ValueError`` and loads nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ambit.operators.joins import lookup_join
 from ambit.operators.spatial.points import dimension_of
-from ambit.scratch import cached
+from ambit.scratch import cached, checkpointed
 from ambit.sources.coordinates import parse_points, with_point_ids
-from ambit.sources.lines import open_lines
+from ambit.sources.lines import find_delivery, line_hash, open_lines
 from ambit.sources.store import Store
 from ambit.sources.transactions import FIELDS, parse_transactions
 
@@ -23,9 +24,10 @@ ORIGIN = ("file_name", "line_no")
 def ingest_transactions(spark: SparkSession, path: str, output: str) -> Store:
     """Load transaction files into the tables ``transactions`` and ``quarantine`` of ``output``."""
     store = Store(spark, output)
-    with store.commit(), cached(parse_transactions(_unseen(open_lines(spark, path).lines(), store))) as parsed:
+    lines, progress = _unseen(path, store)
+    with store.commit(), cached(parse_transactions(lines)) as parsed:
         append_transactions(store, parsed)
-        _record_progress(store, parsed)
+        store.upsert("files", progress, ["file_name"])
     return store
 
 
@@ -51,14 +53,15 @@ def ingest_points(spark: SparkSession, path: str, output: str, dimension: int |
     first_id, stored_dimension = store.notes.get("n_lines", 0), store.notes.get("dimension")
     if dimension and stored_dimension and dimension != stored_dimension:
         raise ValueError(f"{output} holds points of dimension {stored_dimension}, not {dimension}")
-    lines = with_point_ids(_unseen(open_lines(spark, path).lines(), store), first_id)
-    with cached(parse_points(lines, stored_dimension or dimension)) as parsed:
-        n_lines, n_points = parsed.agg(F.count("*"), F.count("vec")).first()
+    lines, progress = _unseen(path, store)
+    numbered, n_lines = with_point_ids(lines, first_id)
+    with cached(parse_points(numbered, stored_dimension or dimension)) as parsed:
+        [n_points] = parsed.agg(F.count("vec")).first()
         dimension = dimension_of(parsed) if n_points else stored_dimension
         with store.commit(n_lines=first_id + n_lines, dimension=dimension):
             store.append("points", parsed.where("status = 'ok'").select("point_id", "vec", *ORIGIN))
             store.append("quarantine", parsed.where("status != 'ok'").select("point_id", *ORIGIN, "status", "line"))
-            _record_progress(store, parsed)
+            store.upsert("files", progress, ["file_name"])
     return store
 
 
@@ -68,12 +71,21 @@ def loaded_points(store: Store) -> DataFrame:
     return points.unionByName(store.read("quarantine").drop("line"), allowMissingColumns=True)
 
 
-def _unseen(lines: DataFrame, store: Store) -> DataFrame:
-    if "files" not in store:
-        return lines
-    with_progress = lookup_join(lines, store.read("files"), ["file_name"], "left")
-    return with_progress.where("last_line_no IS NULL OR line_no > last_line_no").drop("last_line_no")
-
-
-def _record_progress(store: Store, lines: DataFrame) -> None:
-    store.upsert("files", lines.groupBy("file_name").agg(F.max("line_no").alias("last_line_no")), ["file_name"])
+def _unseen(path: str, store: Store) -> tuple[DataFrame, DataFrame]:
+    """The lines to load, and the rows for the table ``files`` once they are."""
+    delivery = find_delivery(open_lines(store.spark, path), store.get("files"), "last_line_no bigint, loaded string")
+    lines = lookup_join(delivery.lines, delivery.files.select("file_name", "last_line_no"), ["file_name"], "left")
+    is_loaded = F.expr("coalesce(line_no <= last_line_no, false)")
+    contents = lines.groupBy("file_name").agg(
+        _checksum(is_loaded).alias("beginning"), _checksum(F.lit(True)).alias("whole"), F.max("line_no").alias("last")
+    )
+    files = checkpointed(delivery.files.join(contents, "file_name", "full"))
+    if replaced := files.where("is_changed AND loaded IS NOT NULL AND NOT loaded <=> beginning").first():
+        raise ValueError(f"{replaced.file_name} no longer begins with its loaded lines; give new files new names")
+    notes = {"last_line_no": F.coalesce("last", "last_line_no"), "loaded": F.coalesce("whole", "loaded")}
+    progress = files.withColumns(notes).select("file_name", "version", "parts", *notes)
+    return lines.where(~is_loaded).drop("last_line_no"), progress
+
+
+def _checksum(counts: Column) -> Column:
+    return F.concat_ws(":", F.count_if(counts), F.bit_xor(F.when(counts, line_hash())))

@@ -13,7 +13,7 @@ from ambit.operators.retail.popularity import (
     PAIR,
     distinct_pairs,
     popularity_listing,
-    popularity_two_stage,
+    popularity_of_pairs,
     top_products,
 )
 from ambit.operators.retail.purchases import is_purchase_line
@@ -51,7 +51,7 @@ def retail_report(
 ) -> RetailReport:
     """Report the ``h`` most popular products of ``country``, or with ``h`` = 0 all of them by id.
 
-    ``n_shares`` is the number of partitions of the two-stage count and never changes the result.
+    The listing's second count adds up ``n_shares`` shares of the customers, which never changes it.
     The job stops at a line that it needs but cannot read, unless told to ``skip_unreadable`` ones.
     """
     require_given(path=path, country=country)
@@ -66,5 +66,5 @@ def retail_report(
         if h == 0:
             products = popularity_listing(pairs, n_shares)
         else:
-            products = checkpointed(top_products(popularity_two_stage(pairs, n_shares), h))
+            products = checkpointed(top_products(popularity_of_pairs(pairs), h))
     return RetailReport(n_rows or 0, n_pairs, products)

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
@@ -26,7 +26,7 @@ _ROWS_WORTH_A_TASK = 100
 
 @dataclass(frozen=True)
 class Limits:
-    """Row counts, each set by the session setting ``spark.ambit.<field name>``."""
+    """Sizes, each set by the session setting ``spark.ambit.<field name>``."""
 
     broadcast_rows: int = 1_000_000
     """Narrow rows that may be collected and sent to every task."""
@@ -40,6 +40,9 @@ class Limits:
     top_rows: int = 20_000
     """Rows that may be taken from the top of a table by merging each partition's best."""
 
+    batch_bytes: int = 16 << 30
+    """Bytes of input files in one batch of a stream. A larger file is a batch of its own."""
+
     def for_dimension(self, dimension: int) -> Limits:
         """The same memory budget for points with ``dimension`` coordinates."""
         share = min(1.0, NARROW_ROW_BYTES / (8 * (dimension + 2)))
@@ -50,9 +53,9 @@ class Limits:
         )
 
 
-def limits_of(rows: DataFrame) -> Limits:
-    """The limits in force in the session of ``rows``."""
-    conf = rows.sparkSession.conf
+def limits_of(owner: DataFrame | SparkSession) -> Limits:
+    """The limits in force in a session, or in that of a table."""
+    conf = (owner.sparkSession if isinstance(owner, DataFrame) else owner).conf
     defaults = vars(Limits())
     return Limits(**{name: int(conf.get(f"spark.ambit.{name}", str(n))) for name, n in defaults.items()})
 

@@ -4,34 +4,38 @@ The summary has one weighted row per occupied cell, and it proves its own precis
 balls can touch only so many cells of a given size. If the points need more cells than that, the
 best objective must be large compared with a cell, and moving points within their cells loses
 little. The summary's size depends on k but not on the number of points, and summaries merge, so
-the same one serves streams and tables with very many outliers.
+the same one serves streams and tables with very many outliers. It is a table like any other, since
+that size is large for many centers or dimensions.
 """
 
 from __future__ import annotations
 
 import math
+import sys
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ambit.arguments import require_clustering_settings
 from ambit.functions.geometry import per_axis
 from ambit.functions.grid import grid_cell
-from ambit.kernels.arrays import to_matrix
-from ambit.operators.clustering.centers import center_table, choose_from_summary
-from ambit.operators.spatial.points import dimension_of, distinct_locations, weight_of
-from ambit.scratch import cached
+from ambit.kernels.arrays import LONGEST_DISTANCE, to_matrix
+from ambit.kernels.covering import cover_greedily
+from ambit.limits import collect_within, limits_of
+from ambit.operators.clustering.centers import center_table
+from ambit.operators.clustering.cover import greedy_cover
+from ambit.operators.ranking import nth_row
+from ambit.operators.spatial.points import dimension_of, distinct_locations, weight_of, with_dimension
+from ambit.scratch import cached, checkpointed
 
 CELL_COLUMNS = ("point_id", "vec", "weight", "low", "high")
 
 # With cell diagonal D and best objective R, the centers found are within 3.06 R + 4.06 D of all
 # but the outliers. That is at most 4 R for diagonals up to this share of R.
 _DIAGONAL_PER_OBJECTIVE = 0.23
-# A summary is collected and searched in one piece. In the plane this allows about 600 centers.
-_MOST_CELLS = 500_000
 # Cell sides are powers of two, so the grids nest. These are the exponents that doubles can hold.
 _FINEST_LEVEL, _COARSEST_LEVEL = -1074, 1023
 
@@ -39,8 +43,9 @@ _FINEST_LEVEL, _COARSEST_LEVEL = -1074, 1023
 class GridSummary(NamedTuple):
     """Cells of side ``2 ** level``: each one's first point, total ``weight`` and box corners."""
 
-    cells: pa.Table
+    cells: DataFrame
     level: int
+    weight: int
 
 
 def as_cells(points: DataFrame) -> DataFrame:
@@ -55,42 +60,48 @@ def summarize_on_grid(
 
     ``z`` outliers may each have a cell in the summary. Alternatively the lightest cells, up to
     ``spare_weight`` in all, count as outliers at once. ``level`` is a grid to try first.
-    Finding the grid takes a few passes, so the input should be cached.
+    Only a finer grid takes another pass over the input, which should be cached.
     """
     dimension = dimension_of(cells)
-    budget = cell_budget(k, z, dimension)
-    needed_weight = (cells.agg(F.sum("weight")).first()[0] or 0) - spare_weight
-    level = _COARSEST_LEVEL if level is None else level
+    budget, level = cell_budget(k, z, dimension), _COARSEST_LEVEL if level is None else level
     while True:
-        merged = _merge(cells, level, dimension).orderBy(F.desc("weight"), "point_id")
-        heaviest = merged.limit(budget).toArrow()
-        n_needed = int(np.searchsorted(heaviest["weight"].to_numpy().cumsum(), needed_weight)) + 1
+        merged = _merge(cells, level, dimension)
+        weights, counts, extents = _heaviest_needed(merged, spare_weight)
+        n_needed, extent = int(counts.sum()), extents.max(initial=0.0)
         if n_needed > budget:
-            level = _COARSEST_LEVEL
-            continue
-        kept = heaviest.slice(0, n_needed)
-        extent = (to_matrix(kept["high"]) - to_matrix(kept["low"])).max(initial=0.0)
-        if n_needed * 2**dimension > budget or extent == 0:
-            return GridSummary(kept, level)
-        # Halving the side multiplies the cells by at most 2^d, and so does going straight down
-        # to the side of the largest box. Neither step can exceed the budget.
-        halvings = ((budget // n_needed).bit_length() - 1) // dimension
-        level = max(min(level, math.frexp(extent)[1] + 1) - halvings, _FINEST_LEVEL)
+            cells, level = checkpointed(merged), _COARSEST_LEVEL
+        elif n_needed * 2**dimension > budget or extent == 0:
+            break
+        else:
+            # Halving the side multiplies the cells by at most 2^d, and so does going straight down
+            # to the side of the largest box. Neither step can exceed the budget.
+            halvings = ((budget // n_needed).bit_length() - 1) // dimension
+            level = max(min(level, math.frexp(extent)[1] + 1) - halvings, _FINEST_LEVEL)
+    if spare_weight and n_needed:
+        [last_id] = nth_row(merged.where(f"weight = {weights[-1]}").select("point_id"), int(counts[-1]))
+        merged = merged.where(f"weight > {weights[-1]} OR (weight = {weights[-1]} AND point_id <= {last_id})")
+    return GridSummary(with_dimension(checkpointed(merged), dimension), level, int(weights @ counts))
 
 
 def cell_budget(k: int, z: int, dimension: int) -> int:
     """The most cells in a summary: 2^d times the number that proves a grid fine enough."""
     cells_across_a_ball = 2 * math.sqrt(dimension) / _DIAGONAL_PER_OBJECTIVE + 2
-    budget = 2**dimension * (k * math.ceil(cells_across_a_ball**dimension) + z)
-    if budget > _MOST_CELLS:
-        raise ValueError(f"a grid summary for k={k} and z={z} in {dimension} dimensions would be too large to search")
-    return budget
+    # Sixteen dimensions already allow more cells than any table has rows.
+    return 2**dimension * (k * math.ceil(cells_across_a_ball ** min(dimension, 16)) + z)
 
 
 def centers_of_summary(summary: GridSummary, k: int, z: int) -> list[dict]:
-    """The ``point_id`` and ``vec`` of ``k`` centers ignoring weight ``z``; one per cell if fewer."""
-    middles = to_matrix(summary.cells["low"]) / 2 + to_matrix(summary.cells["high"]) / 2
-    return choose_from_summary(summary.cells, middles, k, z, cover_ratio=3)
+    """The ``point_id`` and ``vec`` of ``k`` centers ignoring weight ``z``; one per cell if fewer.
+
+    They are those of the tightest greedy cover, followed by the heaviest other cells.
+    """
+    by_weight = [F.desc("weight"), "point_id"]
+    chosen = summary.cells.orderBy(by_weight).take(k)
+    if summary.weight - sum(cell.weight for cell in chosen) > z:
+        middles = summary.cells.selectExpr("point_id", "zip_with(low, high, (a, b) -> a / 2 + b / 2) AS vec", "weight")
+        covering = _tightest_cover(with_dimension(middles, dimension_of(summary.cells)), k, z)
+        chosen = summary.cells.orderBy(~F.col("point_id").isin(covering), *by_weight).take(k)
+    return [{"point_id": cell.point_id, "vec": cell.vec} for cell in chosen]
 
 
 def kcenter_many_outliers(points: DataFrame, k: int, z: int) -> DataFrame:
@@ -108,6 +119,52 @@ def kcenter_many_outliers(points: DataFrame, k: int, z: int) -> DataFrame:
     return center_table(points, centers[:k])
 
 
+def _heaviest_needed(cells: DataFrame, spare_weight: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The fewest cells, at least one, that leave out at most ``spare_weight``.
+
+    For each weight among them, the heaviest first: that weight, its cells and their longest side.
+    A total weight of n has fewer than sqrt(2n) distinct weights, which bounds the rows collected.
+    """
+    side = F.expr("array_max(zip_with(low, high, (a, b) -> b - a))")
+    table = cells.groupBy("weight").agg(F.count("*"), F.max(side)).toArrow().sort_by([("weight", "descending")])
+    weights, counts, sides = (column.to_numpy() for column in table)
+    totals = weights * counts
+    missing = max(totals.sum() - spare_weight, 1) - (totals.cumsum() - totals)
+    needed = missing > 0
+    return weights[needed], np.minimum(counts, -(-missing // weights))[needed], sides[needed]
+
+
+def _tightest_cover(places: DataFrame, k: int, z: int) -> list[int]:
+    """The ids of a greedy cover whose radius is within 2% of one that fails, and so of the best objective."""
+    corners = places.agg(*(per_axis(end, "vec", dimension_of(places)) for end in ("min", "max"))).first()
+    cover_at, best = _covers_of(places, k), []
+    failed, enough, step = 0.0, min(math.dist(*corners), LONGEST_DISTANCE), 8.0
+    while enough > max(1.02 * failed, sys.float_info.min):
+        radius = math.sqrt(failed) * math.sqrt(enough) if failed else max(enough / step, sys.float_info.min)
+        centers, uncovered_weight = cover_at(radius)
+        if uncovered_weight > z:
+            failed = radius
+        else:
+            best, enough, step = centers, radius, 2 * step
+    return best
+
+
+def _covers_of(places: DataFrame, k: int) -> Callable[[float], tuple[list[int], int]]:
+    """From a radius to the ids of its greedy centers and the weight left. Both plans choose alike."""
+    few = collect_within(places, limits_of(places).for_dimension(dimension_of(places)).broadcast_rows)
+
+    def in_memory(radius: float) -> tuple[list[int], int]:
+        ids, vec, weights = few.sort_by("point_id")
+        rows, uncovered_weight = cover_greedily(to_matrix(vec), weights.to_numpy(), k, radius, 3 * radius)
+        return ids.take(rows).to_pylist(), uncovered_weight
+
+    def on_cluster(radius: float) -> tuple[list[int], int]:
+        centers = greedy_cover(places, k, radius).collect()
+        return [center.point_id for center in centers], min(center.uncovered_weight for center in centers)
+
+    return on_cluster if few is None else in_memory
+
+
 def _merge(cells: DataFrame, level: int, dimension: int) -> DataFrame:
     merged = cells.groupBy(grid_cell("vec", 2.0**level, dimension)).agg(
         F.min("point_id").alias("point_id"),

@@ -8,7 +8,8 @@ from ambit.jobs.ingest import loaded_transactions
 from ambit.operators.spatial.points import usable_points
 from ambit.plans.inputs import EXPORT_COUNTRY, MAP_DIMENSION, depots
 from ambit.scratch import new_folder
-from ambit.sources.tables import stream_table
+from ambit.sources.lines import open_lines
+from ambit.sources.tables import stream_table, table_path
 from ambit.streaming import points, retail
 
 
@@ -57,7 +58,7 @@ def stream_outlier_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_file_coresets(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored coreset of up to fifty picks for every pickup file."""
-    lines, output = stream_table(spark, data_dir, "pickup_text"), new_folder(spark, "coresets")
+    lines, output = open_lines(spark, table_path(data_dir, "pickup_text")), new_folder(spark, "coresets")
     store = points.file_coreset_stream(lines, size=50, dimension=MAP_DIMENSION, output=output).catch_up()
     return store.read("picks").select("file_name", "pick_rank", "line_no", *coordinates("x", "y"), "weight")
 

@@ -15,9 +15,6 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Rows bound for Python are narrow, so their count bounds a batch. Also measuring it in bytes
-    # after every row would double the cost of the transfer.
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
     # The popularity streams remember every pair, which is more than a heap should hold.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -25,6 +22,9 @@ SETTINGS = {
     # Iterative jobs run the same stages again and again; keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
+# For jobs that send only points and ids to Python, whose count bounds a batch. Also measuring it in
+# bytes after every row would double the cost of the transfer. Texts do need that bound.
+NARROW_ROW_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
 
 
 def build_session(

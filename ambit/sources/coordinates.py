@@ -34,8 +34,8 @@ def parse_points(lines: DataFrame, dimension: int | None = None) -> DataFrame:
     return with_dimension(checked.withColumn("vec", F.expr("IF(status = 'ok', vec, NULL)")), dimension)
 
 
-def with_point_ids(lines: DataFrame, first_id: int = 0) -> DataFrame:
-    """Number all lines, readable or not, by file name and then by position in the file.
+def with_point_ids(lines: DataFrame, first_id: int = 0) -> tuple[DataFrame, int]:
+    """Number all lines, readable or not, by file name and then by position in the file; also count them.
 
     Adding the sizes of the earlier files to a line's position needs no shuffle of the lines. They
     are sorted only if some file's positions have gaps.
@@ -43,19 +43,24 @@ def with_point_ids(lines: DataFrame, first_id: int = 0) -> DataFrame:
     files = lines.groupBy("file_name").agg(
         F.count("*").alias("n_lines"), F.min("line_no").alias("first"), F.max("line_no").alias("last")
     )
-    amounts = {"n_files": F.lit(1), "lines_so_far": F.col("n_lines"), "gaps": F.expr("int(last - n_lines >= first)")}
+    amounts = {"lines_so_far": F.col("n_lines"), "gaps": F.expr("int(last - n_lines >= first)")}
     files, totals = with_running_totals(files, ["file_name"], amounts)
     if totals["gaps"]:
-        return with_position(lines, ["file_name", "line_no"], "point_id", start=first_id)
+        return with_position(lines, ["file_name", "line_no"], "point_id", start=first_id), totals["lines_so_far"]
     shifts = files.selectExpr("file_name", f"{first_id} + lines_so_far - n_lines - first AS shift")
-    shifted = lookup_join(lines, shifts, ["file_name"], lookup_rows=totals["n_files"])
-    return shifted.withColumn("point_id", F.expr("line_no + shift")).drop("shift")
+    shifted = lookup_join(lines, shifts, ["file_name"])
+    return shifted.withColumn("point_id", F.expr("line_no + shift")).drop("shift"), totals["lines_so_far"]
 
 
 def read_points(spark: SparkSession, path: str, dimension: int | None = None) -> DataFrame:
     """The readable points of the files at ``path``; ``point_id`` is the line's overall number."""
-    parsed = parse_points(with_point_ids(open_lines(spark, path).lines()), dimension)
-    return parsed.where(F.col("status") == "ok").select("point_id", "vec")
+    return read_counted_points(spark, path, dimension)[0]
+
+
+def read_counted_points(spark: SparkSession, path: str, dimension: int | None = None) -> tuple[DataFrame, int]:
+    """:func:`read_points`, and the number of all lines."""
+    lines, n_lines = with_point_ids(open_lines(spark, path).lines())
+    return parse_points(lines, dimension).where(F.col("status") == "ok").select("point_id", "vec"), n_lines
 
 
 def points_by_file(lines: DataFrame, dimension: int) -> DataFrame:

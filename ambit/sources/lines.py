@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import functools
 import itertools
-from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from ambit.arguments import require_given
 from ambit.limits import limits_of
@@ -18,6 +20,7 @@ from ambit.scratch import checkpointed
 from ambit.sources.files import is_file
 
 LINE_SCHEMA = "file_name string, line_no bigint, line string"
+_LEAST_SPLITS = "spark.sql.files.minPartitionNum"
 
 
 @dataclass(frozen=True)
@@ -38,28 +41,23 @@ class TextFiles:
         """``file_name``, ``line_no`` (from 0 in each file) and ``line``."""
         return with_line_numbers(_with_origin(self.spark.read.text(self.path)))
 
-    def versions(self) -> DataFrame:
-        """``file_name`` and a ``version`` that changes with the file. No file is opened."""
-        listing = self.spark.read.format("binaryFile").load(self.path)
-        filled = listing.selectExpr(
-            "_metadata.file_path AS file_name", "concat_ws(':', length, unix_millis(modificationTime)) AS version"
-        )
-        # A scan has no row for a file without bytes, but emptying a file also replaces it.
-        names = [{"file_name": uri.replace(":///", ":/", 1)} for uri in listing.inputFiles()]
-        every_file = from_rows(self.spark, names, "file_name string")
-        return filled.join(every_file, "file_name", "full").fillna("empty", ["version"])
-
-    def lines_of(self, files: DataFrame) -> Iterator[DataFrame]:
-        """The lines of the ``files`` alone, in portions that each name a bounded number of files."""
-        scan = _with_origin(self.spark.read.text(self.path))
-        names = (row.file_name for row in files.select("file_name").toLocalIterator())
-        for portion in itertools.batched(names, limits_of(files).top_rows):
-            yield with_line_numbers(scan.where(F.col("file_name").isin(*portion)))
+    def versions(self, known: DataFrame | None = None) -> DataFrame:
+        """``file_name``, a ``version`` that changes with the file, and the file as its only one of ``parts``."""
+        listing = _listing(self.spark, self.path)
+        return listing.selectExpr("path AS file_name", "stamp AS version", "array(struct(path, stamp)) AS parts")
+
+    def lines_of(self, files: DataFrame) -> DataFrame:
+        """The lines of some rows of :meth:`versions`. No other file is opened."""
+        return with_line_numbers(_with_origin(_only_paths(self.spark.read.text(self.path), files.select("file_name"))))
 
     def stream(self) -> DataFrame:
         """Whole files as they arrive. :func:`with_line_numbers` completes each batch."""
         return _with_origin(stream_files(self.spark, self.spark.readStream.format("text"), self.path))
 
+    def whole_files(self, batch: DataFrame, done: DataFrame | None) -> DataFrame:
+        """The lines of a batch of :meth:`stream`, whose files are always whole and new."""
+        return with_line_numbers(batch)
+
 
 @dataclass(frozen=True)
 class LineTable:
@@ -76,20 +74,70 @@ class LineTable:
         """``file_name``, ``line_no`` and ``line``."""
         return self.spark.read.schema(LINE_SCHEMA).parquet(self.path)
 
-    def versions(self) -> DataFrame:
-        """``file_name`` and a ``version`` that is a checksum of the file's lines."""
-        version = F.concat_ws(":", F.count("*"), F.bit_xor(F.xxhash64("line_no", "line")))
-        return self.lines().groupBy("file_name").agg(version.alias("version"))
+    def versions(self, known: DataFrame | None = None) -> DataFrame:
+        """``file_name``, a checksum of its lines as ``version``, and the Parquet ``parts`` that hold them.
+
+        Parts that are still as an earlier result, ``known``, describes them are not opened.
+        """
+        listing, scan, shares = checkpointed(_listing(self.spark, self.path)), self.lines(), []
+        if known is not None:
+            earlier = known.select("file_name", F.inline("parts"))
+            shares.append(earlier.join(listing, ["path", "stamp"], "left_semi"))
+            scan = _only_paths(scan, listing.join(earlier, ["path", "stamp"], "left_anti").select("path"))
+        counted = scan.groupBy("file_name", F.col("_metadata.file_path").alias("path")).agg(
+            F.count("*").alias("n_lines"), F.bit_xor(line_hash()).alias("checksum")
+        )
+        return functools.reduce(DataFrame.unionByName, shares, counted.join(listing, "path")).groupBy("file_name").agg(
+            F.expr("concat_ws(':', sum(n_lines), bit_xor(checksum)) AS version"),
+            F.expr("sort_array(collect_list(struct(path, stamp, n_lines, checksum))) AS parts"),
+        )
 
-    def lines_of(self, files: DataFrame) -> Iterator[DataFrame]:
-        """The lines of the ``files`` alone."""
-        yield lookup_join(self.lines(), files.select("file_name"), ["file_name"], "left_semi")
+    def lines_of(self, files: DataFrame) -> DataFrame:
+        """The lines of some rows of :meth:`versions`. Only their parts are opened."""
+        scan = _only_paths(self.lines(), files.select(F.explode("parts.path")).distinct())
+        return lookup_join(scan.drop("_metadata"), files.select("file_name"), ["file_name"], "left_semi")
 
     def stream(self) -> DataFrame:
         """The lines of the table's Parquet files as they arrive."""
         reader = self.spark.readStream.format("parquet").schema(LINE_SCHEMA)
         return stream_files(self.spark, reader, self.path)
 
+    def whole_files(self, batch: DataFrame, done: DataFrame | None) -> DataFrame:
+        """All lines of a batch's files that are not ``done``, also those in parts that come in later batches."""
+        names = batch.select("file_name").distinct()
+        names = checkpointed(names if done is None else names.join(done, "file_name", "left_anti"))
+        first, last = map(F.lit, names.agg(F.min("file_name"), F.max("file_name")).first())
+        nearby = self.lines().where(F.col("file_name").between(first, last))
+        return lookup_join(nearby, names, ["file_name"], "left_semi")
+
+
+class Delivery(NamedTuple):
+    """What has come in since a job last recorded the versions of its files."""
+
+    files: DataFrame
+    """The versions that need recording, whether the content ``is_changed``, and the job's earlier notes."""
+
+    lines: DataFrame
+    """All lines of the changed files."""
+
+
+def find_delivery(source: TextFiles | LineTable, known: DataFrame | None, notes: str) -> Delivery:
+    """Compare ``source`` with the ``known`` versions, which also have the columns of the DDL string ``notes``."""
+    noted = StructType.fromDDL(notes)
+    if known is None:
+        blanks = {field.name: F.lit(None).cast(field.dataType) for field in noted}
+        files = source.versions().withColumn("is_changed", F.lit(True)).withColumns(blanks)
+        return Delivery(checkpointed(files), source.lines())
+    compared = source.versions(known).join(known.select("file_name", F.struct("*").alias("old")), "file_name", "left")
+    differing = compared.where("NOT parts <=> old.parts").selectExpr("*", "NOT version <=> old.version AS is_changed")
+    files = checkpointed(differing.withColumns({name: F.col("old")[name] for name in noted.names}).drop("old"))
+    return Delivery(files, source.lines_of(files.where("is_changed")))
+
+
+def line_hash() -> Column:
+    """A hash of a line and its position."""
+    return F.xxhash64("line_no", "line")
+
 
 def open_lines(spark: SparkSession, path: str) -> TextFiles | LineTable:
     """The lines at ``path``: a line table if it ends in ``.parquet``, otherwise text files."""
@@ -99,30 +147,51 @@ def open_lines(spark: SparkSession, path: str) -> TextFiles | LineTable:
 
 
 def stream_files(spark: SparkSession, reader: DataStreamReader, path: str) -> DataFrame:
-    """Stream ``path``. Spark watches only folders and patterns, so a file becomes a pattern."""
+    """Stream ``path`` in bounded batches. Spark watches only folders and patterns, so a file becomes a pattern."""
     if is_file(spark, path):
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    return reader.load(path)
+    return reader.option("maxBytesPerTrigger", limits_of(spark).batch_bytes).load(path)
 
 
 def with_line_numbers(scan: DataFrame) -> DataFrame:
     """Number the lines of a text scan within their files, however the files were split.
 
     A task reads a split in order, so a line's number is its distance from the split's first line
-    plus the lines of the file's earlier splits. Only one row per split is shuffled.
+    plus the lines of the file's earlier splits. A first scan counts those, and no line is copied.
+    Both scans must split alike even if executors come and go, so this fixes the session's
+    ``spark.sql.files.minPartitionNum`` if it is unset. Should they still differ, the job fails.
     """
     if "line_no" in scan.columns:
         return scan
-    split = ["file_name", "split_start"]
-    # The checkpoint keeps the serial numbers the same for both of their readers.
-    serial = checkpointed(scan.withColumn("serial", F.monotonically_increasing_id()))
+    spark, split = scan.sparkSession, ["file_name", "split_start"]
+    if spark.conf.get(_LEAST_SPLITS, None) is None:
+        spark.conf.set(_LEAST_SPLITS, spark.sparkContext.defaultParallelism)
+    serial = scan.withColumn("serial", F.monotonically_increasing_id())
     splits = serial.groupBy(*split).agg(F.count("*").alias("n_lines"), F.min("serial").alias("first"))
-    lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("split_start"))
-    shifts = splits.select(*split, (lines_so_far - F.col("n_lines") - F.col("first")).alias("shift"))
-    return lookup_join(serial, shifts, split).select(
-        "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line"
-    )
+    earlier = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("split_start")) - F.col("n_lines")
+    line_no = """IF(serial - first BETWEEN 0 AND n_lines - 1, earlier + serial - first,
+                    raise_error('the splits of ' || file_name || ' changed while it was read')) AS line_no"""
+    joined = lookup_join(serial, splits.withColumn("earlier", earlier), split, "left")
+    return joined.selectExpr("file_name", line_no, "line")
+
+
+def _listing(spark: SparkSession, path: str) -> DataFrame:
+    """Every file's ``path`` and a ``stamp`` of its length and time. No file is opened."""
+    files = spark.read.format("binaryFile").load(path)
+    stamp = "concat_ws(':', length, unix_millis(modificationTime)) AS stamp"
+    # A scan has no row for a file without bytes, but emptying a file also replaces it. Only
+    # Spark's own index of the files, which it keeps for any scan, names those too.
+    indexed = from_rows(spark, [{"path": uri.replace(":///", ":/", 1)} for uri in files.inputFiles()], "path string")
+    filled = files.selectExpr("_metadata.file_path AS path", stamp)
+    return filled.join(indexed, "path", "full").fillna("empty", ["stamp"])
+
+
+def _only_paths(scan: DataFrame, paths: DataFrame) -> DataFrame:
+    """Spark skips files only for constant paths, so each portion of the scan names a bounded number."""
+    portions = itertools.batched((path for (path,) in paths.toLocalIterator()), limits_of(scan).top_rows)
+    chosen = (scan.where(F.col("_metadata.file_path").isin(*portion)).select("*", "_metadata") for portion in portions)
+    return functools.reduce(DataFrame.union, chosen, scan.select("*", "_metadata").limit(0))
 
 
 def _with_origin(text: DataFrame) -> DataFrame:

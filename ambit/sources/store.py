@@ -47,6 +47,10 @@ class Store:
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
         return rows.drop(_PART, "_age")
 
+    def get(self, table: str) -> DataFrame | None:
+        """Like :meth:`read`, but ``None`` for a table that was never written."""
+        return self.read(table) if table in self else None
+
     def expect(self, **settings: object) -> dict[str, object]:
         """Return ``settings``, or raise ``ValueError`` if earlier commits noted other ones."""
         for name, value in settings.items():
@@ -101,7 +105,7 @@ class Store:
         if table in self:
             changes = checkpointed(changes)
             stored = self.read(table) if within is None else self.read(table).where(within)
-            both = changes.unionByName(lookup_join(stored, changes.select(*keys), keys, "left_semi", changes.count()))
+            both = changes.unionByName(lookup_join(stored, changes.select(*keys), keys, "left_semi"))
             values = [F.expr(f"{aggregate}({name})").alias(name) for name, aggregate in combine.items()]
             changes = both.groupBy(*keys).agg(*values)
         self.upsert(table, changes, keys)

@@ -12,7 +12,7 @@ from ambit.operators.clustering.centers import center_table
 from ambit.operators.clustering.evaluation import nearest_center
 from ambit.operators.clustering.grid_summary import as_cells, centers_of_summary, summarize_on_grid
 from ambit.scratch import cached
-from ambit.sources.lines import with_line_numbers
+from ambit.sources.lines import LineTable, TextFiles
 from ambit.sources.store import Store
 from ambit.streaming.runner import StreamJob
 
@@ -43,14 +43,14 @@ def outlier_alert_stream(points: DataFrame, centers: DataFrame, radius: float, o
     return StreamJob(points, output, append)
 
 
-def file_coreset_stream(lines: DataFrame, size: int, dimension: int, output: str) -> StreamJob:
+def file_coreset_stream(source: TextFiles | LineTable, size: int, dimension: int, output: str) -> StreamJob:
     """Append a coreset of up to ``size`` picks to the table ``picks`` for each file, which arrives whole."""
     require_at_least(1, size=size)
 
     def append(batch: DataFrame, store: Store) -> None:
-        store.append("picks", file_coresets(with_line_numbers(batch), size, dimension))
+        store.append("picks", file_coresets(source.whole_files(batch, store.get("picks")), size, dimension))
 
-    return StreamJob(lines, output, append)
+    return StreamJob(source.stream(), output, append)
 
 
 def kcenter_stream(points: DataFrame, k: int, z: int, output: str) -> StreamJob:
@@ -67,9 +67,8 @@ def kcenter_stream(points: DataFrame, k: int, z: int, output: str) -> StreamJob:
             known = cells.unionByName(store.read("summary")) if "summary" in store else cells
             summary = summarize_on_grid(known, k, z, level=store.notes.get("level"))
         store.notes.update(settings, level=summary.level)
-        store.replace("summary", batch.sparkSession.createDataFrame(summary.cells, cells.schema))
-        n_points = F.lit(int(summary.cells["weight"].to_numpy().sum())).cast("bigint")
+        store.replace("summary", summary.cells)
         centers = center_table(batch, centers_of_summary(summary, k, z))
-        store.replace("centers", centers.withColumn("n_points", n_points))
+        store.replace("centers", centers.withColumn("n_points", F.lit(summary.weight).cast("bigint")))
 
     return StreamJob(points.select("point_id", "vec"), output, merge)

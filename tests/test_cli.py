@@ -61,6 +61,7 @@ def test_clustering_reports(run, inbox, job, buckets, phases):
     figures = ("points", "k", "z", "initial_radius", "final_radius", "guesses", "objective", "center 0", "center 1")
     assert [report[name] for name in figures][:-1] == ["5", "2", "1", "0.5", "0.5", "1", "1.0", "0.0,0.0"]
     assert report["center 1"].startswith("20.0,")
+    assert (report["input"], report["lines left out"]) == (str(inbox), "1")
 
 
 def test_transaction_jobs(run, inbox, tmp_path):

@@ -4,6 +4,8 @@ import gzip
 import os
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,6 +69,19 @@ def test_transactions_are_loaded_once(spark, inbox, output, stop_before_commit):
         assert file_name.endswith("/1.csv") and (line_no, line) == (1, "junk")
 
 
+@pytest.mark.parametrize("job", [ingest.ingest_transactions, ingest.ingest_points])
+def test_a_file_that_was_replaced_is_refused_whatever_its_length(spark, inbox, output, job):
+    deliver(inbox, "1.csv", ["1,1", "2,2"])
+    job(spark, inbox, output)
+    loaded = rows_of(Store(spark, output).read("files"))
+
+    for n_lines in range(4):
+        deliver(inbox, "1.csv", ["1,1", "8,8", "9,9"][:n_lines])
+        with pytest.raises(ValueError, match="1.csv no longer begins with its loaded lines"):
+            job(spark, inbox, output)
+    assert rows_of(Store(spark, output).read("files")) == loaded
+
+
 def test_later_point_files_keep_earlier_ids_and_the_dimension(spark, inbox, output):
     deliver(inbox, "b.csv", ["x,y", "1,2"])
     ingest.ingest_points(spark, inbox, output)
@@ -137,6 +152,8 @@ def test_labelling_resumes_after_the_last_finished_table(spark, output, stop_bef
     )
     with pytest.raises(ValueError, match="k=3"):
         cluster_tables.cluster_and_label(rows, 4, 2, 4, output)
+    with pytest.raises(ValueError, match="source="):
+        cluster_tables.cluster_and_label(point_table(spark, points + 1), 3, 2, 4, output)
 
 
 def test_refresh_summarizes_only_new_and_replaced_files(spark, inbox, output):
@@ -159,19 +176,28 @@ def test_refresh_summarizes_only_new_and_replaced_files(spark, inbox, output):
     ]
 
 
-def test_refresh_does_not_open_unchanged_files(spark, inbox, output):
-    old = inbox / "old.csv.gz"
-    old.write_bytes(gzip.compress(b"0,0\n"))
-    cluster_tables.refresh_centers(spark, inbox, 2, 0, output, 2)
-    # Reading the file would now fail, but its size and time are as before.
-    before = old.stat()
-    old.write_bytes(b"x" * before.st_size)
-    os.utime(old, ns=(before.st_atime_ns, before.st_mtime_ns))
-    deliver(inbox, "new.csv", ["5,5"])
-
-    store = cluster_tables.refresh_centers(spark, inbox, 2, 0, output, 2)
-
-    assert rows_of(store.read("centers"), "vec") == [([0.0, 0.0],), ([5.0, 5.0],)]
+def spoil_unnoticeably(path):
+    """Reading the file will fail, but its size and time are as before."""
+    before = path.stat()
+    path.write_bytes(b"x" * before.st_size)
+    os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
+@pytest.mark.parametrize("folder", ["texts", "lines.parquet"])
+def test_reruns_do_not_open_unchanged_files(spark, tmp_path, folder):
+    inbox = tmp_path / folder
+    inbox.mkdir()
+    for name, line in [("old", "0,0"), ("recent", "5,5")]:
+        path = inbox / f"{name}.gz"
+        if folder == "texts":
+            path.write_bytes(gzip.compress(line.encode()))
+        else:
+            pq.write_table(pa.table({"file_name": [name], "line_no": [0], "line": [line]}), path)
+        refreshed = cluster_tables.refresh_centers(spark, inbox, 2, 0, tmp_path / "centers", 2)
+        loaded = ingest.ingest_points(spark, inbox, tmp_path / "points")
+        spoil_unnoticeably(path)
+
+    assert rows_of(refreshed.read("centers"), "vec") == rows_of(loaded.read("points"), "vec") == [([0, 0],), ([5, 5],)]
 
 
 def test_refresh_notices_a_changed_file_in_a_line_table(spark, tmp_path, output):

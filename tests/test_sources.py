@@ -12,7 +12,7 @@ from ambit.sources.coordinates import parse_points, read_points
 from ambit.sources.lines import open_lines
 from ambit.sources.store import Store
 from ambit.sources.transactions import FIELDS, parse_transactions
-from tests.support import rows_of, session_settings, table
+from tests.support import checkpoints_of, rows_of, session_settings, table
 
 
 def lines(spark, texts):
@@ -26,8 +26,13 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, any_plan, tmp_pat
     (tmp_path / "d.txt.gz").write_bytes(gzip.compress(b"packed\n"))
 
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "200", "spark.sql.files.openCostInBytes": "1"}):
-        found = rows_of(open_lines(spark, tmp_path).lines())
+        with checkpoints_of(spark) as written:
+            numbered = open_lines(spark, tmp_path).lines()
+        found = rows_of(numbered)
 
+    assert not any("line" in columns for columns in written)
+    with pytest.raises(Exception, match="changed while it was read"):
+        rows_of(numbered, "line_no")
     assert [row[1:] for row in found] == [(0, "only"), *enumerate(content["b c.txt"]), (0, "packed")]
 
 

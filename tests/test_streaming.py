@@ -3,17 +3,20 @@
 import datetime as dt
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from ambit.operators.clustering.grid_summary import cell_budget
 from ambit.operators.spatial.points import usable_points
+from ambit.plans import streams
 from ambit.sources.lines import open_lines
 from ambit.sources.store import Store
+from ambit.sources.tables import SCHEMAS, table_path
 from ambit.streaming import points as point_streams
 from ambit.streaming import retail as retail_streams
 from ambit.streaming.runner import StreamJob
 from tests import brute_force
-from tests.support import center_table, deliver, rows_of, sale, table, towns
+from tests.support import center_table, deliver, queries_of, rows_of, sale, session_settings, table, towns, tuples
 
 LOG = "product_id string, customer_id bigint, quantity bigint, invoice_ts timestamp_ntz, loaded_ts timestamp_ntz"
 POINTS = "point_id bigint, vec array<double>, seen timestamp_ntz"
@@ -54,6 +57,28 @@ class Feed:
         table(self.spark, rows, self.schema).write.mode("append").parquet(self.folder)
 
 
+@pytest.fixture(scope="module")
+def backlog_dir(odd_dir, tmp_path_factory):
+    """The awkward tables with their rows dealt over two Parquet files each, which also cuts every raw file."""
+    folder = tmp_path_factory.mktemp("backlog")
+    for name in SCHEMAS:
+        rows = pq.read_table(table_path(odd_dir, name))
+        (folder / f"{name}.parquet").mkdir()
+        for part in range(2):
+            pq.write_table(rows.take(np.arange(part, len(rows), 2)), folder / f"{name}.parquet" / f"{part}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", queries_of(streams))
+def test_a_backlog_in_bounded_batches_ends_like_one_batch(spark, result_of, odd_dir, backlog_dir, monkeypatch, name):
+    expected, process, batches = tuples(result_of(getattr(streams, name), odd_dir)), StreamJob.process, []
+    monkeypatch.setattr(StreamJob, "process", lambda job, batch, n: batches.append(n) or process(job, batch, n))
+
+    with session_settings(spark, {"spark.ambit.batch_bytes": "1"}):
+        assert tuples(getattr(streams, name)(spark, backlog_dir).toArrow()) == expected
+    assert batches == [0, 1]
+
+
 def test_ingest_loads_each_line_once(spark, inbox, output, after_two_stops):
     job = retail_streams.ingest_stream(open_lines(spark, inbox).stream(), output)
     deliver(inbox, "1.csv", [sale("a", 1), sale("a", 1), "junk"])
@@ -131,7 +156,7 @@ def test_each_alert_is_raised_once(spark, any_plan, inbox, output, after_two_sto
 
 
 def test_each_file_is_summarized_once(spark, inbox, output, after_two_stops):
-    job = point_streams.file_coreset_stream(open_lines(spark, inbox).stream(), 4, 2, output)
+    job = point_streams.file_coreset_stream(open_lines(spark, inbox), 4, 2, output)
     deliver(inbox, "1.csv", towns(1, 50))
     job.catch_up()
     deliver(inbox, "2.csv", towns(2, 50))
