@@ -13,6 +13,10 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Up to this many fixed coordinates are written into a query's generated code. More would outgrow
+# the method size that the JVM still compiles.
+INLINE_COORDINATES = 64
+
 
 def is_finite(vec: str) -> Column:
     """True if the array is not empty and holds no null, NaN or infinity. Never null."""
@@ -54,11 +58,19 @@ def places_literal(places: Iterable[Sequence[float]]) -> Column:
     return F.expr(_places(places))
 
 
-def first_within(vec: str, places: Iterable[Sequence[float]], radius: float) -> Column:
+def first_within(vec: str, places: Sequence[Sequence[float]], radius: float) -> Column:
     """The position, from 1, of the first fixed place within ``radius`` of the point; 0 if none."""
-    squares = f"zip_with({vec}, place, (a, b) -> (a - b) * (a - b))"
-    is_near = f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square)) <= {double_sql(radius)}"
-    return F.expr(f"array_position(transform({_places(places)}, place -> {is_near}), true)")
+    if not places:
+        return F.lit(0).cast("bigint")
+
+    def is_near(place: Iterable[str]) -> str:
+        return f"{_length(f'{vec}[{axis}] - {value}' for axis, value in enumerate(place))} <= {double_sql(radius)}"
+
+    if len(places) * len(places[0]) <= INLINE_COORDINATES:
+        cases = (f"WHEN {is_near(map(double_sql, place))} THEN {n}L" for n, place in enumerate(places, 1))
+        return F.expr(f"CASE {' '.join(cases)} ELSE 0L END")
+    any_place = (f"place[{axis}]" for axis in range(len(places[0])))
+    return F.expr(f"array_position(transform({_places(places)}, place -> {is_near(any_place)}), true)")
 
 
 def per_axis(aggregate: str, vec: str, dimension: int, by: str | None = None) -> Column:

@@ -77,6 +77,13 @@ class Boxes:
 
         return self._walk(queries, descend)
 
+    def ball_bounds(self, queries: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
+        """For each query and weight column, the totals of the leaves inside its ball, and of all it touches."""
+        inside, on_rim = np.zeros((2, len(queries), self._totals.shape[1]), dtype=np.int64)
+        for rows, leaves in self.cut_by_balls(queries, radius, inside):
+            add_rows(on_rim, rows, self._totals[self._n_leaves + leaves])
+        return inside, inside + on_rim
+
     def maybe_nearest(self, queries: np.ndarray, known: np.ndarray) -> Iterator[tuple]:
         """Yield (query rows, leaves) that could match or beat each query's ``known`` distance."""
         bound = known.copy()

@@ -3,7 +3,8 @@
 The greedy rule is sequential: the heaviest ball, then the heaviest of what remains. But a center
 changes only the balls within its reach, so a ball that outweighs every other within reach will be
 chosen, with exactly its present weight, whenever its turn comes. Each pass over the table takes
-all such balls at once, and sorting them by weight restores the sequential order.
+all such balls at once, and sorting them by weight restores the sequential order. For
+the other balls an upper bound is enough, which spares a large table most of the exact weighing.
 """
 
 from __future__ import annotations
@@ -26,8 +27,9 @@ from ambit.kernels.covering import Guess, Search, doubling_guesses, half_least_d
 from ambit.limits import limits_of, task_count
 from ambit.operators.clustering.centers import SEARCH_COLUMNS, center_table
 from ambit.operators.clustering.coresets import rough_traversal
+from ambit.operators.clustering.heavy_balls import BallScales
 from ambit.operators.ranking import nth_row
-from ambit.operators.spatial.balls import with_ball_weights, with_covered
+from ambit.operators.spatial.balls import with_covered
 from ambit.operators.spatial.nearest import spacing
 from ambit.operators.spatial.points import MOST_GRID_AXES, dimension_of, distinct_locations, weight_of
 from ambit.scratch import cached
@@ -62,7 +64,7 @@ def greedy_cover(points: DataFrame, k: int, radius: float, alpha: float = 0.0) -
     require_at_least(0, radius=radius, alpha=alpha)
     guess = Guess(radius, alpha)
     with _locations(points) as locations:
-        return center_table(points, _cover(locations, k, guess.ball, guess.cover), _STEP_COLUMNS)
+        return center_table(points, _cover(BallScales(locations), k, guess.ball, guess.cover), _STEP_COLUMNS)
 
 
 def extend_centers(points: DataFrame, centers: DataFrame, k: int, radius: float) -> DataFrame:
@@ -70,7 +72,7 @@ def extend_centers(points: DataFrame, centers: DataFrame, k: int, radius: float)
     require_at_least(1, k=k)
     open_weight = F.when(F.col("covered"), 0).otherwise(weight_of(points))
     with _locations(with_covered(points, centers, radius).withColumn("weight", open_weight)) as locations:
-        return center_table(points, _cover(locations, k, radius, radius), _STEP_COLUMNS)
+        return center_table(points, _cover(BallScales(locations), k, radius, radius), _STEP_COLUMNS)
 
 
 def initial_radius(points: DataFrame, k: int, z: int) -> float:
@@ -101,9 +103,9 @@ def weighted_kcenter_outliers(
     require_at_least(0, alpha=alpha)
     with cached(points), _locations(points) as locations:
         start = initial_radius(points, k, z) if start is None else start
-        restart = start or initial_radius(locations, k, z)
+        restart, scales = start or initial_radius(locations, k, z), BallScales(locations)
         for guess in _worth_trying(doubling_guesses(start, restart, alpha), locations, k, z):
-            centers = _cover(locations, k, guess.ball, guess.cover)
+            centers = _cover(scales, k, guess.ball, guess.cover)
             uncovered_weight = centers[-1]["uncovered_weight"] if centers else 0
             if uncovered_weight <= z:
                 break
@@ -134,18 +136,17 @@ def _worth_trying(guesses: Iterator[Guess], locations: DataFrame, k: int, z: int
     )
 
 
-def _cover(locations: DataFrame, k: int, ball: float, cover: float) -> list[dict]:
+def _cover(scales: BallScales, k: int, ball: float, cover: float) -> list[dict]:
     """The greedy centers in order, each with the weight that is uncovered after it."""
     centers: list[_Center] = []
     while True:
-        uncovered = locations.where("weight > 0").where(_first_to_cover(centers, cover) == 0)
-        weighed = with_ball_weights(locations.select("point_id", "vec"), uncovered, ball)
+        weighed = scales.weigh(_first_to_cover(centers, cover) == 0 if centers else None, ball, ball + cover, k)
         certain, contender = _certain_centers(_best_per_cell(weighed, ball + cover), k, ball, cover)
         centers = sorted(centers + certain, key=_Center.turn)[:k]
         if contender is None or (len(centers) == k and centers[-1].turn() <= contender.turn()):
             break
 
-    covered_by = dict(locations.groupBy(_first_to_cover(centers, cover)).sum("weight").collect())
+    covered_by = dict(scales.locations.groupBy(_first_to_cover(centers, cover)).sum("weight").collect())
     left, rows = sum(covered_by.values()), []
     for position, center in enumerate(centers, 1):
         left -= covered_by[position]
@@ -163,7 +164,7 @@ def _best_per_cell(weighed: DataFrame, reach: float) -> pa.Table:
     side = float(np.clip(reach / _CELLS_PER_REACH, 1e-150, 1e150))
     cells = weighed.where("ball_weight > 0").groupBy(grid_cell("vec", side, min(dimension, MOST_GRID_AXES)))
     best = cells.agg(
-        F.expr("min_by(struct(point_id, vec, ball_weight), struct(-ball_weight, point_id)) AS best"),
+        F.expr("min_by(struct(point_id, vec, ball_weight, is_exact), struct(-ball_weight, point_id)) AS best"),
         per_axis("min", "vec", dimension).alias("low"),
         per_axis("max", "vec", dimension).alias("high"),
     ).select("best.*", "low", "high")
@@ -179,7 +180,7 @@ def _certain_centers(cells: pa.Table, k: int, ball: float, cover: float) -> tupl
     leaders = [_Center(**row) for row in cells.select(_Center._fields).to_pylist()]
     places, low, high = (to_matrix(cells[name]) for name in ("vec", "low", "high"))
     reach = (ball + cover) * ROUNDING_SLACK
-    may_gain, undisturbed = np.ones((2, len(leaders)), dtype=bool)
+    may_gain, undisturbed = np.ones(len(leaders), dtype=bool), np.array(cells["is_exact"], dtype=bool)
     certain = []
     for row, place in enumerate(places):
         if not undisturbed[row] or len(certain) == k:

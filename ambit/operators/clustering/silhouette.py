@@ -1,94 +1,154 @@
-"""The silhouette (Rousseeuw, 1987) of every cluster, without comparing all pairs of points."""
+"""The silhouette (Rousseeuw, 1987) of every cluster, within a proven error, without comparing all pairs."""
 
 from __future__ import annotations
 
+import functools
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ambit.arguments import require_positive
 from ambit.functions.geometry import distance, per_axis
 from ambit.functions.grid import grid_cell
-from ambit.kernels.arrays import distance_matrix, to_matrix, with_columns
-from ambit.limits import collect_within, limits_of, task_count
+from ambit.kernels.arrays import ROUNDING_SLACK, distance_matrix, lists_by_row, to_matrix, with_columns
+from ambit.limits import collect_within, limits_of
 from ambit.operators.arrow import map_chunks, meet_in_tiles, schema_with
 from ambit.operators.joins import lookup_join
 from ambit.operators.spatial.points import MOST_GRID_AXES, grid_dimension_of
 from ambit.operators.spatial.tiles import with_query_number
 from ambit.scratch import cached, checkpointed
 
-_CELLS_PER_SPREAD = 8
-_USUAL_CELLS = 500
-# The points of two cells are farther apart on average than the cells' centroids. This share of
-# their variance, added to the squared distance, makes up for it within a cell and between neighbors.
+# Cells per spread in each attempt: for the points whose silhouette is asked, and for those they are
+# measured against. The error falls with the size of the first, and with the square of the second.
+_GRIDS = [(16 * 4**attempt, 8 * 2**attempt) for attempt in range(12)]
+# The mean distance to a cell's points lies between the root of the squared distance to its centroid
+# plus none and plus all of its variance. This share gives the estimate between those bounds.
 _VARIANCE_SHARE = 0.7
 _DISTANCES_AT_ONCE = 2**17
+_SUMS = ("least", "likely", "most")
 
 
-def approx_silhouette(assigned: DataFrame) -> DataFrame:
-    """Per ``center_rank``, its exact ``n_points`` and an estimate of their mean ``silhouette``.
+def approx_silhouette(assigned: DataFrame, error: float = 0.05) -> DataFrame:
+    """Per ``center_rank``, its exact ``n_points`` and their mean ``silhouette`` within ``error``.
 
     Each cluster is merged into cells that are small against its spread and grow with the distance
-    from its centroid. Every mean distance to the cluster is at least of that order, so it keeps a
-    small relative error, far outliers included, from a few hundred cells.
+    from its centroid. Besides the estimate, the cells give bounds on the true value. A cluster whose
+    bounds are too wide, as when one far outlier makes up its spread, is done again with finer cells.
     """
-    cells = _cluster_cells(assigned.select("center_rank", "vec"))
-    sums = _distance_sums(cells).groupBy("_query", "center_rank", "weight", "other_rank").agg(
-        F.sum("total").alias("total"), F.sum("n_others").alias("n_others")
+    require_positive(error=error)
+    dimension, settled = grid_dimension_of(assigned), []
+    with cached(assigned.select("center_rank", "vec")) as points:
+        clusters = _clusters(points, dimension)
+        n_clusters = clusters.count()
+        pending = members = lookup_join(points, clusters, ["center_rank"], lookup_rows=n_clusters)
+        for fine, coarse in _GRIDS:
+            asked, others = with_query_number(_cells(pending, fine, dimension)), _cells(members, coarse, dimension)
+            found = checkpointed(_with_errors(_distance_sums(asked, checkpointed(others), clusters)))
+            is_unsure = (F.col("error") > error) & F.lit(fine < _GRIDS[-1][0])
+            settled.append(found.where(~is_unsure).drop("error"))
+            unsure = found.where(is_unsure).select("center_rank")
+            if not (n_unsure := unsure.count()):
+                break
+            pending = lookup_join(members, unsure, ["center_rank"], "left_semi", n_unsure)
+    return functools.reduce(DataFrame.union, settled)
+
+
+def _clusters(points: DataFrame, dimension: int) -> DataFrame:
+    """Each cluster's ``centroid`` and ``spread``, the mean distance from it."""
+    centroids = points.groupBy("center_rank").agg(per_axis("avg", "vec", dimension).alias("centroid"))
+    by_cluster = lookup_join(points, centroids, ["center_rank"]).groupBy("center_rank", "centroid")
+    return checkpointed(by_cluster.agg(F.avg(distance("vec", "centroid", dimension)).alias("spread")))
+
+
+def _cells(members: DataFrame, cells_per_spread: int, dimension: int) -> DataFrame:
+    """Each cell's centroid as ``vec``, and its points' ``variance``, ``diameter`` and number as ``weight``."""
+    unit = F.expr("coalesce(nullif(spread, 0D), 1D)")
+    rings_out = F.ceil(F.log2(F.greatest(distance("vec", "centroid", dimension) / unit, F.lit(1.0))))
+    sized = members.withColumn("side", unit * F.pow(2, rings_out) / cells_per_spread)
+    merged = sized.groupBy("center_rank", "side", grid_cell("vec", "side", dimension)).agg(
+        *(per_axis(name, "vec", dimension).alias(name) for name in ("avg", "min", "max")),
+        sum(F.var_pop(F.col("vec")[axis]) for axis in range(dimension)).alias("variance"),
+        F.count("*").alias("weight"),
     )
-    means = sums.groupBy("_query", "center_rank", "weight").agg(
-        F.expr("min(IF(other_rank = center_rank, try_divide(total, n_others - 1), NULL)) AS own"),
-        F.expr("min(IF(other_rank != center_rank, total / n_others, NULL)) AS other"),
+    # Rounding could leave the mean of equal values beside them.
+    vec, diameter = F.expr("IF(min = max, min, avg) AS vec"), distance("min", "max", dimension).alias("diameter")
+    return merged.select("center_rank", vec, "variance", diameter, "weight")
+
+
+def _distance_sums(cells: DataFrame, others: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Partial sums of the distances from each cell to its own cluster and to those that may be the next."""
+    limits = limits_of(cells).for_dimension(MOST_GRID_AXES)
+    routes = schema_with(cells, "_tile array<bigint>")
+    if (few := collect_within(clusters, limits.broadcast_rows)) is not None:
+        routed = map_chunks(cells, lambda some: _with_rivals(some, few), routes)
+    else:
+        sides = (side.withColumn("_tile", F.lit(0)) for side in (cells, clusters))
+        routed = meet_in_tiles(*sides, _with_rivals, routes, limits.search_rows)
+    visitors = checkpointed(routed).withColumn("_tile", F.explode("_tile"))
+    schema = schema_with(visitors.drop("vec"), "least double, likely double, most double, n_others bigint")
+    residents = others.withColumn("_tile", F.col("center_rank").cast("bigint"))
+    return meet_in_tiles(visitors, residents, _sum_distances, schema, limits.search_rows)
+
+
+def _with_rivals(cells: pa.Table, clusters: pa.Table) -> pa.Table:
+    """A mean distance is at least that to the centroid, and at most the spread more."""
+    ranks, centroids, found = clusters["center_rank"].to_numpy(), to_matrix(clusters["centroid"]), []
+    for some in cells.to_batches(max(1, _DISTANCES_AT_ONCE // clusters.num_rows)):
+        least = distance_matrix(to_matrix(some["vec"]), centroids)
+        is_own = some["center_rank"].to_numpy()[:, None] == ranks
+        enough = np.where(is_own, np.inf, least + clusters["spread"].to_numpy()).min(axis=1, keepdims=True)
+        rows, columns = np.nonzero(is_own | ~(least > enough * ROUNDING_SLACK))
+        found.append(lists_by_row([(rows, ranks[columns])], some.num_rows))
+    return with_columns(cells, _tile=pa.concat_arrays(found))
+
+
+def _sum_distances(cells: pa.Table, others: pa.Table) -> pa.Table:
+    coords, variances, weights = to_matrix(others["vec"]), others["variance"].to_numpy(), others["weight"].to_numpy()
+    sums = []
+    for some in cells.to_batches(max(1, _DISTANCES_AT_ONCE // others.num_rows)):
+        apart = distance_matrix(to_matrix(some["vec"]), coords)
+        scatter = _VARIANCE_SHARE * np.add.outer(some["variance"].to_numpy(), variances)
+        sums.append([apart @ weights, np.sqrt(apart**2 + scatter) @ weights, np.sqrt(apart**2 + variances) @ weights])
+    return with_columns(cells, **dict(zip(_SUMS, np.hstack(sums))), n_others=np.full(cells.num_rows, weights.sum()))
+
+
+def _with_errors(sums: DataFrame) -> DataFrame:
+    """Each cluster's ``n_points``, its ``silhouette`` and a bound on the ``error`` of that."""
+    cell = ["_query", "center_rank", "weight", "variance", "diameter"]
+    totals = sums.groupBy(*cell, "_tile").agg(*(F.sum(name).alias(name) for name in (*_SUMS, "n_others")))
+    means = totals.groupBy(cell).agg(
+        *(F.expr(f"min(IF(_tile = center_rank, try_divide({n}, n_others - 1), NULL)) AS own_{n}") for n in _SUMS),
+        *(F.expr(f"min(IF(_tile != center_rank, {n} / n_others, NULL)) AS other_{n}") for n in _SUMS),
+        F.expr("min(IF(_tile = center_rank, try_divide(n_others, n_others - 1), NULL)) AS slope"),
     )
-    silhouette = F.expr("coalesce(try_divide(other - own, greatest(own, other)), 0D)")
+    estimate = _silhouette("own_likely", "other_likely")
+    lowest, highest = _silhouette("own_most", "other_least"), _silhouette("own_least", "other_most")
+    error = F.greatest(highest - estimate, estimate - lowest) + _drift_within_cell()
+    # Null stands for a point that is alone or has no other cluster, and NaN for an overflow.
+    error = F.when(F.expr("own_least + other_least IS NOT NULL"), F.nanvl(error, F.lit(0.0))).otherwise(0.0)
     return means.groupBy("center_rank").agg(
         F.sum("weight").alias("n_points"),
-        (F.sum(silhouette * F.col("weight")) / F.sum("weight")).alias("silhouette"),
+        (F.sum(estimate * F.col("weight")) / F.sum("weight")).alias("silhouette"),
+        (F.sum(error * F.col("weight")) / F.sum("weight")).alias("error"),
     )
 
 
-def _cluster_cells(assigned: DataFrame) -> DataFrame:
-    dimension = grid_dimension_of(assigned)
-    centroid = per_axis("avg", "vec", dimension)
-    with cached(assigned):
-        centroids = checkpointed(assigned.groupBy("center_rank").agg(centroid.alias("centroid")))
-        n_clusters = centroids.count()
-        offsets = lookup_join(assigned, centroids, ["center_rank"], lookup_rows=n_clusters).select(
-            "center_rank", "vec", distance("vec", "centroid", dimension).alias("offset")
-        )
-        spreads = offsets.groupBy("center_rank").agg(F.expr("coalesce(nullif(avg(offset), 0D), 1D) AS spread"))
-        side = F.expr(f"spread * pow(2, ceil(log2(greatest(offset / spread, 1D)))) / {_CELLS_PER_SPREAD}")
-        sized = lookup_join(offsets, spreads, ["center_rank"], lookup_rows=n_clusters).withColumn("side", side)
-        cells = sized.groupBy("center_rank", "side", grid_cell("vec", "side", dimension))
-        variance = sum(F.var_pop(F.col("vec")[axis]) for axis in range(dimension))
-        merged = cells.agg(centroid.alias("vec"), variance.alias("variance"), F.count("*").alias("weight"))
-        summary = merged.select("center_rank", "vec", "variance", "weight")
-        return with_query_number(summary.repartition(task_count(summary, n_clusters * _USUAL_CELLS)))
-
-
-def _distance_sums(cells: DataFrame) -> DataFrame:
-    """For every cell and cluster, partial sums of the distances to the cluster's points."""
-    schema = schema_with(cells.drop("vec", "variance"), "other_rank int, total double, n_others bigint")
-    limits = limits_of(cells).for_dimension(MOST_GRID_AXES)
-    few = collect_within(cells, limits.broadcast_rows)
-    if few is not None:
-        return map_chunks(cells, lambda some: _sum_by_cluster(some, few).select(schema.names), schema)
-    everywhere = cells.withColumn("_tile", F.lit(0))
-    return meet_in_tiles(everywhere, everywhere, _sum_by_cluster, schema, limits.search_rows)
-
-
-def _sum_by_cluster(cells: pa.Table, others: pa.Table) -> pa.Table:
-    others = others.sort_by("center_rank")
-    ranks, starts = np.unique(others["center_rank"], return_index=True)
-    weights, totals = others["weight"].to_numpy(), []
-    coords, variances = to_matrix(others["vec"]), others["variance"].to_numpy()
-    for some in cells.to_batches(max(1, _DISTANCES_AT_ONCE // others.num_rows)):
-        scatter = _VARIANCE_SHARE * np.add.outer(some["variance"].to_numpy(), variances)
-        mean_distances = np.sqrt(distance_matrix(to_matrix(some["vec"]), coords) ** 2 + scatter)
-        totals.append(np.add.reduceat(mean_distances * weights, starts, axis=1))
-    return with_columns(
-        cells.drop_columns("vec").take(np.arange(cells.num_rows).repeat(len(ranks))),
-        other_rank=np.tile(ranks, cells.num_rows),
-        total=np.concatenate(totals).ravel(),
-        n_others=np.tile(np.add.reduceat(weights, starts), cells.num_rows),
+def _silhouette(own: str, other: str) -> Column:
+    return F.expr(f"coalesce(try_divide({other} - {own}, greatest({own}, {other})), 0D)")
+
+
+def _drift_within_cell() -> Column:
+    """How far the mean silhouette of a cell's points can be from that at their centroid.
+
+    A step moves both mean distances by at most ``slope`` times its length, and the points are on
+    average at most one standard deviation away.
+    """
+    larger = "(greatest(own_least, other_least) - slope * diameter)"
+    ratio = f"least((least(own_most, other_most) + slope * diameter) / {larger}, 1D)"
+    return F.expr(
+        f"""CASE WHEN diameter = 0 THEN 0D
+                 WHEN {larger} > 0 THEN least(slope * sqrt(variance) * (1 + {ratio}) / {larger}, 2D)
+                 ELSE 2D END"""
     )

@@ -40,12 +40,23 @@ def with_ball_weights(
     few = collect_within(points, limits.broadcast_rows)
     if few is None:
         return _ball_weights_in_tiles(queries, points, radius, names)
-    if few.num_rows == 0:
+    return with_ball_weights_of(queries, few, radius)
+
+
+def with_ball_weights_of(queries: DataFrame, points: pa.Table, radius: float) -> DataFrame:
+    """:func:`with_ball_weights` for a bounded table of ``vec`` and weights that is already in memory."""
+    names = points.drop_columns("vec").column_names
+    if points.num_rows == 0:
         return queries.withColumns(dict.fromkeys(names, F.lit(0).cast("bigint")))
-    boxed = _boxed(few, names)
+    boxed = _boxed(points, names)
     return map_chunks(queries, lambda table: _weigh(table, boxed, radius, names), _schema(queries, names))
 
 
+def weigh_balls(queries: pa.Table, points: pa.Table, radius: float, names: Sequence[str]) -> pa.Table:
+    """Inside one task, add to every query the totals of the points' columns ``names`` within ``radius``."""
+    return _weigh(queries, _boxed(points, names), radius, names)
+
+
 def with_covered(points: DataFrame, centers: DataFrame, radius: float) -> DataFrame:
     """Add ``covered``: whether any of the ``centers`` lies within ``radius``."""
     counted = with_ball_weights(points, centers, radius, {"covered": F.lit(1)})
@@ -119,7 +130,7 @@ def _ball_weights_in_tiles(queries: DataFrame, points: DataFrame, radius: float,
     on_rim = meet_in_tiles(
         visitors,
         tiling.residents,
-        lambda lane, part: _weigh(lane, _boxed(part, names), radius, names),
+        lambda lane, part: weigh_balls(lane, part, radius, names),
         _schema(visitors.select("_query"), names),
         tiling.group_rows,
     )

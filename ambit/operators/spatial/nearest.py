@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ambit.functions.evaluation import evaluated_once
-from ambit.functions.geometry import distances_to
+from ambit.functions.geometry import INLINE_COORDINATES, distances_to
 from ambit.kernels.arrays import lists_by_row, to_matrix, with_columns
 from ambit.kernels.boxes import BoxedPoints
 from ambit.kernels.covering import first_rows_by_location
@@ -21,10 +21,6 @@ from ambit.operators.spatial.points import common_dimension, distinct_locations
 from ambit.operators.spatial.tiles import tile, with_query_number
 from ambit.scratch import checkpointed
 
-# Up to this many target coordinates are written into the query's generated code. More would
-# outgrow the method size that the JVM still compiles.
-_INLINE_COORDINATES = 64
-
 
 def with_nearest(points: DataFrame, targets: DataFrame, target_id: str, apart: bool = False) -> DataFrame:
     """Add to every point the integer ``target_id`` of its nearest target and the ``distance``.
@@ -52,7 +48,7 @@ def with_nearest_of(points: DataFrame, targets: pa.Table, target_id: str, apart:
     targets = targets.sort_by(target_id)
     targets = targets.take(first_rows_by_location(to_matrix(targets["vec"])))
     ids, places = targets[target_id], to_matrix(targets["vec"])
-    if places.size <= _INLINE_COORDINATES and not apart:
+    if places.size <= INLINE_COORDINATES and not apart:
         return _nearest_inline(points, ids.to_pylist(), places, target_id, id_type)
     boxed = BoxedPoints(places)
     return map_chunks(

@@ -4,83 +4,166 @@ from __future__ import annotations
 
 import functools
 import math
-from typing import NamedTuple
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from ambit.kernels.arrays import length, to_lists, to_matrix, with_columns
+from ambit.arguments import require_at_least
+from ambit.functions.geometry import distance
+from ambit.kernels.arrays import distance_matrix, length, to_lists, to_matrix, with_columns
 from ambit.kernels.means import closest_places, move_means
-from ambit.limits import collect_sample, limits_of
-from ambit.operators.arrow import map_chunks, meet_in_tiles, schema_with
+from ambit.limits import collect_sample, limits_of, task_count
+from ambit.operators.arrow import map_chunks, meet_in_tiles, schema_with, spread_groups
+from ambit.operators.ranking import top_per_group
 from ambit.operators.spatial.nearest import with_nearest
-from ambit.operators.spatial.points import common_dimension
+from ambit.operators.spatial.points import common_dimension, dimension_of, with_dimension
 from ambit.scratch import checkpointed
 
 _SAMPLES_PER_LIST = 32
 _TRIAL_QUERIES = 2000
 
 
-def approx_nearest(points: DataFrame, targets: DataFrame, target_id: str, recall: float = 0.975) -> DataFrame:
+def approx_nearest(
+    points: DataFrame,
+    targets: DataFrame,
+    target_id: str,
+    recall: float = 0.975,
+    list_rows: int = 1024,
+    branches: int = 1024,
+) -> DataFrame:
     """For each ``point_id``, a ``target_id`` that is the nearest for about a share ``recall``.
 
-    Targets are filed in lists around k-means pivots, and a point searches only the lists of its
-    closest pivots. How many it takes is measured rather than assumed: trial points are matched
-    against all targets first. ``distance`` is the true distance to the target found.
+    Targets are filed in lists around k-means pivots. Level by level, a list is divided into about
+    ``branches`` or fewer, until lists hold at most ``list_rows`` targets on average, however many
+    there are. A point follows only its closest pivots. How many it takes is measured rather than
+    assumed: trial points are matched against all targets first. ``distance`` is the true distance
+    to the target found.
     """
-    limits = limits_of(points).for_dimension(common_dimension(points, targets))
-    points = points.select("point_id", "vec")
-    targets = checkpointed(targets.groupBy("vec").agg(F.min(target_id).alias(target_id)))
+    require_at_least(2, list_rows=list_rows, branches=branches)
+    dimension = common_dimension(points, targets)
+    points = with_dimension(points.select("point_id", "vec"), dimension)
+    targets = with_dimension(checkpointed(targets.groupBy("vec").agg(F.min(target_id).alias(target_id))), dimension)
     n_points, n_targets = points.count(), targets.count()
     if n_points == 0 or n_targets == 0:
         return with_nearest(points, targets.limit(0), target_id).drop("vec")
 
-    n_sampled = min(_SAMPLES_PER_LIST * math.isqrt(n_targets), limits.broadcast_rows)
-    sample = to_matrix(collect_sample(targets, [target_id], n_sampled, n_targets)["vec"])
-    pivots = move_means(sample, sample[::_SAMPLES_PER_LIST], n_steps=4)
-    filed = _Lists(np.arange(len(pivots)), pivots).assign(targets, 1)
-    # A point that searched only empty lists would find nothing.
-    in_use = np.sort(filed.select("_tile").distinct().toArrow()["_tile"])
-    lists = _Lists(in_use, pivots[in_use])
-
-    trials = collect_sample(points, ["point_id"], _TRIAL_QUERIES, n_points)
-    visitors = lists.assign(points, _lists_needed(trials, filed, lists, recall))
-    found = f"{target_id} {targets.schema[target_id].dataType.simpleString()}, distance double"
-    match, schema = functools.partial(_match, label=target_id), schema_with(points.drop("vec"), found)
-    return _closest(meet_in_tiles(visitors, filed, match, schema, limits.task_rows), target_id)
-
-
-class _Lists(NamedTuple):
-    numbers: np.ndarray
-    pivots: np.ndarray
-
-    def closest(self, table: pa.Table, n: int) -> np.ndarray:
-        return self.numbers[closest_places(to_matrix(table["vec"]), self.pivots, n)]
-
-    def assign(self, rows: DataFrame, n: int) -> DataFrame:
-        """A copy of every row for each of its ``n`` closest lists, numbered by ``_tile``."""
-        schema = schema_with(rows, "_tile array<bigint>")
-        chosen = map_chunks(rows, lambda table: with_columns(table, _tile=to_lists(self.closest(table, n))), schema)
-        return checkpointed(chosen).withColumn("_tile", F.explode("_tile"))
-
-
-def _lists_needed(trials: pa.Table, filed: DataFrame, lists: _Lists, recall: float) -> int:
-    """How many of its closest lists hold the true neighbor of a share ``recall`` of the trials."""
-    trials = trials.sort_by("point_id")
-    candidates = map_chunks(
-        filed,
-        lambda targets: _match(trials, targets, "_tile").drop_columns("vec"),
-        "point_id bigint, _tile bigint, distance double",
-        n_rows=50 * _TRIAL_QUERIES,
-    )
-    true_lists = _closest(candidates, "_tile").toArrow().sort_by("point_id")["_tile"].to_numpy()
-    positions = (lists.closest(trials, len(lists.numbers)) == true_lists[:, None]).argmax(axis=1)
-    return int(np.quantile(positions, recall, method="higher")) + 1
+    trials = _true_neighbors(collect_sample(points, ["point_id"], _TRIAL_QUERIES, n_points), targets, target_id)
+    levels = lists_per_level(n_targets, list_rows, branches)
+    visitors, filed = (rows.withColumn("_list", F.lit(0).cast("bigint")) for rows in (points, targets))
+    for n_lists in levels:
+        pivots = _pivots(filed, target_id, _SAMPLES_PER_LIST * n_lists / n_targets)
+        filed = checkpointed(_closest_lists(filed, pivots, n_lists, 1).drop("distance"))
+        # A point that searched only empty lists would find nothing.
+        pivots = checkpointed(pivots.join(filed.selectExpr("_list AS _child").distinct(), "_child"))
+        wanted = filed.drop("vec").join(F.broadcast(trials), target_id).selectExpr("point_id", "_list AS _child")
+        n_probes = _probes_needed(visitors, pivots, n_lists, wanted, recall ** (1 / len(levels)))
+        within_lists = _closest_lists(visitors, pivots, n_lists, n_probes)
+        overall = top_per_group(within_lists, ["point_id"], ["distance", "_list"], n_probes)
+        visitors = checkpointed(overall.drop("distance", "place"))
+
+    schema = StructType([points.schema["point_id"], targets.schema[target_id]]).add("distance", "double")
+    return _closest(_meet(visitors, filed, n_targets, functools.partial(_match, label=target_id), schema), target_id)
+
+
+def lists_per_level(n_targets: int, list_rows: int, branches: int) -> list[int]:
+    """How many lists each level of the index has."""
+    n_lists = max(math.isqrt(n_targets), math.ceil(n_targets / list_rows))
+    n_levels = max(1, math.ceil(math.log(n_lists, branches)))
+    return [math.ceil(n_lists ** (level / n_levels)) for level in range(1, n_levels + 1)]
+
+
+def _true_neighbors(trials: pa.Table, targets: DataFrame, target_id: str) -> DataFrame:
+    schema = StructType.fromDDL("point_id bigint").add(targets.schema[target_id]).add("distance", "double")
+    candidates = map_chunks(targets, lambda some: _match(trials, some, target_id).drop_columns("vec"), schema, 100_000)
+    return checkpointed(_closest(candidates, target_id).drop("distance"))
+
+
+def _pivots(filed: DataFrame, target_id: str, share: float) -> DataFrame:
+    """For each ``_list``, means of a ``share`` of its targets. Each names a ``_child`` after one of them."""
+
+    def fit(sample: pa.Table) -> pa.Table:
+        sample = sample.sort_by("_draw")
+        coords, starts = to_matrix(sample["vec"]), sample.take(np.arange(0, sample.num_rows, _SAMPLES_PER_LIST))
+        means = to_lists(move_means(coords, to_matrix(starts["vec"]), n_steps=4))
+        return pa.table({"_list": starts["_list"], "_child": starts[target_id].cast(pa.int64()), "vec": means})
+
+    drawn = filed.withColumn("_draw", F.pmod(F.xxhash64(target_id), F.lit(2**53)) / 2**53)
+    luckiest = drawn.groupBy("_list").agg(F.min_by(F.struct(drawn.columns), "_draw").alias("row")).select("row.*")
+    sample = drawn.where(F.col("_draw") < share).union(luckiest.where(F.col("_draw") >= share))
+    pivots = spread_groups(sample, ["_list"]).applyInArrow(fit, "_list bigint, _child bigint, vec array<double>")
+    return checkpointed(pivots)
+
+
+def _closest_lists(rows: DataFrame, pivots: DataFrame, n_pivots: int, n: int) -> DataFrame:
+    """A copy of each row, with the pivot's ``distance``, for the ``n`` closest children of its ``_list``."""
+
+    def choose(some: pa.Table, children: pa.Table) -> pa.Table:
+        coords, places = to_matrix(some["vec"]), to_matrix(children["vec"])
+        closest = closest_places(coords, places, n)
+        copied, chosen = np.arange(len(coords)).repeat(closest.shape[1]), closest.ravel()
+        gaps = length((coords[copied] - places[chosen]).T)
+        return with_columns(some.take(copied), _list=children["_child"].take(chosen), distance=gaps)
+
+    return _meet(rows, _packed(pivots), n_pivots, _unpacking(choose), schema_with(rows, "distance double"), n)
+
+
+def _probes_needed(visitors: DataFrame, pivots: DataFrame, n_pivots: int, wanted: DataFrame, recall: float) -> int:
+    """How many of its closest pivots lead a share ``recall`` of the trials to their ``wanted`` child."""
+
+    def count_closer(trials: pa.Table, children: pa.Table) -> pa.Table:
+        gaps = distance_matrix(to_matrix(trials["vec"]), to_matrix(children["vec"]))
+        return with_columns(trials, n=(gaps <= trials["gap"].to_numpy()[:, None]).sum(axis=1))
+
+    goals = pivots.join(F.broadcast(wanted), "_child").selectExpr("point_id", "vec AS goal")
+    gap = distance("vec", "goal", dimension_of(visitors))
+    trials = checkpointed(visitors.join(F.broadcast(goals), "point_id").withColumn("gap", gap).drop("goal"))
+    schema = schema_with(trials.select("point_id"), "n bigint")
+    counts = _meet(trials, _packed(pivots), n_pivots, _unpacking(count_closer), schema)
+    return max(1, int(np.quantile(counts.groupBy("point_id").sum("n").toArrow()[1], recall, method="higher")))
+
+
+def _packed(pivots: DataFrame) -> DataFrame:
+    """One row per list, so that its children are always seen together."""
+    return pivots.groupBy("_list").agg(F.sort_array(F.collect_list(F.struct("_child", "vec"))).alias("children"))
+
+
+def _unpacking(kernel: Callable[[pa.Table, pa.Table], pa.Table]) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    return lambda rows, packed: kernel(rows, pa.Table.from_struct_array(packed["children"][0].values))
+
+
+def _meet(
+    visitors: DataFrame,
+    residents: DataFrame,
+    n_residents: int,
+    kernel: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType,
+    rows_per_visitor: int = 1,
+) -> DataFrame:
+    """Apply ``kernel`` to the visitors and residents of each ``_list``. Many lists share a tile."""
+    group_rows = max(1, limits_of(visitors).for_dimension(dimension_of(visitors)).task_rows // rows_per_visitor)
+    n_tiles, nothing = max(task_count(visitors), 2 * n_residents // group_rows), to_arrow_schema(schema).empty_table()
+
+    def by_list(table: pa.Table) -> dict[int, pa.Table]:
+        table = table.sort_by("_list")
+        runs = zip(*np.unique(table["_list"], return_index=True, return_counts=True))
+        return {number: table.slice(start, size) for number, start, size in runs}
+
+    def apply(lane: pa.Table, part: pa.Table) -> pa.Table:
+        at_home = by_list(part)
+        found = [kernel(some, at_home[number]) for number, some in by_list(lane).items() if number in at_home]
+        return pa.concat_tables(found).combine_chunks() if found else nothing
+
+    sides = (rows.withColumn("_tile", F.pmod(F.xxhash64("_list"), F.lit(n_tiles))) for rows in (visitors, residents))
+    return meet_in_tiles(*sides, apply, schema, group_rows)
 
 
 def _match(queries: pa.Table, targets: pa.Table, label: str) -> pa.Table:
+    targets = targets.sort_by(label)
     coords, places = to_matrix(queries["vec"]), to_matrix(targets["vec"])
     rows = closest_places(coords, places)[:, 0]
     return with_columns(queries, **{label: targets[label].take(rows)}, distance=length((coords - places[rows]).T))

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ambit.functions.geometry import per_axis
@@ -15,7 +16,7 @@ from ambit.kernels.arrays import to_matrix, with_columns
 from ambit.kernels.boxes import Boxes, halve, leaf_of
 from ambit.limits import collect_sample, limits_of, task_count
 from ambit.operators.arrow import TASKS_PER_CORE, map_chunks, schema_with
-from ambit.operators.spatial.points import dimension_of
+from ambit.operators.spatial.points import dimension_of, with_dimension
 from ambit.scratch import cached, checkpointed
 
 _SAMPLES_PER_TILE = 32
@@ -52,15 +53,30 @@ class Tiling:
         following = np.searchsorted(populated, np.arange(len(self.sizes)))
         return _with_tile(queries, self.axes, self.cuts, populated.take(following, mode="clip"))
 
+    def where(self, condition: Column, weights: Sequence[str]) -> Tiling:
+        """The same tiles, measured again on the residents that meet ``condition``."""
+        return _measured(self.residents.where(condition), weights, self.group_rows, self.axes, self.cuts)
+
 
 def tile(points: DataFrame, weights: Sequence[str] = ()) -> Tiling:
     """Cut a non-empty table of distinct locations into tiles, totalling the ``weights`` columns."""
+    with cached(points):
+        return tile_counted(points, points.count(), weights)
+
+
+def tile_counted(points: DataFrame, n_points: int, weights: Sequence[str], least_tiles: int = 1) -> Tiling:
+    """:func:`tile` for a table that is cheap to read and whose size is known."""
     dimension = dimension_of(points)
     group_rows = limits_of(points).for_dimension(dimension).task_rows
-    with cached(points):
-        axes, cuts = _choose_cuts(points, dimension, group_rows)
-        residents = checkpointed(_with_tile(points, axes, cuts, np.arange(len(cuts))))
+    axes, cuts = _choose_cuts(points, n_points, dimension, max(least_tiles, 2 * n_points / group_rows))
+    residents = checkpointed(_with_tile(points, axes, cuts, np.arange(len(cuts))))
+    return _measured(with_dimension(residents, dimension), weights, group_rows, axes, cuts)
+
 
+def _measured(
+    residents: DataFrame, weights: Sequence[str], group_rows: int, axes: np.ndarray, cuts: np.ndarray
+) -> Tiling:
+    dimension = dimension_of(residents)
     directory = residents.groupBy("_tile").agg(
         F.count("*").alias("size"),
         per_axis("min", "vec", dimension).alias("low"),
@@ -84,10 +100,9 @@ def with_query_number(queries: DataFrame) -> DataFrame:
     return checkpointed(queries.withColumn("_query", F.monotonically_increasing_id()))
 
 
-def _choose_cuts(points: DataFrame, dimension: int, group_rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """Enough cuts to keep the cluster busy, and for a tile to fill about half a task."""
-    n_points = points.count()
-    wanted = max(task_count(points, n_points, TASKS_PER_CORE), 2 * n_points / group_rows)
+def _choose_cuts(points: DataFrame, n_points: int, dimension: int, least_tiles: float) -> tuple[np.ndarray, np.ndarray]:
+    """Enough cuts for ``least_tiles``, and to keep the cluster busy."""
+    wanted = max(task_count(points, n_points, TASKS_PER_CORE), least_tiles)
     allowed = min(n_points, max(1, _MOST_SAMPLED_COORDINATES // (_SAMPLES_PER_TILE * dimension)))
     depth = min(math.ceil(math.log2(wanted)), int(math.log2(allowed)))
     sample = collect_sample(points.select("vec"), ["vec"], _SAMPLES_PER_TILE * 2**depth, n_points)

@@ -1,10 +1,12 @@
 """Coresets, radius searches and their evaluation, on both sides of the size limits."""
 
+from unittest import mock
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ambit.operators.clustering import comparison, coresets, cover, evaluation, grid_summary, two_round
+from ambit.operators.clustering import comparison, coresets, cover, evaluation, grid_summary, heavy_balls, two_round
 from ambit.operators.clustering.silhouette import approx_silhouette
 from tests import brute_force
 from tests.support import TINY_LIMITS, center_table, point_table, rows_of, session_settings, towns
@@ -82,6 +84,22 @@ def test_greedy_cover_with_more_cells_than_a_pass_reports(spark):
     assert [row[1:] for row in rows_of(centers.drop("vec"))] == expected
 
 
+def test_a_large_search_tiles_once_and_weighs_few_balls_exactly(spark, monkeypatch):
+    draw = np.random.default_rng(5)
+    points = draw.normal(0, 1, (4000, 2)) + 40 * draw.integers(0, 2, (4000, 2))
+    tile, with_rims = (mock.Mock(wraps=step) for step in (heavy_balls.tile_counted, heavy_balls._with_rims))
+    monkeypatch.setattr(heavy_balls, "tile_counted", tile)
+    monkeypatch.setattr(heavy_balls, "_with_rims", with_rims)
+
+    with session_settings(spark, {"spark.ambit.broadcast_rows": "3"}):
+        centers = cover.greedy_cover(point_table(spark, points), 6, radius=0.8)
+
+    expected = brute_force.greedy_cover(brute_force.distances(points, points), [1] * 4000, 6, 0.8, 3 * 0.8)
+    assert [row[1:] for row in rows_of(centers.drop("vec"))] == expected
+    weighed = [call.args[0].where("size(_rim) > 0").count() for call in with_rims.call_args_list]
+    assert tile.call_count == 1 < len(weighed) and max(weighed) < 4000 / 2, weighed
+
+
 def test_extend_centers(spark, any_plan):
     points, existing = towns(6, 120), towns(6, 5)
     open_weights = (brute_force.nearest(points, existing)[1] > 5).astype(int)
@@ -201,6 +219,54 @@ def test_silhouette_of_a_cluster_that_a_far_outlier_stretches(spark, any_plan):
     assert exact[2] == 0
 
 
+def tight_neighbors_and_an_outlier():
+    stands = np.repeat([0.0005, 0.0195, -0.0005, 0.0205], [500, 500, 50, 50])
+    return np.array([*([x, 0.005] for x in stands), [0.01, 90]]), np.array([[x, 0.005] for x in (-0.01, 0.01, 0.03)])
+
+
+def crowded_clusters_with_outliers(seed):
+    draw = np.random.default_rng(seed)
+    stands = draw.uniform(-1, 1, (25, 2))[draw.zipf(1.3, 1500) % 25]
+    outliers = draw.normal(0, 1, (8, 2)) * 10 ** draw.uniform(1, 5, (8, 1))
+    return np.concatenate([stands, outliers]), draw.uniform(-1, 1, (9, 2))
+
+
+@pytest.mark.parametrize(
+    ("case", "error"),
+    [
+        (tight_neighbors_and_an_outlier(), 0.05),
+        (crowded_clusters_with_outliers(1), 0.05),
+        (crowded_clusters_with_outliers(2), 0.001),
+    ],
+)
+def test_silhouette_keeps_its_error_when_outliers_make_up_the_spread(spark, case, error):
+    points, centers = case
+    assigned = evaluation.nearest_center(point_table(spark, points), center_table(spark, centers))
+
+    found = approx_silhouette(assigned, error)
+
+    exact = brute_force.mean_silhouettes(points, brute_force.nearest(points, centers)[0])
+    assert dict(rows_of(found, "center_rank", "silhouette")) == pytest.approx(exact, abs=error)
+
+
+@pytest.mark.parametrize("dimension", [3, 4])
+def test_many_outliers_with_thirty_centers_in_space(spark, dimension):
+    draw = np.random.default_rng(16)
+    planted = draw.uniform(0, 1000, (30, dimension)).repeat(50, axis=0) + draw.uniform(-1, 1, (1500, dimension))
+    points = np.concatenate([planted, draw.normal(0, 1e5, (15, dimension))])
+
+    ids = rows_of(grid_summary.kcenter_many_outliers(point_table(spark, points), k=30, z=15), "point_id")
+
+    assert [point_id // 50 for (point_id,) in ids] == list(range(30))
+
+
+def test_a_summary_too_large_to_collect_gives_the_same_centers(spark):
+    points = point_table(spark, [[0, 0, 0], [1, 0, 0], [0, 2, 0], [9, 9, 9], [9, 9, 8], [30, 0, 0]], [9, 9, 9, 9, 9, 1])
+    expected = rows_of(grid_summary.kcenter_many_outliers(points, k=2, z=1))
+    with session_settings(spark, {"spark.ambit.broadcast_rows": "20"}):
+        assert rows_of(grid_summary.kcenter_many_outliers(points, k=2, z=1)) == expected
+
+
 def test_many_outliers_do_not_distract_from_planted_clusters(spark):
     random = np.random.default_rng(15)
     planted = np.array([[0, 0], [30, 0], [1e6, 1e6]]).repeat(4000, axis=0) + random.uniform(-1, 1, (12000, 2))

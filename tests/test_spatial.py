@@ -9,10 +9,10 @@ from ambit.operators.spatial.balls import isolated_points, with_approx_ball_weig
 from ambit.operators.spatial.nearest import spacing
 from ambit.operators.spatial.nets import radius_cover
 from ambit.operators.spatial.points import infer_dimension, usable_points, with_bucket
-from ambit.operators.spatial.probing import approx_nearest
+from ambit.operators.spatial.probing import approx_nearest, lists_per_level
 from ambit.operators.spatial.regions import connected_regions
 from tests import brute_force
-from tests.support import center_table, point_table, rows_of, table, towns
+from tests.support import TINY_LIMITS, center_table, point_table, rows_of, session_settings, table, towns
 
 
 def column(frame, name):
@@ -125,10 +125,12 @@ def test_a_link_between_inner_points_of_two_cells_is_found(spark):
     assert_regions(spark, np.concatenate([cell, [[1.15, 1.15], [1.4, 1.1], [1.1, 1.4]]]), radius=1)
 
 
-def test_radius_cover_across_tile_borders(spark, any_plan):
+def test_radius_cover_across_tile_borders_is_the_same_under_any_limits(spark):
     points = np.random.default_rng(8).uniform(-6, 6, (1500, 2))
 
     found = rows_of(radius_cover(point_table(spark, points), radius=1), "point_id", "center_id", "distance")
+    with session_settings(spark, TINY_LIMITS):
+        assert rows_of(radius_cover(point_table(spark, points), radius=1), "point_id", "center_id", "distance") == found
 
     centers = np.array([point_id for point_id, center_id, _ in found if point_id == center_id])
     owners, gaps = brute_force.nearest(points, points[centers])
@@ -149,6 +151,16 @@ def test_approx_nearest_probes_more_on_data_without_structure(spark, any_plan):
     assert (column(found, "center_rank") == brute_force.nearest(points, targets)[0]).mean() >= 0.975
 
 
+def test_approx_nearest_adds_levels_to_keep_its_lists_short(spark):
+    points, targets = np.random.default_rng(11).normal(0, 1, (2, 2000, 6))
+    tables = point_table(spark, points), center_table(spark, targets)
+
+    found = approx_nearest(*tables, "center_rank", list_rows=20, branches=12)
+
+    assert lists_per_level(2000, 20, 12) == [10, 100] and lists_per_level(2**40, 2**10, 2**10)[-1] == 2**30
+    assert (column(found, "center_rank") == brute_force.nearest(points, targets)[0]).mean() >= 0.97
+
+
 def test_approx_nearest_answers_every_point_when_locations_repeat(spark):
     points, targets = towns(10, 300, 16), towns(10, 900, 16)
     found = approx_nearest(point_table(spark, points), center_table(spark, targets), "center_rank")
