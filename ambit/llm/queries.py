@@ -19,6 +19,7 @@ from ambit.llm.nn_descent import near_duplicate_vectors
 from ambit.llm.quality import BASE_RULES, judge_quality
 from ambit.llm.secrets import BASE_DETECTORS, scan_secrets
 from ambit.llm.sharding import assign_shards, stored_size
+from ambit.scratch import checkpointed
 from ambit.sources.tables import table_path
 
 N_SHARDS = 40
@@ -49,7 +50,7 @@ def kd_tree_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place among 40 shards of equal bytes, which cluster by language, source and length."""
     checksum = F.crc32(or_empty("text").cast("binary")).alias("text_crc32")
     docs = read_corpus(spark, data_dir).select("doc_id", "lang", "source", stored_size().alias("size"), checksum)
-    sharded = assign_shards(docs, ["lang", "source", F.log("size")], F.col("size"), N_SHARDS)
+    sharded = assign_shards(checkpointed(docs), ["lang", "source", F.log("size")], F.col("size"), N_SHARDS)
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 

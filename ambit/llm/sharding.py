@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from ambit.arguments import require_at_least
+from ambit.functions.evaluation import evaluated_once
 from ambit.functions.names import spare_name
 from ambit.operators.joins import lookup_join
 from ambit.operators.ranking import with_position, with_running_totals
@@ -45,21 +46,21 @@ def assign_shards(
     """
     require_at_least(1, n_shards=1 if n_shards is None else n_shards, target_bytes=target_bytes)
     require_at_least(1, dimensions=len(dimensions))
-    point, node = spare_name("point", docs), spare_name("node", docs)
     axes = [(F.col(axis) if isinstance(axis, str) else axis).alias(f"axis{i}") for i, axis in enumerate(dimensions)]
-    weight = F.coalesce(size, F.lit(0)).cast("bigint")
+    point, weight = spare_name("point", docs), F.coalesce(size, F.lit(0)).cast("bigint")
     located = docs.withColumn(point, F.struct(*axes, F.col(key).alias("key"), weight.alias("size")))
+    # As a plain constant, the root would turn the first joins into loops.
+    located = located.withColumn("shard", evaluated_once(F.lit(0)))
 
-    points = checkpointed(located.select(F.col(point).alias("point")))
+    # A node is the range of shards below it, from ``shard`` up to ``end``.
+    points = checkpointed(located.select(F.col(point).alias("point"), "shard"))
     total, *full_widths = points.agg(F.coalesce(F.sum("point.size"), F.lit(0)), *_widths(points)).first()
     n_shards = n_shards or max(1, math.ceil(total / target_bytes))
-    root = _node(F.lit(0), F.lit(n_shards))
-    points, located = points.withColumn("node", root), located.withColumn(node, root)
+    points = points.withColumn("end", F.lit(n_shards))
     for _ in range((n_shards - 1).bit_length()):
-        cuts = checkpointed(_median_cuts(points, full_widths, total / n_shards, n_shards))
-        points = _descend(points, "point", "node", cuts, len(axes))
-        located = _descend(located, point, node, cuts, len(axes))
-    return _with_slots(located.withColumn("shard", F.col(node)["first"]).drop(point, node), key, n_shards)
+        points, cuts = _halve(points, full_widths, total / n_shards, n_shards)
+        located = _descend(located, point, cuts, len(axes))
+    return _with_slots(located.drop(point), key, n_shards)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -67,15 +68,6 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     sharded.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
-def _node(first: Column, end: Column) -> Column:
-    """A node of the tree, named by the range of shards below it."""
-    return F.struct(first.alias("first"), end.alias("end"))
-
-
-def _middle(node: Column) -> Column:
-    return F.shiftright(node["first"] + node["end"] + 1, 1)
-
-
 def _widths(points: DataFrame) -> list[Column]:
     def width(name: str, is_number: bool) -> Column:
         value = F.col("point")[name]
@@ -94,28 +86,33 @@ def _along(point: Column, axis: Column, n_axes: int) -> Column:
     return F.struct(*values, point["key"].alias("key"), point["size"].alias("size"))
 
 
-def _median_cuts(points: DataFrame, full_widths: Sequence[float], shard_bytes: float, n_shards: int) -> DataFrame:
-    """Each node's widest ``axis``, and the first place along it that belongs to the upper half.
+def _halve(
+    points: DataFrame, full_widths: Sequence[float], shard_bytes: float, n_shards: int
+) -> tuple[DataFrame, DataFrame]:
+    """The points one level down, and each node's ``axis``, its ``cut`` and the ``middle`` shard that begins there.
 
     Nodes are sorted by their shards, so a cut lies where the running size of the whole table passes
     that of the shards before it. Errors therefore do not add up from level to level.
     """
     shares = F.array(*(width / (full or 1) for width, full in zip(_widths(points), full_widths)))
-    widest = points.groupBy("node").agg((F.array_position(shares, F.array_max(shares)) - 1).alias("axis"))
-    place = _along(F.col("point"), F.col("axis"), len(full_widths)).alias("place")
-    lined_up = lookup_join(points, widest, ["node"], lookup_rows=n_shards).select("node", "axis", place)
-    summed, _ = with_running_totals(lined_up, ["node", "place"], {"running": F.col("place.size")})
-    middle = _middle(F.col("node"))
-    is_upper = (middle < F.col("node.end")) & (F.col("running") - F.col("place.size") / 2 > middle * shard_bytes)
-    return summed.groupBy("node", "axis").agg(F.min(F.when(is_upper, F.col("place"))).alias("cut"))
-
-
-def _descend(rows: DataFrame, point: str, node: str, cuts: DataFrame, n_axes: int) -> DataFrame:
-    """Move every row from its node to the child on its side of the cut."""
-    axis, cut = spare_name("axis", rows), spare_name("cut", rows)
-    is_upper, parent = _along(F.col(point), F.col(axis), n_axes) >= F.col(cut), F.col(node)
-    child = F.when(is_upper, _node(_middle(parent), parent["end"])).otherwise(_node(parent["first"], _middle(parent)))
-    return lookup_join(rows, cuts.toDF(node, axis, cut), [node], "left").withColumn(node, child).drop(axis, cut)
+    widest = points.groupBy("shard").agg((F.array_position(shares, F.array_max(shares)) - 1).alias("axis"))
+    place = _along(F.col("point"), F.col("axis"), len(full_widths))
+    lined_up = lookup_join(points, widest.coalesce(1), ["shard"], lookup_rows=n_shards).withColumn("place", place)
+    summed, _ = with_running_totals(lined_up, ["shard", "place"], {"running": F.col("point.size")})
+
+    middle = F.shiftright(F.col("shard") + F.col("end") + 1, 1)
+    is_upper = (middle < F.col("end")) & (F.col("running") - F.col("point.size") / 2 > middle * shard_bytes)
+    sided = checkpointed(summed.withColumns({"middle": middle, "upper": is_upper}).drop("place", "running"))
+    cuts = sided.where("upper").groupBy("shard", "axis", "middle").agg(F.min(place).alias("cut")).coalesce(1)
+    return sided.selectExpr("point", "IF(upper, middle, shard) AS shard", "IF(upper, end, middle) AS end"), cuts
+
+
+def _descend(rows: DataFrame, point: str, cuts: DataFrame, n_axes: int) -> DataFrame:
+    """Move the rows at or beyond their node's cut to its upper half."""
+    name = spare_name("node", rows)
+    node, joined = F.col(name), lookup_join(rows, cuts.select("shard", F.struct("*").alias(name)), ["shard"], "left")
+    is_upper = _along(F.col(point), node["axis"], n_axes) >= node["cut"]
+    return joined.withColumn("shard", F.when(is_upper, node["middle"]).otherwise(F.col("shard"))).drop(name)
 
 
 def _with_slots(rows: DataFrame, key: str, n_shards: int) -> DataFrame:
