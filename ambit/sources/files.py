@@ -14,13 +14,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The name that sorts last among the files matching ``pattern``, if there are any."""
-    file_system, location = _locate(spark, pattern)
-    matches = file_system.globStatus(location)
-    return matches[len(matches) - 1].getPath().getName() if matches else None
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a UTF-8 file."""
     file_system, location = _locate(spark, path)

@@ -7,6 +7,8 @@ Nothing is ever overwritten or removed. One job writes to a store at a time.
 
 from __future__ import annotations
 
+import bisect
+import itertools
 import json
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
@@ -19,7 +21,7 @@ from pyspark.sql.types import StructType
 from ambit.arguments import require_given
 from ambit.operators.joins import lookup_join
 from ambit.scratch import checkpointed
-from ambit.sources.files import create_text, last_match, read_text
+from ambit.sources.files import create_text, is_file, read_text
 
 # An upserted table is written out whole again once a read would open this many parts.
 _MOST_UPSERTS = 16
@@ -111,11 +113,19 @@ class Store:
         self.upsert(table, changes, keys)
 
     def _load(self) -> None:
-        latest = last_match(self.spark, f"{self.path}/_commits/*.json")
-        self._number = int(latest.removesuffix(".json")) if latest else 0
+        self._number = self._count_commits()
         state = json.loads(read_text(self.spark, self._commit_path(self._number))) if self._number else {}
         self._tables, self.notes = state.get("tables", {}), state.get("notes", {})
 
+    def _count_commits(self) -> int:
+        """Commits are numbered without gaps, so a few probes find the last one without listing them all."""
+
+        def is_missing(number: int) -> bool:
+            return not is_file(self.spark, self._commit_path(number))
+
+        beyond = next(2**power for power in itertools.count() if is_missing(2**power))
+        return bisect.bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+
     def _commit_path(self, number: int) -> str:
         return f"{self.path}/_commits/{number:010d}.json"
 
