@@ -25,7 +25,7 @@ from ambit.functions.names import spare_name
 from ambit.kernels.arrays import to_lists, to_matrix
 from ambit.llm.batches import map_small_groups, text_slices
 from ambit.llm.classes import classify_rows, components, distinct_nodes, local_roots
-from ambit.llm.shingles import Shingler, jaccard_similarities, minhash_sketches
+from ambit.llm.shingles import Shingler, jaccard_similarities, majority_set, minhash_sketches
 from ambit.llm.tiles import Measure, exact_links
 from ambit.operators.joins import lookup_join
 from ambit.scratch import checkpointed
@@ -97,8 +97,7 @@ def jaccard_classes(
     shingle is one shingle. Repeated rows are copies like any others. Keys need not be unique, and
     null is the last of them. A text that is null or has no word links with nothing.
     """
-    # Jaccard distance is a metric: two sets within half the distance of a third are linked.
-    classes = _classes(docs.select(_identity(key, text), text).toDF("id", "text"), join, (1 + join.threshold) / 2)
+    classes = _classes(docs.select(_identity(key, text), text).toDF("id", "text"), join, count_links=True)
     return classes.select(F.col("id.key").alias(key), "n_links", F.col("class_id.key").alias("class_id"))
 
 
@@ -111,8 +110,7 @@ def drop_near_duplicates(
     """
     identity = spare_name("identity", docs)
     named = docs.withColumn(identity, _identity(key, text))
-    # Without counting, two sets that are linked to a third need no comparison.
-    classes = _classes(named.select(identity, text).toDF("id", "text"), join, join.threshold)
+    classes = _classes(named.select(identity, text).toDF("id", "text"), join, count_links=False)
     staying = classes.where("id = class_id").select(F.col("id").alias(identity))
     return _one_row_per(named, identity).join(staying, identity, "left_semi").drop(identity)
 
@@ -129,7 +127,7 @@ def _one_row_per(rows: DataFrame, identity: str) -> DataFrame:
     return numbered.where(F.col(place) == 1).drop(place)
 
 
-def _classes(texts: DataFrame, join: JaccardJoin, core: float) -> DataFrame:
+def _classes(texts: DataFrame, join: JaccardJoin, count_links: bool) -> DataFrame:
     """``classify_rows`` for ``id`` and ``text``. Texts are read twice: for sketches, and for the candidates' sets."""
 
     @F.arrow_udf("digest binary, sketch array<smallint>")
@@ -144,12 +142,17 @@ def _classes(texts: DataFrame, join: JaccardJoin, core: float) -> DataFrame:
     def shingle_set(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return map(Shingler(join.n_words).sets, text_slices(batches))
 
+    def core(best: Column) -> Column:
+        # Jaccard distance is a metric. For counting, any two of the core must be linked; for classes
+        # alone it is enough that each is linked to the member nearest to the consensus.
+        return F.lit((1 + join.threshold) / 2) if count_links else 1 + join.threshold - best
+
     rows = checkpointed(texts.select("id", summary("text").alias("summary")).select("id", "summary.*"))
     nodes = distinct_nodes(rows, F.first("sketch").alias("sketch"))
     groups = components(_candidate_edges(nodes.select("node", "sketch"), join))
     wanted = nodes.join(groups, "node").selectExpr("first_id AS id", "root AS group", "node", "copies")
     members = _one_row_per(texts, "id").join(wanted, "id").withColumn("item", shingle_set("text"))
-    findings = exact_links(members, Measure(jaccard_similarities, join.threshold, core), join.bucket_rows)
+    findings = exact_links(members, Measure(jaccard_similarities, join.threshold, majority_set, core), join.bucket_rows)
     return classify_rows(rows, nodes, checkpointed(findings))
 
 

@@ -252,7 +252,8 @@ def _findings(graph: DataFrame, nodes: DataFrame, descent: Descent) -> DataFrame
     nearby = full.select("node", "other").union(graph.join(saturated, "other").select("node", "other"))
     groups = components(nearby).withColumnRenamed("root", "group")
     # Angles obey the triangle inequality: two vectors within half the angle of a third are linked.
-    measure = Measure(cosines, descent.threshold, core=math.sqrt((1 + descent.threshold) / 2))
+    core = math.sqrt((1 + descent.threshold) / 2)
+    measure = Measure(cosines, descent.threshold, lambda some: _unit_rows(some).mean(axis=0), lambda best: F.lit(core))
     counted = exact_links(nodes.join(groups, "node"), measure, descent.block_rows)
 
     ends = checkpointed(nodes.select("node", "copies").join(groups, "node", "left"))

@@ -73,7 +73,7 @@ def minhash_sketches(sets: pa.ListArray, n_tokens: int, seed: int) -> np.ndarray
 
 
 def jaccard_similarities(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
-    """Between all sets of two blocks, none empty, as products of incidence matrices of the shared shingles."""
+    """Between all sets of two blocks, as products of incidence matrices of the shared shingles."""
     values = np.concatenate([block.flatten().to_numpy() for block in (left, right)])
     sizes = np.concatenate([block.value_lengths().to_numpy() for block in (left, right)]).astype(np.int64)
     order = values.argsort(kind="stable")
@@ -91,6 +91,12 @@ def jaccard_similarities(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
     return common / (np.add.outer(sizes[: len(left)], sizes[len(left) :]) - common)
 
 
+def majority_set(sets: pa.ListArray) -> np.ndarray:
+    """The shingles that more than half of the sets hold. For edited copies, that is their original."""
+    shingles, counts = np.unique(sets.flatten(), return_counts=True)
+    return shingles[2 * counts > len(sets)]
+
+
 def _scrambled(values: np.ndarray) -> np.ndarray:
     """The finalizer of SplitMix64, after which every bit depends on all others."""
     for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):

@@ -7,16 +7,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ambit.llm.batches import map_small_groups
 from ambit.llm.classes import local_roots
 from ambit.operators.joins import lookup_join
+from ambit.operators.ranking import top_per_group
 from ambit.scratch import checkpointed
 
 # An item of this many numbers takes the room of one row in a block; longer ones take more.
 _NUMBERS_PER_ROW = 2048
+_CONSENSUS_ROWS = 15
 _ROUNDING_MARGIN = 1e-9
 
 
@@ -29,18 +31,21 @@ class Measure(NamedTuple):
     threshold: float
     """The least similarity of a link."""
 
-    core: float
-    """Items at least this similar to a third one count as linked without being compared."""
+    consensus: Callable[[pa.ListArray], np.ndarray]
+    """A made-up item in the middle of some others."""
+
+    core: Callable[[Column], Column]
+    """From the best similarity of any member to the consensus: that from which members need no comparing."""
 
 
 def exact_links(members: DataFrame, measure: Measure, block_rows: int) -> DataFrame:
     """Findings (``node``, ``n_links``, ``root``) that count and connect all links inside each group.
 
-    ``members`` has ``group``, ``node``, ``copies`` and ``item``; a group is named after one of its
-    nodes. A link counts as often as the other end has copies. A group of up to ``block_rows`` is one
-    tile. A larger one is dealt into blocks of about that size, and two blocks make a tile. Its core,
-    the members close to the naming node, is counted in bulk, so a tight group of any size takes
-    linear time. Each tile returns a row per member, however many links it finds.
+    ``members`` has ``group``, ``node``, ``copies`` and ``item``. A link counts as often as its other
+    end has copies. A group of up to ``block_rows`` is one tile. A larger one is dealt into blocks of
+    about that size, and two blocks make a tile. Its core, the members close to its consensus, is
+    counted in bulk, so a group of close copies takes linear time at any size. Each tile returns a
+    row per member, however many links it finds.
     """
     load = F.least(F.greatest(F.size("item") / _NUMBERS_PER_ROW, F.lit(1)) / block_rows, F.lit(1))
     members = checkpointed(members.select("group", "node", "copies", "item", load.alias("load")))
@@ -56,25 +61,34 @@ def exact_links(members: DataFrame, measure: Measure, block_rows: int) -> DataFr
     n_partners = F.expr("rim_blocks + if(in_core, 0, core_blocks)")
     partner = F.explode(F.when(n_partners > 0, F.sequence(F.lit(0), n_partners - 1))).alias("partner")
     tiles = tiles.union(dealt.select("group", "node", "copies", "item", "block", partner))
-    in_bulk = dealt.where("in_core").selectExpr("node", "core_copies - copies AS n_links", "group AS root")
+    in_bulk = dealt.where("in_core").selectExpr("node", "core_copies - copies AS n_links", "core_root AS root")
     return _compare(tiles, measure).union(in_bulk)
 
 
 def _deal(members: DataFrame, measure: Measure, n_groups: int) -> DataFrame:
     """Add ``in_core``, the group's layout, and each member's ``block``: the rim's first, then the core's."""
 
-    @F.arrow_udf("boolean")
-    def is_close(items: pa.Array, pivots: pa.Array) -> pa.Array:
+    @F.arrow_udf(members.schema["item"].dataType)
+    def consensus(samples: pa.Array) -> pa.Array:
+        return pa.array([measure.consensus(sample.values).tolist() for sample in samples], samples.type.value_type)
+
+    @F.arrow_udf("double")
+    def closeness(items: pa.Array, pivots: pa.Array) -> pa.Array:
         found = [measure.similarities(items[i : i + 1], pivots[i : i + 1]).item() for i in range(len(items))]
-        return pa.array(np.array(found) >= measure.core + _ROUNDING_MARGIN)
+        return pa.array(np.nan_to_num(found))
 
-    pivots = members.where("node = group").selectExpr("group", "item AS pivot")
+    sample = top_per_group(members, ["group"], [F.xxhash64("node")], _CONSENSUS_ROWS)
+    pivots = sample.groupBy("group").agg(consensus(F.collect_list("item")).alias("pivot"))
     beside_pivot = lookup_join(members, pivots, ["group"])
-    marked = checkpointed(beside_pivot.withColumn("in_core", is_close("item", "pivot")).drop("pivot"))
+    measured = checkpointed(beside_pivot.withColumn("closeness", closeness("item", "pivot")).drop("pivot"))
+    borders = measured.groupBy("group").agg((measure.core(F.max("closeness")) + _ROUNDING_MARGIN).alias("border"))
+    bordered = lookup_join(measured, checkpointed(borders), ["group"], lookup_rows=n_groups)
+    marked = bordered.withColumn("in_core", F.col("closeness") >= F.col("border"))
     layouts = marked.groupBy("group").agg(
         F.expr("ceil(sum(if(in_core, 0, load))) AS rim_blocks"),
         F.expr("ceil(sum(if(in_core, load, 0))) AS core_blocks"),
         F.expr("sum(if(in_core, copies, 0)) AS core_copies"),
+        F.expr("min(if(in_core, node, NULL)) AS core_root"),
     )
     block = F.expr("if(in_core, rim_blocks + pmod(xxhash64(node), core_blocks), pmod(xxhash64(node), rim_blocks))")
     return lookup_join(marked, checkpointed(layouts), ["group"], lookup_rows=n_groups).withColumn("block", block)
