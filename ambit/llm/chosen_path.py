@@ -3,7 +3,7 @@
 1. Texts with equal sets become one node, which a MinHash sketch stands for.
 2. The nodes are split, recursively, into buckets that share tokens sampled from their sketches.
 3. Small buckets are compared by brute force. Pairs whose sketches are close enough are candidates.
-4. Candidates that hang together are checked on their whole sets.
+4. Candidates are checked on their whole sets: pair by pair, or as one group where they are dense.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from ambit.arguments import require_at_least
 from ambit.functions.names import spare_name
 from ambit.kernels.arrays import to_lists, to_matrix
 from ambit.llm.batches import map_small_groups, text_slices
-from ambit.llm.classes import classify_rows, components, distinct_nodes, local_roots
+from ambit.llm.classes import across_groups, classify_rows, components, distinct_nodes, local_roots
 from ambit.llm.shingles import Shingler, jaccard_similarities, majority_set, minhash_sketches
 from ambit.llm.tiles import Measure, exact_links
 from ambit.operators.joins import lookup_join
@@ -35,6 +35,8 @@ _TOKENS_PER_SPLIT = 3
 # The expected number of child buckets that still hold both ends of a link at the threshold.
 _SURVIVING_CHILDREN = 1.5
 _DENSITY_SAMPLES = 6
+# A node with more candidates than this in a bucket forms a group with them instead of pairs.
+_MOST_LISTED = 8
 
 
 @dataclass(frozen=True)
@@ -149,15 +151,26 @@ def _classes(texts: DataFrame, join: JaccardJoin, count_links: bool) -> DataFram
 
     rows = checkpointed(texts.select("id", summary("text").alias("summary")).select("id", "summary.*"))
     nodes = distinct_nodes(rows, F.first("sketch").alias("sketch"))
-    groups = components(_candidate_edges(nodes.select("node", "sketch"), join))
+    groups = _groups(checkpointed(_candidate_edges(nodes.select("node", "sketch"), join)))
     wanted = nodes.join(groups, "node").selectExpr("first_id AS id", "root AS group", "node", "copies")
     members = _one_row_per(texts, "id").join(wanted, "id").withColumn("item", shingle_set("text"))
     findings = exact_links(members, Measure(jaccard_similarities, join.threshold, majority_set, core), join.bucket_rows)
     return classify_rows(rows, nodes, checkpointed(findings))
 
 
+def _groups(edges: DataFrame) -> DataFrame:
+    """Each ``node`` with the ``root`` that names its dense group, and a negative one for each of its pairs.
+
+    Pairs keep a long chain of near copies from becoming one large group.
+    """
+    dense = components(edges.where("is_dense").drop("is_dense"))
+    pairs = across_groups(edges.where("NOT is_dense").drop("is_dense"), dense)
+    numbered = checkpointed(pairs.withColumn("root", -1 - F.monotonically_increasing_id()))
+    return dense.union(numbered.selectExpr("explode(array(a, b))", "root"))
+
+
 def _candidate_edges(nodes: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Edges that connect all candidates, at most one for each node and bucket. All runs advance together.
+    """Candidate pairs ``node``, ``other``; where it ``is_dense``, only enough to connect them. Runs advance together.
 
     A crowded bucket is split again, unless its members are so alike that its children would hold
     more pairs than it does. Then all of them are candidates.
@@ -176,7 +189,7 @@ def _candidate_edges(nodes: DataFrame, join: JaccardJoin) -> DataFrame:
         is_dense = join.n_children * F.pow(_mean_agreement(), _TOKENS_PER_SPLIT) >= 1
         verdicts = checkpointed(members.groupBy("path").agg(is_dense.alias("is_dense")))
         judged = lookup_join(members, verdicts, ["path"], lookup_rows=n_crowded)
-        edges.append(judged.where("is_dense").select("node", "root"))
+        edges.append(judged.where("is_dense").select("node", "root", "is_dense"))
         parents = judged.where("NOT is_dense")
 
 
@@ -205,9 +218,16 @@ def _brute_force(buckets: DataFrame, nodes: DataFrame, join: JaccardJoin) -> Dat
     def connect(bucket: pa.RecordBatch) -> dict[str, np.ndarray]:
         order = bucket["node"].to_numpy().argsort()
         members, sketches = bucket["node"].to_numpy()[order], to_matrix(bucket["sketch"])[order]
-        agreement = (sketches[:, None] == sketches).sum(axis=2, dtype=np.uint8)
-        roots = members[local_roots(len(members), *np.nonzero(agreement >= least))]
-        return {"node": members[roots != members], "root": roots[roots != members]}
+        is_close = (sketches[:, None] == sketches).sum(axis=2, dtype=np.uint8) >= least
+        a, b = np.nonzero(is_close & (members[:, None] < members))
+        has_many = is_close.sum(axis=1) - 1 > _MOST_LISTED
+        is_listed = ~(has_many[a] | has_many[b])
+        roots = local_roots(len(members), a[~is_listed], b[~is_listed])
+        grouped = np.flatnonzero(members[roots] != members)
+        ends = np.hstack([[a[is_listed], b[is_listed]], [grouped, roots[grouped]]])
+        is_dense = np.repeat([False, True], [is_listed.sum(), len(grouped)])
+        return {"node": members[ends[0]], "other": members[ends[1]], "is_dense": is_dense}
 
     shared = buckets.withColumn("size", F.count("*").over(Window.partitionBy("path"))).where("size > 1")
-    return map_small_groups(shared.drop("size").join(nodes, "node"), ["path"], connect, "node bigint, root bigint")
+    with_sketches = shared.drop("size").join(nodes, "node")
+    return map_small_groups(with_sketches, ["path"], connect, "node bigint, other bigint, is_dense boolean")

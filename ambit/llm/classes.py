@@ -41,6 +41,14 @@ def components(edges: DataFrame) -> DataFrame:
         edges = edges.selectExpr("if(b = above_a, a, above_a) AS a", "coalesce(above_b, b) AS b")
 
 
+def across_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The distinct ``pairs``, as ``a`` < ``b``, whose ends have no common ``root`` in ``groups``."""
+    pairs = pairs.toDF("a", "b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    for end in ("a", "b"):
+        pairs = pairs.join(groups.toDF(end, f"root_{end}"), end, "left")
+    return pairs.where("root_a IS NULL OR NOT root_a <=> root_b").select("a", "b")
+
+
 def local_roots(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For nodes numbered from 0 inside one task, the least that each reaches over the edges ``a``-``b``."""
     root = np.arange(n_nodes)

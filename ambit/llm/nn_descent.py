@@ -24,7 +24,7 @@ from ambit.arguments import require_at_least
 from ambit.kernels.arrays import to_matrix
 from ambit.limits import collect_sample, task_count
 from ambit.llm.batches import map_small_groups, places_in_runs, run_borders, utf8_of
-from ambit.llm.classes import classify_rows, components, distinct_nodes
+from ambit.llm.classes import across_groups, classify_rows, components, distinct_nodes
 from ambit.llm.tiles import Measure, exact_links
 from ambit.operators.arrow import map_chunks
 from ambit.operators.ranking import top_per_group
@@ -250,15 +250,13 @@ def _findings(graph: DataFrame, nodes: DataFrame, descent: Descent) -> DataFrame
     full = graph.where(F.col("n_links") >= descent.most_links)
     saturated = checkpointed(full.selectExpr("node AS other").distinct())
     nearby = full.select("node", "other").union(graph.join(saturated, "other").select("node", "other"))
-    groups = components(nearby).withColumnRenamed("root", "group")
+    groups = components(nearby)
     # Angles obey the triangle inequality: two vectors within half the angle of a third are linked.
     core = math.sqrt((1 + descent.threshold) / 2)
     measure = Measure(cosines, descent.threshold, lambda some: _unit_rows(some).mean(axis=0), lambda best: F.lit(core))
-    counted = exact_links(nodes.join(groups, "node"), measure, descent.block_rows)
+    counted = exact_links(nodes.join(groups.toDF("node", "group"), "node"), measure, descent.block_rows)
 
-    ends = checkpointed(nodes.select("node", "copies").join(groups, "node", "left"))
-    links = graph.where("is_link").selectExpr("least(node, other) AS a", "greatest(node, other) AS b").distinct()
+    listed = across_groups(graph.where("is_link").select("node", "other"), groups)
     for end in ("a", "b"):
-        links = links.join(ends.toDF(end, f"copies_{end}", f"group_{end}"), end)
-    listed = links.where("group_a IS NULL OR NOT group_a <=> group_b")
+        listed = listed.join(nodes.selectExpr(f"node AS {end}", f"copies AS copies_{end}"), end)
     return counted.union(listed.selectExpr("stack(2, a, copies_b, a, b, copies_a, a)"))

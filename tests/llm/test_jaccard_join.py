@@ -73,6 +73,16 @@ def test_hot_groups_passages_and_chains_match_brute_force(spark):
     assert kept == sorted({(first,) for _, first in expected})
 
 
+def test_a_long_chain_is_checked_pair_by_pair(spark, monkeypatch):
+    monkeypatch.delattr("ambit.llm.tiles._deal")
+    found = prose(4, 3300).split()
+    docs = documents(spark, [" ".join(found[start : start + 100]) for start in range(0, 3200, 8)])
+
+    classes = jaccard_classes(docs, JaccardJoin(bucket_rows=64))
+
+    assert rows_of(classes) == [(n, 1 + (0 < n < 399), 0) for n in range(400)]
+
+
 def test_links_exactly_at_the_threshold_are_found_and_none_below(spark):
     # Of 100 shingles, a prefix keeps 80 in the even pairs and 79 in the odd ones.
     texts = [prose(n, length) for n in range(1200) for length in (104, 84 - n % 2)]
