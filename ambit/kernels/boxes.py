@@ -67,6 +67,11 @@ class Boxes:
         self._high = np.ascontiguousarray(_up_the_tree(high, np.maximum).T)
         self._totals = _up_the_tree(totals, np.add)
 
+    def coarsened(self, n_leaves: int) -> Boxes:
+        """The same tree, ending at the level that has ``n_leaves`` nodes."""
+        level = slice(n_leaves, 2 * n_leaves)
+        return Boxes(self._low.T[level], self._high.T[level], self._totals[level])
+
     def cut_by_balls(self, queries: np.ndarray, radius: float, sums: np.ndarray) -> Iterator[tuple]:
         """Yield (query rows, leaves) that a ball's rim crosses; add whole boxes to ``sums``."""
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from ambit.functions.geometry import first_within
 from ambit.kernels.arrays import distances_from, lists_by_row, to_matrix, with_columns
-from ambit.kernels.boxes import Boxes
 from ambit.limits import collect_sample, collect_within, limits_of
 from ambit.operators.arrow import map_chunks, meet_in_tiles, schema_with
 from ambit.operators.spatial.balls import weigh_balls, with_ball_weights_of
@@ -21,7 +20,8 @@ from ambit.scratch import checkpointed
 
 _WEIGHTS = ["ball_weight"]
 # Tiles are far smaller than a task, because the weight on a ball's rim is the slack of its bounds.
-_ROWS_PER_TILE = 16
+_ROWS_PER_TILE = 4
+_COARSE_LEVELS = (2**9, 2**13)
 _SCOUTS = 1024
 _MOST_MARKS = 64
 
@@ -57,18 +57,20 @@ class BallScales:
         limit = limits_of(self.locations).for_dimension(self._dimension).broadcast_rows
         points = self.locations.selectExpr("point_id", "vec", "weight AS ball_weight")
         counts = (F.col("ball_weight") > 0) & F.lit(True if is_open is None else is_open)
-        known_to_be_many = self._tiling is not None and is_open is None
-        few = None if known_to_be_many else collect_within(points.where(counts).drop("point_id"), limit)
-        if few is not None:
-            return with_ball_weights_of(points.drop(*_WEIGHTS), few, radius).withColumn("is_exact", F.lit(True))
-        if self._tiling is None:
+        tiling = self._tiling and self._open_tiles(counts, is_open)
+        if tiling is None or tiling.sizes.sum() <= limit:
+            if (few := collect_within(points.where(counts).drop("point_id"), limit)) is not None:
+                return with_ball_weights_of(points.drop(*_WEIGHTS), few, radius).withColumn("is_exact", F.lit(True))
             n_points = points.count()
             self._tiling = tile_counted(points, n_points, _WEIGHTS, n_points // _ROWS_PER_TILE)
             self._scouts = to_matrix(collect_sample(points, ["point_id"], _SCOUTS, n_points)["vec"])
-        tiling = self._tiling if is_open is None else self._tiling.where(counts, _WEIGHTS)
+            tiling = self._open_tiles(counts, is_open)
         marks = _marks_to_beat(self._scouts, tiling, radius, reach, n_winners)
-        routed = checkpointed(_route(self._tiling.residents.select("point_id", "vec"), tiling.boxes, radius, marks))
-        return with_dimension(_with_rims(routed, tiling, radius), self._dimension)
+        routed = checkpointed(_route(self._tiling.residents.select("point_id", "vec"), tiling, radius, marks))
+        return with_dimension(_with_rims(routed, tiling.for_tasks(), radius), self._dimension)
+
+    def _open_tiles(self, counts: Column, is_open: Column | None) -> Tiling:
+        return self._tiling if is_open is None else self._tiling.where(counts, _WEIGHTS)
 
 
 def _marks_to_beat(scouts: np.ndarray, tiling: Tiling, radius: float, reach: float, n_winners: int) -> list[_Mark]:
@@ -84,20 +86,27 @@ def _marks_to_beat(scouts: np.ndarray, tiling: Tiling, radius: float, reach: flo
     return marks + lightest
 
 
-def _route(candidates: DataFrame, boxes: Boxes, radius: float, marks: list[_Mark]) -> DataFrame:
-    """A ball that may win gets the weight of its whole tiles and its ``_rim``; any other, its upper bound."""
+def _route(candidates: DataFrame, tiling: Tiling, radius: float, marks: list[_Mark]) -> DataFrame:
+    """A ball that may win gets the weight of its whole tiles and its ``_rim``; any other, an upper bound.
+
+    Most balls are already ruled out by a few large boxes, and only the rest go on to smaller ones.
+    """
+    n_tiles, task_boxes = len(tiling.sizes), tiling.for_tasks().boxes
+    levels = [tiling.boxes.coarsened(n) for n in (*_COARSE_LEVELS, n_tiles) if n == n_tiles or 4 * n <= n_tiles]
 
     def route(table: pa.Table) -> pa.Table:
-        coords = to_matrix(table["vec"])
-        least, most = (bound[:, 0] for bound in boxes.ball_bounds(coords, radius))
-        may_win = most > least
+        coords, rows = to_matrix(table["vec"]), np.arange(table.num_rows)
+        needed, least, most = np.zeros((3, table.num_rows), dtype=np.int64)
         for place, reach, weight in marks:
-            may_win &= (most >= weight) | (distances_from(coords, place) > reach)
-        rows = np.flatnonzero(may_win)
-        crossed = boxes.cut_by_balls(coords[rows], radius, np.zeros((len(rows), 1), dtype=np.int64))
-        rim = lists_by_row(((rows[some], tiles) for some, tiles in crossed), len(coords))
-        is_exact = may_win | (most == least)
-        return with_columns(table, ball_weight=np.where(is_exact, least, most), is_exact=is_exact, _rim=rim)
+            needed = np.maximum(needed, weight * (distances_from(coords, place) <= reach))
+        for boxes in levels:
+            least[rows], most[rows] = (bound[:, 0] for bound in boxes.ball_bounds(coords[rows], radius))
+            rows = rows[(most[rows] > least[rows]) & (most[rows] >= needed[rows])]
+        inside = np.zeros((len(rows), 1), dtype=np.int64)
+        crossed = task_boxes.cut_by_balls(coords[rows], radius, inside)
+        rim = lists_by_row(((rows[some], tiles) for some, tiles in crossed), table.num_rows)
+        least[rows] = most[rows] = inside[:, 0]
+        return with_columns(table, ball_weight=most, is_exact=most == least, _rim=rim)
 
     schema = schema_with(candidates, "ball_weight bigint, is_exact boolean, _rim array<bigint>")
     return map_chunks(candidates, route, schema)

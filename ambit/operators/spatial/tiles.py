@@ -57,6 +57,14 @@ class Tiling:
         """The same tiles, measured again on the residents that meet ``condition``."""
         return _measured(self.residents.where(condition), weights, self.group_rows, self.axes, self.cuts)
 
+    def for_tasks(self) -> Tiling:
+        """Tiles that were cut finer than tasks need, joined again."""
+        wanted = _tiles_for_tasks(self.residents, int(self.sizes.sum()), self.group_rows)
+        n_tiles = min(2 ** math.ceil(math.log2(wanted)), len(self.sizes))
+        residents = self.residents.withColumn("_tile", F.expr(f"_tile DIV {len(self.sizes) // n_tiles}"))
+        boxes, sizes = self.boxes.coarsened(n_tiles), self.sizes.reshape(n_tiles, -1).sum(axis=1)
+        return Tiling(residents, boxes, sizes, self.group_rows, self.axes[:n_tiles], self.cuts[:n_tiles])
+
 
 def tile(points: DataFrame, weights: Sequence[str] = ()) -> Tiling:
     """Cut a non-empty table of distinct locations into tiles, totalling the ``weights`` columns."""
@@ -68,7 +76,8 @@ def tile_counted(points: DataFrame, n_points: int, weights: Sequence[str], least
     """:func:`tile` for a table that is cheap to read and whose size is known."""
     dimension = dimension_of(points)
     group_rows = limits_of(points).for_dimension(dimension).task_rows
-    axes, cuts = _choose_cuts(points, n_points, dimension, max(least_tiles, 2 * n_points / group_rows))
+    wanted = max(least_tiles, _tiles_for_tasks(points, n_points, group_rows))
+    axes, cuts = _choose_cuts(points, n_points, dimension, wanted)
     residents = checkpointed(_with_tile(points, axes, cuts, np.arange(len(cuts))))
     return _measured(with_dimension(residents, dimension), weights, group_rows, axes, cuts)
 
@@ -100,9 +109,12 @@ def with_query_number(queries: DataFrame) -> DataFrame:
     return checkpointed(queries.withColumn("_query", F.monotonically_increasing_id()))
 
 
-def _choose_cuts(points: DataFrame, n_points: int, dimension: int, least_tiles: float) -> tuple[np.ndarray, np.ndarray]:
-    """Enough cuts for ``least_tiles``, and to keep the cluster busy."""
-    wanted = max(task_count(points, n_points, TASKS_PER_CORE), least_tiles)
+def _tiles_for_tasks(points: DataFrame, n_points: int, group_rows: int) -> float:
+    """Enough to keep the cluster busy, and for a tile to fill about half a task."""
+    return max(task_count(points, n_points, TASKS_PER_CORE), 2 * n_points / group_rows)
+
+
+def _choose_cuts(points: DataFrame, n_points: int, dimension: int, wanted: float) -> tuple[np.ndarray, np.ndarray]:
     allowed = min(n_points, max(1, _MOST_SAMPLED_COORDINATES // (_SAMPLES_PER_TILE * dimension)))
     depth = min(math.ceil(math.log2(wanted)), int(math.log2(allowed)))
     sample = collect_sample(points.select("vec"), ["vec"], _SAMPLES_PER_TILE * 2**depth, n_points)

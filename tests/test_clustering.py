@@ -97,7 +97,7 @@ def test_a_large_search_tiles_once_and_weighs_few_balls_exactly(spark, monkeypat
     expected = brute_force.greedy_cover(brute_force.distances(points, points), [1] * 4000, 6, 0.8, 3 * 0.8)
     assert [row[1:] for row in rows_of(centers.drop("vec"))] == expected
     weighed = [call.args[0].where("size(_rim) > 0").count() for call in with_rims.call_args_list]
-    assert tile.call_count == 1 < len(weighed) and max(weighed) < 4000 / 2, weighed
+    assert tile.call_count == 1 < len(weighed) and max(weighed) < 4000 / 4, weighed
 
 
 def test_extend_centers(spark, any_plan):
