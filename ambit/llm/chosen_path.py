@@ -24,7 +24,7 @@ from ambit.arguments import require_at_least
 from ambit.functions.names import spare_name
 from ambit.kernels.arrays import to_lists, to_matrix
 from ambit.llm.batches import map_small_groups, text_slices
-from ambit.llm.classes import across_groups, classify_rows, components, distinct_nodes, local_roots
+from ambit.llm.classes import across_groups, classify_rows, compacted, components, distinct_nodes, local_roots
 from ambit.llm.shingles import Shingler, jaccard_similarities, majority_set, minhash_sketches
 from ambit.llm.tiles import Measure, exact_links
 from ambit.operators.joins import lookup_join
@@ -176,18 +176,18 @@ def _candidate_edges(nodes: DataFrame, join: JaccardJoin) -> DataFrame:
     more pairs than it does. Then all of them are candidates.
     """
     parents = nodes.withColumn("path", F.explode(F.sequence(F.lit(1), F.lit(join.n_runs))))
-    small, edges = [], []
+    small, edges, n_parents = [], [], nodes.count() * join.n_runs
     while True:
-        rows = _split(parents, join)
+        rows, n_rows = _split(parents, join), n_parents * join.n_children
         sizes = rows.groupBy("path").agg(F.count("*").alias("size"), F.min("node").alias("root"))
-        crowded = checkpointed(sizes.where(F.col("size") > join.bucket_rows).drop("size"))
-        n_crowded = crowded.count()
+        crowded = compacted(sizes.where(F.col("size") > join.bucket_rows), n_rows)
+        n_crowded, n_parents = crowded.agg(F.count("*"), F.sum("size")).first()
         small.append(lookup_join(rows.select("path", "node"), crowded, ["path"], "left_anti", n_crowded))
         if not n_crowded:
             return reduce(DataFrame.union, edges, _brute_force(reduce(DataFrame.unionByName, small), nodes, join))
-        members = checkpointed(lookup_join(rows, crowded, ["path"], lookup_rows=n_crowded))
+        members = compacted(lookup_join(rows, crowded, ["path"], lookup_rows=n_crowded), n_rows)
         is_dense = join.n_children * F.pow(_mean_agreement(), _TOKENS_PER_SPLIT) >= 1
-        verdicts = checkpointed(members.groupBy("path").agg(is_dense.alias("is_dense")))
+        verdicts = compacted(members.groupBy("path").agg(is_dense.alias("is_dense")), n_parents)
         judged = lookup_join(members, verdicts, ["path"], lookup_rows=n_crowded)
         edges.append(judged.where("is_dense").select("node", "root", "is_dense"))
         parents = judged.where("NOT is_dense")

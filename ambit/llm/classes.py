@@ -6,9 +6,15 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ambit.limits import task_count
 from ambit.scratch import checkpointed
 
 
+def compacted(rows: DataFrame, n_rows: int | None) -> DataFrame:
+    """A checkpoint by no more tasks than ``n_rows`` of work need, so that a loop's passes shrink with its tables."""
+    return checkpointed(rows if n_rows is None else rows.coalesce(task_count(rows, n_rows)))
+
+
 def distinct_nodes(rows: DataFrame, *contents: Column) -> DataFrame:
     """One numbered ``node`` per ``digest`` that is not null, with its ``first_id`` and its ``copies``.
 
@@ -27,15 +33,17 @@ def components(edges: DataFrame) -> DataFrame:
     and every other edge to the parents of its ends, until only stars are left (Liu and Tarjan,
     2019). Edges never multiply, chains halve, and no task gathers a component or a hub's edges.
     """
-    edges = edges.toDF("a", "b")
+    edges, n_ends = edges.toDF("a", "b"), None
     while True:
-        edges = checkpointed(edges.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct())
+        ordered = edges.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b")
+        edges = compacted(ordered.distinct(), n_ends)
         ends = edges.selectExpr("stack(2, a, b, b, NULL) AS (node, lower)")
         degrees = ends.groupBy("node").agg(F.min("lower").alias("parent"), F.count("*").alias("degree"))
-        nodes = checkpointed(degrees)
-        parents = nodes.where("parent IS NOT NULL")
-        if not parents.where("degree > 1").count():
+        nodes = compacted(degrees, n_ends)
+        n_ends, n_unsettled = nodes.selectExpr("sum(degree)", "count_if(parent IS NOT NULL AND degree > 1)").first()
+        if not n_unsettled:
             return nodes.selectExpr("node", "coalesce(parent, node) AS root")
+        parents = nodes.where("parent IS NOT NULL")
         for end in ("a", "b"):
             edges = edges.join(parents.selectExpr(f"node AS {end}", f"parent AS above_{end}"), end, "left")
         edges = edges.selectExpr("if(b = above_a, a, above_a) AS a", "coalesce(above_b, b) AS b")
