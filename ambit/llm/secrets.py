@@ -30,6 +30,7 @@ class Detector(NamedTuple):
     is_valid: Callable[[re.Match], bool]
 
 
+_STRETCH = 1 << 16
 _BASE62 = string.digits + string.ascii_uppercase + string.ascii_lowercase
 _FOLDED = bytes(ord("0") if chr(byte) in string.hexdigits else byte for byte in range(256)).lower()
 
@@ -80,21 +81,26 @@ class Scanner:
             for keyword in {_fold(keyword.encode("ascii")) for keyword in detector.keywords}:
                 self._keywords.add_word(keyword, [*self._keywords.get(keyword, []), (len(keyword), number)])
         self._keywords.make_automaton()
+        self._longest = max(map(len, self._keywords.keys()))
 
     def spans(self, text: str) -> list[Span]:
         """Each kind's leftmost matches that do not overlap, if valid; by start, then in detector order."""
-        # One byte for each code point keeps the offsets.
-        narrow = text.encode("ascii", "replace")
-        hits = self._keywords.iter(_fold(narrow))
-        starts = sorted((last + 1 - length, number) for last, owners in hits for length, number in owners)
         found, consumed = [], [0] * len(self._detectors)
-        for start, number in starts:
+        for start, number in self._hits(text):
             if start >= consumed[number] and (match := self._patterns[number].match(text, start)):
                 consumed[number] = match.end()
                 if self._detectors[number].is_valid(match):
                     found.append((self._detectors[number].kind, *match.span()))
         return found
 
+    def _hits(self, text: str) -> Iterator[tuple[int, int]]:
+        """Where keywords start, in order, with their detectors. Every character can be one, so it goes in stretches."""
+        for offset in range(0, len(text), _STRETCH):
+            # One byte for each code point keeps the offsets.
+            folded = _fold(text[offset : offset + _STRETCH + self._longest].encode("ascii", "replace"))
+            hits = ((last + 1 - size, n) for last, owners in self._keywords.iter(folded) for size, n in owners)
+            yield from sorted((offset + start, number) for start, number in hits if start < _STRETCH)
+
 
 def scan_secrets(docs: DataFrame, detectors: Sequence[Detector] = DETECTORS, text: str = "text") -> DataFrame:
     """Add each text's ``secrets`` (``kind``, ``start``, ``end``) and a ``redacted`` copy of it.

@@ -55,6 +55,13 @@ def test_lengths_and_checksums_decide(text, spans):
     assert SCANNER.spans(text) == spans
 
 
+def test_a_secret_is_found_once_wherever_a_long_text_is_cut():
+    for start in range(2**16 - 30, 2**16 + 2):
+        spans = SCANNER.spans("." * start + "password=" + "0" * 24)
+        assert spans == [("assign", start, start + 33), ("hex", start + 9, start + 33)]
+    assert SCANNER.spans("a" * 200_000) == [("hex", 0, 200_000)]
+
+
 def test_whole_texts_are_scanned_and_redacted(spark):
     leak, filler = f"passwd={'0a' * 12} end", "é " * 1_000_000
     docs = with_clashes(documents(spark, [*ODD_TEXTS, leak, leak, filler + leak]))
