@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +21,8 @@ from ambit.scratch import checkpointed
 
 _WEIGHTS = ["ball_weight"]
 # Tiles are far smaller than a task, because the weight on a ball's rim is the slack of its bounds.
-_ROWS_PER_TILE = 4
+# Their number is this many times the root of the number of locations.
+_TILES_PER_ROOT = 16
 _COARSE_LEVELS = (2**9, 2**13)
 _SCOUTS = 1024
 _MOST_MARKS = 64
@@ -62,7 +64,7 @@ class BallScales:
             if (few := collect_within(points.where(counts).drop("point_id"), limit)) is not None:
                 return with_ball_weights_of(points.drop(*_WEIGHTS), few, radius).withColumn("is_exact", F.lit(True))
             n_points = points.count()
-            self._tiling = tile_counted(points, n_points, _WEIGHTS, n_points // _ROWS_PER_TILE)
+            self._tiling = tile_counted(points, n_points, _WEIGHTS, _TILES_PER_ROOT * math.isqrt(n_points))
             self._scouts = to_matrix(collect_sample(points, ["point_id"], _SCOUTS, n_points)["vec"])
             tiling = self._open_tiles(counts, is_open)
         marks = _marks_to_beat(self._scouts, tiling, radius, reach, n_winners)

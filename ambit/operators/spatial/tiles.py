@@ -20,6 +20,7 @@ from ambit.operators.spatial.points import dimension_of, with_dimension
 from ambit.scratch import cached, checkpointed
 
 _SAMPLES_PER_TILE = 32
+_SAMPLES_PER_FINE_TILE = 4
 # Bounds the sample and the tile directory, both of which are collected: 65,536 tiles in the plane.
 _MOST_SAMPLED_COORDINATES = 2**22
 
@@ -76,8 +77,7 @@ def tile_counted(points: DataFrame, n_points: int, weights: Sequence[str], least
     """:func:`tile` for a table that is cheap to read and whose size is known."""
     dimension = dimension_of(points)
     group_rows = limits_of(points).for_dimension(dimension).task_rows
-    wanted = max(least_tiles, _tiles_for_tasks(points, n_points, group_rows))
-    axes, cuts = _choose_cuts(points, n_points, dimension, wanted)
+    axes, cuts = _choose_cuts(points, n_points, _tiles_for_tasks(points, n_points, group_rows), least_tiles)
     residents = checkpointed(_with_tile(points, axes, cuts, np.arange(len(cuts))))
     return _measured(with_dimension(residents, dimension), weights, group_rows, axes, cuts)
 
@@ -114,10 +114,13 @@ def _tiles_for_tasks(points: DataFrame, n_points: int, group_rows: int) -> float
     return max(task_count(points, n_points, TASKS_PER_CORE), 2 * n_points / group_rows)
 
 
-def _choose_cuts(points: DataFrame, n_points: int, dimension: int, wanted: float) -> tuple[np.ndarray, np.ndarray]:
-    allowed = min(n_points, max(1, _MOST_SAMPLED_COORDINATES // (_SAMPLES_PER_TILE * dimension)))
-    depth = min(math.ceil(math.log2(wanted)), int(math.log2(allowed)))
-    sample = collect_sample(points.select("vec"), ["vec"], _SAMPLES_PER_TILE * 2**depth, n_points)
+def _choose_cuts(points: DataFrame, n_points: int, for_tasks: float, least_tiles: int) -> tuple[np.ndarray, np.ndarray]:
+    """Only the tiles ``for_tasks`` need to be even, so finer ones add little to the sample."""
+    allowed = min(n_points, max(1, _MOST_SAMPLED_COORDINATES // (_SAMPLES_PER_TILE * dimension_of(points))))
+    task_depth, fine_depth = (min(math.ceil(math.log2(n)), int(math.log2(allowed))) for n in (for_tasks, least_tiles))
+    depth = max(task_depth, fine_depth)
+    size = max(_SAMPLES_PER_TILE * 2**task_depth, _SAMPLES_PER_FINE_TILE * 2**depth)
+    sample = collect_sample(points.select("vec"), ["vec"], size, n_points)
     return halve(to_matrix(sample["vec"]), depth)[1:]
 
 
