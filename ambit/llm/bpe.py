@@ -12,7 +12,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,11 +21,8 @@ from ambit.functions.names import spare_name
 from ambit.limits import task_count
 from ambit.llm.batches import offsets_of, text_slices
 from ambit.llm.columns import or_empty
+from ambit.llm.pretokens import build_splitter, settled_boundaries, stitch
 
-# The pre-tokenizer of the public 50k vocabularies: contractions, letters, numbers, other marks, spaces.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# The pattern never looks behind a match, and at most this far past its end.
-_LOOKAHEAD = 2
 _CACHED_PIECES = 200_000
 
 
@@ -82,10 +78,11 @@ def encode_texts(
     """
     require_at_least(1, chunk_chars=chunk_chars)
     require_at_least(0, overlap=overlap)
+    splitter = build_splitter()
 
     @F.arrow_udf("array<int>")
     def encode_single_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder, splitter = _PieceEncoder(vocabulary), regex.compile(SPLIT_PATTERN)
+        encoder = _PieceEncoder(vocabulary)
         for texts in text_slices(batches):
             yield encoder.encode(map(splitter.findall, texts.to_pylist()))
 
@@ -115,29 +112,9 @@ def decode_ids(ids: Column | str, vocabulary: Vocabulary) -> Column:
     return decode(ids)
 
 
-def stitch(text: str, chunks: Iterable[np.ndarray]) -> np.ndarray:
-    """The pre-token boundaries of ``text``, from those that each of its chunks found, in order.
-
-    A chunk may begin inside a pre-token, but once it has a true boundary all its later ones are
-    true. If the last true boundary is not among its own, the overlap was too short, and the pattern
-    runs on from there until the two meet or the chunk is passed.
-    """
-    splitter, runs = regex.compile(SPLIT_PATTERN), [[0]]
-    for found in [*chunks, np.array([len(text)])]:
-        while len(found) and (last := runs[-1][-1]) < found[-1]:
-            place = found.searchsorted(last)
-            runs.append(found[place + 1 :] if found[place] == last else [splitter.match(text, int(last)).end()])
-    return np.concatenate(runs)
-
-
-def settled_boundaries(chunk: str) -> np.ndarray:
-    """The pre-token boundaries of a chunk, without those that the text after it could still move."""
-    boundaries = offsets_of(list(map(len, regex.findall(SPLIT_PATTERN, chunk))))
-    return boundaries[boundaries < len(chunk) - _LOOKAHEAD]
-
-
 def _pretokenized_chunks(texts: DataFrame, chunk_chars: int, overlap: int) -> DataFrame:
     """Each distinct text's chunks: ``digest``, ``start``, ``chunk`` and a bitmap of its ``boundaries``."""
+    splitter = build_splitter()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -147,7 +124,7 @@ def _pretokenized_chunks(texts: DataFrame, chunk_chars: int, overlap: int) -> Da
                 yield pa.record_batch({"digest": [digest] * len(starts), "start": starts, "chunk": chunks})
 
     def bitmap(chunk: str) -> bytes:
-        return np.packbits(np.bincount(settled_boundaries(chunk))).tobytes()
+        return np.packbits(np.bincount(settled_boundaries(chunk, splitter))).tobytes()
 
     @F.arrow_udf("binary")
     def boundaries(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -160,12 +137,13 @@ def _pretokenized_chunks(texts: DataFrame, chunk_chars: int, overlap: int) -> Da
 
 def _stitch_and_encode(chunks: DataFrame, vocabulary: Vocabulary, chunk_chars: int) -> DataFrame:
     """Each ``digest`` with its ids. A group holds one text, which was one row to begin with."""
+    splitter = build_splitter()
 
     def pieces(parts: list[dict]) -> Iterator[str]:
         text = "".join(part["chunk"][:chunk_chars] for part in parts)
         bitmaps = (np.unpackbits(np.frombuffer(part["boundaries"], np.uint8)) for part in parts)
         found = (part["start"] + np.flatnonzero(bits) for part, bits in zip(parts, bitmaps))
-        return (text[start:end] for start, end in pairwise(stitch(text, found).data))
+        return (text[start:end] for start, end in pairwise(stitch(text, found, splitter).data))
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

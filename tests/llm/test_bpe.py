@@ -1,6 +1,7 @@
 """Chunked encoding against the tokenizer library, and the way back."""
 
-from itertools import pairwise
+import sys
+from itertools import batched, pairwise
 
 import pytest
 import regex
@@ -9,12 +10,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ambit.llm.bpe import SPLIT_PATTERN, decode_ids, encode_texts, settled_boundaries, stitch
+from ambit.llm.bpe import decode_ids, encode_texts
+from ambit.llm.pretokens import SPLIT_PATTERN, build_splitter, settled_boundaries, stitch
 from ambit.llm.queries import multilingual_vocabulary
 from tests.llm.support import ODD_TEXTS, assert_clashes_survive, documents, prose, with_clashes
 from tests.support import rows_of, table
 
 FRAGMENTS = ["'", "re", "l", "s", " ", "  ", "\n", "\x1c", " ", "é", "字", "7", "٣", "!", "😀", "́"]
+# A letter and a digit beyond the basic plane.
+FRAGMENTS += ["\U00020000", "\U0001D7D8"]
 
 
 @pytest.fixture(scope="module")
@@ -30,10 +34,23 @@ def library_encoder(vocabulary):
 @settings(max_examples=1500, deadline=None)
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join), st.integers(1, 9), st.integers(0, 9))
 def test_stitched_chunks_split_like_the_whole_text(text, chunk_chars, overlap):
-    starts = range(0, len(text), chunk_chars)
-    chunks = [start + settled_boundaries(text[start : start + chunk_chars + overlap]) for start in starts]
+    starts, splitter = range(0, len(text), chunk_chars), build_splitter()
+    chunks = [start + settled_boundaries(text[start : start + chunk_chars + overlap], splitter) for start in starts]
 
-    assert [text[start:end] for start, end in pairwise(stitch(text, chunks))] == regex.findall(SPLIT_PATTERN, text)
+    pieces = [text[start:end] for start, end in pairwise(stitch(text, chunks, splitter))]
+
+    assert pieces == regex.findall(SPLIT_PATTERN, text)
+
+
+def test_every_code_point_is_classed_as_the_library_does(spark, vocabulary):
+    # After a letter or a digit the apostrophe begins a contraction; after any other mark it joins that mark.
+    code_points = [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]
+    texts = ["".join(f"{chr(point)}'s" for point in some) for some in batched(code_points, 8192)]
+
+    found = encode_texts(documents(spark, texts), vocabulary).select("doc_id", "token_ids").toArrow().sort_by("doc_id")
+
+    expected = map(library_encoder(vocabulary), texts)
+    assert all(ids.as_py() == wanted for ids, wanted in zip(found["token_ids"], expected, strict=True))
 
 
 @pytest.mark.parametrize("sizes", [{}, {"chunk_chars": 50, "overlap": 4}], ids=["usual chunks", "tiny chunks"])
