@@ -25,6 +25,7 @@ from ambit.functions.names import spare_name
 from ambit.kernels.arrays import to_lists, to_matrix
 from ambit.llm.batches import map_small_groups, text_slices
 from ambit.llm.classes import across_groups, classify_rows, compacted, components, distinct_nodes, local_roots
+from ambit.llm.screening import screen
 from ambit.llm.shingles import Shingler, jaccard_similarities, majority_set, minhash_sketches
 from ambit.llm.tiles import Measure, exact_links
 from ambit.operators.joins import lookup_join
@@ -109,12 +110,15 @@ def drop_near_duplicates(
     """Keep, with all its columns, one row of each of ``jaccard_classes``: the one with the least key.
 
     A hash of the text decides between equal keys. Of rows equal in key and text, any one stays.
+    Rows that a screen shows to have no link are not shuffled.
     """
     identity = spare_name("identity", docs)
     named = docs.withColumn(identity, _identity(key, text))
     classes = _classes(named.select(identity, text).toDF("id", "text"), join, count_links=False)
-    staying = classes.where("id = class_id").select(F.col("id").alias(identity))
-    return _one_row_per(named, identity).join(staying, identity, "left_semi").drop(identity)
+    verdicts = checkpointed(classes.selectExpr("id", "n_links > 0", "id = class_id").toDF(identity, "linked", "stays"))
+    contested, alone = screen(named, verdicts.where("linked"), identity)
+    firsts = _one_row_per(contested, identity).join(verdicts.where("stays").select(identity), identity, "left_semi")
+    return alone.drop(identity).union(firsts.drop(identity))
 
 
 def _identity(key: str, text: str) -> Column:
@@ -152,8 +156,9 @@ def _classes(texts: DataFrame, join: JaccardJoin, count_links: bool) -> DataFram
     rows = checkpointed(texts.select("id", summary("text").alias("summary")).select("id", "summary.*"))
     nodes = distinct_nodes(rows, F.first("sketch").alias("sketch"))
     groups = _groups(checkpointed(_candidate_edges(nodes.select("node", "sketch"), join)))
-    wanted = nodes.join(groups, "node").selectExpr("first_id AS id", "root AS group", "node", "copies")
-    members = _one_row_per(texts, "id").join(wanted, "id").withColumn("item", shingle_set("text"))
+    wanted = checkpointed(nodes.join(groups, "node").selectExpr("first_id AS id", "root AS group", "node", "copies"))
+    fetched, _ = screen(texts, wanted, "id")
+    members = _one_row_per(fetched, "id").join(wanted, "id").withColumn("item", shingle_set("text"))
     findings = exact_links(members, Measure(jaccard_similarities, join.threshold, majority_set, core), join.bucket_rows)
     return classify_rows(rows, nodes, checkpointed(findings))
 

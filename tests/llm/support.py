@@ -15,6 +15,7 @@ ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "\n\n", "x", "a\x00b", "ünï cödé
 CLASHING = [
     *("_fields", "_point", "_node", "_axis", "_cut", "_start", "_range", "_lane", "_lanes", "_key", "_group"),
     *("_doc", "_quota", "_site", "_common", "_digest", "_identity", "_place", "node", "count", "id", "a.b"),
+    *("_word", "_bits", "linked", "stays"),
 ]
 
 
