@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import functools
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +15,12 @@ from ambit.arguments import require_at_least
 from ambit.functions.geometry import double_sql
 from ambit.kernels.arrays import to_matrix
 from ambit.kernels.boxes import least_distances
-from ambit.limits import collect_within, limits_of
+from ambit.limits import Limits, collect_within, limits_of
 from ambit.operators.arrow import map_chunks
 from ambit.operators.clustering.evaluation import nearest_center
-from ambit.operators.ranking import top_per_group
+from ambit.operators.ranking import top_per_group, with_running_totals
 from ambit.operators.spatial.points import common_dimension, weight_of
+from ambit.scratch import checkpointed
 
 _DISTANCES_SCHEMA = "plan_name string, distance double, weight bigint"
 
@@ -72,20 +73,40 @@ def _plan_distances(points: DataFrame, plans: DataFrame, n_largest: int | None =
     """Each point's ``weight`` and its ``distance`` to the nearest center of each plan.
 
     A caller that needs only each plan's ``n_largest`` distances lets the tasks leave out rows that
-    cannot be among them. Plans within the broadcast limit share a single scan of the points;
-    otherwise each gets a join of its own.
+    cannot be among them. Plans within the broadcast limit share a single scan of the points.
     """
     limits = limits_of(points).for_dimension(common_dimension(points, plans))
     points = points.select("vec", weight_of(points).alias("weight"))
     few = collect_within(plans.select("plan_name", "vec"), limits.broadcast_rows)
     if few is None:
-        names = plans.select("plan_name").distinct().toLocalIterator()
-        return functools.reduce(DataFrame.union, (_distances_by_join(points, plans, name) for (name,) in names))
+        return functools.reduce(DataFrame.union, _distances_in_packs(points, plans, limits, n_largest))
     if few.num_rows == 0:
         return _distances_by_join(points, plans, "")
+    return _distances_in_one_scan(points, few, limits, n_largest)
 
+
+def _distances_in_packs(
+    points: DataFrame, plans: DataFrame, limits: Limits, n_largest: int | None
+) -> Iterator[DataFrame]:
+    """A scan for each pack of small plans and a join for each large plan.
+
+    The scans thus follow the number of centers, not that of plans. A pack is the small plans that end
+    within one stretch of half the broadcast limit, so it never exceeds the whole limit.
+    """
+    half = max(1, limits.broadcast_rows // 2)
+    sizes = checkpointed(plans.groupBy("plan_name").count())
+    for name, _ in sizes.where(F.col("count") > half).toLocalIterator():
+        yield _distances_by_join(points, plans, name)
+    lined_up, totals = with_running_totals(sizes.where(F.col("count") <= half), ["plan_name"], {"end": F.col("count")})
+    packed = checkpointed(plans.select("plan_name", "vec").join(lined_up, "plan_name"))
+    for start in range(0, totals["end"], half):
+        pack = packed.where(F.col("end").between(start + 1, start + half)).select("plan_name", "vec")
+        yield _distances_in_one_scan(points, pack.toArrow(), limits, n_largest)
+
+
+def _distances_in_one_scan(points: DataFrame, plans: pa.Table, limits: Limits, n_largest: int | None) -> DataFrame:
     centers = defaultdict(list)
-    for center in few.to_pylist():
+    for center in plans.to_pylist():
         centers[center["plan_name"]].append(center["vec"])
 
     def measure(table: pa.Table) -> pa.Table:

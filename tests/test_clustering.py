@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ambit.operators.clustering import comparison, coresets, cover, evaluation, grid_summary, heavy_balls, two_round
 from ambit.operators.clustering.silhouette import approx_silhouette
 from tests import brute_force
-from tests.support import TINY_LIMITS, center_table, point_table, rows_of, session_settings, towns
+from tests.support import TINY_LIMITS, center_table, point_table, rows_of, session_settings, table, towns
 
 FIGURES = ("initial_radius", "final_radius", "guesses", "uncovered_weight")
 
@@ -208,6 +208,20 @@ def test_plans_are_compared_on_the_same_points(spark, any_plan):
     )
 
 
+def test_small_plans_beyond_the_limit_share_their_scans(spark):
+    points, plans = towns(12, 90), {f"plan {n}": towns(n, 2 + n % 2) for n in range(24)} | {"large": towns(30, 25)}
+    rows = [(name, rank, vec.tolist()) for name, centers in plans.items() for rank, vec in enumerate(centers)]
+    centers = table(spark, rows, "plan_name string, center_rank int, vec array<double>")
+    spy = mock.patch.object(comparison, "_distances_in_one_scan", wraps=comparison._distances_in_one_scan)
+
+    with session_settings(spark, {"spark.ambit.broadcast_rows": "160"}), spy as scans:
+        objectives = comparison.plan_objectives(point_table(spark, points), centers, [3])
+
+    expected = [(name, 3, len(c), brute_force.objective(points, c, 3)) for name, c in plans.items()]
+    assert rows_of(objectives) == sorted(expected)
+    assert scans.call_count == 3 and all(call.args[1].num_rows <= 40 for call in scans.call_args_list)
+
+
 def test_silhouette_of_a_cluster_that_a_far_outlier_stretches(spark, any_plan):
     points = np.concatenate([np.random.default_rng(14).uniform(-1, 1, (600, 2)), [[-900.0, 0.0], [0.0, 55.0]]])
     centers = np.array([[-0.5, 0.0], [0.5, 0.0], [0.0, 50.0]])
