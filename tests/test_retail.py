@@ -3,11 +3,12 @@
 import datetime as dt
 import random
 from collections import Counter, defaultdict
+from unittest import mock
 
 import pytest
 
+from ambit.operators.retail import co_purchase, trends
 from ambit.operators.retail import popularity as counting
-from ambit.operators.retail import trends
 from ambit.operators.retail.co_purchase import co_purchased_products
 from ambit.operators.retail.purchases import purchases
 from ambit.operators.retail.reach import max_reach_products
@@ -85,6 +86,20 @@ def test_co_purchases_with_a_hot_product_and_bulk_buyers(spark, any_plan, n_larg
     )
 
 
+def test_a_hundred_bulk_buyers_and_a_hot_product_leave_no_dominant_shard(spark):
+    draw = random.Random(2)
+    buyers = {str(n): [*draw.sample(range(100), 80), *draw.sample(range(100, 3000), 20)] for n in range(400)}
+    spy = mock.patch.object(co_purchase, "spread_groups", wraps=co_purchase.spread_groups)
+
+    with session_settings(spark, {"spark.ambit.task_rows": "40000"}), spy as spread:
+        co_purchased_products(bought(spark, buyers | {"bag": range(3000)}), 3)
+
+    visits = spread.call_args.args[0].selectExpr("shard", "size(owned) * size(basket) AS work")
+    work = [total for _, total in rows_of(visits.groupBy("shard").sum("work"))]
+    # A product on a border deals its buyers by hash, which gives a shard a standard deviation of up to 5%.
+    assert len(work) > 50 and max(work) < (1 + 5 * 0.05) * sum(work) / len(work)
+
+
 def test_similar_products_report_their_exact_similarity(spark, any_plan):
     buyers = {"a": range(90), "b": range(10, 100), "c": range(70, 160), "d": range(70, 160), "e": [1], "f": [1]}
     found = similar_products(bought(spark, buyers), threshold=0.5, least_buyers=2)
