@@ -7,8 +7,15 @@ from pyspark.sql import functions as F
 
 from ambit.arguments import require_at_least, require_positive
 from ambit.functions.names import spare_name
+from ambit.limits import narrow_rows_in
 from ambit.llm.columns import WORD, let, or_empty, with_fields
 from ambit.operators.joins import lookup_join
+from ambit.scratch import checkpointed
+
+# An edited line is known by its first or last characters: about four words, which few edits touch both of.
+END_CHARS = 24
+# A page that shares less of its text cannot reach the similarity at which near copies are merged.
+_SHARE_OF_A_COPY = 0.8
 
 
 def host_of(url: Column | str) -> Column:
@@ -25,11 +32,16 @@ def drop_boilerplate(
     least ``least_pages``, which protects small hosts. Lines end at ``\\n`` and are compared exactly,
     by a 64-bit hash. A page counts once for a line, however often it has it.
 
-    Only hashes are shuffled for counting, by host and line, so a hot host spreads over all tasks. A
-    host has fewer boilerplate lines than its mean lines per page divided by ``ratio``, however many
-    pages it has. These lists are joined to the pages, which are cleaned row by row, at any length.
+    Copies do not make their own body boilerplate. Equal texts are one page of their host. A page is a
+    near copy if four fifths of its bytes lie in lines whose start or end is that frequent on the host,
+    and all near copies that have a line count once for it. So they keep their body, and still lose the
+    lines that other pages repeat. A template that fills four fifths of all its pages stays likewise.
+
+    Only hashes and lengths are shuffled for counting, by page or line, so a hot host spreads over all
+    tasks. A host has fewer boilerplate lines than its mean lines per page divided by ``ratio``, however
+    many pages it has. These lists are joined to the pages, which are cleaned row by row, at any length.
 
-    Every row is a page, repeated rows and null texts too, and the null host is one host. Lines without
+    Every row is returned. The null text is a page too, and the null host is one host. Lines without
     a word always stay. A null text stays null; a text that is all boilerplate becomes empty.
     """
     require_positive(ratio=ratio)
@@ -56,13 +68,44 @@ def drop_boilerplate(
 
 def _boilerplate_lists(pages: DataFrame, ratio: float, least_pages: int) -> DataFrame:
     """Each ``site`` that has boilerplate, with the sorted hashes of those lines."""
-    lines = F.filter(F.split(or_empty("text"), "\n"), lambda line: line.rlike(WORD))
-    codes = F.array_distinct(F.transform(lines, lambda line: F.xxhash64(line)))
-    counts = pages.select("site", F.explode(codes).alias("code")).groupBy("site", "code").count()
-    totals = pages.groupBy("site").agg(F.count("*").alias("n_pages")).where(F.col("n_pages") >= least_pages)
-    shares = lookup_join(counts.where(F.col("count") >= least_pages), totals, ["site"])
-    boilerplate = shares.where(F.col("count") / F.col("n_pages") > ratio)
-    return boilerplate.groupBy("site").agg(F.sort_array(F.collect_list("code")))
+    distinct = pages.select("site", F.xxhash64("text"), _outline("text").alias("lines")).distinct()
+    outlines = checkpointed(distinct.select("site", "lines"))
+    totals = outlines.groupBy("site").agg(F.count("*").alias("n_pages")).where(F.col("n_pages") >= least_pages)
+    totals = checkpointed(totals)
+    total_rows = narrow_rows_in(totals)
+
+    def frequent(rows: DataFrame, codes: Column, n_with: Column) -> DataFrame:
+        counts = rows.withColumn("code", F.explode(codes)).groupBy("site", "code").agg(n_with.alias("count"))
+        shares = lookup_join(counts.where(F.col("count") >= least_pages), totals, ["site"], lookup_rows=total_rows)
+        above = shares.where(F.col("count") / F.col("n_pages") > ratio)
+        return above.groupBy("site").agg(F.sort_array(F.collect_list("code")).alias("frequent"))
+
+    def is_shared(line: Column) -> Column:
+        return _sorted_contains(F.col("frequent"), line["head"]) | _sorted_contains(F.col("frequent"), line["tail"])
+
+    def verdict(shared: Column) -> Column:
+        is_copy = F.try_divide(_n_bytes(shared), _n_bytes(F.col("lines"))) >= _SHARE_OF_A_COPY
+        return F.struct(F.array_distinct(shared["code"]).alias("shared"), is_copy.alias("is_copy"))
+
+    ends = frequent(outlines, F.array_union("lines.head", "lines.tail"), F.count("*"))
+    # The ends of a frequent line are frequent too, so no other lines need counting.
+    judged = with_fields(lookup_join(outlines, ends, ["site"]), let(F.filter("lines", is_shared), verdict))
+    return frequent(judged, F.col("shared"), F.expr("count_if(NOT is_copy) + int(any(is_copy))"))
+
+
+def _outline(text: str) -> Column:
+    """For each line that has a word: its hash, those of its two ends, and its size."""
+
+    def described(line: Column) -> Column:
+        head, tail = (F.xxhash64(end(F.trim(line), F.lit(END_CHARS))) for end in (F.left, F.right))
+        size = F.octet_length(line).alias("size")
+        return F.struct(F.xxhash64(line).alias("code"), head.alias("head"), tail.alias("tail"), size)
+
+    return F.transform(F.filter(F.split(or_empty(text), "\n"), lambda line: line.rlike(WORD)), described)
+
+
+def _n_bytes(lines: Column) -> Column:
+    return F.aggregate(lines, F.lit(0), lambda total, line: total + line["size"])
 
 
 def _sorted_contains(values: Column, wanted: Column) -> Column:

@@ -1,9 +1,11 @@
 """DuckDB SQL for the named queries whose result it can state. The tests compare the two."""
 
+from ambit.llm.boilerplate import END_CHARS
 from ambit.llm.quality import STOP_WORDS
 
 _WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
 _HAS_WORD = r"regexp_matches(line, '[^\x20\x09-\x0D]')"
+_IS_FREQUENT = "n_with >= 5 AND 100 * n_with > n_pages"
 _STOP_WORDS = ", ".join(f"'{word}', '{word.capitalize()}', '{word.upper()}'" for word in sorted(STOP_WORDS))
 
 QUALITY_VERDICTS = f"""
@@ -46,15 +48,35 @@ FROM judged
 """
 
 TEXTS_WITHOUT_BOILERPLATE = f"""
-WITH lines AS (
-    SELECT doc_id, source, unnest(parts) AS line, generate_subscripts(parts, 1) AS place, n_pages
-    FROM (SELECT *, string_split(text, chr(10)) AS parts, count(*) OVER (PARTITION BY source) AS n_pages FROM documents)
+WITH distinct_pages AS MATERIALIZED (
+    SELECT *, row_number() OVER () AS page, count(*) OVER (PARTITION BY source) AS n_pages
+    FROM (SELECT DISTINCT source, text FROM documents)
+), worded AS (
+    SELECT * FROM (
+        SELECT page, source, n_pages, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
+        FROM (SELECT *, string_split(text, chr(10)) AS parts FROM distinct_pages)
+    ) WHERE {_HAS_WORD}
+), ends AS (
+    SELECT *, count(DISTINCT page) OVER (PARTITION BY source, piece) AS n_with FROM (
+        SELECT *, unnest([left(trim(line, ' '), {END_CHARS}), right(trim(line, ' '), {END_CHARS})]) AS piece FROM worded
+    )
+), judged AS (
+    SELECT page, 5 * sum(size * is_shared::INT) >= 4 * sum(size) AS is_copy
+    FROM (SELECT page, place, strlen(line) AS size, bool_or({_IS_FREQUENT}) AS is_shared FROM ends GROUP BY ALL)
+    GROUP BY page
 ), counted AS (
-    SELECT *, count(DISTINCT doc_id) OVER (PARTITION BY source, line) AS n_with FROM lines
+    SELECT source, line, n_pages, count(DISTINCT if(is_copy, 0, page)) AS n_with
+    FROM worded JOIN judged USING (page) GROUP BY ALL
+), lines AS (
+    SELECT doc_id, source, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
+    FROM (SELECT *, string_split(text, chr(10)) AS parts FROM documents)
+), marked AS (
+    SELECT lines.*, coalesce({_IS_FREQUENT}, false) AS dropped
+    FROM lines LEFT JOIN counted ON lines.source IS NOT DISTINCT FROM counted.source AND lines.line = counted.line
 ), cleaned AS (
     SELECT doc_id, coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), '') AS text,
            count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped
-    FROM (SELECT *, {_HAS_WORD} AND n_with >= 5 AND 100 * n_with > n_pages AS dropped FROM counted) GROUP BY doc_id
+    FROM marked GROUP BY doc_id
 )
 SELECT doc_id, source, cleaned.text, coalesce(n_lines, 0) AS n_lines, coalesce(n_dropped, 0) AS n_dropped
 FROM documents LEFT JOIN cleaned USING (doc_id)

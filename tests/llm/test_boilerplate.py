@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from ambit.llm.boilerplate import drop_boilerplate, host_of
-from tests.llm.support import ODD_TEXTS, assert_clashes_survive, documents, with_clashes
+from tests.llm.support import ODD_TEXTS, assert_clashes_survive, documents, prose, with_clashes
 from tests.support import physical_plan, rows_of, table
 
 
@@ -14,7 +14,10 @@ def test_a_line_goes_only_where_its_share_of_the_pages_exceeds_the_ratio(spark,
         ("small", "menu \n\nsport", "menu \n\nsport"),
         *[("half", "menu\nstays", "menu\nstays"), ("half", None, None)] * 2,
         ("lone", "menu\nmenu\nmenu", "menu\nmenu\nmenu"),
-        *[(None, "same page", "")] * 2,
+        *[("twice", "same page", "same page")] * 2,
+        (None, "same line\nfirst page", "first page"),
+        (None, "same line\nsecond page", "second page"),
+        *[("even", text, text) for text in ("menu\nnews", "menu\nsport", "weather", None)],
     ]
     hosts, texts, expected = map(list, zip(*pages))
 
@@ -28,14 +31,25 @@ def test_a_line_goes_only_where_its_share_of_the_pages_exceeds_the_ratio(spark,
 
 def test_long_pages_odd_texts_and_empty_tables(spark):
     shared = "\n".join(f"line {n}" for n in range(60_000))
-    texts = [f"first\n{shared}", f"{shared}\nlast", *ODD_TEXTS]
+    first, last = prose(1, 60_000), prose(2, 60_000)
+    copies = [f"first\n{shared}", f"{shared}\nlast"]
+    texts = [*copies, f"{first}\n{shared}", f"{shared}\n{last}", *ODD_TEXTS]
+    hosts = ["mirror" if text in copies else None for text in texts]
 
-    cleaned = drop_boilerplate(documents(spark, texts), F.col("source"), least_pages=2)
+    cleaned = drop_boilerplate(documents(spark, texts, hosts), F.col("source"), least_pages=2)
 
-    assert rows_of(cleaned, "doc_id", "text") == list(enumerate(["first", "last", *ODD_TEXTS]))
+    assert rows_of(cleaned, "doc_id", "text") == list(enumerate([*copies, first, last, *ODD_TEXTS]))
     assert drop_boilerplate(documents(spark, []), F.col("source")).collect() == []
 
 
+def test_a_template_goes_even_if_it_is_most_of_every_page(spark):
+    template, bodies = "\n".join(prose(n, 30) for n in range(7)), [prose(100 + n, 80) for n in range(10)]
+
+    cleaned = drop_boilerplate(documents(spark, [f"{template}\n{body}" for body in bodies]), F.col("source"))
+
+    assert rows_of(cleaned, "doc_id", "text") == list(enumerate(bodies))
+
+
 def test_hosts_of_addresses(spark):
     urls = table(spark, enumerate(["https://News.Example.org:80/a?b", "no url", None]), "n int, url string")
     assert rows_of(urls, "n", host_of("url")) == [(0, "news.example.org"), (1, None), (2, None)]

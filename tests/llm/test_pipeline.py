@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ambit.llm.queries import multilingual_vocabulary
-from tests.llm.support import assert_clashes_survive, at_once, documents, with_clashes
+from tests.llm.support import assert_clashes_survive, at_once, documents, prose, with_clashes
+from tests.support import rows_of
 
 FOOTER = "The footer of the site"
 
@@ -48,3 +49,23 @@ def test_every_stage_takes_effect(spark, data_root, tmp_path):
         assert list(rows[0].asDict()) == docs.columns and {rows[0][name] for name in docs.columns[-3:]} == {"mine"}
         assert_clashes_survive(rows)
     assert of_nothing == []
+
+
+def test_copies_that_hold_a_third_of_a_source_leave_one_whole_document(spark):
+    def edited(text, n):
+        parts = text.split(" ")
+        parts[n * 15] += f"x{n}"
+        return " ".join(parts)
+
+    exact, even = ("\n".join(prose(seed + n, 90) for n in range(5)) for seed in (10, 20))
+    uneven = f"{prose(30, 330)}\n{prose(31, 120)}"
+    groups = [[exact] * 30, *([text, *(edited(text, n) for n in range(29))] for text in (even, uneven))]
+    others = [[prose(seed + n, 60) for n in range(60)] for seed in (100, 200, 300)]
+    bodies = [text for group, rest in zip(groups, others) for text in group + rest]
+    docs = documents(spark, [f"{body}\n{FOOTER}" for body in bodies], [source for source in "abc" for _ in range(90)])
+
+    cleaned = corpus_pipeline.remove_boilerplate(spark, docs, "unread").checkpoint()
+    assert rows_of(cleaned, "doc_id", "text") == list(enumerate(bodies))
+
+    unique = corpus_pipeline.remove_near_duplicates(spark, cleaned, "unread")
+    assert rows_of(unique, "doc_id", "text") == [(n, body) for n, body in enumerate(bodies) if not 0 < n % 90 < 30]
