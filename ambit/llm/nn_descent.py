@@ -3,7 +3,8 @@
 1. Equal vectors become one node. Random projections give each node its first neighbors.
 2. A node's neighbors are compared with each other, again and again, until no new link appears.
    Lists that fill up with links are enlarged.
-3. Sampled nodes are compared with all others. While recall is too low, 1 and 2 are repeated.
+3. Steps 1 and 2 are repeated as often as a lone pair at the threshold needs among so many nodes, and
+   then while recall may be too low. To measure it, blocks of sampled nodes are compared with all others.
 4. The edges at or above the threshold are the links. Around nodes whose lists are still full, all
    links are counted exactly, in tiles.
 """
@@ -22,9 +23,10 @@ from pyspark.sql import functions as F
 
 from ambit.arguments import require_at_least
 from ambit.kernels.arrays import to_matrix
-from ambit.limits import collect_sample, task_count
+from ambit.limits import task_count
 from ambit.llm.batches import map_small_groups, places_in_runs, run_borders, utf8_of
 from ambit.llm.classes import across_groups, classify_rows, components, distinct_nodes
+from ambit.llm.columns import uniform
 from ambit.llm.tiles import Measure, exact_links
 from ambit.operators.arrow import map_chunks
 from ambit.operators.ranking import top_per_group
@@ -33,6 +35,11 @@ from ambit.scratch import checkpointed
 _SKETCH_BITS = 256
 _N_TREES = 16
 _LIST_GROWTH = 4
+_SPARE_SEEDINGS = 15
+# Where links are rare, the audit grows to this share of the nodes, or to so many blocks if that is more.
+_AUDIT_SHARE, _AUDIT_BLOCKS = 0.01, 8
+# The chance that a sample vouches for a graph whose recall is below the target.
+_AUDIT_RISK = 0.05
 _ENTRIES = "node bigint, other bigint, cosine double"
 
 
@@ -53,10 +60,13 @@ class Descent:
     """The mean share of a node's links that the audit must find in the graph."""
 
     audit_rows: int = 2000
-    """The nodes that the audit sends to every task and compares with all others."""
+    """The nodes that the audit sends to every task at a time, on average, and compares with all others."""
 
-    attempts: int = 16
-    """How often the graph is seeded at most. If recall is still too low, there is a warning."""
+    attempts: int | None = None
+    """How often the graph is seeded at most; by default 15 times more than its size calls for.
+
+    If that is too few for the recall, there is a warning.
+    """
 
     block_rows: int = 512
     """The nodes in a leaf of the seeding, and in a block of the exact count."""
@@ -64,7 +74,9 @@ class Descent:
     seed: int = 0
 
     def __post_init__(self) -> None:
-        require_at_least(1, neighbors=self.neighbors, audit_rows=self.audit_rows, attempts=self.attempts)
+        require_at_least(1, neighbors=self.neighbors, audit_rows=self.audit_rows)
+        if self.attempts is not None:
+            require_at_least(1, attempts=self.attempts)
         require_at_least(self.neighbors, most_links=self.most_links, block_rows=self.block_rows)
         if not 0 < self.threshold < 1:
             raise ValueError(f"threshold must lie between 0 and 1, got {self.threshold}")
@@ -75,6 +87,43 @@ class Descent:
         share = math.acos(self.threshold) / math.pi
         return math.cos(math.pi * (share + 4 * math.sqrt(share * (1 - share) / _SKETCH_BITS)))
 
+    @property
+    def allowed_miss(self) -> float:
+        """The share of links that may be missed, kept strictly between 0 and 1 for reckoning with chances."""
+        return min(max(1 - self.recall, 1e-6), 1 - 1e-6)
+
+    def least_seedings(self, n_nodes: int, n_tasks: int) -> int:
+        """After so many, a lone pair at the threshold has shared a leaf with the chance ``recall``.
+
+        It must agree in one sign per level of a tree. Two more levels allow for leaves that straddle
+        the splits and for planes that are not independent. No leaf is larger than a task's share.
+        """
+        n_leaves = max(1, n_nodes / self.block_rows, n_tasks / _N_TREES)
+        in_one_leaf = (1 - math.acos(self.threshold) / math.pi) ** (math.log2(n_leaves) + 2)
+        return math.ceil(math.log(self.allowed_miss) / (_N_TREES * math.log1p(-in_one_leaf)))
+
+
+@dataclass(frozen=True)
+class _Audit:
+    """The ``n_linked`` audited nodes that have links, each in ``truth`` with their number, ``n_true``."""
+
+    truth: DataFrame
+    n_linked: int
+    is_complete: bool
+
+    def can_measure(self, descent: Descent) -> bool:
+        """Whether it holds all nodes, or twice the linked ones that would vouch for a flawless graph."""
+        return self.is_complete or self.n_linked * descent.allowed_miss >= -2 * math.log(_AUDIT_RISK)
+
+    def doubts(self, recall: float, descent: Descent) -> bool:
+        """Whether ``recall`` is below the target or, in a sample that can tell, above it by mere chance."""
+        if recall < descent.recall or self.is_complete or not self.can_measure(descent):
+            return recall < descent.recall
+        # Hoeffding's bound by relative entropy, which holds for shares as well as for hits and misses.
+        outcomes = ((recall, 1 - descent.allowed_miss), (1 - recall, descent.allowed_miss))
+        entropy = sum(seen * math.log(seen / expected) for seen, expected in outcomes if seen)
+        return self.n_linked * entropy < -math.log(_AUDIT_RISK)
+
 
 def near_duplicate_vectors(
     vectors: DataFrame, descent: Descent = Descent(), key: str = "vec_id", vector: str = "embedding"
@@ -86,27 +135,23 @@ def near_duplicate_vectors(
     Repeated rows are linked like any copies. Keys need not be unique; a null key names no component
     that has another. A vector that is null, empty or zero, or has a null or non-finite component,
     links with nothing, nor do vectors of different lengths.
+
+    ``audited_recall`` is null, with a warning, if links are too rare for a sample to measure it. The
+    recall then rests on the number of seedings, which grows with the table.
     """
     values = F.col(vector)
     is_usable = F.forall(values, lambda value: F.abs(value) < math.inf) & F.exists(values, lambda value: value != 0)
     digest = F.struct(F.xxhash64(values).alias("low"), F.xxhash64(F.size(values), values).alias("high"))
     rows = vectors.select(F.col(key).alias("id"), F.when(is_usable, digest).alias("digest"), values.alias("item"))
     nodes = distinct_nodes(rows, F.first("item").alias("item"))
-    truth, graph = checkpointed(_audit_truth(nodes, descent)), None
-    for attempt in range(descent.attempts):
-        graph = _descend(_seed(nodes, descent, attempt), graph, nodes, descent)
-        if (recall := _recall(graph, truth, descent)) >= descent.recall:
-            break
-    else:
-        warnings.warn(f"the audited recall is {recall:.4f}, below the target of {descent.recall}", stacklevel=2)
-
+    graph, recall = _search(nodes, descent)
     classes = classify_rows(rows, nodes, checkpointed(_findings(graph, nodes, descent)))
     return classes.select(
         F.col("id").alias(key),
         "n_links",
         F.col("class_id").alias("component_id"),
         F.expr("id <=> class_id AS kept"),
-        F.lit(recall).alias("audited_recall"),
+        F.lit(recall).cast("double").alias("audited_recall"),
     )
 
 
@@ -154,6 +199,24 @@ def _lists(entries: DataFrame, descent: Descent, room: int) -> DataFrame:
     return checkpointed(kept.withColumn("n_links", F.count_if("is_link").over(Window.partitionBy("node"))))
 
 
+def _search(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, float | None]:
+    """The neighbor graph, and its recall if the audit can measure it."""
+    n_nodes = nodes.count()
+    audit, least = _audit(nodes, n_nodes, descent), descent.least_seedings(n_nodes, task_count(nodes))
+    most, graph = descent.attempts or least + _SPARE_SEEDINGS, None
+    for attempt in range(most):
+        graph = _descend(_seed(nodes, descent, attempt), graph, nodes, descent)
+        if attempt + 1 >= min(least, most) and not audit.doubts(recall := _recall(graph, audit, descent), descent):
+            break
+    else:
+        warnings.warn(f"the audited recall is {recall:.4f}, too low for the target of {descent.recall}", stacklevel=3)
+    if audit.can_measure(descent):
+        return graph, recall
+    seeded = f"the graph was seeded {attempt + 1} times, and its size calls for {least}"
+    warnings.warn(f"recall is unmeasured, as only {audit.n_linked} audited nodes have links; {seeded}", stacklevel=3)
+    return graph, None
+
+
 def _seed(nodes: DataFrame, descent: Descent, attempt: int) -> DataFrame:
     """First lists, with cosines estimated from the signs of random projections.
 
@@ -219,9 +282,23 @@ def _local_joins(lists: DataFrame, nodes: DataFrame, descent: Descent, room: int
     return map_small_groups(members.join(nodes.select("node", "item"), "node"), ["hub"], compare, _ENTRIES)
 
 
-def _audit_truth(nodes: DataFrame, descent: Descent) -> DataFrame:
+def _audit(nodes: DataFrame, n_nodes: int, descent: Descent) -> _Audit:
+    """Audit one random block of nodes after another, until enough of them have links."""
+    n_blocks = max(1, math.ceil(n_nodes / descent.audit_rows))
+    block_of_node = F.floor(uniform("digest", seed=descent.seed) * (n_nodes / descent.audit_rows))
+    truth = None
+    for block in range(max(_AUDIT_BLOCKS, math.ceil(_AUDIT_SHARE * n_blocks))):
+        sample = nodes.where(block_of_node == block).select("node", "item").toArrow()
+        more = _audit_truth(nodes, sample, descent)
+        truth = checkpointed(more if truth is None else more.union(truth.coalesce(1)))
+        audit = _Audit(truth, truth.count(), block + 1 == n_blocks)
+        if audit.can_measure(descent):
+            break
+    return audit
+
+
+def _audit_truth(nodes: DataFrame, sample: pa.Table, descent: Descent) -> DataFrame:
     """Those sampled nodes that have links, with their number, ``n_true``, by brute force in blocks."""
-    sample = collect_sample(nodes.select("digest", "node", "item"), ["digest"], descent.audit_rows, nodes.count())
     queries = {n: (part["node"].to_numpy(), _unit_rows(part["item"])) for n, part in _by_length(sample)}
 
     def count_links(chunk: pa.Table) -> pa.Table:
@@ -237,12 +314,13 @@ def _audit_truth(nodes: DataFrame, descent: Descent) -> DataFrame:
     return counts.groupBy("node").agg(F.sum("n_true").alias("n_true"))
 
 
-def _recall(graph: DataFrame, truth: DataFrame, descent: Descent) -> float:
-    """The mean share that the audited nodes have of the links that fit their lists; 1 if they have none."""
-    found = graph.join(F.broadcast(truth), "node").select("node", "n_links", "n_true").distinct()
+def _recall(graph: DataFrame, audit: _Audit, descent: Descent) -> float:
+    """The mean share that the audited nodes have of the links that fit their lists; 1 if none is missing."""
+    if not audit.n_linked:
+        return 1.0
+    found = graph.join(F.broadcast(audit.truth), "node").select("node", "n_links", "n_true").distinct()
     share = F.least(F.col("n_links") / F.least("n_true", F.lit(descent.most_links)), F.lit(1))
-    n_audited = truth.count()
-    return round((found.agg(F.sum(share)).first()[0] or 0.0) / n_audited, 6) if n_audited else 1.0
+    return round((found.agg(F.sum(share)).first()[0] or 0.0) / audit.n_linked, 6)
 
 
 def _findings(graph: DataFrame, nodes: DataFrame, descent: Descent) -> DataFrame:

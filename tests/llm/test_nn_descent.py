@@ -60,6 +60,33 @@ def test_the_audit_measures_recall_and_asks_for_more_seeds(spark):
     assert np.mean([row[1] for row in patient]) >= 0.98
 
 
+def test_rare_pairs_are_found_although_the_audit_cannot_measure_them(spark):
+    draw = np.random.default_rng(3)
+    lone = unit(draw.normal(size=(8000, 64)))
+    vectors = np.concatenate([lone, turned(lone[:150], 0.901, draw)])
+
+    with pytest.warns(UserWarning, match="unmeasured"):
+        found = search(spark, vectors, neighbors=2, block_rows=6, audit_rows=2)
+        assert np.mean([row[1] for row in found[:150]]) >= 0.99
+
+    assert {row[4] for row in found} == {None}
+
+
+def test_the_audit_grows_until_it_can_measure(spark):
+    draw = np.random.default_rng(4)
+    lone = unit(draw.normal(size=(500, 64)))
+    vectors = np.concatenate([lone, turned(lone[:100], 0.901, draw)])
+
+    with pytest.warns(UserWarning, match="audited recall"):
+        found = search(spark, vectors, neighbors=2, block_rows=2, audit_rows=200, attempts=1)
+
+    assert found[0][4] == pytest.approx(np.mean([row[1] for row in found[:100]]))
+
+
+def test_larger_tables_are_seeded_more_often():
+    assert [Descent().least_seedings(n_nodes, 200) for n_nodes in (0, 10**4, 10**7, 10**8, 10**10)] == [1, 1, 4, 6, 17]
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, np.nan], [np.inf, 1.0]]
     usable = [(20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (None, [2.0, 2.0]), (22, [1.0, 1.0, 0.0])]
