@@ -24,13 +24,13 @@ def host_of(url: Column | str) -> Column:
 
 
 def drop_boilerplate(
-    pages: DataFrame, host: Column, ratio: float = 0.01, least_pages: int = 5, text: str = "text"
+    pages: DataFrame, host: Column, ratio: float = 0.01, least_pages: int = 2, text: str = "text"
 ) -> DataFrame:
     """Remove boilerplate lines from ``text``; add the page's former ``n_lines`` and its ``n_dropped``.
 
     A line is boilerplate on a host if more than ``ratio`` of the host's pages contain it, and at
-    least ``least_pages``, which protects small hosts. Lines end at ``\\n`` and are compared exactly,
-    by a 64-bit hash. A page counts once for a line, however often it has it.
+    least ``least_pages``, since on a small host one page alone exceeds the ratio. Lines end at ``\\n`` and
+    are compared exactly, by a 64-bit hash. A page counts once for a line, however often it has it.
 
     Copies do not make their own body boilerplate. Equal texts are one page of their host. A page is a
     near copy if four fifths of its bytes lie in lines whose start or end is that frequent on the host,

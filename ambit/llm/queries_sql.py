@@ -5,7 +5,7 @@ from ambit.llm.quality import STOP_WORDS
 
 _WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
 _HAS_WORD = r"regexp_matches(line, '[^\x20\x09-\x0D]')"
-_IS_FREQUENT = "n_with >= 5 AND 100 * n_with > n_pages"
+_IS_FREQUENT = "n_with >= 2 AND 100 * n_with > n_pages"
 _STOP_WORDS = ", ".join(f"'{word}', '{word.capitalize()}', '{word.upper()}'" for word in sorted(STOP_WORDS))
 
 QUALITY_VERDICTS = f"""

@@ -50,6 +50,16 @@ def test_a_template_goes_even_if_it_is_most_of_every_page(spark):
     assert rows_of(cleaned, "doc_id", "text") == list(enumerate(bodies))
 
 
+def test_the_ratio_holds_for_every_repeated_line_of_a_small_host(spark):
+    bodies = [prose(n, 40) for n in range(48)]
+    bodies += [bodies[-1], f"{bodies[-1]}\nan added line"]
+    texts = [f"{body}\nAll rights reserved." if n < 2 else body for n, body in enumerate(bodies)]
+
+    cleaned = drop_boilerplate(documents(spark, texts), F.col("source"))
+
+    assert rows_of(cleaned, "doc_id", "text") == list(enumerate(bodies))
+
+
 def test_hosts_of_addresses(spark):
     urls = table(spark, enumerate(["https://News.Example.org:80/a?b", "no url", None]), "n int, url string")
     assert rows_of(urls, "n", host_of("url")) == [(0, "news.example.org"), (1, None), (2, None)]
