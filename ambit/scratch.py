@@ -9,6 +9,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The size that Spark assumes for a table that it knows nothing about.
+_UNKNOWN_BYTES = 2**63 - 1
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all machines can reach, from the setting ``spark.checkpoint.dir``.
@@ -32,9 +35,19 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now, write them to the shared folder and forget their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` now, write them to the shared folder and forget their lineage.
+
+    A checkpoint inherits its plan's estimated size, which for a join is the product of both sides'.
+    In a loop of joins, the digits of that number multiply with every pass until it fills the
+    driver's heap. An estimate beyond any real size is therefore forgotten as well.
+    """
+    spark = rows.sparkSession
+    shared_folder(spark)
+    stored = rows.checkpoint()
+    plan = stored._jdf.queryExecution().analyzed()
+    if plan.stats().sizeInBytes() <= _UNKNOWN_BYTES:
+        return stored
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(plan.rdd(), plan.schema(), False), spark)
 
 
 @contextmanager
