@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ambit.arguments import require_at_least
-from ambit.limits import limits_of, narrow_rows_in, task_count
+from ambit.limits import limits_of, narrow_rows_in
 from ambit.operators.joins import lookup_join
 from ambit.operators.ranking import top_per_group, with_position
+from ambit.operators.retail.baskets import BasketBlocks, basket_rows, split_by_basket_size
 from ambit.operators.retail.co_purchase import best_partners
 from ambit.operators.retail.popularity import PAIR, most_popular_first, popularity_of_pairs
 from ambit.scratch import checkpointed
@@ -21,6 +26,10 @@ _SHRINKAGE = 20
 _ONE = 10**9
 # A long run of catalog places is generated in pieces, to bound the size of a row.
 _PIECE = 2**16
+# A task counts the votes of about this many pairs at a time, so two bytes number their customers.
+_PAIRS_AT_ONCE = 2**12
+# The parallel arrays in which a product carries its votes.
+_BALLOT = ("items", "popularities", "votes")
 
 
 class _Catalog(NamedTuple):
@@ -45,15 +54,13 @@ def recommend_products(purchases: DataFrame, n: int, n_neighbors: int = 20) -> D
     pairs = checkpointed(purchases.select(*PAIR).distinct())
     items = with_position(popularity_of_pairs(pairs), most_popular_first(), "item")
     catalog, baskets = _Catalog(items, items.count(), narrow_rows_in(items)), pairs.groupBy("customer_id").count()
-    is_large = F.col("count") * n_neighbors > limits_of(pairs).task_rows
-    n_customers, n_large, chance = baskets.agg(
-        F.count("*"), F.count_if(is_large), F.expr("coalesce(sum(pow(count, 2)) / pow(sum(count), 2), 0D)")
+    n_customers, chance = baskets.agg(
+        F.count("*"), F.expr("coalesce(sum(pow(count, 2)) / pow(sum(count), 2), 0D)")
     ).first()
     model = checkpointed(_fit(best_partners(pairs, n_neighbors), catalog, chance))
-    model_size = narrow_rows_in(model)
 
     def best_for(owned: DataFrame) -> DataFrame:
-        votes = lookup_join(owned.toDF("voter", "customer_id"), model, ["voter"], lookup_rows=model_size)
+        votes = lookup_join(owned.toDF("voter", "customer_id"), model, ["voter"])
         ballots = (
             catalog.look_up(owned, "product_id", "item")
             .unionByName(votes, allowMissingColumns=True)
@@ -63,13 +70,13 @@ def recommend_products(purchases: DataFrame, n: int, n_neighbors: int = 20) -> D
         scored = ballots.groupBy("customer_id", "item").agg(score, F.count("product_id").alias("n_owned"))
         return top_per_group(scored.where("n_owned = 0"), ["customer_id"], [F.desc("score"), "item"], n)
 
-    # With a broadcast model, an ordinary customer's votes are cast and counted in one task and
-    # never shuffled. Those of a very large basket stay spread over the cluster.
-    large = checkpointed(baskets.where(is_large)) if n_large else baskets.limit(0)
-    ordinary = lookup_join(pairs, large, ["customer_id"], "left_anti", n_large).select(*PAIR)
-    best = best_for(ordinary.repartition(task_count(pairs), "customer_id"))
-    if n_large:
-        best = best.union(best_for(lookup_join(pairs, large, ["customer_id"], "left_semi", n_large).select(*PAIR)))
+    # An ordinary customer's votes are cast and counted in one task and never shuffled. Those of a
+    # very large basket stay spread over the cluster.
+    most_products = limits_of(pairs).task_rows // n_neighbors
+    ordinary, large = split_by_basket_size(pairs, most_products)
+    best = _best_in_blocks(ordinary, model, catalog, n, n_customers, most_products)
+    if large is not None:
+        best = best.union(best_for(large).select(best.columns))
     named = catalog.look_up(checkpointed(best), "item", "product_id")
     return named.select("customer_id", "place", "product_id", "score")
 
@@ -86,6 +93,57 @@ def _fit(partners: DataFrame, catalog: _Catalog, chance: float) -> DataFrame:
     return catalog.look_up(positive, "product_id", "item").drop("product_id")
 
 
+def _best_in_blocks(
+    pairs: DataFrame, model: DataFrame, catalog: _Catalog, n: int, n_customers: int, most_products: int
+) -> DataFrame:
+    """The ``n`` best new items of customers who have at most ``most_products``, with ``place`` and ``score``."""
+    n_items, leaders = catalog.size, catalog.table.where(F.col("item") < most_products + n)
+    leading = leaders.select("item", "popularity").toArrow().sort_by("item")["popularity"].to_numpy()
+
+    def choose(baskets: pa.Table, voters: pa.Table) -> pa.Table:
+        (rows, sizes), own_items = basket_rows(baskets, voters), voters["item"].to_numpy()
+        items, popularities, votes = (pc.list_flatten(voters[name]).to_numpy() for name in _BALLOT)
+        lengths = pc.list_value_length(voters["items"]).fill_null(0).to_numpy()
+        first_vote, first_pair = lengths.cumsum() - lengths, np.insert(sizes.cumsum(), 0, 0)
+        _, starts = np.unique(first_pair[:-1] // _PAIRS_AT_ONCE, return_index=True)
+        found = []
+        for start, end in pairwise([*starts, len(sizes)]):
+            owned, (owner, _) = rows[first_pair[start] : first_pair[end]], _runs(sizes[start:end])
+            pair, cast = _runs(lengths[owned])
+            cast += first_vote[owned][pair]
+            shopper, leader = _runs(np.minimum(sizes[start:end] + n, n_items))
+            keys = np.concatenate([owner[pair] * n_items + items[cast], shopper * n_items + leader])
+            keys, candidate = np.unique(keys, return_inverse=True)
+            total, popularity = np.zeros(len(keys), np.int64), np.zeros(len(keys))
+            np.add.at(total, candidate[: len(cast)], votes[cast].astype(np.int64))
+            popularity[candidate] = np.concatenate([popularities[cast], leading[leader]])
+            is_new = ~np.isin(keys, owner * n_items + own_items[owned], assume_unique=True, kind="sort")
+            score = (total / _ONE + popularity / n_customers)[is_new]
+            found.append(_first_places(baskets["customer_id"][start:end], *np.divmod(keys[is_new], n_items), score, n))
+        return pa.concat_tables(found)
+
+    number = "int" if max(n_items, n_customers) < 2**31 else "bigint"
+    vote = F.expr(f"struct({number}(item) AS items, {number}(popularity) AS popularities, int(vote) AS votes)")
+    ballots = model.groupBy(F.col("voter").alias("product_id")).agg(F.collect_list(vote).alias("ballot"))
+    voters = catalog.table.join(ballots.hint("merge"), "product_id", "left")
+    voters = voters.select("product_id", "item", *(F.col("ballot")[name].alias(name) for name in _BALLOT))
+    schema = f"customer_id {dict(pairs.dtypes)['customer_id']}, item bigint, place int, score double"
+    return BasketBlocks(pairs).meet(voters, choose, schema)
+
+
+def _runs(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each member of consecutive runs of these lengths: the number of its run, and its place in it."""
+    run = np.arange(len(lengths)).repeat(lengths)
+    return run, np.arange(len(run)) - (lengths.cumsum() - lengths)[run]
+
+
+def _first_places(ids: pa.ChunkedArray, customer: np.ndarray, item: np.ndarray, score: np.ndarray, n: int) -> pa.Table:
+    """The best ``n`` of each customer's candidates, which come sorted by customer and item."""
+    _, place = _runs(np.bincount(customer))
+    kept, place = np.lexsort((-score, customer.astype(np.uint16)))[place < n], place[place < n].astype(np.int32) + 1
+    return pa.table({"customer_id": ids.take(customer[kept]), "item": item[kept], "place": place, "score": score[kept]})
+
+
 def _popular_enough(owned: DataFrame, catalog: _Catalog, n: int) -> DataFrame:
     """For each customer, so many of the most popular items that ``n`` of them must be new.
 

@@ -27,13 +27,14 @@ from ambit.operators.arrow import map_chunks, spread_groups
 from ambit.operators.joins import lookup_join
 from ambit.operators.ranking import top_per_group, with_running_totals
 from ambit.operators.retail.popularity import PAIR
-from ambit.scratch import checkpointed
+from ambit.scratch import cached, checkpointed
 
-# A product's token is its number in id order, followed by this many bits for the bulk buyers.
+# A product's token is its number in id order, followed by a bit for each of up to this many bulk buyers.
 _BULK_BITS = 12
-_BULK_MASK = 2**_BULK_BITS - 1
-# Tokens per basket array. A longer basket travels in several pieces.
+# About the most tokens in a basket array. A longer basket travels in several pieces.
 _BASKET_PIECE = 2**16
+# A task sorts the baskets of all its shards, and this many fit without spilling.
+_SHARDS_PER_TASK = 12
 _SHARED_SCHEMA = "token bigint, other bigint, shared bigint"
 
 
@@ -51,7 +52,13 @@ def best_partners(pairs: DataFrame, n: int) -> DataFrame:
     sizes = checkpointed(pairs.groupBy("customer_id").agg(F.count("*").alias("basket_size")))
     large_basket = math.isqrt(limits_of(pairs).task_rows)
     bulk_bit, n_bulk = _bulk_bit(sizes, large_basket)
-    sized = lookup_join(pairs, sizes, ["customer_id"], lookup_rows=sizes.count()).withColumn("bit", bulk_bit)
+    n_customers, n_large = sizes.agg(F.count("*"), F.count_if(F.col("basket_size") > large_basket)).first()
+    with cached(lookup_join(pairs, sizes, ["customer_id"], lookup_rows=n_customers)) as sized:
+        return _rank_partners(sized.withColumn("bit", bulk_bit), n, n_bulk, large_basket if n_large > n_bulk else None)
+
+
+def _rank_partners(sized: DataFrame, n: int, n_bulk: int, large_basket: int | None) -> DataFrame:
+    """``large_basket`` is the size beyond which a basket needs lanes, or ``None`` if no basket does."""
     products = sized.groupBy("product_id").agg(
         F.count("*").alias("popularity"),
         F.sum("bit").alias("mask"),
@@ -59,17 +66,18 @@ def best_partners(pairs: DataFrame, n: int) -> DataFrame:
     )
     amounts = {"number": F.lit(1), "work_so_far": F.col("work")}
     numbered, totals = with_running_totals(products, ["product_id"], amounts)
-    catalog = checkpointed(numbered.withColumn("token", F.shiftleft("number", _BULK_BITS) + F.col("mask")))
+    catalog = checkpointed(numbered.withColumn("token", F.shiftleft("number", n_bulk) + F.col("mask")))
     catalog_size = narrow_rows_in(catalog.select("product_id", "token", "work", "work_so_far"))
 
     def with_catalog(rows: DataFrame, key: str, *columns: str) -> DataFrame:
         return lookup_join(rows, catalog.selectExpr(*columns), [key], lookup_rows=catalog_size)
 
-    placed = with_catalog(sized.where("bit = 0"), "product_id", "product_id", "token", "work", "work_so_far")
-    shared = _count_in_shards(placed, totals["work_so_far"], large_basket, n)
+    token = "int(token) AS token" if totals["number"] << n_bulk < 2**31 else "token"
+    placed = with_catalog(sized.where("bit = 0"), "product_id", "product_id", token, "work", "work_so_far")
+    shared = _count_in_shards(placed, totals["work_so_far"], large_basket, n, n_bulk)
     if n_bulk:
         shared = shared.union(_partners_through_bulk_buyers(catalog, n))
-    in_bulk = F.expr(f"bit_count(token & other & {_BULK_MASK})")
+    in_bulk = F.expr(f"bit_count(token & other & {2**n_bulk - 1})")
     counted = shared.groupBy("token", "other").agg((F.sum("shared") + in_bulk).alias("shared_buyers"))
     best = top_per_group(counted.where("shared_buyers > 0"), ["token"], [F.desc("shared_buyers"), "other"], n)
     named = with_catalog(checkpointed(best), "token", "token", "product_id", "popularity")
@@ -86,26 +94,44 @@ def _bulk_bit(sizes: DataFrame, large_basket: int) -> tuple[Column, int]:
     return bit, len(bulk_buyers)
 
 
-def _count_in_shards(placed: DataFrame, total_work: int, large_basket: int, n: int) -> DataFrame:
+def _count_in_shards(placed: DataFrame, total_work: int, large_basket: int | None, n: int, n_bulk: int) -> DataFrame:
     n_shards = task_count(placed, total_work)
     shard_work = total_work // n_shards + 1
     # Each product owns a stretch of the total work; a buyer lands somewhere in that stretch.
     shard = F.expr(f"int((work_so_far - 1 - pmod(xxhash64(customer_id), work)) DIV {shard_work}) AS shard")
     is_split = F.expr(f"(work_so_far - work) DIV {shard_work} != (work_so_far - 1) DIV {shard_work}")
-    piece = F.expr(f"shiftright(token, {_BULK_BITS}) DIV {_BASKET_PIECE}")
+    items = placed.select("customer_id", "basket_size", "token", shard, is_split.alias("is_split"))
+    if large_basket is None:
+        visits = _whole_visits(items)
+    else:
+        is_large = F.col("basket_size") > large_basket
+        in_lanes = _visits_in_lanes(items.where(is_large), large_basket, n_shards)
+        visits = _whole_visits(items.where(~is_large)).union(in_lanes)
+    n_tasks = max(min(n_shards, task_count(placed)), math.ceil(n_shards / _SHARDS_PER_TASK))
+    shards = spread_groups(visits, ["shard"], n_tasks)
+    return shards.applyInArrow(lambda table: _count_shard(table, n, 2**n_bulk - 1), _SHARED_SCHEMA)
+
+
+def _whole_visits(items: DataFrame) -> DataFrame:
+    """For each of a customer's products, its ``shard``, itself as ``owned``, and the whole ``basket``."""
+    by_customer = items.drop("basket_size").repartition("customer_id").groupBy("customer_id")
+    baskets = by_customer.agg(F.collect_list(F.struct("token", "shard", "is_split")).alias("items"))
+    visits = baskets.selectExpr("items.token AS basket", "items").select("basket", F.inline("items"))
+    return visits.selectExpr("shard", "array(struct(token, is_split)) AS owned", "basket")
+
+
+def _visits_in_lanes(items: DataFrame, large_basket: int, n_shards: int) -> DataFrame:
+    """For each of a customer's shards, the products ``owned`` there beside each piece of the ``basket``."""
+    piece = F.expr(f"pmod(xxhash64(token), ceil(basket_size / {_BASKET_PIECE}))")
     n_lanes = F.expr(f"least(ceil(basket_size / {large_basket}), {n_shards}) AS n_lanes")
-    owned = placed.groupBy("customer_id", n_lanes, shard).agg(
-        F.collect_list(F.struct("token", is_split.alias("is_split"))).alias("owned")
-    )
-    baskets = placed.groupBy("customer_id", n_lanes, piece).agg(F.collect_list("token").alias("basket"))
+    owned = items.groupBy("customer_id", n_lanes, "shard").agg(F.expr("collect_list(struct(token, is_split)) AS owned"))
+    baskets = items.groupBy("customer_id", n_lanes, piece).agg(F.collect_list("token").alias("basket"))
     copies = baskets.withColumn("lane", F.expr("explode(sequence(0, n_lanes - 1))")).hint("merge")
     met = owned.withColumn("lane", F.expr("shard % n_lanes")).join(copies, ["customer_id", "lane"])
-    visits = met.select("shard", "owned", "basket")
-    shards = spread_groups(visits, ["shard"], min(n_shards, task_count(placed)))
-    return shards.applyInArrow(lambda table: _count_shard(table, n), _SHARED_SCHEMA)
+    return met.select("shard", "owned", "basket")
 
 
-def _count_shard(visits: pa.Table, n: int) -> pa.Table:
+def _count_shard(visits: pa.Table, n: int, bulk_mask: int) -> pa.Table:
     """The best ``n`` counts of each product of a shard; all counts of one that spans several."""
     owned, baskets = pc.list_flatten(visits["owned"]), pc.list_flatten(visits["basket"]).to_numpy()
     tokens, first, own = np.unique(pc.struct_field(owned, "token"), return_index=True, return_inverse=True)
@@ -119,12 +145,12 @@ def _count_shard(visits: pa.Table, n: int) -> pa.Table:
     keys, shared = np.unique((own << token_bits).repeat(repeats) | baskets[items], return_counts=True)
 
     own, other = keys >> token_bits, keys & (2**token_bits - 1)
-    totals = np.where(tokens[own] == other, 0, shared + np.bitwise_count(tokens[own] & other & _BULK_MASK))
+    totals = np.where(tokens[own] == other, 0, shared + np.bitwise_count(tokens[own] & other & bulk_mask))
     best_first = np.argsort(own * (totals.max() + 1) - totals, kind="stable")
     place = np.arange(len(own)) - np.searchsorted(own, np.arange(len(tokens)))[own]
     kept = best_first[(place < n) | is_split[own]]
     kept = kept[totals[kept] > 0]
-    return pa.table({"token": tokens[own[kept]], "other": other[kept], "shared": shared[kept]})
+    return pa.table({"token": tokens[own[kept]].astype(np.int64), "other": other[kept], "shared": shared[kept]})
 
 
 def _partners_through_bulk_buyers(catalog: DataFrame, n: int) -> DataFrame:
