@@ -6,21 +6,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ambit.arguments import require_at_least
+from ambit.limits import limits_of, task_count
 from ambit.operators.arrow import from_rows
 from ambit.operators.joins import lookup_join
+from ambit.operators.retail.baskets import split_by_basket_size
 from ambit.operators.retail.popularity import PAIR, most_popular_first, popularity_of_pairs
 from ambit.scratch import checkpointed
 
+# A basket becomes one row only if a task could hold this many of its size.
+_BASKETS_PER_TASK = 16
+
 
 def max_reach_products(purchases: DataFrame, n: int) -> DataFrame:
     """Up to ``n`` products, each with the most buyers that the earlier ones have not ``reached``.
 
     The most popular products tend to share their buyers. The greedy choice reaches at least
-    1 - 1/e as many as the best possible. The pairs are stored once. Each step counts those of the
-    customers who are still unreached, and only the chosen product is collected.
+    1 - 1/e as many as the best possible. The pairs are grouped into baskets once. Each step counts
+    the products of the baskets that hold no chosen one, which needs no join, and collects only the
+    best. Baskets too large for a row stay pairs, and are joined with their few reached customers.
     """
     require_at_least(1, n=n)
     pairs = checkpointed(purchases.select(*PAIR).distinct())
+    ordinary, large = split_by_basket_size(pairs, limits_of(pairs).task_rows // _BASKETS_PER_TASK)
+    by_customer = ordinary.repartition(task_count(pairs, pairs.count()), "customer_id").groupBy("customer_id")
+    baskets = checkpointed(by_customer.agg(F.collect_list("product_id").alias("basket")).select("basket"))
+
+    def unreached_by(products: list[str]) -> DataFrame:
+        left = baskets.where(~F.arrays_overlap("basket", F.lit(products))).selectExpr("explode(basket) AS product_id")
+        if large is None:
+            return left
+        reached = large.where(F.col("product_id").isin(products)).select("customer_id").distinct()
+        return left.union(lookup_join(large, reached, ["customer_id"], "left_anti").select("product_id"))
+
     remaining, chosen, n_reached = pairs, [], 0
     for place in range(1, n + 1):
         best = popularity_of_pairs(remaining).orderBy(*most_popular_first()).first()
@@ -29,8 +46,7 @@ def max_reach_products(purchases: DataFrame, n: int) -> DataFrame:
         product_id, new_buyers = best
         n_reached += new_buyers
         chosen.append({"place": place, "product_id": product_id, "new_buyers": new_buyers, "reached": n_reached})
-        reached = pairs.where(F.col("product_id").isin([step["product_id"] for step in chosen])).select("customer_id")
-        remaining = lookup_join(pairs, reached.distinct(), ["customer_id"], "left_anti", n_reached)
+        remaining = unreached_by([step["product_id"] for step in chosen])
     steps = from_rows(purchases.sparkSession, chosen, "place int, product_id string, new_buyers bigint, reached bigint")
     counted = pairs.join(F.broadcast(steps), "product_id").groupBy(*steps.columns).count()
     return counted.selectExpr("place", "product_id", "count AS popularity", "new_buyers", "reached")
