@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,12 +14,13 @@ from ambit.arguments import require_at_least, require_clustering_settings
 from ambit.functions.evaluation import evaluated_once
 from ambit.functions.geometry import per_axis
 from ambit.kernels.arrays import to_lists, to_matrix
-from ambit.limits import narrow_rows_in
+from ambit.limits import limits_of
 from ambit.operators.arrow import map_chunks
 from ambit.operators.clustering.centers import center_table, choose_from_summary
 from ambit.operators.clustering.coresets import merge_coresets
 from ambit.operators.clustering.evaluation import label_points
 from ambit.operators.joins import lookup_join
+from ambit.operators.retail.baskets import BasketBlocks, basket_rows, split_by_basket_size
 from ambit.operators.retail.popularity import PAIR
 from ambit.operators.spatial.points import with_dimension
 from ambit.scratch import checkpointed
@@ -28,6 +32,8 @@ _SPARE_DIRECTIONS = 8
 # Positions are whole numbers of about this size, whose sums are the same in any order.
 _SCALE = 2**12
 _PICKS_PER_CENTER = 40
+# A vector travels as ``short`` if its numbers fit two bytes each, as most do, and otherwise as ``long``.
+_SUMS_SCHEMA = "product_id string, n_buyers bigint, short array<smallint>, long array<double>"
 
 
 def taste_vectors(purchases: DataFrame, dimension: int, n_steps: int = 5) -> DataFrame:
@@ -37,25 +43,36 @@ def taste_vectors(purchases: DataFrame, dimension: int, n_steps: int = 5) -> Dat
     positions. In each of ``n_steps``, every customer moves to the mean of their products and every
     product to the mean of its buyers, which wears away all directions but those that real tastes
     share. Only the positions' moments are collected, to keep the directions apart.
+
+    Customers are dealt into blocks. In a step, a block gets each of its products' positions once and
+    returns one sum for each, so no vector travels with a pair. Baskets too large for a block are joined.
     """
     require_at_least(1, dimension=dimension, n_steps=n_steps)
     pairs, width = checkpointed(purchases.select(*PAIR).distinct()), dimension + _SPARE_DIRECTIONS
+    ordinary, large = split_by_basket_size(pairs, limits_of(pairs).task_rows)
+    blocks = BasketBlocks(ordinary)
 
-    def customers_at(positions: DataFrame, n_axes: int) -> DataFrame:
-        joined = lookup_join(pairs, positions, ["product_id"])
+    def large_buyers_at(positions: DataFrame, n_axes: int) -> DataFrame:
+        joined = lookup_join(large, positions, ["product_id"])
         return joined.groupBy("customer_id").agg(per_axis("avg", "vec", n_axes).alias("vec"))
 
     start = F.array(*(F.xxhash64("product_id", F.lit(axis)) % _SCALE for axis in range(width))).cast("array<double>")
     products = pairs.groupBy("product_id").agg(F.count("*").alias("popularity")).withColumn("vec", start)
     for _ in range(n_steps):
-        products = checkpointed(products)
-        buyers = customers_at(_on_principal_axes(products, width, width, power=0), width)
-        buyers = checkpointed(buyers.withColumn("vec", F.transform("vec", lambda value: F.rint(value))))
-        joined = lookup_join(pairs, buyers, ["customer_id"], lookup_rows=narrow_rows_in(buyers))
-        summed = joined.groupBy("product_id").agg(F.count("*").alias("popularity"), per_axis("sum", "vec", width))
+        positions = _on_principal_axes(checkpointed(products), width, width, power=0)
+        sums = blocks.meet(_packed(positions), _buyer_sums, _SUMS_SCHEMA).repartition(blocks.n_blocks, "product_id")
+        sums = sums.selectExpr("product_id", "n_buyers", "coalesce(long, CAST(short AS array<double>)) AS vec")
+        if large is not None:
+            buyers = large_buyers_at(positions, width).withColumn("vec", F.expr("transform(vec, mean -> rint(mean))"))
+            sums = sums.union(lookup_join(large, buyers, ["customer_id"]).select("product_id", F.lit(1), "vec"))
+        summed = sums.groupBy("product_id").agg(F.sum("n_buyers"), per_axis("sum", "vec", width))
         damped = F.expr(f"transform(vec, total -> rint(total / (popularity + {_SHRINKAGE})))")
         products = summed.toDF("product_id", "popularity", "vec").withColumn("vec", damped)
-    customers = customers_at(_on_principal_axes(checkpointed(products), width, dimension, power=2), dimension)
+    positions = _on_principal_axes(checkpointed(products), width, dimension, power=2)
+    schema = f"customer_id {dict(pairs.dtypes)['customer_id']}, vec array<double>"
+    customers = blocks.meet(_packed(positions), _buyer_means, schema)
+    if large is not None:
+        customers = customers.union(large_buyers_at(positions, dimension))
     return with_dimension(_unit_length(customers).withColumnRenamed("customer_id", "point_id"), dimension)
 
 
@@ -80,6 +97,54 @@ def taste_clusters(purchases: DataFrame, k: int, z: int, n_buckets: int = 16) ->
     )
 
 
+def _packed(positions: DataFrame) -> DataFrame:
+    """Each product's whole-numbered ``vec`` as either ``short`` or ``long``."""
+    fits = F.expr(f"greatest(array_max(vec), -array_min(vec)) < {2**15}")
+    short, long = F.when(fits, F.col("vec").cast("array<smallint>")), F.when(~fits, F.col("vec"))
+    return positions.select("product_id", short.alias("short"), long.alias("long"))
+
+
+def _means_by_axis(positions: pa.Table, rows: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
+    """The mean position of every basket of a block, one axis at a time."""
+    columns = positions["short"], positions["long"]
+    parts = [(np.flatnonzero(column.is_valid()), pc.list_flatten(column).to_numpy()) for column in columns]
+    n_axes = sum(len(numbers) for _, numbers in parts) // positions.num_rows
+    values, starts = np.empty(positions.num_rows), sizes.cumsum() - sizes
+    for axis in range(n_axes):
+        for products, numbers in parts:
+            values[products] = numbers[axis::n_axes]
+        yield np.add.reduceat(values[rows], starts) / sizes
+
+
+def _buyer_means(baskets: pa.Table, positions: pa.Table) -> pa.Table:
+    means = np.column_stack(list(_means_by_axis(positions, *basket_rows(baskets, positions))))
+    return pa.table({"customer_id": baskets["customer_id"], "vec": to_lists(means)})
+
+
+def _buyer_sums(baskets: pa.Table, positions: pa.Table) -> pa.Table:
+    """For each product of a block, the number of its buyers there and the sum of their rounded means."""
+    (rows, sizes), n_products = basket_rows(baskets, positions), positions.num_rows
+    shorts, excesses, is_long = [], [], np.zeros(n_products, bool)
+    for means in _means_by_axis(positions, rows, sizes):
+        sums = np.bincount(rows, np.rint(means).repeat(sizes), n_products)
+        beyond = np.flatnonzero(np.abs(sums) >= 2**15)
+        excesses.append((beyond, sums[beyond]))
+        is_long[beyond], sums[beyond] = True, 0
+        shorts.append(sums.astype(np.int16))
+    shorts = np.column_stack(shorts)
+    longs, long_row = shorts[is_long].astype(float), is_long.cumsum() - 1
+    for axis, (beyond, sums) in enumerate(excesses):
+        longs[long_row[beyond], axis] = sums
+    vectors = {"short": _lists_where(~is_long, shorts[~is_long]), "long": _lists_where(is_long, longs)}
+    return pa.table({"product_id": positions["product_id"], "n_buyers": np.bincount(rows), **vectors})
+
+
+def _lists_where(is_given: np.ndarray, matrix: np.ndarray) -> pa.ListArray:
+    """A column with the rows of ``matrix`` where ``is_given``, and null elsewhere."""
+    offsets = np.insert(is_given.cumsum(dtype=np.int32), 0, 0) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel(), mask=pa.array(~is_given))
+
+
 def _on_principal_axes(products: DataFrame, width: int, n_axes: int, power: int) -> DataFrame:
     """Centered positions along the ``n_axes`` strongest directions, each spread by a ``power`` of its strength."""
     mean, covariance = _moments(products, width)
