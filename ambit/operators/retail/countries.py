@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ambit.arguments import require_at_least
 from ambit.operators.arrow import from_rows
-from ambit.limits import narrow_rows_in
+from ambit.limits import task_count
 from ambit.operators.joins import lookup_join
 from ambit.operators.ranking import top_per_group
 from ambit.operators.retail.popularity import PAIR, most_popular_first, popularity
@@ -42,22 +42,18 @@ def country_counts(transactions: DataFrame) -> DataFrame:
 
 def popularity_by_country(purchases: DataFrame) -> DataFrame:
     """Each product's ``popularity`` per country, and the share of buyers it has there and overall."""
-    # The first reduction spares the four groupings from each shuffling the repeated purchases.
-    buyers = checkpointed(
-        purchases.select("country", *PAIR)
-        .distinct()
-        .cube("country", "product_id")
-        .agg(F.grouping("country").alias("everywhere"), F.count_distinct("customer_id").alias("n"))
-    )
-    local, overall = buyers.where("country IS NOT NULL"), buyers.where("everywhere = 1")
-    any_product = F.col("product_id").isNull()
-    n_buyers, size = buyers.agg(F.max("n")).first()[0], narrow_rows_in(buyers.where(any_product).union(overall))
+    # Each count is its own pass over the distinct rows. A cube would hold each row four times in a task.
+    bought = checkpointed(purchases.select("country", *PAIR).distinct())
+    pairs = bought.select(*PAIR).repartition(task_count(bought, bought.count()), *PAIR).distinct()
+    buyers = checkpointed(bought.select("country", "customer_id").distinct())
+    n_buyers = buyers.agg(F.count_distinct("customer_id")).first()[0]
 
-    listing = local.where(~any_product).selectExpr("country", "product_id", "n AS popularity")
-    by_country = local.where(any_product).selectExpr("country", "n AS local_buyers")
-    by_product = overall.where(~any_product).selectExpr("product_id", "n AS overall_popularity")
-    listing = lookup_join(listing, by_country, ["country"], lookup_rows=size)
-    return lookup_join(listing, by_product, ["product_id"], lookup_rows=size).select(
+    local = bought.where("country IS NOT NULL")
+    listing = local.groupBy("country", "product_id").agg(F.count("customer_id").alias("popularity"))
+    by_country = buyers.groupBy("country").agg(F.count("customer_id").alias("local_buyers"))
+    by_product = pairs.groupBy("product_id").agg(F.count("customer_id").alias("overall_popularity"))
+    listing = lookup_join(checkpointed(listing), by_country, ["country"])
+    return lookup_join(listing, by_product, ["product_id"]).select(
         "country",
         "product_id",
         "popularity",
