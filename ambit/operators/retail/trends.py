@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ambit.arguments import require_at_least
 from ambit.functions.calendar import day_of, month_of
-from ambit.limits import narrow_rows_in
+from ambit.limits import narrow_rows_in, task_count
 from ambit.operators.joins import lookup_join
 from ambit.operators.ranking import top_per_group
 from ambit.operators.retail.popularity import PAIR, most_popular_first, popularity
@@ -58,12 +58,19 @@ def rolling_popularity(purchases: DataFrame, spans: Sequence[int]) -> DataFrame:
 
     A purchase keeps its buyer in a span until it ages out or the same buyer's next purchase takes
     over. That makes the distinct count a running sum of arrivals and departures, with one event
-    per span instead of one copy of the purchase per day.
+    per span instead of one copy of the purchase per day. The number of events sets that of the tasks.
+    They are first added up per share of the customers, which spreads a popular product over all tasks.
     """
     require_at_least(1, span=min(spans))
     names = {span: f"buyers_{span}d" for span in spans}
-    visits = dated_pairs(purchases, day_of("invoice_ts").alias("day")).distinct()
-    visits = visits.withColumn("next_day", F.lead("day").over(Window.partitionBy(*PAIR).orderBy("day")))
+    sales = dated_pairs(purchases, day_of("invoice_ts").alias("day"))
+    n_tasks = task_count(sales, sales.count() * (1 + len(names)))
+    visits = (
+        sales.distinct()
+        .withColumn("share", F.pmod(F.xxhash64("customer_id"), F.lit(n_tasks)))
+        .repartition(n_tasks, "product_id", "share")
+        .withColumn("next_day", F.lead("day").over(Window.partitionBy(*PAIR, "share").orderBy("day")))
+    )
 
     def event(day: Column, is_sale: bool, changes: dict[int, int]) -> Column:
         steps = (F.lit(changes.get(span, 0)).alias(name) for span, name in names.items())
@@ -71,10 +78,15 @@ def rolling_popularity(purchases: DataFrame, spans: Sequence[int]) -> DataFrame:
 
     arrival = event(F.col("day"), True, dict.fromkeys(names, 1))
     departures = [event(F.least("next_day", F.date_add("day", span)), False, {span: -1}) for span in names]
+    totals = [F.max("has_sale").alias("has_sale"), *(F.sum(name).alias(name) for name in names.values())]
     daily = (
-        visits.select("product_id", F.inline(F.array(arrival, *departures)))
+        visits.select("product_id", "share", F.inline(F.array(arrival, *departures)))
+        .groupBy("product_id", "share", "invoice_day")
+        .agg(*totals)
+        .drop("share")
+        .repartition(n_tasks, "product_id")
         .groupBy("product_id", "invoice_day")
-        .agg(F.max("has_sale").alias("has_sale"), *(F.sum(name).alias(name) for name in names.values()))
+        .agg(*totals)
     )
     so_far = Window.partitionBy("product_id").orderBy("invoice_day").rowsBetween(Window.unboundedPreceding, 0)
     running = daily.withColumns({name: F.sum(name).over(so_far) for name in names.values()})
