@@ -29,6 +29,10 @@ from ambit.operators.spatial.points import dimension_of, weight_of, with_bucket
 from ambit.scratch import cached, checkpointed
 
 _PICK_COLUMNS = "size bigint, pick_rank int"
+# A scan is traversed in chunks of this share of a task's limit, since a traversal copies its points
+# several times. A chunk still holds this many points for each pick, if the limit allows.
+_CHUNKS_PER_TASK = 16
+_POINTS_PER_PICK = 256
 
 
 def weighted_coreset(points: DataFrame, size: int, n_buckets: int) -> DataFrame:
@@ -105,7 +109,8 @@ def farthest_first(points: DataFrame, k: int) -> DataFrame:
 
 def rough_traversal(points: DataFrame, size: int, earlier: pa.Table | None = None) -> pa.Table:
     """One pass: the traversal of the picks of all partitions, each seeded with ``earlier`` picks."""
-    members, chunk_rows = _members(points, []), _rows_per_task(points, size)
+    members, most_rows = _members(points, []), _rows_per_task(points, size)
+    chunk_rows = min(most_rows, max(most_rows // _CHUNKS_PER_TASK, _POINTS_PER_PICK * size))
     columns, schema = members.columns, schema_with(members, _PICK_COLUMNS)
 
     def reduce(table: pa.Table) -> pa.Table:
