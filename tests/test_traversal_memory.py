@@ -3,6 +3,7 @@
 from unittest import mock
 
 from ambit.kernels.traversal import summarize
+from ambit.models.kmeans import trimmed_kmeans
 from ambit.operators.clustering import coresets
 from tests import brute_force
 from tests.support import point_table, rows_of, session_settings, towns
@@ -27,3 +28,12 @@ def test_farthest_first_holds_a_small_part_of_a_partition(spark):
 
     assert rows_of(centers, "center_rank", "point_id") == list(enumerate(brute_force.farthest_first(points, 3)))
     assert sum(weight for (weight,) in rows_of(centers, "weight")) == 5000
+
+
+def test_trimmed_means_hold_a_small_part_of_a_partition(spark):
+    points = point_table(spark, [*[0, 2, 100, 104] * 999, 9000]).coalesce(1)
+
+    with session_settings(spark, {"spark.ambit.task_rows": "16000"}), holding_at_most(1100):
+        means = trimmed_kmeans(points, k=2, z=1)
+
+    assert sorted(means.coords.ravel()) == [1.0, 102.0] and means.cost == 9990.0
