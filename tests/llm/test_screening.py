@@ -1,14 +1,23 @@
 """The filter that keeps rows without a partner out of a shuffle."""
 
+import pytest
+
 from ambit.llm.screening import screen
 from tests.llm.support import assert_clashes_survive, with_clashes
-from tests.support import rows_of, table
+from tests.support import rows_of, session_settings, table
 
 
 def keys(spark, values):
     return table(spark, [(value,) for value in values], "key bigint")
 
 
+def broadcast_bytes(plan):
+    """The size of the hash tables that a plan broadcast when it ran."""
+    if plan.nodeName() == "BroadcastExchange":
+        return plan.longMetric("dataSize").value()
+    return sum(broadcast_bytes(plan.children().apply(n)) for n in range(plan.children().size()))
+
+
 def test_every_row_lands_in_one_part_and_no_partner_is_missed(spark, any_plan):
     rows, wanted = with_clashes(keys(spark, [None, 7, *range(2000)])), {None, *range(0, 2000, 7)}
 
@@ -25,3 +34,14 @@ def test_a_roomy_filter_rules_out_the_other_rows(spark):
 
     assert rows_of(screen(rows, keys(spark, range(100)), "key")[0]) == [(n,) for n in range(100)]
     assert [part.count() for part in screen(rows, keys(spark, []), "key")] == [0, 2000]
+
+
+@pytest.mark.parametrize(("n_partners", "n_words"), [(250_000, 250_000), (3_000_000, 1_000_000)])
+def test_the_broadcast_is_little_larger_than_the_words_of_the_filter(spark, n_partners, n_words):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        possible, _ = screen(spark.range(n_partners + 10_000), spark.range(n_partners), "id")
+        counts = possible.selectExpr(f"count_if(id < {n_partners})", f"count_if(id >= {n_partners})")
+        [(n_found, n_others)] = counts.collect()
+
+    assert n_found == n_partners and n_others < 100
+    assert 0 < broadcast_bytes(counts._jdf.queryExecution().executedPlan()) < 10 * n_words
