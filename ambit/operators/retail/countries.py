country_counts: hold each pair once in a task

Symptom: On a large log, tasks filled their memory and spilled to disk.
Evidence: Two scopes and three distinct counts in one aggregation made eight rows of every pair; on 3 million invoice rows that stage took in 2.5 million rows, wrote 7.9 million and held 126 MB in a task.
Fix: List each scope's distinct pairs in a pass of its own, apart from the far fewer products and customers, and count the lists.
Effect: at 1 GB of input CPU 755 -> 341 s, shuffle 1.61 -> 1.34 GB, spill 0.74 -> 0.00 GB, read 0.14 -> 0.42 GB, longest task 46 -> 6 s, peak JVM execution memory of a task 872 -> 369 MB; at 6 GB of input CPU 3878 -> 1367 s, shuffle 11.10 -> 8.33 GB, spill 6.12 -> 0.00 GB, read 0.82 -> 2.50 GB, longest task 52 -> 12 s, peak JVM execution memory of a task 1427 -> 570 MB; with hot keys, at 1 GB of input CPU 657 -> 341 s, shuffle 1.35 -> 1.15 GB, spill 0.60 -> 0.00 GB, read 0.14 -> 0.43 GB, longest task 40 -> 7 s, peak JVM execution memory of a task 839 -> 369 MB.

@@ -5,7 +5,7 @@ A country belongs to the row, not to the customer, so the countries need not add
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ambit.arguments import require_at_least
@@ -19,27 +19,46 @@ from ambit.scratch import checkpointed
 
 
 def country_counts(transactions: DataFrame) -> DataFrame:
-    """Rows, purchases, pairs, products and customers per ``country``, and for the ``total`` scope."""
-    pair_if_bought = [F.when(is_purchase(), F.col(name)).alias(name) for name in PAIR]
-    reduced = transactions.groupBy("country", *pair_if_bought).agg(F.count("*").alias("n"))
-    # An empty row keeps the total in the result even for an empty log.
-    reduced = reduced.union(from_rows(transactions.sparkSession, [{"n": 0}], reduced.schema))
-    scopes = F.inline(
-        F.array(
-            F.struct(F.lit("country").alias("scope"), "country"),
-            F.struct(F.lit("total").alias("scope"), F.lit(ALL_COUNTRIES).alias("country")),
-        )
-    )
-    scoped = reduced.select(scopes, *PAIR, "n").where("country IS NOT NULL")
-    return scoped.groupBy("scope", "country").agg(
+    """Rows, purchases, pairs, products and customers per ``country``, and for the ``total`` scope.
+
+    Every scope's distinct products, customers and pairs are listed and then counted. Pairs can be as
+    many as the rows, so each scope lists them in a pass of its own, and no task holds one twice.
+    """
+    scopes = [
+        [F.lit("country").alias("scope"), F.col("country")],
+        [F.lit("total").alias("scope"), F.lit(ALL_COUNTRIES).alias("country")],
+    ]
+    listed = _products_and_customers(transactions, scopes)
+    for scope in scopes:
+        pairs = transactions.where(is_purchase()).groupBy(*scope, *PAIR).agg(F.lit(0).alias("n"))
+        listed = listed.unionByName(pairs)
+
+    has_product, has_customer = (F.col(name).isNotNull() for name in PAIR)
+    by_scope = listed.where("country IS NOT NULL").groupBy("scope", "country")
+    return by_scope.agg(
         F.sum("n").alias("n_rows"),
         F.expr("sum(IF(product_id IS NULL, 0, n))").alias("n_purchases"),
-        F.count_distinct(*PAIR).alias("n_pairs"),
-        F.count_distinct("product_id").alias("n_products"),
-        F.count_distinct("customer_id").alias("n_customers"),
+        F.count_if(has_product & has_customer).alias("n_pairs"),
+        F.count_if(has_product & ~has_customer).alias("n_products"),
+        F.count_if(has_customer & ~has_product).alias("n_customers"),
     )
 
 
+def _products_and_customers(transactions: DataFrame, scopes: list[list[Column]]) -> DataFrame:
+    """Per scope, a row for each product, one for each customer, and one with neither for what is no purchase.
+
+    ``n`` counts every row of the log once in a scope: a purchase under its product, not its customer.
+    """
+    pair_if_bought = [F.when(is_purchase(), F.col(name)).alias(name) for name in PAIR]
+    rows = transactions.select("country", *pair_if_bought)
+    by_either = rows.groupingSets([["country", name] for name in PAIR], "country", *PAIR)
+    reduced = by_either.agg(F.expr("IF(grouping(product_id) = 0, count(*), 0)").alias("n"))
+    # An empty row keeps the total in the result even for an empty log.
+    reduced = reduced.union(from_rows(transactions.sparkSession, [{"n": 0}], reduced.schema))
+    scoped = reduced.select(F.inline(F.array(*(F.struct(*scope) for scope in scopes))), *PAIR, "n")
+    return scoped.groupBy("scope", "country", *PAIR).agg(F.sum("n").alias("n"))
+
+
 def popularity_by_country(purchases: DataFrame) -> DataFrame:
     """Each product's ``popularity`` per country, and the share of buyers it has there and overall."""
     # Each count is its own pass over the distinct rows. A cube would hold each row four times in a task.

@@ -118,6 +118,21 @@ def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(frame):
+    """Run a DataFrame, and list how many rows each shuffle of its plan wrote."""
+
+    def written_by(node):
+        if node.nodeName() == "Exchange":
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        if node.nodeName().endswith("QueryStage"):
+            yield from written_by(node.plan())
+        for i in range(node.children().size()):
+            yield from written_by(node.children().apply(i))
+
+    frame.collect()
+    return list(written_by(frame._jdf.queryExecution().executedPlan().executedPlan()))
+
+
 def _in_order(rows):
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
 

@@ -1,9 +1,11 @@
-"""Every country's listing."""
+"""Every country's counts and listing."""
 
 from unittest import mock
 
 from ambit.operators.retail import countries
-from tests.support import physical_plan, rows_of, table
+from tests.support import physical_plan, rows_of, shuffled_rows, table
+
+LOG = "country string, product_id string, customer_id bigint, quantity bigint"
 
 
 def test_listings_count_a_traveller_once_overall_without_multiplying_rows(spark):
@@ -15,3 +17,28 @@ def test_listings_count_a_traveller_once_overall_without_multiplying_rows(spark)
 
     assert rows_of(listings) == [("X", "a", 1, 0.5, 0.5), ("X", "b", 1, 0.5, 0.25), ("Y", "a", 1, 1.0, 0.5)]
     assert not any("Expand" in physical_plan(call.args[0]) for call in stored.call_args_list)
+
+
+def test_counts_hold_no_pair_twice_in_one_step(spark):
+    log = table(spark, [("X", str(product), customer, 1) for product in range(40) for customer in range(50)], LOG)
+    counts = countries.country_counts(log)
+
+    assert max(shuffled_rows(counts)) == 2000
+    assert rows_of(counts) == [("country", "X", 2000, 2000, 2000, 40, 50), ("total", "all", 2000, 2000, 2000, 40, 50)]
+
+
+def test_counts_with_repeats_nulls_empty_texts_and_a_country_named_all(spark):
+    sales = [("X", "a", 1, 1), ("X", "a", 1, 1), ("all", "a", 1, 2), ("", "", 2, 1), (None, "b", 3, 1)]
+    others = [("X", None, 4, 1), ("X", "c", None, 1), ("Y", "a", 1, -1), ("Y", "d", 5, None), (None, None, None, None)]
+
+    assert rows_of(countries.country_counts(table(spark, sales + others, LOG))) == [
+        ("country", "", 1, 1, 1, 1, 1),
+        ("country", "X", 4, 2, 1, 1, 1),
+        ("country", "Y", 2, 0, 0, 0, 0),
+        ("country", "all", 1, 1, 1, 1, 1),
+        ("total", "all", 10, 5, 3, 3, 3),
+    ]
+
+
+def test_an_empty_log_has_a_total_of_zeros(spark):
+    assert rows_of(countries.country_counts(table(spark, [], LOG))) == [("total", "all", 0, 0, 0, 0, 0)]
