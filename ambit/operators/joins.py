co_purchased_products: gather baskets in one shuffle

Symptom: The query shuffled more than six times what it read.
Evidence: On 3 million invoice rows it wrote 202 MB, of which the baskets and their counts took 126. Most of the rest moved the same pairs again and again: to remove repeats, to size the baskets and to gather them. With over a million customers, joining the sizes back moved them once more.
Fix: Partition the purchases by customer once, in as many tasks as their number needs, and do all three steps there. Only customers with many rows still have their baskets measured beforehand, so that a large one never meets in one task.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 860 -> 718 s, shuffle 3.92 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.89 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 436 -> 84 MB; at 6 GB of input CPU 4302 -> 3131 s, shuffle 28.72 -> 18.30 GB, spill 13.68 -> 0.09 GB, read 5.48 -> 7.09 GB, longest task 30 -> 12 s, peak JVM execution memory of a task 1544 -> 908 MB; with hot keys, at 1 GB of input CPU 707 -> 607 s, shuffle 2.63 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.78 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 302 -> 101 MB.

@@ -48,6 +48,24 @@ def gather_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _in_lanes(rows, _hot_keys(rows, keys), keys, lane).repartition(task_count(rows), *keys, lane).drop(lane)
 
 
+def split_by_key_size(rows: DataFrame, key: str, most_rows: int) -> tuple[DataFrame, DataFrame, int]:
+    """The rows of keys that have at most ``most_rows``, the other rows, and the number of all.
+
+    The first part is safe to partition by the key. Keys, null among them, are counted by their
+    hash, so the odd small one joins the second part, with all its rows. Counting reads ``rows``
+    once, and so does each part that has any.
+    """
+    hashed = spare_name("key", rows)
+    keyed = rows.withColumn(hashed, F.hash(key))
+    key_if_large = F.when(F.col("count") > most_rows, F.col(hashed)).alias(hashed)
+    sizes = checkpointed(keyed.groupBy(hashed).count().groupBy(key_if_large).agg(F.sum("count").alias("n")))
+    n_rows, n_large = sizes.agg(F.expr("coalesce(sum(n), 0)"), F.count(hashed)).first()
+    if not n_large:
+        return rows, rows.limit(0), n_rows
+    small, large = (lookup_join(keyed, sizes, [hashed], how, n_large + 1) for how in ("left_anti", "left_semi"))
+    return small.drop(hashed), large.drop(hashed), n_rows
+
+
 def new_rows(delivery: DataFrame, history: DataFrame) -> DataFrame:
     """The rows of a distinct ``delivery`` that are not in a distinct, much larger ``history``.
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ambit.arguments import require_at_least
 from ambit.limits import limits_of, narrow_rows_in, task_count
 from ambit.operators.arrow import map_chunks, spread_groups
-from ambit.operators.joins import lookup_join
+from ambit.operators.joins import lookup_join, split_by_key_size
 from ambit.operators.ranking import top_per_group, with_running_totals
 from ambit.operators.retail.popularity import PAIR
 from ambit.scratch import cached, checkpointed
@@ -35,30 +35,52 @@ _BULK_BITS = 12
 _BASKET_PIECE = 2**16
 # A task sorts the baskets of all its shards, and this many fit without spilling.
 _SHARDS_PER_TASK = 12
+# While it is sorted into its basket, a pair takes the room of this many narrow rows.
+_ROWS_PER_PAIR = 2
 _SHARED_SCHEMA = "token bigint, other bigint, shared bigint"
 
 
 def co_purchased_products(purchases: DataFrame, n: int) -> DataFrame:
     """Each product's up to ``n`` best partners; see :func:`best_partners`."""
-    return best_partners(checkpointed(purchases.select(*PAIR).distinct()), n)
+    return best_partners(purchases.select(*PAIR), n)
 
 
 def best_partners(pairs: DataFrame, n: int) -> DataFrame:
-    """From checkpointed distinct pairs: ``product_id``, ``place``, ``other_id``, ``shared_buyers``.
+    """From stored or checkpointed pairs, which may repeat: ``product_id``, ``place``, ``other_id``, ``shared_buyers``.
 
     ``popularity`` and ``other_popularity`` are the two products' own numbers of buyers.
     """
     require_at_least(1, n=n)
-    sizes = checkpointed(pairs.groupBy("customer_id").agg(F.count("*").alias("basket_size")))
     large_basket = math.isqrt(limits_of(pairs).task_rows)
+    is_large = F.col("basket_size") > large_basket
+    # Only a frequent buyer can have a large basket, so only theirs are measured before they meet in one task.
+    casual, frequent, n_pairs = split_by_key_size(pairs.where("customer_id IS NOT NULL"), "customer_id", large_basket)
+    frequent = checkpointed(frequent.distinct())
+    sizes = checkpointed(frequent.groupBy("customer_id").agg(F.count("*").alias("basket_size")))
     bulk_bit, n_bulk = _bulk_bit(sizes, large_basket)
-    n_customers, n_large = sizes.agg(F.count("*"), F.count_if(F.col("basket_size") > large_basket)).first()
-    with cached(lookup_join(pairs, sizes, ["customer_id"], lookup_rows=n_customers)) as sized:
-        return _rank_partners(sized.withColumn("bit", bulk_bit), n, n_bulk, large_basket if n_large > n_bulk else None)
+    n_frequent, n_large = sizes.agg(F.count("*"), F.count_if(is_large)).first()
+    sized = lookup_join(frequent, sizes, ["customer_id"], lookup_rows=n_frequent)
+    large = sized.where(is_large).withColumn("bit", bulk_bit)
+    n_tasks = task_count(pairs, n_pairs * _ROWS_PER_PAIR)
+    with cached(_gather_baskets(casual.unionByName(sized.where(~is_large).drop("basket_size")), n_tasks)) as small:
+        return _rank_partners(small, large, n_tasks, n, n_bulk, large_basket if n_large > n_bulk else None)
 
 
-def _rank_partners(sized: DataFrame, n: int, n_bulk: int, large_basket: int | None) -> DataFrame:
-    """``large_basket`` is the size beyond which a basket needs lanes, or ``None`` if no basket does."""
+def _gather_baskets(pairs: DataFrame, n_tasks: int) -> DataFrame:
+    """The distinct pairs with their ``basket_size``, partitioned by customer."""
+    by_customer = pairs.repartition(n_tasks, "customer_id").groupBy("customer_id")
+    baskets = by_customer.agg(F.collect_set(F.struct("product_id")).alias("products"))
+    return baskets.select("customer_id", F.size("products").alias("basket_size"), F.inline("products"))
+
+
+def _rank_partners(
+    small: DataFrame, large: DataFrame, n_tasks: int, n: int, n_bulk: int, large_basket: int | None
+) -> DataFrame:
+    """From the pairs of the ``small`` baskets, gathered in ``n_tasks`` tasks, and those of the ``large`` ones.
+
+    ``large_basket`` is the size beyond which a basket needs lanes, or ``None`` if no basket does.
+    """
+    sized = small.withColumn("bit", F.lit(0)).unionByName(large)
     products = sized.groupBy("product_id").agg(
         F.count("*").alias("popularity"),
         F.sum("bit").alias("mask"),
@@ -73,8 +95,16 @@ def _rank_partners(sized: DataFrame, n: int, n_bulk: int, large_basket: int | No
         return lookup_join(rows, catalog.selectExpr(*columns), [key], lookup_rows=catalog_size)
 
     token = "int(token) AS token" if totals["number"] << n_bulk < 2**31 else "token"
-    placed = with_catalog(sized.where("bit = 0"), "product_id", "product_id", token, "work", "work_so_far")
-    shared = _count_in_shards(placed, totals["work_so_far"], large_basket, n, n_bulk)
+    n_shards = task_count(sized, totals["work_so_far"])
+
+    def items_of(pairs: DataFrame) -> DataFrame:
+        placed = with_catalog(pairs, "product_id", "product_id", token, "work", "work_so_far")
+        return _with_shards(placed, shard_work=totals["work_so_far"] // n_shards + 1)
+
+    visits = _whole_visits(items_of(small), n_tasks)
+    if large_basket is not None:
+        visits = visits.union(_visits_in_lanes(items_of(large.where("bit = 0")), large_basket, n_shards))
+    shared = _count_in_shards(visits, n_shards, n, n_bulk)
     if n_bulk:
         shared = shared.union(_partners_through_bulk_buyers(catalog, n))
     in_bulk = F.expr(f"bit_count(token & other & {2**n_bulk - 1})")
@@ -94,27 +124,23 @@ def _bulk_bit(sizes: DataFrame, large_basket: int) -> tuple[Column, int]:
     return bit, len(bulk_buyers)
 
 
-def _count_in_shards(placed: DataFrame, total_work: int, large_basket: int | None, n: int, n_bulk: int) -> DataFrame:
-    n_shards = task_count(placed, total_work)
-    shard_work = total_work // n_shards + 1
+def _with_shards(placed: DataFrame, shard_work: int) -> DataFrame:
     # Each product owns a stretch of the total work; a buyer lands somewhere in that stretch.
     shard = F.expr(f"int((work_so_far - 1 - pmod(xxhash64(customer_id), work)) DIV {shard_work}) AS shard")
     is_split = F.expr(f"(work_so_far - work) DIV {shard_work} != (work_so_far - 1) DIV {shard_work}")
-    items = placed.select("customer_id", "basket_size", "token", shard, is_split.alias("is_split"))
-    if large_basket is None:
-        visits = _whole_visits(items)
-    else:
-        is_large = F.col("basket_size") > large_basket
-        in_lanes = _visits_in_lanes(items.where(is_large), large_basket, n_shards)
-        visits = _whole_visits(items.where(~is_large)).union(in_lanes)
-    n_tasks = max(min(n_shards, task_count(placed)), math.ceil(n_shards / _SHARDS_PER_TASK))
+    return placed.select("customer_id", "basket_size", "token", shard, is_split.alias("is_split"))
+
+
+def _count_in_shards(visits: DataFrame, n_shards: int, n: int, n_bulk: int) -> DataFrame:
+    n_tasks = max(min(n_shards, task_count(visits)), math.ceil(n_shards / _SHARDS_PER_TASK))
     shards = spread_groups(visits, ["shard"], n_tasks)
     return shards.applyInArrow(lambda table: _count_shard(table, n, 2**n_bulk - 1), _SHARED_SCHEMA)
 
 
-def _whole_visits(items: DataFrame) -> DataFrame:
+def _whole_visits(items: DataFrame, n_tasks: int) -> DataFrame:
     """For each of a customer's products, its ``shard``, itself as ``owned``, and the whole ``basket``."""
-    by_customer = items.drop("basket_size").repartition("customer_id").groupBy("customer_id")
+    # Spark skips this shuffle if the catalog was broadcast, as the baskets are then still gathered.
+    by_customer = items.drop("basket_size").repartition(n_tasks, "customer_id").groupBy("customer_id")
     baskets = by_customer.agg(F.collect_list(F.struct("token", "shard", "is_split")).alias("items"))
     visits = baskets.selectExpr("items.token AS basket", "items").select("basket", F.inline("items"))
     return visits.selectExpr("shard", "array(struct(token, is_split)) AS owned", "basket")

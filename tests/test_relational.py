@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ambit.operators.graph import with_component
-from ambit.operators.joins import lookup_join, new_rows
+from ambit.operators.joins import lookup_join, new_rows, split_by_key_size
 from ambit.operators.ranking import nth_row, top, top_per_group, with_position, with_running_totals
 from tests.support import TINY_LIMITS, physical_plan, rows_of, session_settings, table
 
@@ -85,3 +85,14 @@ def test_components_of_a_chain_a_star_and_a_lone_node(spark, any_plan):
 
     spans = labelled.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*")).drop("component")
     assert rows_of(spans) == [(0, 99, 100), (100, 199, 100), (200, 200, 1)]
+
+
+@pytest.mark.parametrize("most_rows, large_keys", [(2, ["a", None]), (3, [None]), (4, [])])
+def test_a_split_by_key_size_keeps_every_row_with_its_key(spark, any_plan, most_rows, large_keys):
+    rows = list(enumerate([None] * 4 + ["a"] * 3 + ["", "", "b"]))
+
+    small, large, n_rows = split_by_key_size(table(spark, rows, "n bigint, key string"), "key", most_rows)
+
+    assert rows_of(small) == [row for row in rows if row[1] not in large_keys]
+    assert rows_of(large) == [row for row in rows if row[1] in large_keys]
+    assert n_rows == len(rows)
