co_purchased_products: count a best seller's pairs once

Symptom: Most of the shuffle was baskets on their way to be counted, and the partial counts coming back grew faster than the log.
Evidence: Every two products were counted from both sides. On 3 million invoice rows the baskets took 117 MB, and 1,069,406 counts came back for 193,595 result rows, as a best seller is spread over shards that must each report all its partners.
Fix: Let the shards of a best seller's partners report their best counts for it, and send it only the earlier best sellers of each basket. The list of best sellers has a fixed bound.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 860 -> 718 s, shuffle 3.92 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.89 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 436 -> 84 MB; at 6 GB of input CPU 4302 -> 3131 s, shuffle 28.72 -> 18.30 GB, spill 13.68 -> 0.09 GB, read 5.48 -> 7.09 GB, longest task 30 -> 12 s, peak JVM execution memory of a task 1544 -> 908 MB; with hot keys, at 1 GB of input CPU 707 -> 607 s, shuffle 2.63 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.78 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 302 -> 101 MB.

@@ -7,6 +7,8 @@ no such rows exist:
   as one array, the shard counts in NumPy, and only each product's best partners come out. A
   product too popular for one shard spans several, which deal its buyers among them. A large
   basket reaches its shards through several *lanes*, so that no one task makes all its copies.
+* A count is the same from either side, so a *best seller* needs no whole baskets. The shards of its
+  partners count for it, and it only meets the best sellers that come before it in id order.
 * The few *bulk buyers*, whose baskets hold much of the catalog, send no baskets. Each is one bit
   of a mask on the products, and the bits that two masks share are added to the count.
 """
@@ -37,6 +39,8 @@ _BASKET_PIECE = 2**16
 _SHARDS_PER_TASK = 12
 # While it is sorted into its basket, a pair takes the room of this many narrow rows.
 _ROWS_PER_PAIR = 2
+# A count that a shard reports takes the room of 16 tokens, and a best seller is spared about half of its work or more.
+_WORK_WORTH_A_REPORT = 32
 _SHARED_SCHEMA = "token bigint, other bigint, shared bigint"
 
 
@@ -88,23 +92,25 @@ def _rank_partners(
     )
     amounts = {"number": F.lit(1), "work_so_far": F.col("work")}
     numbered, totals = with_running_totals(products, ["product_id"], amounts)
+    n_shards = task_count(sized, totals["work_so_far"])
     catalog = checkpointed(numbered.withColumn("token", F.shiftleft("number", n_bulk) + F.col("mask")))
+    catalog = catalog.withColumn("is_best_seller", _is_best_seller(n, n_shards, limits_of(sized).task_rows))
     catalog_size = narrow_rows_in(catalog.select("product_id", "token", "work", "work_so_far"))
 
     def with_catalog(rows: DataFrame, key: str, *columns: str) -> DataFrame:
         return lookup_join(rows, catalog.selectExpr(*columns), [key], lookup_rows=catalog_size)
 
     token = "int(token) AS token" if totals["number"] << n_bulk < 2**31 else "token"
-    n_shards = task_count(sized, totals["work_so_far"])
 
     def items_of(pairs: DataFrame) -> DataFrame:
-        placed = with_catalog(pairs, "product_id", "product_id", token, "work", "work_so_far")
+        placed = with_catalog(pairs, "product_id", "product_id", token, "work", "work_so_far", "is_best_seller")
         return _with_shards(placed, shard_work=totals["work_so_far"] // n_shards + 1)
 
     visits = _whole_visits(items_of(small), n_tasks)
     if large_basket is not None:
         visits = visits.union(_visits_in_lanes(items_of(large.where("bit = 0")), large_basket, n_shards))
-    shared = _count_in_shards(visits, n_shards, n, n_bulk)
+    best_sellers = catalog.where("is_best_seller").select("token").toArrow()["token"].combine_chunks()
+    shared = _count_in_shards(visits, n_shards, n, n_bulk, best_sellers)
     if n_bulk:
         shared = shared.union(_partners_through_bulk_buyers(catalog, n))
     in_bulk = F.expr(f"bit_count(token & other & {2**n_bulk - 1})")
@@ -124,26 +130,41 @@ def _bulk_bit(sizes: DataFrame, large_basket: int) -> tuple[Column, int]:
     return bit, len(bulk_buyers)
 
 
+def _is_best_seller(n: int, n_shards: int, task_rows: int) -> Column:
+    """True for a product with many buyers, whose baskets outweigh ``n`` reports from every shard.
+
+    That takes a fixed share of all work, so their number has a bound that does not grow with the log.
+    """
+    pays_off = F.col("work") > _WORK_WORTH_A_REPORT * n * n_shards
+    return pays_off & (F.col("popularity") > math.isqrt(task_rows))
+
+
 def _with_shards(placed: DataFrame, shard_work: int) -> DataFrame:
     # Each product owns a stretch of the total work; a buyer lands somewhere in that stretch.
     shard = F.expr(f"int((work_so_far - 1 - pmod(xxhash64(customer_id), work)) DIV {shard_work}) AS shard")
     is_split = F.expr(f"(work_so_far - work) DIV {shard_work} != (work_so_far - 1) DIV {shard_work}")
-    return placed.select("customer_id", "basket_size", "token", shard, is_split.alias("is_split"))
+    return placed.select("customer_id", "basket_size", "token", "is_best_seller", shard, is_split.alias("is_split"))
 
 
-def _count_in_shards(visits: DataFrame, n_shards: int, n: int, n_bulk: int) -> DataFrame:
+def _count_in_shards(visits: DataFrame, n_shards: int, n: int, n_bulk: int, best_sellers: pa.Array) -> DataFrame:
     n_tasks = max(min(n_shards, task_count(visits)), math.ceil(n_shards / _SHARDS_PER_TASK))
     shards = spread_groups(visits, ["shard"], n_tasks)
-    return shards.applyInArrow(lambda table: _count_shard(table, n, 2**n_bulk - 1), _SHARED_SCHEMA)
+    return shards.applyInArrow(lambda table: _count_shard(table, n, 2**n_bulk - 1, best_sellers), _SHARED_SCHEMA)
 
 
 def _whole_visits(items: DataFrame, n_tasks: int) -> DataFrame:
-    """For each of a customer's products, its ``shard``, itself as ``owned``, and the whole ``basket``."""
+    """For each of a customer's products, its ``shard``, itself as ``owned``, and the whole ``basket``.
+
+    A best seller gets only the best sellers before it.
+    """
     # Spark skips this shuffle if the catalog was broadcast, as the baskets are then still gathered.
     by_customer = items.drop("basket_size").repartition(n_tasks, "customer_id").groupBy("customer_id")
-    baskets = by_customer.agg(F.collect_list(F.struct("token", "shard", "is_split")).alias("items"))
-    visits = baskets.selectExpr("items.token AS basket", "items").select("basket", F.inline("items"))
-    return visits.selectExpr("shard", "array(struct(token, is_split)) AS owned", "basket")
+    best_sellers_first = F.expr("struct(NOT is_best_seller AS meets_all, token, shard, is_split)")
+    baskets = by_customer.agg(F.sort_array(F.collect_list(best_sellers_first)).alias("items"))
+    visits = baskets.selectExpr("items.token AS basket", "items").select("basket", F.posexplode("items"))
+    visits = visits.select("basket", "pos", "col.*").where("meets_all OR pos > 0")
+    basket = "IF(meets_all, basket, slice(basket, 1, pos)) AS basket"
+    return visits.selectExpr("shard", "array(struct(token, is_split)) AS owned", basket)
 
 
 def _visits_in_lanes(items: DataFrame, large_basket: int, n_shards: int) -> DataFrame:
@@ -157,8 +178,29 @@ def _visits_in_lanes(items: DataFrame, large_basket: int, n_shards: int) -> Data
     return met.select("shard", "owned", "basket")
 
 
-def _count_shard(visits: pa.Table, n: int, bulk_mask: int) -> pa.Table:
-    """The best ``n`` counts of each product of a shard; all counts of one that spans several."""
+def _count_shard(visits: pa.Table, n: int, bulk_mask: int, best_sellers: pa.Array) -> pa.Table:
+    """The best ``n`` counts of each product of a shard, and of each best seller with those products.
+
+    The counts of a product that spans several shards are only parts, so all of them come out.
+    """
+    token, other, shared, is_part = _count_pairs(visits)
+    totals = shared + np.bitwise_count(token & other & bulk_mask)
+    of_best_seller, with_best_seller = (np.asarray(pc.is_in(side, best_sellers)) for side in (token, other))
+    # Lanes bring whole baskets even to a best seller, with pairs that its partners' shards count.
+    is_due = np.where(of_best_seller, with_best_seller & (other < token), other != token)
+
+    def best_counts(product: np.ndarray, partner: np.ndarray, among: np.ndarray) -> pa.Table:
+        rows = np.flatnonzero(among)[np.argsort((product * (totals.max() + 1) - totals)[among], kind="stable")]
+        is_best = np.ones(len(rows), bool)
+        is_best[n:] = product[rows[n:]] != product[rows[:-n]]
+        kept = rows[is_best | is_part[rows]]
+        return pa.table({"token": product[kept], "other": partner[kept], "shared": shared[kept]})
+
+    return pa.concat_tables([best_counts(token, other, is_due), best_counts(other, token, is_due & with_best_seller)])
+
+
+def _count_pairs(visits: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """In token order: each owned product, an item of its baskets, how many hold both, and if the product is split."""
     owned, baskets = pc.list_flatten(visits["owned"]), pc.list_flatten(visits["basket"]).to_numpy()
     tokens, first, own = np.unique(pc.struct_field(owned, "token"), return_index=True, return_inverse=True)
     is_split = pc.struct_field(owned, "is_split").to_numpy()[first]
@@ -171,12 +213,7 @@ def _count_shard(visits: pa.Table, n: int, bulk_mask: int) -> pa.Table:
     keys, shared = np.unique((own << token_bits).repeat(repeats) | baskets[items], return_counts=True)
 
     own, other = keys >> token_bits, keys & (2**token_bits - 1)
-    totals = np.where(tokens[own] == other, 0, shared + np.bitwise_count(tokens[own] & other & bulk_mask))
-    best_first = np.argsort(own * (totals.max() + 1) - totals, kind="stable")
-    place = np.arange(len(own)) - np.searchsorted(own, np.arange(len(tokens)))[own]
-    kept = best_first[(place < n) | is_split[own]]
-    kept = kept[totals[kept] > 0]
-    return pa.table({"token": tokens[own[kept]].astype(np.int64), "other": other[kept], "shared": shared[kept]})
+    return tokens.astype(np.int64)[own], other, shared, is_split[own]
 
 
 def _partners_through_bulk_buyers(catalog: DataFrame, n: int) -> DataFrame:

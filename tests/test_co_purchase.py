@@ -1,7 +1,11 @@
 """What finding a product's partners shuffles, and what odd purchases do to it."""
 
+import random
+from collections import Counter, defaultdict
 from unittest import mock
 
+import pytest
+
 from ambit.operators.retail import co_purchase
 from tests.support import rows_of, session_settings, shuffled_rows, table
 
@@ -36,3 +40,33 @@ def test_repeats_count_once_and_nulls_not_at_all(spark, any_plan):
         ("b", 1, "a", 2, 2),
         ("b", 2, "", 1, 2),
     ]
+
+
+def test_best_sellers_receive_only_the_earlier_best_sellers(spark):
+    sales = [(product, customer) for customer in range(2000) for product in ("bag", "milk", str(customer % 50))]
+
+    received = visits_of(table(spark, sales, PAIRS)).selectExpr("sum(size(basket))").first()[0]
+
+    # Of each basket, the rare product gets all three items, the milk gets the bag, and the bag nothing.
+    assert received == 2000 * (3 + 1)
+
+
+@pytest.mark.parametrize("n_large_baskets", [0, 3, 16])
+def test_best_sellers_get_their_exact_partners_from_other_shards(spark, n_large_baskets):
+    draw, products = random.Random(3), [str(n) for n in range(70)]
+    baskets = [{*draw.sample(["1", "33", "9"], 2), *draw.sample(products, 2)} for _ in range(1200)]
+    baskets += [set(draw.sample(products, 45)) for _ in range(n_large_baskets)]
+    sales, shared = [], defaultdict(Counter)
+    for customer, basket in enumerate(baskets):
+        for product in basket:
+            sales.append((product, customer))
+            shared[product].update(basket - {product})
+
+    with session_settings(spark, {"spark.ambit.task_rows": "1600"}):
+        found = co_purchase.co_purchased_products(table(spark, sales, PAIRS), 3)
+
+    assert rows_of(found, "product_id", "place", "other_id", "shared_buyers") == sorted(
+        (product, place, *partner)
+        for product, counts in shared.items()
+        for place, partner in enumerate(sorted(counts.items(), key=lambda item: (-item[1], item[0]))[:3], 1)
+    )
