rolling_popularity: shuffle most sales only once

Symptom: The query shuffled six times what it read.
Evidence: Every product was spread over the cluster as if it were hot. On 3 million invoice rows, removing repeats wrote 39 MB, dealing by customer 54 MB, and gathering 6.6 million arrival and departure rows 96 MB.
Fix: Finish a product that fits in a task after one shuffle, counting streaks of purchases on the days with a sale instead of making departure rows. Only larger products are spread, over as many shares as their measured size needs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 636 -> 399 s, shuffle 2.04 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.53 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 268 -> 134 MB; at 6 GB of input CPU 2586 -> 1343 s, shuffle 12.75 -> 3.07 GB, spill 0.00 -> 0.00 GB, read 2.11 -> 3.16 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 671 -> 705 MB; with hot keys, at 1 GB of input CPU 560 -> 335 s, shuffle 1.71 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.54 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 210 -> 84 MB.

@@ -11,6 +11,9 @@ from ambit.functions.names import column_named, spare_name
 from ambit.limits import limits_of, narrow_rows_in, task_count
 from ambit.scratch import checkpointed
 
+# A key with this many rows holds no task up, however few the other tasks have.
+_HARMLESS_ROWS = 1000
+
 
 def lookup_join(
     rows: DataFrame,
@@ -49,20 +52,24 @@ def gather_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def split_by_key_size(rows: DataFrame, key: str, most_rows: int) -> tuple[DataFrame, DataFrame, int]:
-    """The rows of keys that have at most ``most_rows``, the other rows, and the number of all.
+    """The rows of small keys, the other rows with the ``n_parts`` that their key needs, and the number of all.
 
-    The first part is safe to partition by the key. Keys, null among them, are counted by their
-    hash, so the odd small one joins the second part, with all its rows. Counting reads ``rows``
-    once, and so does each part that has any.
+    A small key is safe to partition by: it has at most ``most_rows``, and does not hold its task up
+    by exceeding an even share. Keys, null among them, are counted by their hash, so the odd small
+    one joins the others, with all its rows. Counting reads ``rows`` once, and so does each result
+    that has any.
     """
     hashed = spare_name("key", rows)
     keyed = rows.withColumn(hashed, F.hash(key))
-    key_if_large = F.when(F.col("count") > most_rows, F.col(hashed)).alias(hashed)
-    sizes = checkpointed(keyed.groupBy(hashed).count().groupBy(key_if_large).agg(F.sum("count").alias("n")))
-    n_rows, n_large = sizes.agg(F.expr("coalesce(sum(n), 0)"), F.count(hashed)).first()
+    key_if_notable = F.when(F.col("count") > min(most_rows, _HARMLESS_ROWS), F.col(hashed)).alias(hashed)
+    sizes = checkpointed(keyed.groupBy(hashed).count().groupBy(key_if_notable).agg(F.sum("count").alias("n")))
+    n_rows = sizes.agg(F.sum("n")).first()[0] or 0
+    part_rows = min(most_rows, max(_HARMLESS_ROWS, n_rows // task_count(rows)))
+    large_keys = sizes.dropna().select(hashed, F.ceil(F.col("n") / part_rows).alias("n_parts")).where("n_parts > 1")
+    n_large = large_keys.count()
     if not n_large:
-        return rows, rows.limit(0), n_rows
-    small, large = (lookup_join(keyed, sizes, [hashed], how, n_large + 1) for how in ("left_anti", "left_semi"))
+        return rows, rows.withColumn("n_parts", F.lit(1)).limit(0), n_rows
+    small, large = (lookup_join(keyed, large_keys, [hashed], how, n_large) for how in ("left_anti", "inner"))
     return small.drop(hashed), large.drop(hashed), n_rows
 
 

@@ -59,7 +59,7 @@ def best_partners(pairs: DataFrame, n: int) -> DataFrame:
     is_large = F.col("basket_size") > large_basket
     # Only a frequent buyer can have a large basket, so only theirs are measured before they meet in one task.
     casual, frequent, n_pairs = split_by_key_size(pairs.where("customer_id IS NOT NULL"), "customer_id", large_basket)
-    frequent = checkpointed(frequent.distinct())
+    frequent = checkpointed(frequent.select(*PAIR).distinct())
     sizes = checkpointed(frequent.groupBy("customer_id").agg(F.count("*").alias("basket_size")))
     bulk_bit, n_bulk = _bulk_bit(sizes, large_basket)
     n_frequent, n_large = sizes.agg(F.count("*"), F.count_if(is_large)).first()

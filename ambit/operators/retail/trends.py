@@ -1,11 +1,12 @@
 """Popularity over time. Undated purchases are left out.
 
-Every window here runs over days or months, of one product or one pair, so the calendar bounds its
-size however popular a product is.
+Every window here runs over days or months, of one product or one pair, or over sales that are known
+to fit in a task. So its size is bounded however popular a product is.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,12 +14,15 @@ from pyspark.sql import functions as F
 
 from ambit.arguments import require_at_least
 from ambit.functions.calendar import day_of, month_of
-from ambit.limits import narrow_rows_in, task_count
-from ambit.operators.joins import lookup_join
+from ambit.limits import limits_of, narrow_rows_in, task_count
+from ambit.operators.joins import lookup_join, split_by_key_size
 from ambit.operators.ranking import top_per_group
 from ambit.operators.retail.popularity import PAIR, most_popular_first, popularity
 from ambit.scratch import checkpointed
 
+# A task sorts its sales twice for trailing spans, so each takes about the room of this many narrow rows.
+_ROWS_PER_SALE = 4
+
 
 def dated_pairs(purchases: DataFrame, period: Column) -> DataFrame:
     """The product, the customer and the ``period`` of every dated purchase."""
@@ -56,41 +60,57 @@ def monthly_top_products(purchases: DataFrame, h: int) -> DataFrame:
 def rolling_popularity(purchases: DataFrame, spans: Sequence[int]) -> DataFrame:
     """For each ``invoice_day`` with a sale, ``buyers_<n>d``: distinct buyers in the last n days.
 
-    A purchase keeps its buyer in a span until it ages out or the same buyer's next purchase takes
-    over. That makes the distinct count a running sum of arrivals and departures, with one event
-    per span instead of one copy of the purchase per day. The number of events sets that of the tasks.
-    They are first added up per share of the customers, which spreads a popular product over all tasks.
+    A buyer's purchases that follow each other within a span form a *streak*. The buyers on a day are
+    the streaks begun by then, less those that ended a whole span before, so no purchase is copied.
+    The sales of a product that fits in a task are shuffled once and counted there. A more popular
+    product is spread over shares of its customers, and only its daily totals meet.
     """
     require_at_least(1, span=min(spans))
-    names = {span: f"buyers_{span}d" for span in spans}
+    spans = list(dict.fromkeys(spans))
     sales = dated_pairs(purchases, day_of("invoice_ts").alias("day"))
-    n_tasks = task_count(sales, sales.count() * (1 + len(names)))
-    visits = (
-        sales.distinct()
-        .withColumn("share", F.pmod(F.xxhash64("customer_id"), F.lit(n_tasks)))
-        .repartition(n_tasks, "product_id", "share")
-        .withColumn("next_day", F.lead("day").over(Window.partitionBy(*PAIR, "share").orderBy("day")))
+    # An ordinary product has company in its task, so it may fill only half of one.
+    most_sales = math.ceil(limits_of(sales).task_rows / _ROWS_PER_SALE / 2)
+    ordinary, popular, n_sales = split_by_key_size(sales, "product_id", most_sales)
+    n_tasks = task_count(sales, n_sales * _ROWS_PER_SALE)
+    by_sale = _streak_edges(ordinary.repartition(n_tasks, "product_id"), PAIR, spans)
+
+    share = F.expr("pmod(xxhash64(customer_id), n_parts) AS share")
+    # Without its repeats, not even a hot pair can crowd a share.
+    shares = popular.select(*PAIR, "day", share).distinct().repartition(n_tasks, "product_id", "share")
+    by_day = _streak_edges(shares, [*PAIR, "share"], spans).groupBy("product_id", "invoice_day").sum()
+    return _running_buyers(by_sale, spans).union(_running_buyers(by_day.toDF(*by_sale.columns), spans))
+
+
+def _streak_edges(sales: DataFrame, pair: Sequence[str], spans: Sequence[int]) -> DataFrame:
+    """For each sale and span, 1 or 0 for whether it has ``begun`` and ``ended`` a streak of its ``pair``."""
+    history = Window.partitionBy(*pair).orderBy("day")
+    gaps = sales.select(
+        "product_id",
+        F.col("day").alias("invoice_day"),
+        F.datediff("day", F.lag("day").over(history)).alias("since_last"),
+        F.datediff(F.lead("day").over(history), "day").alias("until_next"),
     )
-
-    def event(day: Column, is_sale: bool, changes: dict[int, int]) -> Column:
-        steps = (F.lit(changes.get(span, 0)).alias(name) for span, name in names.items())
-        return F.struct(day.alias("invoice_day"), F.lit(is_sale).alias("has_sale"), *steps)
-
-    arrival = event(F.col("day"), True, dict.fromkeys(names, 1))
-    departures = [event(F.least("next_day", F.date_add("day", span)), False, {span: -1}) for span in names]
-    totals = [F.max("has_sale").alias("has_sale"), *(F.sum(name).alias(name) for name in names.values())]
-    daily = (
-        visits.select("product_id", "share", F.inline(F.array(arrival, *departures)))
-        .groupBy("product_id", "share", "invoice_day")
-        .agg(*totals)
-        .drop("share")
-        .repartition(n_tasks, "product_id")
-        .groupBy("product_id", "invoice_day")
-        .agg(*totals)
+    return gaps.selectExpr(
+        "product_id",
+        "invoice_day",
+        *(f"IF(since_last < {span}, 0, 1) AS begun_{span}" for span in spans),
+        *(f"IF(until_next < {span}, 0, 1) AS ended_{span}" for span in spans),
     )
-    so_far = Window.partitionBy("product_id").orderBy("invoice_day").rowsBetween(Window.unboundedPreceding, 0)
-    running = daily.withColumns({name: F.sum(name).over(so_far) for name in names.values()})
-    return running.where("has_sale").drop("has_sale")
+
+
+def _running_buyers(edges: DataFrame, spans: Sequence[int]) -> DataFrame:
+    """One row per product and day with each span's buyers, from the streaks' edges by sale or by day."""
+    calendar = Window.partitionBy("product_id").orderBy("day_number")
+
+    def buyers(span: int) -> Column:
+        begun = F.sum(f"begun_{span}").over(calendar.rangeBetween(Window.unboundedPreceding, 0))
+        ended = F.sum(f"ended_{span}").over(calendar.rangeBetween(Window.unboundedPreceding, -span))
+        return (begun - F.coalesce(ended, F.lit(0))).alias(f"buyers_{span}d")
+
+    numbered = edges.withColumn("day_number", F.unix_date("invoice_day").cast("bigint"))
+    previous_day = F.lag("invoice_day").over(calendar).alias("previous_day")
+    running = numbered.select("product_id", "invoice_day", *map(buyers, spans), previous_day)
+    return running.where("invoice_day IS DISTINCT FROM previous_day").drop("previous_day")
 
 
 def popularity_growth(purchases: DataFrame) -> DataFrame:

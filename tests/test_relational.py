@@ -87,12 +87,20 @@ def test_components_of_a_chain_a_star_and_a_lone_node(spark, any_plan):
     assert rows_of(spans) == [(0, 99, 100), (100, 199, 100), (200, 200, 1)]
 
 
-@pytest.mark.parametrize("most_rows, large_keys", [(2, ["a", None]), (3, [None]), (4, [])])
+@pytest.mark.parametrize("most_rows, large_keys", [(2, {"a": 2, None: 2}), (3, {None: 2}), (4, {})])
 def test_a_split_by_key_size_keeps_every_row_with_its_key(spark, any_plan, most_rows, large_keys):
     rows = list(enumerate([None] * 4 + ["a"] * 3 + ["", "", "b"]))
 
     small, large, n_rows = split_by_key_size(table(spark, rows, "n bigint, key string"), "key", most_rows)
 
     assert rows_of(small) == [row for row in rows if row[1] not in large_keys]
-    assert rows_of(large) == [row for row in rows if row[1] in large_keys]
+    assert rows_of(large) == [(*row, large_keys[row[1]]) for row in rows if row[1] in large_keys]
     assert n_rows == len(rows)
+
+
+def test_a_key_beyond_an_even_share_of_the_tasks_is_large(spark):
+    rows = spark.range(16_000).selectExpr("IF(id % 2 = 0, 0, id) AS key")
+
+    small, large, _ = split_by_key_size(rows, "key", most_rows=100_000)
+
+    assert small.count() == 8000 and rows_of(large.distinct()) == [(0, 4)]

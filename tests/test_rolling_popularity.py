@@ -1,11 +1,13 @@
-"""Trailing spans of a log that is too large for a few tasks."""
+"""Trailing spans: their counts, what they shuffle, and how they spread over the tasks."""
 
 import datetime as dt
 
 from pyspark.sql import functions as F
 
 from ambit.operators.retail.trends import rolling_popularity
-from tests.support import rows_of, session_settings, table
+from tests.support import assert_same_rows, rows_of, session_settings, shuffled_rows, table
+
+SALES = "product_id string, customer_id bigint, invoice_ts timestamp_ntz"
 
 
 def test_more_sales_get_more_tasks_and_the_same_counts(spark):
@@ -21,3 +23,34 @@ def test_more_sales_get_more_tasks_and_the_same_counts(spark):
     expected = {(product, day.date(), buyers(product, day, 1), buyers(product, day, 7)) for product, _, day in sales}
     assert [row[:-1] for row in found] == sorted(expected)
     assert len({row[-1] for row in found}) > 12
+
+
+def test_sales_of_ordinary_products_are_shuffled_once(spark):
+    sales = [(str(n % 97), n % 23, dt.datetime(2024, 1, 1 + n % 31)) for n in range(600)]
+    assert shuffled_rows(rolling_popularity(table(spark, sales, SALES), [1, 7, 28])) == [len(sales)]
+
+
+def test_repeats_of_a_hot_pair_are_dropped_before_the_shuffle(spark):
+    log = table(spark, [("bag", 1, dt.datetime(2024, 1, 1 + n % 2)) for n in range(2000)], SALES).coalesce(2)
+
+    with session_settings(spark, {"spark.ambit.task_rows": "100"}):
+        assert all(n_rows <= 2 * 2 for n_rows in shuffled_rows(rolling_popularity(log, [7])))
+
+
+def test_spans_with_repeats_null_keys_and_gaps_around_their_length(spark, any_plan):
+    start, spans = dt.datetime(1969, 12, 20, 23, 59), [1, 7, 28]
+    histories = {1: [0, 0, 6, 13, 21, 48, 76, 105], 2: [1, 7, 7, 7, 8, 34, 35, 36], None: [0, 27, 28, 28, 77]}
+    sales = [
+        (product, customer, start + dt.timedelta(days))
+        for product, n_sales in [("bag", 8), ("", 1), (None, 3)]
+        for customer, history in histories.items()
+        for days in history[:n_sales]
+    ]
+
+    def buyers(product, day, span):
+        return len({who for what, who, when in sales if what == product and 0 <= (day - when).days < span})
+
+    found = rolling_popularity(table(spark, [*sales, ("bag", 3, None), ("undated", 1, None)], SALES), spans)
+
+    expected = {(product, day.date(), *(buyers(product, day, span) for span in spans)) for product, _, day in sales}
+    assert_same_rows(rows_of(found), expected)
