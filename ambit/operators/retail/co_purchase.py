co_purchased_products: keep basket tasks small

Symptom: On a mid-sized log with a catalog too large to broadcast, a task could hold more than it used to.
Evidence: On 3 million invoice rows the baskets were gathered in 6 tasks, although the session asked for 12 partitions.
Fix: Gather them in at least the session's number of shuffle partitions; larger logs still get more.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 860 -> 718 s, shuffle 3.92 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.89 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 436 -> 84 MB; at 6 GB of input CPU 4302 -> 3131 s, shuffle 28.72 -> 18.30 GB, spill 13.68 -> 0.09 GB, read 5.48 -> 7.09 GB, longest task 30 -> 12 s, peak JVM execution memory of a task 1544 -> 908 MB; with hot keys, at 1 GB of input CPU 707 -> 607 s, shuffle 2.63 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.78 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 302 -> 101 MB.

@@ -65,7 +65,7 @@ def best_partners(pairs: DataFrame, n: int) -> DataFrame:
     n_frequent, n_large = sizes.agg(F.count("*"), F.count_if(is_large)).first()
     sized = lookup_join(frequent, sizes, ["customer_id"], lookup_rows=n_frequent)
     large = sized.where(is_large).withColumn("bit", bulk_bit)
-    n_tasks = task_count(pairs, n_pairs * _ROWS_PER_PAIR)
+    n_tasks = max(task_count(pairs), task_count(pairs, n_pairs * _ROWS_PER_PAIR))
     with cached(_gather_baskets(casual.unionByName(sized.where(~is_large).drop("basket_size")), n_tasks)) as small:
         return _rank_partners(small, large, n_tasks, n, n_bulk, large_basket if n_large > n_bulk else None)
 

@@ -26,6 +26,11 @@ def test_baskets_take_one_shuffle_however_many_customers_there_are(spark):
         assert shuffled_rows(visits_of(table(spark, sales, PAIRS))) == [len(sales)]
 
 
+def test_baskets_get_no_fewer_tasks_than_the_session_asks_for(spark):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "5"}):
+        assert visits_of(table(spark, [("a", 1), ("b", 1)], PAIRS)).rdd.getNumPartitions() == 5
+
+
 def test_repeats_count_once_and_nulls_not_at_all(spark, any_plan):
     sales = [("a", 1), ("b", 1)] * 600 + [("a", 2), ("a", 2), ("b", 2), ("", 2), ("alone", 3)]
     incomplete = [("a", None), ("", None), (None, 2), (None, 3), (None, None)]
